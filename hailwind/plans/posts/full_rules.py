@@ -1,0 +1,70 @@
+"""Scoring that also reads emoticons, emoji, idioms, shouted degree words and question marks."""
+
+from __future__ import annotations
+
+import re
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hailwind.plans.posts.scoring import LexiconScorer, ScoringRules
+
+# Valences of symbols and idioms, used where the caller's word list has none of its own.
+EXTRA_VALENCES = {
+    2.5: ("<3", ":d", ":-d", "😍", "🥰", "❤", "🎉", "to die for", "over the moon", "second to none"),
+    2.0: (":)", ":-)", "=)", "🙂", "😊", "😀", "😃", "😁", "👍", "the bomb", "on point"),
+    1.0: (";)", ";-)", ":p", "😉", "😂", "piece of cake"),
+    -1.5: (":/", ":-/", "😕", "🙄", "yeah right", "under the weather"),
+    -2.0: (":(", ":-(", ":'(", "🙁", "☹", "😞", "😢", "👎", "kiss of death", "last straw"),
+    -2.5: (">:(", "</3", "😠", "😡", "😭", "💔", "rip off", "waste of time"),
+}
+# Phrases that act on the words after them. Being one term, "never so" no longer negates.
+EXTRA_MODIFIERS = {
+    "booster": ("never so", "never this", "no doubt", "without doubt", "without a doubt"),
+    "dampener": ("kind of", "sort of", "a bit", "at least"),
+    "negation": ("least",),
+}
+# Every special term becomes a branch of one regular expression.
+MAX_SPECIAL_TERMS = 5000
+
+_SYMBOL = r"\p{So}"
+_WORD_EDGE = rf"[^\s\p{{Punct}}{_SYMBOL}\p{{Sk}}\x{{FE0F}}\x{{200D}}]"
+_WORD = rf"{_WORD_EDGE}(?:[^\s{_SYMBOL}]*{_WORD_EDGE})?"
+
+
+def full_rule_scorer(lexicon: DataFrame) -> LexiconScorer:
+    """A scorer for which the word list may also hold emoticons, emoji and phrases."""
+    extended = lexicon.select("term", "term_kind", "valence").union(
+        _extra_terms(lexicon.sparkSession).join(lexicon, "term", "anti")
+    )
+    rules = ScoringRules(
+        word_pattern=f"{_special_terms_pattern(extended)}|{_SYMBOL}|{_WORD}",
+        capital_degree_boost=ScoringRules.capitals_boost,
+        boost_by_question_marks=(0.0, 0.0, 0.36, 0.54, 0.96),
+    )
+    return LexiconScorer(extended, rules)
+
+
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """Valence terms from a published word list: lines of a term, a tab and its mean rating."""
+    lines = spark.read.csv(path, schema="term string, valence double", sep="\t", quote="").dropna()
+    return lines.groupBy(F.lower("term").alias("term"), F.lit("valence").alias("term_kind")).agg(
+        F.avg("valence").alias("valence")
+    )
+
+
+def _extra_terms(spark: SparkSession) -> DataFrame:
+    rows = [(term, "valence", value) for value, terms in EXTRA_VALENCES.items() for term in terms]
+    rows += [(term, kind, None) for kind, terms in EXTRA_MODIFIERS.items() for term in terms]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=["term", "term_kind", "valence"]))
+
+
+def _special_terms_pattern(lexicon: DataFrame) -> str:
+    """Matches the terms that splitting into words would tear apart, longest first."""
+    special = lexicon.where(F.col("term").rlike(r" |^\p{Punct}|\p{Punct}$")).select("term")
+    terms = [row.term for row in special.take(MAX_SPECIAL_TERMS + 1)]
+    if len(terms) > MAX_SPECIAL_TERMS:
+        raise ValueError(f"The word list has over {MAX_SPECIAL_TERMS} emoticons and phrases")
+    branches = "|".join(re.escape(term) for term in sorted(terms, key=lambda t: (-len(t), t)))
+    return rf"(?<![\p{{L}}\p{{N}}])(?iu:{branches})(?![\p{{L}}\p{{N}}])"
