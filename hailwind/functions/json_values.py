@@ -78,8 +78,11 @@ def json_fields(value: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """'null', 'boolean', 'integer' (any whole number), 'number', 'string', 'array' or 'object'."""
-    kind = _stored_kind(value)
-    return F.when((kind == "number") & _is_whole(value), "integer").otherwise(kind)
+    # Casting a variant is slow, so go by its type where that tells: 7.0 is a DECIMAL(1,0).
+    stored_as = F.schema_of_variant(value)
+    is_whole_double = (stored_as == "DOUBLE") & (value.try_cast("double") % 1 == 0)
+    is_whole = stored_as.endswith(",0)") | is_whole_double
+    return F.when(is_whole, "integer").otherwise(_stored_kind(value))
 
 
 def json_whole_number(value: Column) -> Column:
@@ -100,10 +103,3 @@ def json_string(value: Column) -> Column:
 def _stored_kind(value: Column) -> Column:
     kinds = F.expr("map(" + ", ".join(f"'{key}', '{kind}'" for key, kind in _KINDS.items()) + ")")
     return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
-
-
-def _is_whole(number: Column) -> Column:
-    """Doubles decide quickly; decimals settle long numbers whose fraction a double drops."""
-    rough = number.try_cast("double")
-    exact = number.try_cast("decimal(38, 19)")
-    return (rough == F.rint(rough)) & F.coalesce(exact % 1 == 0, F.lit(True))

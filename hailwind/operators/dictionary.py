@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from hailwind.functions.columns import let
+
 MAX_INLINE_TERMS = 50_000
 
 _BUCKETS = 4096
@@ -29,7 +31,10 @@ class Dictionary:
         """Add an array with the table's other columns for each of ``terms``; null if unknown."""
         if self._inline is None:
             return self._join(rows, terms, result)
-        entries = F.transform(terms, lambda term: F.get(self._inline, _bucket(term))[term])
+        entries = let(
+            self._inline,
+            lambda buckets: F.transform(terms, lambda term: F.get(buckets, _bucket(term))[term]),
+        )
         return rows.withColumn(result, entries)
 
     def _as_literal(self, max_terms: int) -> Column | None:

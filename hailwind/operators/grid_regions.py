@@ -54,8 +54,9 @@ def _roots(links: DataFrame, tile_bits: int, growth_bits: int) -> DataFrame:
         .applyInPandas(_pieces_in_tile, "cell long, piece long")
     )
     # A cell on a tile's edge lies in one piece for each tile that has a link to it.
-    pieces = checkpointed(pieces.withColumn("root", F.min("piece").over(Window.partitionBy("cell"))))
-    roots = pieces.where("piece = root").select("cell", "root")
+    lowest_piece = F.min("piece").over(Window.partitionBy("cell"))
+    pieces = checkpointed(pieces.withColumn("root", lowest_piece))
+    roots = pieces.select("cell", "root").distinct()
     crossings = pieces.where("piece != root").selectExpr("piece AS cell", "root AS other")
     if crossings.isEmpty():
         return roots

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+from hailwind.functions.columns import named
+
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are few and short enough to send to every executor. Runs a small job."""
-    size = F.octet_length(F.to_json(F.struct("*")))
-    count, total = rows.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum(size)).first()
+    """Whether the rows are few and short enough to send to every executor. Scans them once."""
+    size = sum(_bytes_in(named(name), kind) for name, kind in rows.dtypes)
+    count, total = rows.agg(F.count("*"), F.sum(size)).first()
     return count <= MAX_BROADCAST_ROWS and (total or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -24,3 +26,9 @@ def lookup_join(
     A larger lookup is joined through a shuffle, in which adaptive execution splits hot keys.
     """
     return facts.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, on, how)
+
+
+def _bytes_in(value: Column, kind: str) -> Column:
+    if kind.startswith(("array", "map", "struct", "variant")):
+        value, kind = F.to_json(value), "string"
+    return F.zeroifnull(F.octet_length(value)) if kind in ("string", "binary") else F.lit(8)

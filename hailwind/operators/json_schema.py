@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailwind.functions.json_values import json_kind
-from hailwind.operators.caching import evaluated_once
 
 # Records with more different names than this use names as data; they do not make a table.
 MAX_COLUMNS = 4096
@@ -32,22 +31,19 @@ def profile_fields(records: DataFrame, fields: Column) -> DataFrame:
     The type is the only kind of the field's values; 'number' if there are just integers and other
     numbers; 'mixed' for other mixtures; and 'unknown' if the field is always null.
     """
-    values = records.select(F.explode_outer(fields).alias("field_name", "value")).select(
-        "field_name",
-        json_kind(F.col("value")).alias("kind"),
-        F.col("value"),
-    )
-    is_integer = F.col("kind") == "integer"
-    whole = F.col("value").try_cast("bigint")
-    is_exact = F.coalesce(whole.between(-_LARGEST_EXACT_DOUBLE, _LARGEST_EXACT_DOUBLE), F.lit(False))
+    value = F.col("value")
+    whole = F.when(F.col("kind") == "integer", value.try_cast("bigint")).otherwise(0)
+    is_exact = F.col("whole").between(-_LARGEST_EXACT_DOUBLE, _LARGEST_EXACT_DOUBLE)
     per_kind = (
-        evaluated_once(values)
+        records.select(F.explode_outer(fields).alias("field_name", "value"))
         .where(F.col("field_name").isNotNull())
+        .withColumn("kind", json_kind(value))
+        .withColumn("whole", whole)
         .groupBy("field_name", "kind")
         .agg(
             F.count("*").alias("records"),
-            F.bool_and(~is_integer | whole.isNotNull()).alias("fits_bigint"),
-            F.bool_and(~is_integer | is_exact).alias("fits_double"),
+            (F.count("whole") == F.count("*")).alias("fits_bigint"),
+            (F.count_if(is_exact) == F.count("*")).alias("fits_double"),
         )
     )
     is_filled = F.col("kind") != "null"

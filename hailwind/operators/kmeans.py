@@ -5,50 +5,46 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Point = tuple[float, float]
 
+# The starting centres are chosen on a grid that is coarse enough to have no more cells than this.
+MAX_GUESS_CELLS = 4096
 
-def find_centres(points: DataFrame, k: int, tolerance: float, cell_size: float) -> list[Point]:
+_GUESSES = 8
+_STEPS_PER_GUESS = 100
+
+
+def find_centres(points: DataFrame, k: int, tolerance: float) -> list[Point]:
     """Sorted (y, x) centres for rows of ``y``, ``x`` and ``weight`` at distinct positions.
 
     There are ``k`` centres, or one per point if there are fewer points. Each has a point and lies
-    within ``tolerance`` of the mean of its points. The many early iterations run on a summary of
-    the points by grid cell; only the last one or two read the points themselves.
+    within ``tolerance`` of the mean of its points. Every iteration is one aggregation of all
+    points; starting from a good guess leaves only a few of them.
     """
-    if points.isEmpty():
-        return []
-    centres = _centres_of_cells(points, k, cell_size)
+    centres = _guess_centres(_coarse_grid(points, first_width=16 * tolerance), k)
     while True:
-        clusters = (
-            with_nearest(points, centres)
-            .groupBy("centre")
-            .agg(
-                *_mean_position(),
-                F.count("*").alias("positions"),
-                F.max("distance").alias("radius"),
-            )
-            .collect()
-        )
+        spread = (F.count("*").alias("positions"), F.max("distance").alias("radius"))
+        assigned = with_nearest(points, centres)
+        clusters = assigned.groupBy("centre").agg(*_mean_position(), *spread).collect()
         means = [(cluster.y, cluster.x) for cluster in clusters]
+        shifts = [math.dist(centres[c.centre], mean) for c, mean in zip(clusters, means)]
         divisible = [cluster for cluster in clusters if cluster.positions > 1]
         if len(clusters) < k and divisible:
             widest = max(divisible, key=lambda cluster: cluster.radius)
-            means.append(_farthest_point(points, centres, widest.centre))
-        elif len(clusters) == len(centres) and all(
-            math.dist(centres[cluster.centre], mean) <= tolerance
-            for cluster, mean in zip(clusters, means)
-        ):
+            members = assigned.where(F.col("centre") == widest.centre)
+            farthest = members.orderBy(F.desc("distance"), "y", "x").first()
+            means.append((farthest.y, farthest.x))
+        elif len(clusters) == len(centres) and max(shifts, default=0) <= tolerance:
             return centres
         centres = sorted(set(means))
 
 
 def with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Add the index ``centre`` of each point's nearest centre, the lowest of ties, and ``distance``."""
+    """Add the ``distance`` to the nearest centre and its index ``centre``, the lowest of ties."""
     squares = [(F.col("y") - y) ** 2 + (F.col("x") - x) ** 2 for y, x in centres]
     choices = F.array(*squares).cast("array<double>")
     return points.withColumns(
@@ -59,21 +55,48 @@ def with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     )
 
 
-def _centres_of_cells(points: DataFrame, k: int, cell_size: float) -> list[Point]:
-    if k == 1:
-        return [tuple(points.agg(*_mean_position()).first())]
-    cells = points.groupBy(F.floor(F.col("y") / cell_size), F.floor(F.col("x") / cell_size)).agg(
-        *_mean_position(), F.sum("weight").alias("weight")
-    )
-    features = cells.select(array_to_vector(F.array("y", "x")).alias("features"), "weight")
-    model = KMeans(k=k, weightCol="weight", tol=cell_size / 10, maxIter=200, seed=0).fit(features)
-    return sorted({(float(y), float(x)) for y, x in model.clusterCenters()})
-
-
 def _mean_position() -> list[Column]:
     return [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in "yx"]
 
 
-def _farthest_point(points: DataFrame, centres: Sequence[Point], centre: int) -> Point:
-    members = with_nearest(points, centres).where(F.col("centre") == centre)
-    return tuple(members.orderBy(F.desc("distance"), "y", "x").select("y", "x").first())
+def _coarse_grid(points: DataFrame, first_width: float) -> np.ndarray:
+    """Rows of mean y, mean x and weight for the occupied cells of a grid."""
+    width = first_width
+    while True:
+        grid = points.groupBy(*(F.floor(F.col(axis) / width) for axis in "yx"))
+        cells = grid.agg(*_mean_position(), F.sum("weight").alias("weight"))
+        found = cells.select("y", "x", "weight").take(MAX_GUESS_CELLS + 1)
+        if len(found) <= MAX_GUESS_CELLS:
+            return np.array(sorted(found)).reshape(-1, 3)
+        width *= 2
+
+
+def _guess_centres(cells: np.ndarray, k: int) -> list[Point]:
+    """The best of several weighted k-means++ runs on the cells.
+
+    MLlib's seeding ignores weights, and so spends centres on a few stray points far away.
+    """
+    places, weights = cells[:, :2], cells[:, 2]
+    if len(cells) <= k:
+        return sorted(map(tuple, places.tolist()))
+    chance = np.random.default_rng(0)
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((places[:, None] - centres) ** 2).sum(axis=2)
+
+    def guess() -> np.ndarray:
+        centres, odds = np.empty((0, 2)), weights
+        while len(centres) < k:
+            centres = np.vstack([centres, chance.choice(places, p=odds / odds.sum())])
+            odds = weights * squares(centres).min(axis=1)
+        for _ in range(_STEPS_PER_GUESS):
+            nearest, before = squares(centres).argmin(axis=1), centres
+            members = [nearest == index for index in np.unique(nearest)]
+            centres = np.array([np.average(places[m], 0, weights[m]) for m in members])
+            if np.array_equal(centres, before):
+                break
+        return centres
+
+    guesses = [guess() for _ in range(_GUESSES)]
+    best = min(guesses, key=lambda centres: weights @ squares(centres).min(axis=1))
+    return sorted(map(tuple, best.tolist()))

@@ -96,7 +96,7 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 def approximate_percentiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
 ) -> DataFrame:
-    """Percentiles from one scan and no shuffle of values, each within ``rank_error`` of its rank."""
+    """Percentiles from one scan that shuffles no values, each within ``rank_error`` of its rank."""
     measures = _measures(rows, columns)
     fractions = [percent / 100 for percent in percents]
     accuracy = round(1 / rank_error)

@@ -1,8 +1,7 @@
 """Rows at given positions of an order, and exact quantiles, without sorting the table.
 
-Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here one scan
-counts the rows in each slice of the order, which tells the few slices that hold the wanted
-positions. A second scan shuffles only those slices.
+One scan counts the rows in each slice of the order, which tells the few slices that hold the
+wanted positions. A second scan shuffles only those slices.
 """
 
 from __future__ import annotations
@@ -12,51 +11,23 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailwind.functions.columns import record
-from hailwind.operators.slices import SLICE, sliced
+from hailwind.operators.slices import SLICE, Slices
 from hailwind.session import checkpointed
 
+# Spark's own ``percentile`` keeps a group's distinct values in one task's memory. That is safe,
+# and saves a scan, while all groups together have no more of them than fill this many slices.
+MAX_SLICES_IN_MEMORY = 32
 
-def rows_at_positions(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    positions: Callable[[Column], Sequence[Column]],
-) -> DataFrame:
-    """The group and order columns at some positions of each group, counted from 0.
+Positions = Callable[[Column], Sequence[Column]]
 
-    ``positions`` receives the group's size. A position named twice gives one row, and one outside
-    the group none. The result also has the columns ``row_position`` and ``group_size``.
-    """
-    slices = sliced(rows.select(*groups, *order), [*groups, *order])
-    # As one struct, the group joins on null values too, and may consist of no columns.
-    slices = slices.withColumn("_group", record(_all=0, **{name: F.col(name) for name in groups}))
 
-    in_group = Window.partitionBy("_group")
-    spans = (
-        slices.groupBy("_group", SLICE)
-        .agg(F.count("*").alias("_size"))
-        .withColumn("group_size", F.sum("_size").over(in_group))
-        .withColumn("_start", F.sum("_size").over(in_group.orderBy(SLICE)) - F.col("_size"))
-    )
-    wanted = F.array_distinct(F.array(*(p.cast("long") for p in positions(F.col("group_size")))))
-    targets = checkpointed(
-        spans.withColumn("row_position", F.explode(wanted))
-        .withColumn("_offset", F.col("row_position") - F.col("_start"))
-        .where(F.col("_offset").between(0, F.col("_size") - 1))
-    )
+def rows_at_positions(rows: DataFrame, order: Sequence[str], positions: Positions) -> DataFrame:
+    """The order columns at some positions, counted from 0, with that ``row_position``.
 
-    # The broadcast side is a set of slice numbers, so it has at most MAX_SLICES rows.
-    candidates = slices.join(F.broadcast(targets.select(SLICE).distinct()), SLICE, "semi")
-    in_slice = Window.partitionBy("_group", SLICE).orderBy(*order)
-    return (
-        candidates.groupBy("_group", SLICE, *order)
-        .agg(F.count("*").alias("_ties"))
-        .withColumn("_end", F.sum("_ties").over(in_slice))
-        .join(targets, ["_group", SLICE])
-        .where(F.col("_offset").between(F.col("_end") - F.col("_ties"), F.col("_end") - 1))
-        .select(*(f"_group.{name}" for name in groups), *order, "row_position", "group_size")
-    )
+    ``positions`` receives the number of rows. A position named twice gives one row, and one
+    outside the table none.
+    """
+    return _pick(Slices(rows.select(*order), order), [], order, positions).drop("group_size")
 
 
 def exact_quantiles(
@@ -67,6 +38,12 @@ def exact_quantiles(
     Quantile q is the value at position q * (n - 1) of the n sorted values, interpolated linearly
     between its neighbours. Null and NaN are left out.
     """
+    present = rows.select(*groups, value).where(F.col(value).isNotNull() & ~F.isnan(value))
+    slices = Slices(present, present.columns)
+    if slices.count <= MAX_SLICES_IN_MEMORY:
+        counts = present.groupBy(*groups, value).agg(F.count("*").alias("_ties"))
+        results = [F.percentile(value, q, F.col("_ties")).alias(n) for n, q in quantiles.items()]
+        return counts.groupBy(*groups).agg(*results)
 
     def neighbours(size: Column) -> list[Column]:
         return [side(q * (size - 1)) for q in quantiles.values() for side in (F.floor, F.ceil)]
@@ -80,6 +57,39 @@ def exact_quantiles(
         fraction = F.max(position - F.floor(position))
         return F.when(below == above, below).otherwise(below + fraction * (above - below))
 
-    present = rows.where(F.col(value).isNotNull() & ~F.isnan(value))
-    picked = rows_at_positions(present, groups, [value], neighbours)
+    picked = _pick(slices, groups, [value], neighbours)
     return picked.groupBy(*groups).agg(*(interpolated(q).alias(n) for n, q in quantiles.items()))
+
+
+def _pick(
+    slices: Slices, groups: Sequence[str], order: Sequence[str], positions: Positions
+) -> DataFrame:
+    """The group and order columns at each group's positions, with the ``group_size``."""
+    # As one struct, the part of a group that lies in a slice can be joined on null values too.
+    part = F.struct(SLICE, *groups).alias("_part")
+    in_group = Window.partitionBy(*groups)
+    wanted = F.array_distinct(F.array(*(p.cast("long") for p in positions(F.col("group_size")))))
+    targets = checkpointed(
+        slices.rows()
+        .groupBy(*groups, SLICE)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("group_size", F.sum("_size").over(in_group))
+        .withColumn("_start", F.sum("_size").over(in_group.orderBy(SLICE)) - F.col("_size"))
+        .withColumn("row_position", F.explode(wanted))
+        .withColumn("_offset", F.col("row_position") - F.col("_start"))
+        .where(F.col("_offset").between(0, F.col("_size") - 1))
+        .select(part, "_offset", "row_position", "group_size")
+    )
+    # A set of slice numbers has at most MAX_SLICES rows.
+    needed = F.broadcast(targets.select(f"_part.{SLICE}").distinct())
+    in_part = Window.partitionBy(*groups, SLICE).orderBy(*order)
+    return (
+        slices.rows()
+        .join(needed, SLICE, "semi")
+        .groupBy(*groups, SLICE, *order)
+        .agg(F.count("*").alias("_ties"))
+        .select("*", part, F.sum("_ties").over(in_part).alias("_end"))
+        .join(targets, "_part")
+        .where(F.col("_offset").between(F.col("_end") - F.col("_ties"), F.col("_end") - 1))
+        .select(*groups, *order, "row_position", "group_size")
+    )

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailwind.operators.slices import BORROWED, SLICE, sliced
+from hailwind.operators.slices import BORROWED, SLICE, Slices
 
 Fold = Callable[[Column], Column]
 
@@ -85,7 +85,7 @@ def _sliced_with_previous(
 ) -> DataFrame:
     window = Window.partitionBy(SLICE, *key).orderBy(*order)
     previous = {f"previous_{name}": F.lag(name).over(window) for name in columns}
-    overlapping = sliced(rows, [*key, *order], overlap=True)
+    overlapping = Slices(rows, [*key, *order]).overlapping_rows()
     return overlapping.withColumns(previous).where(~F.col(BORROWED)).drop(BORROWED)
 
 
@@ -97,7 +97,7 @@ def _with_running(
     join: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Fold within each slice, and join in what the slices before it have folded."""
-    slices = sliced(rows, order)
+    slices = Slices(rows, order).rows()
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # One row per slice, so at most MAX_SLICES rows pass this window and are broadcast.
     carried = (

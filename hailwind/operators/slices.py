@@ -13,52 +13,64 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
-# The session setting for the mean number of rows in a slice, until there are MAX_SLICES of them.
+# The session setting for the mean number of distinct rows in a slice, up to MAX_SLICES of them.
 SLICE_ROWS_SETTING = "spark.hailwind.sliceRows"
 DEFAULT_SLICE_ROWS = 16_384
 MAX_SLICES = 32_768
 
 
-def sliced(rows: DataFrame, order: Sequence[str], overlap: bool = False) -> DataFrame:
-    """Add the column ``SLICE``: a number below ``MAX_SLICES`` that never falls along ``order``.
+class Slices:
+    """The slices of a table along ``order``, which is ascending with nulls first.
 
-    The order is ascending with nulls first, and rows that tie in it share a slice. With
-    ``overlap``, which needs a unique order, each slice also gets a copy of the last row of the
-    slice before, marked as ``BORROWED``.
+    Making them scans the order columns once and keeps the values with the lowest hashes as borders.
     """
-    position = F.struct(*order)
-    borders, border_count = _draw_borders(rows, position)
-    # A binary search counts the borders before each row, one projection per step.
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(border_count.bit_length())):
-        passed = position > F.get(borders, F.col(SLICE) + (2**bit - 1))
-        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
-    if not overlap:
-        return rows
-    is_border = position == F.get(borders, F.col(SLICE))
-    copies = F.when(is_border, F.lit([False, True])).otherwise(F.lit([False]))
-    rows = rows.withColumn("_copies", copies).withColumn(BORROWED, F.explode_outer("_copies"))
-    return rows.withColumn(SLICE, F.col(SLICE) + F.col(BORROWED).cast("int")).drop("_copies")
 
+    def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
+        spark = rows.sparkSession
+        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        highest_hash = -(2**63) + (2**64 - 1) // slice_rows
+        borders = (
+            rows.select(*order)
+            .where(F.xxhash64(*order) <= highest_hash)
+            .distinct()
+            .orderBy(F.xxhash64(*order))
+            .limit(MAX_SLICES - 1)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("borders"))
+        )
+        drawn = borders.toArrow()
+        self.count = len(drawn["borders"][0]) + 1
+        self._borders = spark.createDataFrame(drawn, borders.schema).scalar()
+        self._rows = rows.withColumn("_position", F.struct(*order))
+
+    def rows(self) -> DataFrame:
+        """The table with the column ``SLICE``, which never falls along the order."""
+        return self._searched().drop("_position")
+
+    def overlapping_rows(self) -> DataFrame:
+        """As :meth:`rows`, but each slice also has the row before it, marked as ``BORROWED``.
 
-def _draw_borders(rows: DataFrame, position: Column) -> tuple[Column, int]:
-    """A sorted array of the positions with the lowest hashes, and its length."""
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    highest_hash = -(2**63) + (2**64 - 1) // slice_rows
-    borders = (
-        rows.select(position.alias("position"))
-        .where(F.xxhash64("position") <= highest_hash)
-        .distinct()
-        .orderBy(F.xxhash64("position"))
-        .limit(MAX_SLICES - 1)
-        .agg(F.sort_array(F.collect_list("position")).alias("borders"))
-    )
-    drawn = borders.toArrow()
-    return spark.createDataFrame(drawn, borders.schema).scalar(), len(drawn["borders"][0])
+        That row is the border itself, provided that the order identifies a row.
+        """
+        is_border = F.col("_position") == F.get(self._borders, F.col(SLICE))
+        copies = F.when(is_border, F.lit([False, True])).otherwise(F.lit([False]))
+        return (
+            self._searched()
+            .withColumn("_copies", copies)
+            .withColumn(BORROWED, F.explode_outer("_copies"))
+            .withColumn(SLICE, F.col(SLICE) + F.col(BORROWED).cast("int"))
+            .drop("_position", "_copies")
+        )
+
+    def _searched(self) -> DataFrame:
+        """Count the borders before each row by binary search, one projection per step."""
+        rows = self._rows.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(self.count.bit_length())):
+            passed = F.col("_position") > F.get(self._borders, F.col(SLICE) + (2**bit - 1))
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
+        return rows

@@ -11,10 +11,12 @@ from hailwind.operators.joins import lookup_join
 from hailwind.plans.fleet.geography import grid_cell
 from hailwind.plans.fleet.movement import TRACKING_GAP_SECONDS, legs
 from hailwind.plans.fleet.rules import SPEED
+from hailwind.session import checkpointed, stored
 
 # What is watched: the speed that the device reports, and the speed that its positions imply.
 FEATURES = ("speed_mph", "implied_mph")
 
+_PING = ["ping_id", "driver_id", "ping_timestamp", "latitude", "longitude"]
 _AREA = ["cell_y", "cell_x"]
 _CONTEXT = [*_AREA, "ping_hour"]
 _CELLS_PER_DEGREE = 25
@@ -25,15 +27,36 @@ _PRIOR_PINGS = 30.0
 _MIN_SPREAD_MPH = 3.0
 
 
+def suspicious_pings(pings: DataFrame) -> DataFrame:
+    """Learn from all clean pings and flag the unusual ones among them.
+
+    The pings of a shared account form no track, so only their reported speed is judged.
+    """
+    features = stored(movement_features(pings))
+    shared = checkpointed(shared_accounts(features).select("driver_id", "jump_share"))
+    judged = lookup_join(features, shared, "driver_id").withColumn(
+        "implied_mph", F.when(F.col("jump_share").isNull(), F.col("implied_mph"))
+    )
+    return flag_suspicious(judged, checkpointed(learn_normal_movement(judged)))
+
+
 def movement_features(pings: DataFrame) -> DataFrame:
     """Every clean ping with its area, hour and ``FEATURES``; no implied speed after a silence."""
     hours = F.greatest("leg_seconds", F.lit(_MIN_LEG_SECONDS)) / HOUR
     implied = F.when(F.col("leg_seconds") <= TRACKING_GAP_SECONDS, F.col("leg_miles") / hours)
     context = grid_cell(_CELLS_PER_DEGREE) | {"ping_hour": F.hour("ping_timestamp")}
+    measured = legs(pings, "speed_mph").withColumns(context | {"implied_mph": implied})
+    return measured.select(*_PING, *_CONTEXT, *FEATURES)
+
+
+def shared_accounts(features: DataFrame, min_jumps: int = 20, min_share: float = 0.1) -> DataFrame:
+    """Drivers whose position jumps so often that several cars must be using the account."""
+    jumps = F.count_if(F.col("implied_mph") > SPEED.high)
     return (
-        legs(pings, "speed_mph")
-        .withColumns(context | {"implied_mph": implied})
-        .select("ping_id", "driver_id", "ping_timestamp", "latitude", "longitude", *_CONTEXT, *FEATURES)
+        features.groupBy("driver_id")
+        .agg(F.count("implied_mph").alias("legs"), jumps.alias("jumps"))
+        .withColumn("jump_share", F.try_divide("jumps", "legs"))
+        .where((F.col("jumps") >= min_jumps) & (F.col("jump_share") >= min_share))
     )
 
 
@@ -48,24 +71,25 @@ def learn_normal_movement(features: DataFrame) -> DataFrame:
     for name in FEATURES:
         value = F.when(F.col(name) <= SPEED.high, F.col(name))
         for power in range(3):
-            sums[f"{name}_{power}"] = F.coalesce(F.sum(value**power), F.lit(0.0))
+            sums[f"{name}_{power}"] = F.zeroifnull(F.sum(value**power))
     hours = features.groupBy(*_CONTEXT).agg(*(total.alias(name) for name, total in sums.items()))
     fleet = hours.agg(*(F.sum(name).alias(name) for name in sums))
-    fleet_sums = fleet.select(F.struct("*")).scalar()
+    fleet_sums = fleet.first()
 
     def moment(name: str, power: int) -> Column:
         total, count = f"{name}_{power}", f"{name}_0"
         in_area = Window.partitionBy(*_AREA)
-        of_fleet = F.try_divide(fleet_sums[total], fleet_sums[count])
+        of_fleet = F.lit(fleet_sums[total] / fleet_sums[count] if fleet_sums[count] else None)
         of_area = _shrunk(F.sum(total).over(in_area), F.sum(count).over(in_area), of_fleet)
         return _shrunk(F.col(total), F.col(count), of_area)
 
     def normal(name: str) -> Column:
-        variance = F.greatest(moment(name, 2) - moment(name, 1) ** 2, F.lit(_MIN_SPREAD_MPH**2))
-        return record(mean=moment(name, 1), spread=F.sqrt(variance))
+        mean = moment(name, 1)
+        variance = F.greatest(moment(name, 2) - mean**2, F.lit(_MIN_SPREAD_MPH**2))
+        return record(mean=mean, spread=F.sqrt(variance))
 
-    model = record(**{name: normal(name) for name in FEATURES})
-    return hours.unionByName(fleet, allowMissingColumns=True).select(*_CONTEXT, model.alias("normal"))
+    contexts = hours.unionByName(fleet, allowMissingColumns=True)
+    return contexts.select(*_CONTEXT, record(**{n: normal(n) for n in FEATURES}).alias("normal"))
 
 
 def flag_suspicious(features: DataFrame, model: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -74,21 +98,23 @@ def flag_suspicious(features: DataFrame, model: DataFrame, threshold: float = 3.
     Each names the most unusual feature, its value and the expected one. Areas and hours that the
     model has never seen are judged by the whole fleet's figures.
     """
-    of_fleet = model.where(F.col("ping_hour").isNull()).select("normal").scalar()
-    placed = lookup_join(features, model, _CONTEXT).withColumn("normal", F.coalesce("normal", of_fleet))
-    findings = [
-        record(
-            anomaly_score=F.abs(F.col(name) - F.col(f"normal.{name}.mean")) / F.col(f"normal.{name}.spread"),
+
+    def finding(name: str) -> Column:
+        normal = F.col("normal")[name]
+        return record(
+            anomaly_score=F.abs(F.col(name) - normal["mean"]) / normal["spread"],
             feature=name,
             observed_mph=F.col(name),
-            expected_mph=F.col(f"normal.{name}.mean"),
+            expected_mph=normal["mean"],
         )
-        for name in FEATURES
-    ]
+
+    of_fleet = model.where(F.col("ping_hour").isNull()).select("normal").scalar()
     return (
-        placed.withColumn("worst", F.greatest(*findings))
+        lookup_join(features, model, _CONTEXT)
+        .withColumn("normal", F.coalesce("normal", of_fleet))
+        .withColumn("worst", F.greatest(*map(finding, FEATURES)))
         .where(F.col("worst.anomaly_score") > threshold)
-        .select("ping_id", "driver_id", "ping_timestamp", "latitude", "longitude", "worst.*")
+        .select(*_PING, "worst.*")
     )
 
 

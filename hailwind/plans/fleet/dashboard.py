@@ -12,7 +12,8 @@ from hailwind.plans.fleet.rules import PING_SUITE, SPEEDING_MPH, is_speeding
 
 def ping_counts() -> list[Column]:
     """The aggregates ``total_pings`` and ``clean_pings``, which come from the same scan."""
-    return [F.count("*").alias("total_pings"), F.count_if(PING_SUITE.accepts()).alias("clean_pings")]
+    is_clean = PING_SUITE.accepts()
+    return [F.count("*").alias("total_pings"), F.count_if(is_clean).alias("clean_pings")]
 
 
 def with_error_rate(counts: DataFrame, places: int | None = 1) -> DataFrame:

@@ -80,11 +80,9 @@ def hotspot_regions(
     pings: DataFrame, cells_per_degree: int = 500, busy_factor: float = 1.5
 ) -> DataFrame:
     """The map cells with ``busy_factor`` times the mean number of pings, joined into regions."""
-    cells = checkpointed(
-        each_once(PING_SUITE.clean(pings).withColumns(grid_cell(cells_per_degree)), "cell_y", "cell_x")
-        .groupBy("cell_y", "cell_x")
-        .agg(F.count("*").alias("pings"))
-    )
+    cell = grid_cell(cells_per_degree)
+    placed = each_once(PING_SUITE.clean(pings).withColumns(cell), *cell)
+    cells = checkpointed(placed.groupBy(*cell).agg(F.count("*").alias("pings")))
     totals = cells.select(record(cells=F.count("*"), pings=F.sum("pings"))).scalar()
     # Multiplying instead of dividing keeps a cell that lies exactly on the threshold.
     busy = cells.where(F.col("pings") * totals["cells"] >= busy_factor * totals["pings"])
@@ -108,12 +106,13 @@ def staging_points(
         )
         .agg(F.count("*").alias("weight"))
     )
-    centres = find_centres(positions, count, tolerance_miles, cell_size=4 * tolerance_miles)
-    place = F.get(F.lit([list(centre) for centre in centres]).cast("array<array<double>>"), "centre")
+    centres = find_centres(positions, count, tolerance_miles)
+    place = F.get(F.lit(list(map(list, centres))).cast("array<array<double>>"), "centre")
+    miles = F.col("distance") * F.col("weight")
     return (
         with_nearest(positions, centres)
         .groupBy("centre")
-        .agg(F.sum("weight").alias("pings"), F.sum(F.col("distance") * F.col("weight")).alias("miles"))
+        .agg(F.sum("weight").alias("pings"), F.sum(miles).alias("miles"))
         .select(
             (F.col("centre") + 1).alias("point_no"),
             (place[0] / MILES_PER_DEGREE_LATITUDE).alias("latitude"),

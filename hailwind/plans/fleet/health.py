@@ -71,7 +71,10 @@ def active_drivers(pings: DataFrame) -> DataFrame:
         .groupBy(floor_time(F.col("ping_timestamp"), HOUR).alias("hour"), "driver_id")
         .count()
         .groupBy("hour")
-        .agg(F.sum("count").alias("pings"), F.hll_sketch_agg("driver_id", _SKETCH_BITS).alias("ids"))
+        .agg(
+            F.sum("count").alias("pings"),
+            F.hll_sketch_agg("driver_id", _SKETCH_BITS).alias("ids"),
+        )
     )
     periods = F.array(
         record(grain="hour", period_start=F.col("hour")),

@@ -15,7 +15,7 @@ from hailwind.functions.frames import frame_body, frame_schema_id, framed
 from hailwind.functions.numbers import finite_or_null
 from hailwind.functions.text import utf8_text
 from hailwind.functions.times import epoch_millis, iso_text
-from hailwind.sources.topics import Topic
+from hailwind.sources.topics import DEFAULT_PARTITIONS, Topic
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,6 @@ PING_SCHEMAS = {
     PING_SCHEMA_ID: PING_SCHEMA,
     2: (*PING_SCHEMA, AvroField("heading", "double", optional=True)),
 }
-TOPIC_PARTITIONS = 3
 
 Schemas = Mapping[int, AvroSchema]
 
@@ -46,7 +45,7 @@ def refusal_reason() -> Column:
     )
 
 
-def ping_messages(pings: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def ping_messages(pings: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """A message for every ping that fits the schema. A driver's pings share a partition."""
     key = F.col("driver_id").cast("string").cast("binary")
     content = F.struct(
@@ -65,7 +64,7 @@ def ping_messages(pings: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataF
 
 
 def publish_pings(
-    pings: DataFrame, topic: Topic, partitions: int = TOPIC_PARTITIONS
+    pings: DataFrame, topic: Topic, partitions: int = DEFAULT_PARTITIONS
 ) -> dict[str, int]:
     """Publish the pings that fit the schema; log and return how many were refused, by reason."""
     topic.publish(ping_messages(pings, partitions))

@@ -18,7 +18,7 @@ _IN_TIME = ("ping_timestamp", "ping_id")
 
 
 def legs(pings: DataFrame, *extra_columns: str) -> DataFrame:
-    """Every clean ping with the ``leg_miles`` and ``leg_seconds`` since its driver's ping before."""
+    """Every clean ping with ``leg_miles`` and ``leg_seconds`` since its driver's ping before."""
     position = ("latitude", "longitude")
     track = each_once(timed_clean(pings), "driver_id", "ping_timestamp", *position, *extra_columns)
     ends = map(F.col, ("previous_latitude", "previous_longitude", *position))
@@ -28,7 +28,7 @@ def legs(pings: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def teleport_jumps(pings: DataFrame, max_mph: float = SPEED.high) -> DataFrame:
-    """Pings too far from the one before to have been driven, though both are in the service area."""
+    """Pings too far from the one before to have been reached, although both are clean."""
     return (
         legs(pings)
         .where(_outruns(max_mph))
@@ -117,13 +117,13 @@ def join_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def speeding_windows(fast_pings: DataFrame, window_seconds: int, min_pings: int) -> DataFrame:
+def speeding_windows(fast_pings: DataFrame, window_minutes: int, min_pings: int) -> DataFrame:
     """The windows, one starting every minute, in which a driver has at least ``min_pings``."""
     minutes = fast_pings.groupBy(
         "driver_id", floor_time(F.col("ping_timestamp"), MINUTE).alias("minute")
     ).agg(F.count("*").alias("fast_pings"), F.max("speed_mph").alias("top_speed"))
     return (
-        minutes.groupBy("driver_id", F.window("minute", f"{window_seconds} seconds", "1 minute"))
+        minutes.groupBy("driver_id", F.window("minute", f"{window_minutes} minutes", "1 minute"))
         .agg(F.sum("fast_pings").alias("fast_pings"), F.max("top_speed").alias("top_speed"))
         .where(F.col("fast_pings") >= min_pings)
         .selectExpr(

@@ -19,7 +19,7 @@ from hailwind.plans.fleet import (
     raw,
 )
 from hailwind.plans.fleet.rules import PING_SUITE
-from hailwind.session import checkpointed, scratch_folder, stored
+from hailwind.session import scratch_folder
 from hailwind.sources.parquet import read_table
 from hailwind.sources.topics import FolderTopic
 from hailwind.sources.warehouse import Warehouse
@@ -146,9 +146,12 @@ def fleet_staging_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean pings whose speed or change of position is unusual for their area and hour."""
-    features = stored(anomalies.movement_features(_pings(spark, data_dir)))
-    model = checkpointed(anomalies.learn_normal_movement(features))
-    return anomalies.flag_suspicious(features, model)
+    return anomalies.suspicious_pings(_pings(spark, data_dir))
+
+
+def driver_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose pings jump about so much that several cars must be using them."""
+    return anomalies.shared_accounts(anomalies.movement_features(_pings(spark, data_dir)))
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:

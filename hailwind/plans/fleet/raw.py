@@ -59,9 +59,10 @@ def landed_fields(raw: DataFrame) -> DataFrame:
 # Going through text treats a number and a numeric string alike, and refuses everything else.
 _FIELD_TEXTS = (
     *(
-        f"try_variant_get(record_content, '$.{name}', 'string') AS {name}_text"
-        for name in ("driver_id", "latitude", "longitude", "speed_mph", "timestamp")
+        f"""btrim(to_json(try_variant_get(record_content, '$.{name}')), '"') AS {name}_text"""
+        for name in ("driver_id", "latitude", "longitude", "speed_mph")
     ),
+    "try_variant_get(record_content, '$.timestamp', 'string') AS timestamp_text",
     "to_json(try_variant_get(record_metadata, '$.CreateTime')) AS create_time_json",
 )
 _TYPED_COLUMNS = (

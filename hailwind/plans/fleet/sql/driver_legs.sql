@@ -1,6 +1,7 @@
 -- Each tracked ping with the time and the great-circle distance since its driver's ping before.
 SELECT ping_id, driver_id, lag(ping_id) OVER track AS previous_ping_id, ping_timestamp,
-       date_diff('microsecond', lag(ping_timestamp) OVER track, ping_timestamp) / 1e6 AS gap_seconds,
+       date_diff('microsecond', lag(ping_timestamp) OVER track, ping_timestamp) / 1e6
+           AS gap_seconds,
        2 * 3958.8 * asin(sqrt(
            pow(sin(radians(latitude - lag(latitude) OVER track) / 2), 2)
            + cos(radians(latitude)) * cos(radians(lag(latitude) OVER track))

@@ -1,7 +1,8 @@
 -- Runs of pings above 60 mph that are at most five minutes apart.
 WITH marked AS (
     SELECT *, lag(speed_mph) OVER track > 60
-              AND ping_timestamp <= lag(ping_timestamp) OVER track + INTERVAL 300 SECOND AS continues
+              AND ping_timestamp <= lag(ping_timestamp) OVER track + INTERVAL 300 SECOND
+              AS continues
     FROM {{tracked_pings}}
     WINDOW track AS (PARTITION BY driver_id ORDER BY ping_timestamp, ping_id)
 ), numbered AS (

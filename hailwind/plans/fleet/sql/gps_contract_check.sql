@@ -6,7 +6,8 @@ WITH checked AS (
                 WHEN kind = 'NULL' THEN 'null'
                 WHEN field_name = 'timestamp' THEN IF(kind = 'VARCHAR', 'ok', 'wrong_type')
                 WHEN kind NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'wrong_type'
-                WHEN field_name <> 'driver_id' OR TRY_CAST(content AS INT) = content::DOUBLE THEN 'ok'
+                WHEN field_name <> 'driver_id' THEN 'ok'
+                WHEN TRY_CAST(content AS INT) = content::DOUBLE THEN 'ok'
                 ELSE 'wrong_type' END AS status
     FROM (SELECT row_number() OVER () AS record_no, record_content FROM raw_gps),
          unnest(['driver_id', 'latitude', 'longitude', 'speed_mph', 'timestamp']) AS f(field_name)

@@ -10,4 +10,5 @@ WITH counts AS (
 SELECT column_name, IF(column_name = 'driver_id', 'not_null', 'between') AS expectation,
        element_count, unexpected_count, unexpected_count = 0 AS success,
        max(unexpected_count) OVER () = 0 AS suite_success
-FROM counts UNPIVOT (unexpected_count FOR column_name IN (speed_mph, latitude, longitude, driver_id))
+FROM counts
+UNPIVOT (unexpected_count FOR column_name IN (speed_mph, latitude, longitude, driver_id))

@@ -99,4 +99,5 @@ def _column_type(field: FieldProfile) -> str:
         return "bigint"
     if field.kind == "number" and field.fits_double:
         return "double"
-    return {"boolean": "boolean", "string": "string", "unknown": "string"}.get(field.kind, "variant")
+    plain_types = {"boolean": "boolean", "string": "string", "unknown": "string"}
+    return plain_types.get(field.kind, "variant")

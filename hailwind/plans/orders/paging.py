@@ -2,89 +2,110 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailwind.functions.columns import record
 from hailwind.functions.json_values import allow_repeated_names, parse_object
 from hailwind.operators.caching import evaluated_once
 from hailwind.operators.joins import lookup_join
-from hailwind.session import checkpointed
 from hailwind.sources.paged_api import FIRST_ERROR_STATUS
 
 FAILURES = ("http_error", "bad_body")
 
+# Page numbers are unique in a feed, so a block holds at most 2**12 pages.
+_BLOCK_BITS = 12
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``records`` as variants, and its ``stop_reason`` if the feed stops there."""
+    """Each page's ``records`` as variants, or else the ``stop_reason`` that ends its feed."""
     allow_repeated_names(pages.sparkSession)
-    parsed = evaluated_once(
-        pages.select(
-            "feed_id", "page_no", "http_status", parse_object(F.col("response_body")).alias("body")
-        )
-    )
     results = F.try_variant_get("body", "$.results", "variant")
+    is_no_list = F.col("records").isNull() & results.isNotNull() & ~F.is_variant_null(results)
     reason = (
         F.when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
-        .when(F.col("body").isNull(), "bad_body")
         .when(F.size("records") > 0, None)
-        .when(F.col("records").isNull() & results.isNotNull() & ~F.is_variant_null(results), "bad_body")
+        .when(F.col("body").isNull() | is_no_list, "bad_body")
         .otherwise("no_results")
     )
-    return parsed.withColumn(
-        "records", F.try_variant_get("body", "$.results", "array<variant>")
-    ).select("feed_id", "page_no", "records", reason.alias("stop_reason"))
+    return (
+        pages.withColumn("body", parse_object(F.col("response_body")))
+        .withColumn("records", F.try_variant_get("body", "$.results", "array<variant>"))
+        .select("feed_id", "page_no", "records", reason.alias("stop_reason"))
+    )
 
 
 def feed_status(pages: DataFrame) -> DataFrame:
     """One row per feed: the page at which reading from page 1 on stops, why, and what came before.
 
-    No feed is walked in order. Instead every page calls for its successor, and the feed stops at
-    the lowest page that either is called for in vain or has a reason of its own.
+    Pages are summed up in blocks first, so that a very long feed is not read by a single task.
     """
-    numbered = parse_pages(pages.where(F.col("page_no") >= 1))
-    unnumbered = pages.where(F.col("page_no") < 1).select("feed_id", F.lit(0).alias("page_no"))
-    outcomes = checkpointed(
-        numbered.withColumn("records", F.size("records")).unionByName(
-            unnumbered, allowMissingColumns=True
-        )
+    is_numbered = F.col("page_no") >= 1
+    is_good = is_numbered & F.col("stop_reason").isNull()
+    spans = parse_pages(pages).select(
+        "feed_id",
+        F.shiftright("page_no", _BLOCK_BITS).alias("block"),
+        F.when(is_numbered, F.col("page_no")).alias("first_page"),
+        is_numbered.cast("int").alias("pages"),
+        is_good.cast("int").alias("good_pages"),
+        F.when(is_good, F.size("records")).otherwise(0).alias("records_seen"),
+        "stop_reason",
     )
-    mentions = F.array(
-        record(page=F.col("page_no"), is_present=True, reason=F.col("stop_reason")),
-        record(page=F.try_add("page_no", F.lit(1)), is_present=False, reason=None),
-        record(page=1, is_present=False, reason=None),
-    )
-    stops = (
-        outcomes.select("feed_id", F.inline(mentions))
-        .groupBy("feed_id", "page")
-        .agg(F.when(F.bool_or("is_present"), F.max("reason")).otherwise("absent_page").alias("reason"))
-        .dropna()
-        .groupBy("feed_id")
-        .agg(F.min("page").alias("stop_page"), F.min_by("reason", "page").alias("stop_reason"))
-    )
-    page, stop = F.col("page_no"), F.col("stop_page")
-    return (
-        outcomes.drop("stop_reason")
-        .join(stops, "feed_id")
-        .groupBy(*stops.columns, F.col("stop_reason").isin(*FAILURES).alias("failed"))
-        .agg(
-            F.sum(F.when(page < stop, F.zeroifnull("records")).otherwise(0)).alias("records_seen"),
-            F.count_if(page > stop).alias("ignored_pages"),
-        )
+    feeds = _join_spans(_join_spans(spans, ["feed_id", "block"]), ["feed_id"], start=F.lit(1))
+    reason = F.coalesce("stop_reason", F.lit("absent_page"))
+    pages_read = F.col("good_pages") + F.col("stop_reason").isNotNull().cast("int")
+    return feeds.select(
+        "feed_id",
+        (F.col("good_pages") + 1).cast("int").alias("stop_page"),
+        reason.alias("stop_reason"),
+        reason.isin(*FAILURES).alias("failed"),
+        "records_seen",
+        (F.col("pages") - pages_read).alias("ignored_pages"),
     )
 
 
 def delivered_records(pages: DataFrame, status: DataFrame) -> DataFrame:
     """One ``record`` variant per element of the pages before the end of each feed.
 
-    A feed that failed delivers nothing, since half a listing would pass for a whole one.
+    A feed that failed delivers nothing, since half a listing would pass for a whole one. Only
+    such feeds, and those with pages past their end, need to be looked up.
     """
-    ends = status.where(~F.col("failed")).select("feed_id", "stop_page")
-    wanted = lookup_join(pages, ends, "feed_id", "inner").where(
-        F.col("page_no").between(1, F.col("stop_page") - 1)
+    cut_short = status.where(F.col("failed") | (F.col("ignored_pages") > 0)).select(
+        "feed_id", F.when(F.col("failed"), 1).otherwise(F.col("stop_page")).alias("end_page")
+    )
+    page, end = F.col("page_no"), F.col("end_page")
+    wanted = lookup_join(pages.where(page >= 1), cut_short, "feed_id").where(
+        end.isNull() | (page < end)
     )
     return (
-        parse_pages(wanted)
-        .select("feed_id", "page_no", F.posexplode_outer("records").alias("record_no", "record"))
+        evaluated_once(parse_pages(wanted))
+        .where(F.col("stop_reason").isNull())
+        .select("feed_id", "page_no", F.posexplode("records").alias("record_no", "record"))
         .withColumn("record_no", F.col("record_no") + 1)
     )
+
+
+def _join_spans(spans: DataFrame, group: list[str], start: Column | None = None) -> DataFrame:
+    """Join spans of pages into one per group, as read from ``start`` or from its first page.
+
+    A span says how many good pages in a row it begins with, how many records those hold, and why
+    the page after them stops the feed, if that page is there. Reading reaches a span exactly if
+    the good pages before it leave no hole.
+    """
+    in_order = Window.partitionBy(*group).orderBy("first_page")
+    start = F.min("first_page").over(in_order) if start is None else start
+    good_before = F.sum("good_pages").over(in_order) - F.col("good_pages")
+
+    def if_reached(name: str, otherwise: int | None) -> Column:
+        return F.when(F.col("is_reached"), F.col(name)).otherwise(otherwise)
+
+    return (
+        spans.withColumn("is_reached", F.col("first_page") == start + good_before)
+        .groupBy(*group)
+        .agg(
+            F.min("first_page").alias("first_page"),
+            F.sum("pages").alias("pages"),
+            F.sum(if_reached("good_pages", 0)).alias("good_pages"),
+            F.sum(if_reached("records_seen", 0)).alias("records_seen"),
+            F.max(if_reached("stop_reason", None)).alias("stop_reason"),
+        )
+    )

@@ -5,6 +5,7 @@ WITH bodies AS (
 )
 SELECT feed_id, page_no, json_extract(body, '$.results[*]') AS records,
        CASE WHEN http_status >= 400 THEN 'http_error'
-            WHEN body IS NULL OR json_type(body, '$.results') NOT IN ('ARRAY', 'NULL') THEN 'bad_body'
+            WHEN body IS NULL THEN 'bad_body'
+            WHEN json_type(body, '$.results') NOT IN ('ARRAY', 'NULL') THEN 'bad_body'
             WHEN len(records) = 0 THEN 'no_results' END AS reason
 FROM bodies

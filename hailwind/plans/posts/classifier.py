@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailwind.functions.columns import any_of, let
 from hailwind.functions.text import WORD, words
+from hailwind.operators.caching import cached
 from hailwind.plans.posts.scoring import LABELS
 from hailwind.session import stored
 
@@ -22,48 +23,44 @@ NEGATIONS = ("not", "no", "never", "without", "don't", "doesn't", "didn't", "isn
 _NEGATION_REACH = 3
 _EMOTICON = r"[:;]-?[()]"
 _TEST_EVERY = 5
-_FEATURE_BITS = 18
+# Bounds the size of the model, which every executor receives.
+_MAX_CUES = 2**18
 
 
-def split_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``human_label`` and ``data_split``: every fifth labelled post is held out for testing."""
-    split = (
-        F.when(F.col("human_label").isNull(), "unlabelled")
-        .when(F.col("post_id") % _TEST_EVERY == 0, "test")
-        .otherwise("train")
-    )
-    verdicts = labels.where(F.col("human_label").isin(*LABELS))
-    return posts.join(verdicts, "post_id", "left").withColumn("data_split", split)
+def split_labels(labels: DataFrame) -> DataFrame:
+    """The usable verdicts with their ``data_split``: every fifth post is held out for testing."""
+    split = F.when(F.col("post_id") % _TEST_EVERY == 0, "test").otherwise("train")
+    return labels.where(F.col("human_label").isin(*LABELS)).withColumn("data_split", split)
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to posts with a ``human_label``. It needs no iterations over the data."""
+def train(examples: DataFrame) -> PipelineModel | None:
+    """Fit a logistic regression to posts with a ``human_label``; None if there are none."""
+    label = F.array_position(F.lit(list(LABELS)), F.col("human_label")) - 1
     stages = [
-        StringIndexer(inputCol="human_label", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="cues", outputCol="features", numFeatures=2**_FEATURE_BITS, binary=True),
-        NaiveBayes(smoothing=0.5),
+        CountVectorizer(inputCol="cues", outputCol="features", vocabSize=_MAX_CUES, binary=True),
+        LogisticRegression(family="multinomial", regParam=3e-4, standardization=False, maxIter=20),
     ]
-    return Pipeline(stages=stages).fit(examples.select("human_label", _cues().alias("cues")))
+    with cached(examples.select(label.alias("label"), _cues().alias("cues"))) as prepared:
+        return None if prepared.isEmpty() else Pipeline(stages=stages).fit(prepared)
 
 
-def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Add the ``predicted_label`` of each post's text."""
-    indexer, hasher, classifier = model.stages
-    predicted = classifier.transform(hasher.transform(posts.withColumn("cues", _cues())))
-    label = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
-    return predicted.select(*posts.columns, label.alias("predicted_label"))
+def predict(model: PipelineModel | None, posts: DataFrame) -> DataFrame:
+    """Each post's id with the ``predicted_label`` of its text; 'neutral' without a model."""
+    if model is None:
+        return posts.select("post_id", F.lit("neutral").alias("predicted_label"))
+    predicted = model.transform(posts.select("post_id", _cues().alias("cues")))
+    label = F.get(F.lit(list(LABELS)), F.col("prediction").cast("int"))
+    return predicted.select("post_id", label.alias("predicted_label"))
 
 
 def classify_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the training posts, label all posts, and log the accuracy on the test posts."""
-    split = stored(split_posts(posts.select("post_id", "tweet_text"), labels))
-    examples = split.where(F.col("data_split") == "train")
-    if examples.isEmpty():
-        labelled = split.withColumn("predicted_label", F.lit("neutral"))
-    else:
-        labelled = predict(train(examples), split)
+    verdicts = split_labels(labels)
+    model = train(posts.join(verdicts.where(F.col("data_split") == "train"), "post_id"))
+    compared = predict(model, posts).join(verdicts, "post_id", "left")
+    labelled = stored(compared.fillna({"data_split": "unlabelled"}))
     log.info("Accuracy on the test posts: %s", held_out_accuracy(labelled))
-    return labelled.drop("tweet_text")
+    return labelled
 
 
 def held_out_accuracy(labelled: DataFrame) -> float | None:
@@ -73,7 +70,10 @@ def held_out_accuracy(labelled: DataFrame) -> float | None:
 
 
 def _cues() -> Column:
-    """The text's words, marked if they follow a negation or precede a "but" that overrules them."""
+    """The text's words, marked if they follow a negation or precede a "but" that overrules them.
+
+    Every text also has the empty cue, so that there is a vocabulary even if all texts are blank.
+    """
 
     def marked(terms: Column, but_at: Column) -> Column:
         def cue(term: Column, at: Column) -> Column:
@@ -81,7 +81,7 @@ def _cues() -> Column:
             negated = any_of(word.isin(*NEGATIONS) for word in before)
             return F.concat_ws(" ", F.when(negated, "not"), term, F.when(at < but_at, "but"))
 
-        return F.transform(terms, cue)
+        return F.array_append(F.transform(terms, cue), "")
 
     return let(
         words(F.lower("tweet_text"), f"{_EMOTICON}|{WORD}"),

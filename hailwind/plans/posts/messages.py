@@ -13,13 +13,13 @@ from hailwind.functions.json_values import parse_text_fields
 from hailwind.functions.text import utf8_text
 from hailwind.functions.times import iso_text
 from hailwind.operators.caching import evaluated_once
+from hailwind.sources.topics import DEFAULT_PARTITIONS
 
 MESSAGE_FIELDS = ("user", "text", "location", "timestamp")
 POST_SCHEMA = (
     "msg_partition int, msg_offset bigint, user_name string, tweet_text string, "
     "location string, tweet_timestamp timestamp_ntz"
 )
-TOPIC_PARTITIONS = 3
 
 
 class Malformed(StrEnum):
@@ -34,7 +34,7 @@ class MalformedPostError(ValueError):
     """A message is malformed, and the policy is to fail."""
 
 
-def post_messages(posts: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def post_messages(posts: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """One message per post, spread evenly over the partitions. Nulls are written as JSON null."""
     content = record(
         user=F.col("user_name"),

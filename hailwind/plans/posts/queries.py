@@ -11,7 +11,7 @@ from hailwind.functions.json_values import parse_text_fields
 from hailwind.functions.text import utf8_text
 from hailwind.plans.posts import classifier, messages, reports
 from hailwind.plans.posts.full_rules import full_rule_scorer
-from hailwind.plans.posts.scoring import FunctionScorer, LexiconScorer
+from hailwind.plans.posts.scoring import FunctionScorer, LexiconScorer, sentiment_label
 from hailwind.session import scratch_folder
 from hailwind.sources.parquet import read_table
 from hailwind.sources.topics import FolderTopic
@@ -44,6 +44,12 @@ def post_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_posts(spark, data_dir).select("post_id", "sentiment_score")
 
 
+def post_sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's score, and whether that makes it positive, neutral or negative."""
+    label = sentiment_label(F.col("sentiment_score"))
+    return post_sentiment_score(spark, data_dir).withColumn("sentiment_label", label)
+
+
 def sentiment_full_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's score when emoticons, emoji, idioms and question marks count as well."""
     scorer = full_rule_scorer(_lexicon(spark, data_dir))

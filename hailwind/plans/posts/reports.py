@@ -40,7 +40,7 @@ def window_averages(totals: DataFrame) -> DataFrame:
 
 
 def daily_mood_by_town(scored: DataFrame) -> DataFrame:
-    """Posts by label and their mean score per town and day. Case and padding of towns are ignored."""
+    """Posts by label and their mean score per day and town, whatever its case and padding."""
     town = F.nullif(F.lower(F.trim("user_location")), F.lit(""))
     label = sentiment_label(F.col("sentiment_score"))
     return scored.groupBy(town.alias("town"), _post_date()).agg(
@@ -63,15 +63,18 @@ def hourly_trend(scored: DataFrame, baseline_hours: int = 24) -> DataFrame:
     def summed(name: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
+    def mean(condition: Column) -> Column:
+        return F.try_divide(summed("total", condition), summed("posts", condition))
+
     return (
         hours.where(F.col("hour").isNotNull())
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(baseline_hours))))
         .groupBy(F.timestamp_add("HOUR", "ahead", "hour").alias("post_hour"))
         .agg(
             summed("posts", is_own).alias("post_count"),
-            F.try_divide(summed("total", is_own), summed("posts", is_own)).alias("avg_sentiment"),
+            mean(is_own).alias("avg_sentiment"),
             summed("posts", ~is_own).alias("baseline_posts"),
-            F.try_divide(summed("total", ~is_own), summed("posts", ~is_own)).alias("baseline_sentiment"),
+            mean(~is_own).alias("baseline_sentiment"),
         )
         .where(F.col("post_count") > 0)
     )
@@ -79,10 +82,11 @@ def hourly_trend(scored: DataFrame, baseline_hours: int = 24) -> DataFrame:
 
 def label_agreement(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """The confusion matrix of readers' verdicts against the labels of the scores."""
-    by_rule = scored.select("post_id", sentiment_label(F.col("sentiment_score")).alias("rule_label"))
+    rule_label = sentiment_label(F.col("sentiment_score")).alias("rule_label")
     label_total = F.sum("post_count").over(Window.partitionBy("human_label"))
     return (
-        by_rule.join(labels.where(F.col("human_label").isin(*LABELS)), "post_id")
+        scored.select("post_id", rule_label)
+        .join(labels.where(F.col("human_label").isin(*LABELS)), "post_id")
         .groupBy("human_label", "rule_label")
         .agg(F.count("*").alias("post_count"))
         .withColumn("share_of_label", F.col("post_count") / label_total)

@@ -129,7 +129,8 @@ class LexiconScorer:
         exclamations = F.least(occurrences(text, "!"), F.lit(rules.max_exclamations))
         emphasis = rules.exclamation_boost * exclamations
         if boosts := list(rules.boost_by_question_marks):
-            emphasis += F.get(F.lit(boosts), F.least(occurrences(text, "?"), F.lit(len(boosts) - 1)))
+            questions = F.least(occurrences(text, "?"), F.lit(len(boosts) - 1))
+            emphasis += F.get(F.lit(boosts), questions)
         score = let(
             total + F.signum(total) * emphasis,
             lambda strength: F.round(strength / F.sqrt(strength * strength + rules.saturation), 4),

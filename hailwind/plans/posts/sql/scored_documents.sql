@@ -14,7 +14,8 @@ WITH tokens AS (
                                                   + 0.9 * lag(degree, 3, 0) OVER reading)))
            * pow(-0.74, count(*) FILTER (term_kind = 'negation')
                         OVER (reading ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
-           * CASE WHEN place < but_place THEN 0.5 WHEN place > but_place THEN 1.5 ELSE 1 END AS value
+           * CASE WHEN place < but_place THEN 0.5 WHEN place > but_place THEN 1.5 ELSE 1 END
+               AS value
     FROM tokens
     WINDOW reading AS (PARTITION BY id ORDER BY place)
 ), summed AS (

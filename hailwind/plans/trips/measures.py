@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailwind.functions.columns import all_of
 from hailwind.functions.numbers import finite_or_null, is_above, nan_to_null, round_half_even
 from hailwind.functions.times import MINUTE, seconds_between
 from hailwind.operators.joins import lookup_join
@@ -61,10 +60,14 @@ def with_pickup_hour(trips: DataFrame) -> DataFrame:
     return trips.where(F.col(PICKUP).isNotNull()).withColumn("pickup_hour", F.hour(PICKUP))
 
 
+def paid_trips(trips: DataFrame) -> DataFrame:
+    """The trips with a fare above zero, which leaves out free rides and refunds."""
+    return trips.where(is_above("fare_amount", 0))
+
+
 def valid_trips(trips: DataFrame) -> DataFrame:
-    """The trips with a fare, a distance and a passenger count above zero."""
-    required = ("fare_amount", "trip_distance", "passenger_count")
-    return trips.where(all_of(is_above(name, 0) for name in required))
+    """The paid trips that also have a distance and a passenger count above zero."""
+    return paid_trips(trips).where(is_above("trip_distance", 0) & is_above("passenger_count", 0))
 
 
 def with_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailwind.functions.numbers import is_above
 from hailwind.operators.joins import lookup_join
-from hailwind.plans.trips.measures import PICKUP, duration_minutes
+from hailwind.plans.trips.measures import PICKUP, duration_minutes, paid_trips
 from hailwind.session import checkpointed
 
 log = logging.getLogger(__name__)
@@ -44,9 +43,10 @@ def fit_tariff(trips: DataFrame) -> DataFrame:
     The fit follows from the covariances, which take a single scan. The prices are null if the
     trips cannot tell miles from minutes.
     """
-    rides = plausible_rides(trips).where(is_above("fare_amount", 0))
+    rides = plausible_rides(paid_trips(trips))
     miles, minutes, fare = "trip_distance", "minutes", "fare_amount"
-    miles_var, minutes_var, shared = F.var_pop(miles), F.var_pop(minutes), F.covar_pop(miles, minutes)
+    miles_var, minutes_var = F.var_pop(miles), F.var_pop(minutes)
+    shared = F.covar_pop(miles, minutes)
     with_miles, with_minutes = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
 
     determinant = miles_var * minutes_var - shared**2
@@ -77,16 +77,19 @@ class DurationModel:
 
     @classmethod
     def fit(cls, rides: DataFrame) -> DurationModel:
-        """Learn from at least one result of :func:`plausible_rides`."""
-        examples = rides.select(
-            array_to_vector(F.array(*_duration_features())).alias("features"),
-            F.log("minutes").alias("label"),
+        """Learn from at least one result of :func:`plausible_rides`, in two scans."""
+        described = rides.withColumns(_conditions()).withColumn("label", F.log("minutes"))
+        # Rides under equal conditions enter the fit as one weighted row.
+        summary = described.groupBy(*_conditions()).agg(
+            F.avg("label").alias("label"), F.count("*").alias("rides")
         )
+        features = array_to_vector(F.array(*_duration_features()))
         # The slight penalty keeps the fit defined when there are few or very similar rides.
-        fitted = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+        regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="rides")
+        fitted = regression.fit(checkpointed(summary).withColumn("features", features))
         weights = tuple(map(float, fitted.coefficients))
-        residual = F.log("minutes") - _log_minutes(fitted.intercept, weights)
-        offsets = rides.groupBy("pu_location_id").agg(
+        residual = F.col("label") - _log_minutes(fitted.intercept, weights)
+        offsets = described.groupBy("pu_location_id").agg(
             (F.sum(residual) / (F.count("*") + _PRIOR_TRIPS)).alias("zone_offset")
         )
         return cls(fitted.intercept, weights, checkpointed(offsets))
@@ -95,7 +98,7 @@ class DurationModel:
         """Add ``predicted_minutes`` to trips with a distance and a pickup time."""
         minutes = F.exp(_log_minutes(self.intercept, self.weights) + F.zeroifnull("zone_offset"))
         bounded = F.least(F.greatest(minutes, F.lit(_MIN_MINUTES)), F.lit(MAX_MINUTES))
-        placed = lookup_join(trips, self.zone_offsets, "pu_location_id")
+        placed = lookup_join(trips.withColumns(_conditions()), self.zone_offsets, "pu_location_id")
         return placed.select(*trips.columns, bounded.alias("predicted_minutes"))
 
 
@@ -119,11 +122,19 @@ def mean_absolute_error(forecast: DataFrame) -> float | None:
     return forecast.agg(F.avg(error)).first()[0]
 
 
+def _conditions() -> dict[str, Column]:
+    """What is known at the pickup: the distance to within 2%, the half hour and the kind of day."""
+    return {
+        "log_miles": F.rint(F.log("trip_distance") * 25) / 25,
+        "half_hour": F.hour(PICKUP) * 2 + (F.minute(PICKUP) >= 30).cast("int"),
+        "is_weekend": (F.weekday(PICKUP) >= 5).cast("double"),
+    }
+
+
 def _duration_features() -> list[Column]:
-    log_miles = F.log("trip_distance")
-    time_of_day = 2 * math.pi * (F.hour(PICKUP) + F.minute(PICKUP) / 60) / 24
+    time_of_day = 2 * math.pi * F.col("half_hour") / 48
     daily_waves = [wave(time_of_day * peaks) for peaks in (1, 2, 3) for wave in (F.sin, F.cos)]
-    return [log_miles, log_miles**2, (F.weekday(PICKUP) >= 5).cast("double"), *daily_waves]
+    return [F.col("log_miles"), F.col("log_miles") ** 2, F.col("is_weekend"), *daily_waves]
 
 
 def _log_minutes(intercept: float, weights: tuple[float, ...]) -> Column:

@@ -70,7 +70,13 @@ def trip_column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_hourly_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each trip column holds, by hour of the day."""
-    return profiling.filled_counts(measures.with_pickup_hour(_trips(spark, data_dir)), "pickup_hour")
+    trips = measures.with_pickup_hour(_trips(spark, data_dir))
+    return profiling.filled_counts(trips, "pickup_hour")
+
+
+def trip_paid_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that brought in a fare, whatever else they lack."""
+    return cleaning.nans_to_nulls(measures.paid_trips(_trips(spark, data_dir)))
 
 
 def trip_valid_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +139,6 @@ def trip_row_at_position(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = cleaning.nans_to_nulls(_trips(spark, data_dir))
     picked = rows_at_positions(
         trips.withColumn("is_undated", F.col(PICKUP).isNull()),
-        groups=[],
         order=["is_undated", PICKUP, "trip_id", "fare_amount"],
         positions=lambda size: [F.lit(0), F.lit(1), F.floor(size / 2), size - 1],
     )
@@ -192,7 +197,8 @@ def trip_layered_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_ping_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pings, and how many speeding ones, each trip's driver sent during the trip."""
-    return tracking.pings_on_trips(_trips(spark, data_dir), read_table(spark, data_dir, "gps_pings"))
+    pings = read_table(spark, data_dir, "gps_pings")
+    return tracking.pings_on_trips(_trips(spark, data_dir), pings)
 
 
 def trip_pickup_position(spark: SparkSession, data_dir: str) -> DataFrame:

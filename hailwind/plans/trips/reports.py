@@ -85,11 +85,15 @@ def revenue_by_borough_and_band(trips: DataFrame, zones: DataFrame) -> DataFrame
             sum_or_zero("tip_amount").alias("tips"),
         )
     )
-    grain = F.when(F.grouping("borough") == 1, "all").when(F.grouping("distance_band") == 1, "borough")
+    grain = (
+        F.when(F.grouping("borough") == 1, "all")
+        .when(F.grouping("distance_band") == 1, "borough")
+        .otherwise("band")
+    )
     return (
         bands.rollup("borough", "distance_band")
         .agg(
-            grain.otherwise("band").alias("grain"),
+            grain.alias("grain"),
             F.sum("trips").alias("trips"),
             F.sum("revenue").alias("revenue"),
             (F.sum("fares") / F.sum("trips")).alias("avg_fare"),
@@ -123,7 +127,8 @@ def top_routes(trips: DataFrame, zones: DataFrame, count: int = 5) -> DataFrame:
 
 def fare_outliers(trips: DataFrame, reach: float = 1.5) -> DataFrame:
     """Valid trips whose fare is over ``reach`` quartile ranges outside its band's quartiles."""
-    fares = valid_trips(trips).select("trip_id", distance_band().alias("distance_band"), "fare_amount")
+    band = distance_band().alias("distance_band")
+    fares = valid_trips(trips).select("trip_id", band, "fare_amount")
     quartiles = exact_quantiles(fares, ["distance_band"], "fare_amount", {"q1": 0.25, "q3": 0.75})
     fare, q1, q3 = F.col("fare_amount"), F.col("q1"), F.col("q3")
     margin = reach * (q3 - q1) + _FENCE_SLACK
@@ -134,7 +139,7 @@ def fare_outliers(trips: DataFrame, reach: float = 1.5) -> DataFrame:
 
 
 def zone_flow_ranks(trips: DataFrame) -> DataFrame:
-    """For each zone its trips out and in, and the share of cars that end up there in the long run."""
+    """Each zone's trips out and in, and the share of cars that end up there in the long run."""
     flows = checkpointed(
         _routed(trips).groupBy(*_ROUTE).count().toDF("source", "target", "weight")
     )

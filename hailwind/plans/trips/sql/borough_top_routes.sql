@@ -1,7 +1,8 @@
 -- The five busiest routes out of each borough.
 SELECT borough,
        row_number() OVER (PARTITION BY borough
-                          ORDER BY count(*) DESC, pu_location_id, do_location_id)::INT AS route_rank,
+                          ORDER BY count(*) DESC, pu_location_id, do_location_id)::INT
+           AS route_rank,
        pu_location_id, do_location_id, count(*) AS trips,
        median(minutes) AS median_minutes, avg(fare_amount) AS avg_fare
 FROM {{measured_trips}}

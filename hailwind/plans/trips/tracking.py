@@ -10,16 +10,19 @@ from hailwind.plans.fleet.movement import TRACKING_GAP_SECONDS
 from hailwind.plans.fleet.rules import each_once, is_speeding, timed_clean
 from hailwind.plans.trips.measures import DROPOFF, PICKUP
 
+# Speeds are summed exactly, as whole multiples of this fraction of a mile per hour.
+_SPEED_UNITS = 1e12
+
 
 def pings_on_trips(trips: DataFrame, pings: DataFrame) -> DataFrame:
     """For every trip, the number and speeds of its driver's clean pings from pickup to dropoff."""
     amounts = {
         "pings": F.lit(1),
         "speeding_pings": is_speeding().cast("int"),
-        "speed_sum": F.col("speed_mph").cast("decimal(18, 15)"),
+        "speed_sum": F.rint(F.col("speed_mph") * _SPEED_UNITS).cast("long").cast("decimal(18, 0)"),
     }
     totals = totals_during(_timed_trips(trips), DROPOFF, _timed_pings(pings, "speed_mph"), amounts)
-    mean_speed = F.try_divide(F.col("speed_sum").cast("double"), F.col("pings"))
+    mean_speed = F.try_divide(F.col("speed_sum").cast("double"), F.col("pings")) / _SPEED_UNITS
     return totals.select("trip_id", "pings", "speeding_pings", mean_speed.alias("avg_speed"))
 
 

@@ -39,19 +39,19 @@ class EvolvingTable:
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Store those rows of a batch whose content is a JSON object."""
-        parsed = rows.select("record_metadata", json_fields(F.col("record_content")).alias("fields"))
-        records = evaluated_once(parsed).where(F.col("fields").isNotNull())
+        fields = json_fields(F.col("record_content"))
         layouts = self._layouts()
         types = dict(layouts[-1]) if layouts else {}
         spellings = defaultdict(list)
-        for found in list_fields(records, F.col("fields")):
+        for found in list_fields(rows, fields):
             name = found.name.lower()
             types[name] = _wider(types.get(name), _column_type(found))
             spellings[name].append(found.name)
         if not layouts or types != layouts[-1]:
             self._note(len(layouts)).write_note(list(types.items()))
             layouts.append(types)
-        table = records.select(
+        spread = evaluated_once(rows.select("record_metadata", fields.alias("fields")))
+        table = spread.where(F.col("fields").isNotNull()).select(
             F.col("record_metadata").alias(_metadata_column(types)),
             *(_extract(spellings[name], kind).alias(name) for name, kind in types.items()),
         )

@@ -38,7 +38,8 @@ class _PartitionedFolder:
     def _read_folders(self, names: Sequence[str]) -> DataFrame:
         if not names:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{n}" for n in names))
+        paths = [f"{self._folder}/{name}" for name in names]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 class DistinctTable(_PartitionedFolder):

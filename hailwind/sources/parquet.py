@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailwind.operators.joins import lookup_join
-from hailwind.operators.sequences import with_running_totals
+from hailwind.session import checkpointed
 from hailwind.sources.files import StoragePath
 
 # Spark numbers its output files with five digits; more files would not sort by name.
@@ -76,11 +76,8 @@ def read_numbered(spark: SparkSession, path: str, name: str) -> DataFrame:
     rows = spark.read.parquet(path).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    sizes = rows.groupBy("_file").agg(F.count("*").alias("_size"), F.count("*").alias("_through"))
-    starts = with_running_totals(sizes, ["_file"], ["_through"]).select(
-        "_file", (F.col("_through") - F.col("_size")).alias("_before")
-    )
-    numbered = lookup_join(rows, starts, "_file").withColumn(
-        name, F.col("_before") + F.col("_row") + 1
-    )
-    return numbered.drop("_file", "_row", "_before")
+    # This window has one row per file.
+    before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    starts = checkpointed(rows.groupBy("_file").count().select("_file", before.alias("_before")))
+    number = F.col("_before") + F.col("_row") + 1
+    return lookup_join(rows, starts, "_file").withColumn(name, number).drop(*starts.columns, "_row")

@@ -20,6 +20,7 @@ MESSAGE_SCHEMA = (
     "msg_offset bigint, msg_partition int, topic string, "
     "msg_key binary, msg_value binary, msg_time timestamp_ntz"
 )
+DEFAULT_PARTITIONS = 3
 
 
 class Start(StrEnum):
@@ -95,7 +96,13 @@ class KafkaTopic:
         records.write.save(mode="append", **self._settings(topic=self.name))
 
     def _settings(self, **extra: str) -> dict[str, str]:
-        return {"format": "kafka", "kafka.bootstrap.servers": self.servers, **self.options, **extra}
+        defaults = {
+            "format": "kafka",
+            "kafka.bootstrap.servers": self.servers,
+            # Otherwise a busy partition of the topic is read by a single task.
+            "maxRecordsPerPartition": "500000",
+        }
+        return {**defaults, **self.options, **extra}
 
 
 @dataclass(frozen=True)

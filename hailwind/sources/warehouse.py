@@ -78,7 +78,7 @@ class Warehouse:
         return self.read(view)
 
     def materialize(self, model: str, rows: DataFrame, layer: Layer) -> DataFrame:
-        """Keep a mart as a table, and other models as the session's view ``<namespace>_<model>``."""
+        """Keep a mart as a table, other models as the session's view ``<namespace>_<model>``."""
         if Layer(layer) is Layer.MART:
             return self.replace(model, rows)
         view = f"{self.namespace}_{_identifier(model)}"

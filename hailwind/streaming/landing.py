@@ -19,6 +19,7 @@ from hailwind.plans.fleet.raw import (
     define_flat_view,
     landed_fields,
 )
+from hailwind.session import stored
 from hailwind.sources.batch_tables import Batch, BatchTable
 from hailwind.sources.evolving_table import EvolvingTable
 from hailwind.sources.topics import MESSAGE_SCHEMA, Start, Topic
@@ -65,7 +66,8 @@ class PingLanding:
             landed = landed_fields(self.raw.read(with_batches=True).where(by_others))
             set_aside = self.undecodable.read(with_batches=True).where(by_others)
             known = landed.select(*_MESSAGE_ID).union(set_aside.select(*_MESSAGE_ID))
-            self._land(without_stored(messages, known, _MESSAGE_ID), batch)
+            # What is missing must be settled before the tables that tell it are written to.
+            self._land(stored(without_stored(messages, known, _MESSAGE_ID)), batch)
 
         replay = topic.stream(run.progress_folder, Start.EARLIEST, max_messages)
         return start_stream(replay, run, land_missing)
@@ -83,12 +85,14 @@ def start_schematized_landing(raw: DataFrame, table: EvolvingTable, run: Run) ->
     return start_stream(raw, run, lambda rows, batch: table.write(as_variants(rows), batch))
 
 
-def run_fleet_monitor(topic: Topic, warehouse: Warehouse, progress_folder: str) -> DataFrame:
+def run_fleet_monitor(
+    topic: Topic, warehouse: Warehouse, progress_folder: str, schemas: Schemas = PING_SCHEMAS
+) -> DataFrame:
     """Land what is new, validate, rebuild the clean table and refresh the dashboard's tables.
 
     Returns the headline figures. Nothing lands in between, so all of them describe one state.
     """
-    landing = PingLanding(warehouse)
+    landing = PingLanding(warehouse, schemas)
     landing.start(topic.stream(progress_folder), Run(progress_folder)).awaitTermination()
     clean = rebuild_clean_table(warehouse.read(FLAT_VIEW), warehouse)
     latest = warehouse.replace(LATEST_TABLE, dashboard.latest_pings(clean))

@@ -108,7 +108,9 @@ class DrivingSessions:
 class SpeedAlerts:
     """One alert per driver and sliding window that holds at least ``min_pings`` speeding pings."""
 
-    _PING_SCHEMA = "ping_id bigint, driver_id bigint, ping_timestamp timestamp_ntz, speed_mph double"
+    _PING_SCHEMA = (
+        "ping_id bigint, driver_id bigint, ping_timestamp timestamp_ntz, speed_mph double"
+    )
     _ALERT_SCHEMA = (
         "driver_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
         "fast_pings bigint, top_speed double"
@@ -128,18 +130,18 @@ class SpeedAlerts:
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Store the batch's speeding pings, and count the windows around them afresh."""
-        fast = timed_clean(rows).where(is_speeding())
-        self._fast_pings.add(fast)
-        alerts = movement.speeding_windows(
-            self._stored_near(fast), self._window_minutes * MINUTE, self._min_pings
-        )
 
         def fullest(counts: DataFrame) -> DataFrame:
             # Counts only grow, and a window at the rim of the recount is seen only in part.
             return newest_per_key(counts, ["driver_id", "window_start"], ["fast_pings"])
 
-        with cached(alerts):
-            self._alerts.merge(alerts, fullest, batch)
+        columns = ("ping_id", "driver_id", "ping_timestamp", "speed_mph")
+        with cached(timed_clean(rows).where(is_speeding()).select(*columns)) as fast:
+            self._fast_pings.add(fast)
+            near = self._stored_near(fast)
+            windows = movement.speeding_windows(near, self._window_minutes, self._min_pings)
+            with cached(windows):
+                self._alerts.merge(windows, fullest, batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

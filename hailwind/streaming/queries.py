@@ -82,6 +82,14 @@ def sentiment_window_average_stream(spark: SparkSession, data_dir: str) -> DataF
     return _fill(table, _stream(spark, data_dir, "post_topic"))
 
 
+def sentiment_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean score per 10 seconds, each appended for good once a minute has passed it."""
+    messages, scorer = _stream(spark, data_dir, "post_topic"), _scorer(spark, data_dir)
+    windows = sentiment.closed_window_averages(messages, scorer, patience="1 minute")
+    table = BatchTable(Warehouse.scratch(spark), "closed_windows", windows.schema.toDDL())
+    return _fill(table, windows)
+
+
 def sentiment_cadence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per batch with the number and mean score of the posts that it found waiting."""
     summaries = sentiment.batch_summary_table(Warehouse.scratch(spark))

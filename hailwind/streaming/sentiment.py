@@ -16,13 +16,15 @@ from hailwind.sources.merge_table import MergeTable
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming.runner import Run, start_stream
 
+RESULTS_TABLE = "sentiment_results"
+
 
 def parsed_posts_table(warehouse: Warehouse, table: str = "parsed_posts") -> BatchTable:
     """Declare the table for :func:`start_parsing`."""
     return BatchTable(warehouse, table, f"{POST_SCHEMA}, corrupt_record string")
 
 
-def results_table(warehouse: Warehouse, table: str = "sentiment_results") -> BatchTable:
+def results_table(warehouse: Warehouse, table: str = RESULTS_TABLE) -> BatchTable:
     """Declare the table for :func:`start_scoring`."""
     schema = f"{POST_SCHEMA}, sentiment_score double, processed_at timestamp_ntz"
     return BatchTable(warehouse, table, schema)
@@ -74,7 +76,7 @@ def start_batch_summaries(
 
 
 class WindowAverages:
-    """One current row per window of writing time. A post counts in its window however late it is."""
+    """One current row per window of writing time. A post counts however late it arrives."""
 
     _SCHEMA = (
         "window_start timestamp_ntz, window_end timestamp_ntz, "
@@ -93,7 +95,8 @@ class WindowAverages:
             sums = (F.sum(name).alias(name) for name in ("post_count", "score_sum"))
             return totals.groupBy("window_start", "window_end").agg(*sums)
 
-        with cached(reports.window_totals(_timed_scores(rows, self._scorer), self._width)) as totals:
+        scores = _timed_scores(rows, self._scorer)
+        with cached(reports.window_totals(scores, self._width)) as totals:
             self._table.merge(totals, add_up, batch)
 
     def read(self) -> DataFrame:

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM {{clean_typed_pings}}
     WHERE ping_timestamp IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY driver_id ORDER BY ping_timestamp) AS number
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY driver_id ORDER BY ping_timestamp) AS number
     FROM marked
 )
 SELECT driver_id, min(ping_timestamp) AS session_start, max(ping_timestamp) AS session_end,

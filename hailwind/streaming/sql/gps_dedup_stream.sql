@@ -1,4 +1,6 @@
 -- Every reading once.
-SELECT DISTINCT driver_id, ping_timestamp, nullif(latitude, 'NaN') AS latitude,
-       nullif(longitude, 'NaN') AS longitude, nullif(speed_mph, 'NaN') AS speed_mph
+SELECT DISTINCT driver_id, ping_timestamp,
+       IF(isnan(latitude), NULL, latitude) AS latitude,
+       IF(isnan(longitude), NULL, longitude) AS longitude,
+       IF(isnan(speed_mph), NULL, speed_mph) AS speed_mph
 FROM gps_pings

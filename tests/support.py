@@ -132,6 +132,7 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
 
 def _sort_key(row: tuple) -> list[str]:
     """Exact values first, so that rounding in doubles cannot change the order of rows."""
+    row = tuple(tuple(value) if isinstance(value, tuple) else value for value in row)
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact + [f"{value + 0.0:.7e}" for value in row if isinstance(value, float)] + [repr(row)]
 
