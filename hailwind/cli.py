@@ -20,7 +20,7 @@ from hailwind.plans.fleet import clean_table, raw
 from hailwind.plans.fleet.messages import PING_SCHEMAS, Schemas, publish_pings
 from hailwind.plans.orders import extract
 from hailwind.plans.orders.order_table import OrderTable
-from hailwind.plans.posts.full_rules import full_rule_scorer
+from hailwind.plans.posts.full_rules import full_rule_scorer, read_word_list, supplemented
 from hailwind.plans.posts.messages import Malformed, post_messages
 from hailwind.plans.posts.scoring import FunctionScorer, LexiconScorer, Scorer
 from hailwind.plans.trips.reports import build_daily_borough_mart
@@ -52,13 +52,18 @@ _COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, on a new session unless one is given."""
     parser = argparse.ArgumentParser(prog="hailwind", description="Fleet, post and trip jobs.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
+    commands.add_parser("list", help="Name and explain the ready-made queries.")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for flag, settings in options:
             command.add_argument(flag, **settings)
     args = parser.parse_args(arguments)
+    if args.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:33}{inspect.getdoc(query)}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hailwind").setLevel(logging.INFO)
     args.run(spark or build_session(), args)
@@ -81,9 +86,11 @@ def _required(flag: str, meaning: str) -> Option:
 
 
 def _pairs(flag: str, meaning: str) -> Option:
+    """A repeatable option. $NAME in a value is read from the environment, as suits a password."""
+
     def pair(text: str) -> tuple[str, str]:
         key, value = text.split("=", 1)
-        return key, value
+        return key, os.path.expandvars(value)
 
     return _option(flag, meaning, type=pair, action="append", default=[], metavar="KEY=VALUE")
 
@@ -115,6 +122,7 @@ _SUBSCRIPTION = (
 )
 _SCORER = (
     _option("--lexicon", "a Parquet word list of term, term_kind and valence"),
+    _option("--word-list", "a tab-separated list of terms and valences that take precedence"),
     _option("--full-rules", "also read emoticons, emoji and idioms", action="store_true"),
     _option("--scorer", "a text scorer to use instead of a word list", metavar="MODULE:FUNCTION"),
 )
@@ -125,13 +133,6 @@ _PINGS = _required("--pings", "Parquet files of typed pings")
 _TABLE = _required("--table", "the folder of the table")
 
 
-@_command("list")
-def _list(spark: SparkSession, args: Namespace) -> None:
-    """Name and explain the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:33}{inspect.getdoc(query)}")
-
-
 @_command(
     "query",
     _option("name", "one of the names that 'list' shows", choices=all_queries(), metavar="NAME"),
@@ -201,6 +202,7 @@ def _fleet_monitor(spark: SparkSession, args: Namespace) -> None:
     """Land, validate and clean new pings, and refresh the dashboard's tables."""
     topic, warehouse = _topic(spark, args), _warehouse(spark, args)
     landing.run_fleet_monitor(topic, warehouse, args.progress, _schemas(args)).show()
+    warehouse.read(landing.ALERTS_TABLE).orderBy("alert_rank").show(truncate=False)
 
 
 @_command("quality-monitor", _RAW, *_WAREHOUSE, *_RUN)
@@ -368,6 +370,8 @@ def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
     if args.scorer:
         return FunctionScorer(pkgutil.resolve_name(args.scorer))
     lexicon = spark.read.parquet(args.lexicon)
+    if args.word_list:
+        lexicon = supplemented(read_word_list(spark, args.word_list), lexicon)
     return full_rule_scorer(lexicon) if args.full_rules else LexiconScorer(lexicon)
 
 

@@ -14,6 +14,7 @@ from hailwind.functions.times import epoch_seconds
 from hailwind.operators.cleaning import missing_flags
 from hailwind.operators.quantiles import exact_quantiles
 from hailwind.operators.ranking import top_ranked
+from hailwind.operators.sketches import estimate_percentiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -94,23 +95,10 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 
 
 def approximate_percentiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Percentiles from one scan that shuffles no values, each within ``rank_error`` of its rank."""
-    measures = _measures(rows, columns)
-    fractions = [percent / 100 for percent in percents]
-    accuracy = round(1 / rank_error)
-    estimates = [
-        record(
-            column_name=name,
-            pct=percent,
-            value_count=F.count(named(name)),
-            estimate=F.percentile_approx(named(name), fractions, accuracy)[index],
-        )
-        for name in measures.columns
-        for index, percent in enumerate(percents)
-    ]
-    return _one_row_each(measures, estimates)
+    """Percentiles of number columns from a single scan, well within 0.1% of their true rank."""
+    return estimate_percentiles(_measures(rows, columns), percents)
 
 
 def modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

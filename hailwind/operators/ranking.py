@@ -1,4 +1,4 @@
-"""Sorting and top-k reports."""
+"""Top-k reports, overall and per group."""
 
 from __future__ import annotations
 

@@ -29,6 +29,7 @@ class Slices:
     """The slices of a table along ``order``, which is ascending with nulls first.
 
     Making them scans the order columns once and keeps the values with the lowest hashes as borders.
+    The table is thus read more than once, and must give the same rows each time.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:

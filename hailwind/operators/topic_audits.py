@@ -1,11 +1,11 @@
-"""Audits of the messages in a topic, whether or not they can be read."""
+"""Audits of the messages in a topic, readable or not, and of their delivery to a table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailwind.functions.frames import frame_schema_id, frame_status
@@ -50,6 +50,20 @@ def audit_partitions(topics: Mapping[str, DataFrame]) -> DataFrame:
     return report.fillna(0, ["key_count", "split_keys"])
 
 
+def audit_delivery(stored: DataFrame, *more: Column) -> DataFrame:
+    """Per topic partition, which messages a table holds, and any ``more`` aggregates.
+
+    Every message was stored once exactly if ``stored_rows`` equals ``distinct_offsets``.
+    """
+    return stored.groupBy("msg_partition").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("msg_offset").alias("distinct_offsets"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        *more,
+    )
+
+
 def _offset_summary(messages: DataFrame, partition: list[str]) -> DataFrame:
     """Find the gaps within blocks of offsets first, and then those between the blocks."""
     spans = messages.select(

@@ -33,9 +33,9 @@ def suspicious_pings(pings: DataFrame) -> DataFrame:
     The pings of a shared account form no track, so only their reported speed is judged.
     """
     features = stored(movement_features(pings))
-    shared = checkpointed(shared_accounts(features).select("driver_id", "jump_share"))
+    shared = checkpointed(shared_accounts(features).where("is_shared"))
     judged = lookup_join(features, shared, "driver_id").withColumn(
-        "implied_mph", F.when(F.col("jump_share").isNull(), F.col("implied_mph"))
+        "implied_mph", F.when(F.col("is_shared").isNull(), F.col("implied_mph"))
     )
     return flag_suspicious(judged, checkpointed(learn_normal_movement(judged)))
 
@@ -50,13 +50,14 @@ def movement_features(pings: DataFrame) -> DataFrame:
 
 
 def shared_accounts(features: DataFrame, min_jumps: int = 20, min_share: float = 0.1) -> DataFrame:
-    """Drivers whose position jumps so often that several cars must be using the account."""
+    """Per driver, how often the position jumps, and whether that betrays several cars."""
     jumps = F.count_if(F.col("implied_mph") > SPEED.high)
-    return (
-        features.groupBy("driver_id")
-        .agg(F.count("implied_mph").alias("legs"), jumps.alias("jumps"))
-        .withColumn("jump_share", F.try_divide("jumps", "legs"))
-        .where((F.col("jumps") >= min_jumps) & (F.col("jump_share") >= min_share))
+    share = F.zeroifnull(F.try_divide(jumps, F.count("implied_mph")))
+    return features.groupBy("driver_id").agg(
+        F.count("implied_mph").alias("legs"),
+        jumps.alias("jumps"),
+        share.alias("jump_share"),
+        ((jumps >= min_jumps) & (share >= min_share)).alias("is_shared"),
     )
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hailwind.operators.caching import evaluated_once
 from hailwind.operators.deduplication import newest_per_key
 from hailwind.operators.quality import Suite
 from hailwind.plans.fleet.rules import PING_SUITE, timed_clean
-from hailwind.sources.merge_table import MergeTable
+from hailwind.sources.merge_table import MergeTable, by_day
 from hailwind.sources.warehouse import Warehouse
 
 CLEAN_TABLE = "clean_pings"
@@ -52,7 +51,7 @@ class MergedCleanPings:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergeTable(spark, path, self._SCHEMA, F.to_date("ping_timestamp"))
+        self._table = MergeTable(spark, path, self._SCHEMA, by_day("ping_timestamp"))
 
     def merge(self, load: DataFrame) -> None:
         key, version = ["driver_id", "ping_timestamp"], ["kafka_ingest_time", "ping_id"]

@@ -113,10 +113,12 @@ def staging_points(
         with_nearest(positions, centres)
         .groupBy("centre")
         .agg(F.sum("weight").alias("pings"), F.sum(miles).alias("miles"))
+        .withColumn("latitude", place[0] / MILES_PER_DEGREE_LATITUDE)
+        .withColumn("longitude", place[1] / MILES_PER_DEGREE_LONGITUDE)
         .select(
-            (F.col("centre") + 1).alias("point_no"),
-            (place[0] / MILES_PER_DEGREE_LATITUDE).alias("latitude"),
-            (place[1] / MILES_PER_DEGREE_LONGITUDE).alias("longitude"),
+            F.row_number().over(Window.orderBy("latitude", "longitude")).alias("point_no"),
+            "latitude",
+            "longitude",
             "pings",
             (F.col("miles") / F.col("pings")).alias("mean_miles"),
             F.sum("pings").over(Window.partitionBy()).alias("total_pings"),

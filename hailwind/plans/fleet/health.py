@@ -68,11 +68,9 @@ def active_drivers(pings: DataFrame) -> DataFrame:
     """
     hours = (
         timed_clean(pings)
-        .groupBy(floor_time(F.col("ping_timestamp"), HOUR).alias("hour"), "driver_id")
-        .count()
-        .groupBy("hour")
+        .groupBy(floor_time(F.col("ping_timestamp"), HOUR).alias("hour"))
         .agg(
-            F.sum("count").alias("pings"),
+            F.count("*").alias("pings"),
             F.hll_sketch_agg("driver_id", _SKETCH_BITS).alias("ids"),
         )
     )

@@ -150,7 +150,7 @@ def gps_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts whose pings jump about so much that several cars must be using them."""
+    """How much each driver's pings jump about, and whether several cars must share the account."""
     return anomalies.shared_accounts(anomalies.movement_features(_pings(spark, data_dir)))
 
 

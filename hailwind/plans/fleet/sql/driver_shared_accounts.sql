@@ -1,8 +1,8 @@
--- Drivers with at least 20 jumps that make up at least a tenth of their legs.
-SELECT driver_id, count(*) AS legs,
-       count(*) FILTER (jump_miles / (greatest(gap_seconds, 5) / 3600) > 120) AS jumps,
-       jumps / legs AS jump_share
+-- An account is shared if it has at least 20 jumps that make up at least a tenth of its legs.
+SELECT driver_id, count(*) FILTER (gap_seconds <= 300) AS legs,
+       count(*) FILTER (gap_seconds <= 300 AND jump_miles / (greatest(gap_seconds, 5) / 3600) > 120)
+           AS jumps,
+       IF(legs = 0, 0, jumps / legs) AS jump_share,
+       jumps >= 20 AND jump_share >= 0.1 AS is_shared
 FROM {{driver_legs}}
-WHERE gap_seconds <= 300
 GROUP BY driver_id
-HAVING jumps >= 20 AND jump_share >= 0.1

@@ -18,17 +18,15 @@ _SCHEMA = (
     "order_id bigint, driver_id bigint, status string, fare_amount double, "
     "updated_at timestamp_ntz, feed_id bigint, page_no int, record_no int"
 )
-# Ranges of 2**24 ids take turns over the partitions, so a load of recent orders touches only few.
+# A partition holds ranges of 2**24 ids, so a load of recent orders touches only few of them.
 _RANGE_BITS = 24
-_PARTITIONS = 1024
 
 
 class OrderTable:
     """Orders merged from successive extracts, which may be repeated or come in any order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        partition = F.pmod(F.shiftright("order_id", _RANGE_BITS), F.lit(_PARTITIONS))
-        self._table = MergeTable(spark, path, _SCHEMA, partition)
+        self._table = MergeTable(spark, path, _SCHEMA, F.shiftright("order_id", _RANGE_BITS))
 
     def merge(self, load: DataFrame) -> int:
         """Merge an extract's order fields. Returns the number of records without an order id.

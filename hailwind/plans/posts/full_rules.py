@@ -35,9 +35,7 @@ _WORD = rf"{_WORD_EDGE}(?:[^\s{_SYMBOL}]*{_WORD_EDGE})?"
 
 def full_rule_scorer(lexicon: DataFrame) -> LexiconScorer:
     """A scorer for which the word list may also hold emoticons, emoji and phrases."""
-    extended = lexicon.select("term", "term_kind", "valence").union(
-        _extra_terms(lexicon.sparkSession).join(lexicon, "term", "anti")
-    )
+    extended = supplemented(lexicon, _extra_terms(lexicon.sparkSession))
     rules = ScoringRules(
         word_pattern=f"{_special_terms_pattern(extended)}|{_SYMBOL}|{_WORD}",
         capital_degree_boost=ScoringRules.capitals_boost,
@@ -46,6 +44,12 @@ def full_rule_scorer(lexicon: DataFrame) -> LexiconScorer:
     return LexiconScorer(extended, rules)
 
 
+def supplemented(lexicon: DataFrame, others: DataFrame) -> DataFrame:
+    """A word list with those terms of another one added that it lacks."""
+    columns = ("term", "term_kind", "valence")
+    return lexicon.select(*columns).union(others.join(lexicon, "term", "anti").select(*columns))
+
+
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """Valence terms from a published word list: lines of a term, a tab and its mean rating."""
     lines = spark.read.csv(path, schema="term string, valence double", sep="\t", quote="").dropna()

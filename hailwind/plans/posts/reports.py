@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +9,9 @@ from hailwind.functions.text import lower_cased, words
 from hailwind.functions.times import HOUR, floor_time
 from hailwind.operators.joins import lookup_join
 from hailwind.operators.ranking import top_ranked_per_group
+from hailwind.operators.sketches import frequent_items
 from hailwind.plans.posts.scoring import LABELS, sentiment_label
 
-# The sketches of all scan tasks are merged in this many groups, not by a single task.
-_SKETCH_GROUPS = 64
-
 
 def score_sum() -> Column:
     """The sum of the scores as a decimal, which does not depend on the order of adding."""
@@ -112,29 +108,10 @@ def top_terms(posts: DataFrame, lexicon: DataFrame, count: int = 10) -> DataFram
 
 
 def frequent_unknown_words(posts: DataFrame, lexicon: DataFrame, share: float = 0.002) -> DataFrame:
-    """Words outside the word list that make up at least ``share`` of all such words.
-
-    Sketches of fixed size are shuffled instead of the vocabulary. Counts are off by less than a
-    quarter of the share, so no word with less than half of it is reported.
-    """
-    tracked = math.ceil(20 / share)
+    """Words outside the word list that make up at least ``share`` of all such words, estimated."""
     terms = posts.select(F.explode(_terms()).alias("term"))
-    sketches = (
-        lookup_join(terms, lexicon.select("term"), "term", "anti")
-        .withColumn("sketch_no", F.spark_partition_id() % _SKETCH_GROUPS)
-        .groupBy("sketch_no")
-        .agg(
-            F.expr(f"approx_top_k(term, {tracked}, {tracked})").alias("frequent"),
-            F.count("*").alias("words"),
-        )
-    )
-    return (
-        sketches.withColumn("total_words", F.sum("words").over(Window.partitionBy()))
-        .select(F.inline("frequent"), "total_words")
-        .groupBy(F.col("item").alias("word"))
-        .agg(F.sum("count").alias("est_count"), F.max("total_words").alias("total_words"))
-        .where(F.col("est_count") >= 0.75 * share * F.col("total_words"))
-    )
+    unknown = lookup_join(terms, lexicon.select("term"), "term", "anti")
+    return frequent_items(unknown, "term", share).toDF("word", "est_count", "total_words")
 
 
 def daily_volume(posts: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def fit_tariff(trips: DataFrame) -> DataFrame:
     with_miles, with_minutes = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
 
     determinant = miles_var * minutes_var - shared**2
-    unique = F.when(determinant > _COLLINEAR * miles_var * minutes_var, determinant)
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))
+    unique = F.when(both_vary & (determinant > _COLLINEAR * miles_var * minutes_var), determinant)
     per_mile = (with_miles * minutes_var - with_minutes * shared) / unique
     per_minute = (with_minutes * miles_var - with_miles * shared) / unique
     unexplained = F.var_pop(fare) - per_mile * with_miles - per_minute * with_minutes

@@ -8,8 +8,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hailwind.operators.deduplication import without_stored
+from hailwind.sources.files import StoragePath
 from hailwind.sources.warehouse import Warehouse
 
 BATCH_COLUMNS = ("reader_id", "batch_no")
@@ -34,24 +36,33 @@ class BatchSink(Protocol):
 
 
 class BatchTable:
-    """A warehouse table with one partition per batch; a retry replaces that partition."""
+    """A warehouse table with one partition per batch.
+
+    A retry replaces a half-written partition and leaves a finished one as it is, so that streams
+    which read this table's files do not meet the batch a second time.
+    """
 
     def __init__(
         self, warehouse: Warehouse, table: str, schema: str, replace: bool = False
     ) -> None:
         self._warehouse = warehouse
         self._table = table
+        self._schema = StructType.fromDDL(schema)
         columns = f"{schema}, reader_id string, batch_no bigint"
         warehouse.declare(table, columns, partition_by=BATCH_COLUMNS, replace=replace)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        name = self._warehouse.name(self._table)
-        partition = f"reader_id = '{batch.reader_id}', batch_no = {batch.number}"
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {name} PARTITION ({partition}) BY NAME TABLE {{rows}}", rows=rows
+        spark, name = self._warehouse.spark, self._warehouse.name(self._table)
+        partition = f"reader_id={batch.reader_id}/batch_no={batch.number}"
+        folder = StoragePath(spark, f"{self._warehouse.folder(self._table)}/{partition}")
+        # INSERT would stage in the table's folder, and commit what a killed job left there too.
+        if not (folder / "_SUCCESS").exists():
+            typed = rows.select(*self._schema.names).to(self._schema)
+            typed.write.parquet(str(folder), mode="overwrite")
+        spark.sql(
+            f"ALTER TABLE {name} ADD IF NOT EXISTS "
+            f"PARTITION (reader_id = '{batch.reader_id}', batch_no = {batch.number})"
         )
-        # A stream writes through a session of its own, which leaves ours with stale file lists.
-        self._warehouse.spark.catalog.refreshTable(name)
 
     def read(self, with_batches: bool = False) -> DataFrame:
         """The stored rows, optionally with the ``reader_id`` and ``batch_no`` that stored them."""

@@ -6,6 +6,7 @@ not grow with their history. Each takes one writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -18,9 +19,17 @@ from hailwind.operators.deduplication import without_stored
 from hailwind.sources.batch_tables import Batch
 from hailwind.sources.files import StoragePath
 
+# Partition numbers wrap around here, so that wrong clocks cannot create folders without end.
+MAX_PARTITIONS = 1024
+
+
+def by_day(time: str) -> Column:
+    """Partition by the date of a time column."""
+    return F.unix_date(F.to_date(time))
+
 
 class _PartitionedFolder:
-    """Rows in subfolders by ``partition``, which must have few values, such as dates."""
+    """Rows in subfolders by the whole number ``partition``; all in one without it."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
@@ -28,8 +37,8 @@ class _PartitionedFolder:
         self._spark = spark
         self._folder = StoragePath(spark, path)
         self._schema = StructType.fromDDL(schema)
-        partition = F.lit("all") if partition is None else partition
-        self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+        number = F.pmod(F.lit(0 if partition is None else partition), F.lit(MAX_PARTITIONS))
+        self._partition = F.coalesce(number.cast("string"), F.lit("none"))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which these rows belong."""
@@ -38,8 +47,18 @@ class _PartitionedFolder:
     def _read_folders(self, names: Sequence[str]) -> DataFrame:
         if not names:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        paths = [f"{self._folder}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self._folder}/{name}" for name in names))
+
+    def _write(self, rows: DataFrame, slot: Column) -> None:
+        """Replace the folders ``part=<partition>/slot=<slot>`` for which there are rows.
+
+        This kind of write is staged in a folder of its own. A plain append shares one with earlier
+        jobs, and would also commit the files that a killed application left there.
+        """
+        placed = rows.to(self._schema).withColumns({"part": self._partition, "slot": slot})
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self._folder), mode="overwrite", partitionBy=["part", "slot"])
 
 
 class DistinctTable(_PartitionedFolder):
@@ -50,13 +69,13 @@ class DistinctTable(_PartitionedFolder):
 
     def add(self, rows: DataFrame) -> None:
         """Append those rows that the table does not hold yet; null equals null."""
-        load = rows.to(self._schema)
+        load, new_slot = rows.to(self._schema), F.lit(uuid.uuid4().hex)
         touched = self.partitions_of(load)
-        if folders := self._folders_of(touched):
+        if self._folders_of(touched):
             with cached(load.distinct()) as unique:
-                self._append(without_stored(unique, self._read_folders(folders), unique.columns))
+                self._write(without_stored(unique, self.read(touched), unique.columns), new_slot)
         elif touched:
-            self._append(load.distinct())
+            self._write(load.distinct(), new_slot)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions."""
@@ -66,10 +85,6 @@ class DistinctTable(_PartitionedFolder):
         names = self._folder.names()
         return [n for n in names if partitions is None or n.removeprefix("part=") in partitions]
 
-    def _append(self, rows: DataFrame) -> None:
-        placed = rows.withColumn("part", self._partition)
-        placed.write.parquet(str(self._folder), mode="append", partitionBy="part")
-
 
 @dataclass
 class _Manifest:
@@ -93,9 +108,8 @@ class MergeTable(_PartitionedFolder):
         wanted = [name for name in slots if partitions is None or name in partitions]
         return self._read_folders([_slot_name(name, slots[name]) for name in wanted])
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return set(self._manifest().slots)
+    def is_empty(self) -> bool:
+        return not self._manifest().slots
 
     def merge(
         self,
@@ -107,8 +121,8 @@ class MergeTable(_PartitionedFolder):
         """Replace the partitions that ``changes`` touch by ``combine(their rows + changes)``.
 
         A ``batch`` that has been merged before is ignored, so ``combine`` may add up counts.
-        ``also_affected`` names further partitions with rows that ``combine`` needs to see.
-        ``changes`` is read twice; cache it if it is costly.
+        ``also_affected`` names further partitions with rows that ``combine`` needs to see; it must
+        not move a row to a partition that it was not given. ``changes`` is read twice.
         """
         manifest = self._manifest()
         if batch and batch.number <= manifest.last_batches.get(batch.reader_id, -1):
@@ -119,7 +133,7 @@ class MergeTable(_PartitionedFolder):
         merged = combine(changes.to(self._schema).union(self.read(touched)))
         spares = {name: 1 - manifest.slots.get(name, 1) for name in touched}
         untouched = {name: slot for name, slot in manifest.slots.items() if name not in touched}
-        manifest.slots = untouched | self._fill(spares, merged.to(self._schema))
+        manifest.slots = untouched | self._fill(spares, merged)
         manifest.version += 1
         if batch:
             manifest.last_batches[batch.reader_id] = batch.number
@@ -130,9 +144,7 @@ class MergeTable(_PartitionedFolder):
         folders = {name: self._folder / _slot_name(name, slot) for name, slot in spares.items()}
         before = {name: folder.names() for name, folder in folders.items()}
         in_second_slot = self._partition.isin([name for name, slot in spares.items() if slot])
-        placed = rows.withColumns({"part": self._partition, "slot": in_second_slot.cast("int")})
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self._folder), mode="overwrite", partitionBy=["part", "slot"])
+        self._write(rows, in_second_slot.cast("int"))
         return {name: spares[name] for name in spares if folders[name].names() != before[name]}
 
     def _manifest(self) -> _Manifest:

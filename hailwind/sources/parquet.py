@@ -51,6 +51,8 @@ def stream_parquet(
 ) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving files, as a stream."""
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    # By default, a file that is moved in with a week-old modification time would be passed over.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if StoragePath(spark, path).is_file():

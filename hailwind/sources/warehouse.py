@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import uuid
 from collections.abc import Sequence
@@ -38,12 +39,19 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse whose files last as long as the application."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark))
+        warehouse = cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_forget, spark, warehouse.namespace)
+        return warehouse
 
     def name(self, table: str) -> str:
         """The full name of a table or view, for use in SQL."""
         return f"{self.namespace}.{_identifier(table)}"
 
+    def folder(self, table: str) -> str:
+        """Where a table's files lie."""
+        return f"{self.location}/{_identifier(table)}"
+
     def declare(
         self, table: str, schema: str, partition_by: Sequence[str] = (), replace: bool = False
     ) -> None:
@@ -55,9 +63,9 @@ class Warehouse:
             partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {self.name(table)} ({schema}) USING parquet {partitions} "
-                f"LOCATION {_text(self._folder(table))}"
+                f"LOCATION {_text(self.folder(table))}"
             )
-            StoragePath(self.spark, self._folder(table)).make_folder()
+            StoragePath(self.spark, self.folder(table)).make_folder()
             if partition_by:
                 self.spark.catalog.recoverPartitions(self.name(table))
 
@@ -68,7 +76,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table from rows that do not depend on it, and read it back."""
-        writer = rows.write.format("parquet").option("path", self._folder(table))
+        writer = rows.write.format("parquet").option("path", self.folder(table))
         writer.saveAsTable(self.name(table), mode="overwrite", partitionBy=list(partition_by))
         return self.read(table)
 
@@ -89,8 +97,11 @@ class Warehouse:
         """The current rows of a table or view."""
         return self.spark.table(self.name(table))
 
-    def _folder(self, table: str) -> str:
-        return f"{self.location}/{_identifier(table)}"
+
+def _forget(spark: SparkSession, scratch_namespace: str) -> None:
+    """Take a scratch namespace out of a lasting metastore, unless the session has been stopped."""
+    if SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {scratch_namespace} CASCADE")
 
 
 def _identifier(name: str) -> str:

@@ -18,7 +18,7 @@ from hailwind.operators.joins import lookup_join
 from hailwind.plans.fleet import movement
 from hailwind.plans.fleet.rules import is_speeding, timed_clean
 from hailwind.sources.batch_tables import Batch
-from hailwind.sources.merge_table import DistinctTable, MergeTable
+from hailwind.sources.merge_table import DistinctTable, MergeTable, by_day
 
 
 class LatestPositions:
@@ -51,7 +51,7 @@ class DistinctReadings:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = DistinctTable(spark, path, self._SCHEMA, F.to_date("ping_timestamp"))
+        self._table = DistinctTable(spark, path, self._SCHEMA, by_day("ping_timestamp"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         self._table.add(nans_to_nulls(rows))
@@ -71,7 +71,7 @@ class DrivingSessions:
     def __init__(
         self, spark: SparkSession, path: str, gap_seconds: int = movement.SESSION_GAP_SECONDS
     ) -> None:
-        self._table = MergeTable(spark, path, self._SCHEMA, F.to_date("session_end"))
+        self._table = MergeTable(spark, path, self._SCHEMA, by_day("session_end"))
         self._gap_seconds = gap_seconds
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
@@ -86,17 +86,16 @@ class DrivingSessions:
 
     def _days_adjoining(self, pieces: DataFrame) -> set[str]:
         """The days on which those stored sessions end that the pieces may extend."""
-        if not (stored_days := self._table.partitions()):
+        if self._table.is_empty():
             return set()
         gap = seconds(self._gap_seconds)
         reaches = pieces.groupBy(F.col("driver_id").alias("owner"), F.to_date("session_end")).agg(
             (F.min("session_start") - gap).alias("earliest"),
             (F.max("session_end") + gap).alias("latest"),
         )
-        first_day = reaches.agg(F.min(F.to_date("earliest")).cast("string")).first()[0]
-        if first_day is None:
-            return set()
-        sessions = self._table.read({day for day in stored_days if day >= first_day})
+        # As a constant, this bound lets the scan skip the files of earlier days by their footers.
+        since = F.lit(reaches.agg(F.min("earliest").cast("string")).first()[0])
+        sessions = self._table.read().where(F.col("session_end") >= since.cast("timestamp_ntz"))
         adjoins = (
             (F.col("driver_id") == F.col("owner"))
             & (F.col("session_end") >= F.col("earliest"))
@@ -120,10 +119,10 @@ class SpeedAlerts:
         self, spark: SparkSession, path: str, window_minutes: int = 5, min_pings: int = 3
     ) -> None:
         self._fast_pings = DistinctTable(
-            spark, f"{path}/fast_pings", self._PING_SCHEMA, F.to_date("ping_timestamp")
+            spark, f"{path}/fast_pings", self._PING_SCHEMA, by_day("ping_timestamp")
         )
         self._alerts = MergeTable(
-            spark, f"{path}/alerts", self._ALERT_SCHEMA, F.to_date("window_start")
+            spark, f"{path}/alerts", self._ALERT_SCHEMA, by_day("window_start")
         )
         self._window_minutes = window_minutes
         self._min_pings = min_pings

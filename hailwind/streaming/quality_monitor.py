@@ -12,7 +12,7 @@ from hailwind.plans.fleet.dashboard import ping_counts, with_error_rate
 from hailwind.plans.fleet.raw import flatten
 from hailwind.plans.fleet.rules import PING_SUITE
 from hailwind.sources.batch_tables import Batch, BatchTable
-from hailwind.sources.merge_table import MergeTable
+from hailwind.sources.merge_table import MergeTable, by_day
 from hailwind.sources.warehouse import Warehouse
 
 
@@ -30,9 +30,9 @@ class QualityMonitor:
         self._window_start = floor_time(F.col("kafka_ingest_time"), window_seconds)
         self._windows = MergeTable(
             warehouse.spark,
-            f"{warehouse.location}/error_rates",
+            warehouse.folder("error_rates"),
             "window_start timestamp_ntz, total_pings bigint, clean_pings bigint",
-            F.to_date("window_start"),
+            by_day("window_start"),
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:

@@ -86,8 +86,9 @@ def sentiment_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataF
     """The mean score per 10 seconds, each appended for good once a minute has passed it."""
     messages, scorer = _stream(spark, data_dir, "post_topic"), _scorer(spark, data_dir)
     windows = sentiment.closed_window_averages(messages, scorer, patience="1 minute")
-    table = BatchTable(Warehouse.scratch(spark), "closed_windows", windows.schema.toDDL())
-    return _fill(table, windows)
+    folder = scratch_folder(spark)
+    _new_run(spark).writer(windows).start(folder, format="parquet").awaitTermination()
+    return spark.read.schema(windows.schema).parquet(folder)
 
 
 def sentiment_cadence_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailwind.sources.batch_tables import Batch
 from hailwind.sources.files import StoragePath
@@ -26,6 +26,12 @@ class Run:
     progress_folder: str
     cadence: str | None = None
 
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer with this run's trigger and progress folder, still without a sink."""
+        trigger = {"processingTime": self.cadence} if self.cadence else {"availableNow": True}
+        writer = rows.writeStream.trigger(**trigger)
+        return writer.option("checkpointLocation", self.progress_folder)
+
 
 def start_stream(
     rows: DataFrame, run: Run, store: Callable[[DataFrame, Batch], None]
@@ -43,6 +49,4 @@ def start_stream(
         if not batch_rows.isEmpty():
             store(batch_rows, Batch(reader_id, number))
 
-    trigger = {"processingTime": run.cadence} if run.cadence else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", run.progress_folder).start()
+    return run.writer(rows).foreachBatch(handle).start()

@@ -12,7 +12,7 @@ from hailwind.plans.posts import reports
 from hailwind.plans.posts.messages import POST_SCHEMA, Malformed, apply_policy, parse_messages
 from hailwind.plans.posts.scoring import Scorer
 from hailwind.sources.batch_tables import Batch, BatchSink, BatchTable
-from hailwind.sources.merge_table import MergeTable
+from hailwind.sources.merge_table import MergeTable, by_day
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming.runner import Run, start_stream
 
@@ -86,7 +86,7 @@ class WindowAverages:
     def __init__(
         self, spark: SparkSession, path: str, scorer: Scorer, width: str = "10 seconds"
     ) -> None:
-        self._table = MergeTable(spark, path, self._SCHEMA, F.to_date("window_start"))
+        self._table = MergeTable(spark, path, self._SCHEMA, by_day("window_start"))
         self._scorer = scorer
         self._width = width
 

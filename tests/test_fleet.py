@@ -175,8 +175,20 @@ def test_the_model_finds_the_jumps_in_the_samples_and_little_else(spark, data_di
     _, jumps = run_sql(load_sql("gps_teleport_jumps"), data_dir)
     _, tracked = run_sql(load_sql("tracked_pings"), data_dir)
     flagged = set(column(gps_anomaly_model(spark, data_dir), "ping_id"))
-    shared = {row[0] for row in run_sql(load_sql("driver_shared_accounts"), data_dir)[1]}
+    _, accounts = run_sql(load_sql("driver_shared_accounts"), data_dir)
+    shared = {driver_id for driver_id, *_, is_shared in accounts if is_shared}
     own_jumps = [row for row in jumps if row[1] not in shared]
     glaring = {row[0] for row in own_jumps if row[4] <= 60 and row[5] > 5}
     assert glaring and glaring <= flagged <= {row[0] for row in tracked}
     assert len(flagged - {row[0] for row in own_jumps}) < 0.01 * len(tracked)
+
+
+def test_a_shared_account_is_not_flagged_for_every_ping(spark):
+    def track(driver_id, latitudes):
+        stops = enumerate(latitudes)
+        return [{"driver_id": driver_id, "ping_timestamp": at(n), "latitude": y} for n, y in stops]
+
+    given = pings(spark, *track(1, [41.0, 41.5] * 30), *track(2, [41.0] * 59 + [41.5]))
+    accounts = anomalies.shared_accounts(anomalies.movement_features(given))
+    assert_rows(accounts, [(1, 59, 59, 1.0, True), (2, 59, 1, 1 / 59, False)])
+    assert column(anomalies.suspicious_pings(given), "ping_id") == [119]

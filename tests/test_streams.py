@@ -234,12 +234,13 @@ def test_batch_summaries_cover_every_message(spark, sample_dir):
     assert_matches_sql(summary.select("post_count", "avg_sentiment"), sql, sample_dir)
 
 
-def test_closed_windows_are_final(spark, topic, run, scorer):
-    emitted = []
+def test_closed_windows_are_final(spark, topic, run, scorer, tmp_path):
+    folder = str(tmp_path / "windows")
     arrivals = [[post("good", 1), post("", 9), post("good", 75)], [post("", 2), post("", 200)]]
     for number, values in enumerate(arrivals):
         topic.mirror(messages(spark, [*values, None], first_offset=10 * number))
         arriving = topic.stream(run.progress_folder)
         stream = sentiment.closed_window_averages(arriving, scorer, "1 minute")
-        start_stream(stream, run, lambda rows, _: emitted.extend(rows.collect())).awaitTermination()
-    assert emitted == [(at(0), at(10), 2, GOOD / 2), (at(70), at(80), 1, GOOD)]
+        run.writer(stream).start(folder, format="parquet").awaitTermination()
+    expected = [(at(0), at(10), 2, GOOD / 2), (at(70), at(80), 1, GOOD)]
+    assert_rows(spark.read.parquet(folder), expected)

@@ -91,6 +91,25 @@ def test_a_retried_batch_is_stored_once_and_outlives_the_catalog(spark, warehous
         assert column(stored.read(), "id", order="id") == [0, 0, 0, 1, 1, 1]
 
 
+def leave_behind(rows, folder, subfolder=""):
+    """What a killed application leaves: a finished task's file that no job has committed."""
+    task = Path(folder.removeprefix("file:")) / "_temporary" / "0" / "task_0_m_0" / subfolder
+    task.mkdir(parents=True)
+    pq.write_table(rows.toArrow(), task / "part-left-behind.parquet")
+
+
+def test_the_remains_of_a_killed_write_do_not_come_back(spark, warehouse, tmp_path):
+    rows = table(spark, COUNTS, [(1, 1)])
+    batches, partition = BatchTable(warehouse, "counts", COUNTS), "reader_id=a/batch_no=0"
+    leave_behind(rows, f"{warehouse.location}/counts", partition)
+    leave_behind(rows, f"{warehouse.location}/counts/{partition}")
+    batches.write(rows, Batch("a", 0))
+    distinct = DistinctTable(spark, str(tmp_path), COUNTS, F.col("day"))
+    leave_behind(rows, str(tmp_path), "part=1")
+    distinct.add(rows)
+    assert (batches.read().count(), distinct.read().count()) == (1, 1)
+
+
 def test_a_connector_table_completes_a_half_written_batch(spark, tmp_path):
     path = str(tmp_path / "remote")
     table(spark, "batch_no long, reader_id string, id long", [(0, "a", 1)]).write.orc(path)

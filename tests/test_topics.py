@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from hailwind.operators.topic_audits import audit_frames, audit_partitions
+from hailwind.operators.topic_audits import audit_delivery, audit_frames, audit_partitions
 from hailwind.sources.topics import MESSAGE_SCHEMA, FolderTopic, Start, open_topic
 from hailwind.streaming.runner import Run, start_stream
 from tests.support import NOON, assert_rows, column, messages, table
@@ -96,3 +96,8 @@ def test_offset_gaps_are_found_within_and_between_blocks(spark):
         ("plain", 0, 1, 2, 0, 0, 0, 0, 0, 0),
     ]
     assert_rows(audit_partitions(topics), expected)
+
+
+def test_a_message_stored_twice_shows_in_the_delivery_audit(spark):
+    stored = messages(spark, [b""] * 3, first_offset=5).union(messages(spark, [b""], 6))
+    assert_rows(audit_delivery(stored), [(0, 4, 3, 5, 7)])
