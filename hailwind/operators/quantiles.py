@@ -42,8 +42,8 @@ def exact_quantiles(
     slices = Slices(present, present.columns)
     if slices.count <= MAX_SLICES_IN_MEMORY:
         counts = present.groupBy(*groups, value).agg(F.count("*").alias("_ties"))
-        results = [F.percentile(value, q, F.col("_ties")).alias(n) for n, q in quantiles.items()]
-        return counts.groupBy(*groups).agg(*results)
+        results = F.percentile(value, list(quantiles.values()), F.col("_ties"))
+        return counts.groupBy(*groups).agg(*(results[i].alias(n) for i, n in enumerate(quantiles)))
 
     def neighbours(size: Column) -> list[Column]:
         return [side(q * (size - 1)) for q in quantiles.values() for side in (F.floor, F.ceil)]

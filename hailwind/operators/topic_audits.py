@@ -76,7 +76,7 @@ def _offset_summary(messages: DataFrame, partition: list[str]) -> DataFrame:
         F.lit(0).alias("largest_gap"),
     )
     whole = _join_spans(_join_spans(spans, [*partition, "block"]), partition)
-    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")
+    missing = F.col("last_offset") - F.col("first_offset") - (F.col("messages") - 1)
     return whole.select(*whole.columns[:-1], missing.alias("missing_offsets"), "largest_gap")
 
 

@@ -75,18 +75,21 @@ class LexiconScorer:
         entries = lexicon.selectExpr("term", "term_kind AS kind", "valence")
         self._dictionary = Dictionary(entries, "term", max_inline_terms)
         self._rules = rules or ScoringRules()
+        self._score = self._score_of(F.col("tweet_text")).alias("sentiment_score")
 
     def score(self, posts: DataFrame) -> DataFrame:
-        text = F.col("tweet_text")
-        split = posts.withColumn("_words", words(text, self._rules.word_pattern))
+        split = posts.withColumn("_words", words(F.col("tweet_text"), self._rules.word_pattern))
         termed = split.withColumn("_terms", lower_cased(F.col("_words")))
+        looked_up = self._dictionary.look_up(termed, "_terms", "_entries")
+        return looked_up.select(*posts.columns, self._score)
+
+    def _score_of(self, text: Column) -> Column:
+        """The score, from the parallel arrays of the text's words, terms and word-list entries."""
         setting = record(
             contrast_at=F.array_position("_terms", self._rules.contrast_word) - 1,
             has_lower_case=has_lower_case(text),
         )
-        score = let(let(setting, self._sum_of_words), lambda total: self._scaled(total, text))
-        looked_up = self._dictionary.look_up(termed, "_terms", "_entries")
-        return looked_up.select(*posts.columns, score.alias("sentiment_score"))
+        return let(let(setting, self._sum_of_words), lambda total: self._scaled(total, text))
 
     def _sum_of_words(self, setting: Column) -> Column:
         def contribution(entry: Column, at: Column) -> Column:

@@ -19,12 +19,11 @@ from hailwind.plans.fleet.raw import (
     define_flat_view,
     landed_fields,
 )
-from hailwind.session import stored
 from hailwind.sources.batch_tables import Batch, BatchTable
 from hailwind.sources.evolving_table import EvolvingTable
 from hailwind.sources.topics import MESSAGE_SCHEMA, Start, Topic
 from hailwind.sources.warehouse import Warehouse
-from hailwind.streaming.runner import Run, start_stream
+from hailwind.streaming.runner import Run, spread, start_stream
 
 UNDECODABLE_TABLE = "undecodable_messages"
 LATEST_TABLE = "latest_pings"
@@ -50,7 +49,7 @@ class PingLanding:
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Land a stream of messages."""
-        return start_stream(messages, run, self._land)
+        return start_stream(messages, run, lambda rows, batch: self._land(spread(rows), batch))
 
     def start_backfill(
         self, topic: Topic, run: Run, max_messages: int | None = None
@@ -66,8 +65,7 @@ class PingLanding:
             landed = landed_fields(self.raw.read(with_batches=True).where(by_others))
             set_aside = self.undecodable.read(with_batches=True).where(by_others)
             known = landed.select(*_MESSAGE_ID).union(set_aside.select(*_MESSAGE_ID))
-            # What is missing must be settled before the tables that tell it are written to.
-            self._land(stored(without_stored(messages, known, _MESSAGE_ID)), batch)
+            self._land(without_stored(spread(messages), known, _MESSAGE_ID), batch)
 
         replay = topic.stream(run.progress_folder, Start.EARLIEST, max_messages)
         return start_stream(replay, run, land_missing)

@@ -14,6 +14,7 @@ from hailwind.plans.fleet.rules import PING_SUITE
 from hailwind.sources.batch_tables import Batch, BatchTable
 from hailwind.sources.merge_table import MergeTable, by_day
 from hailwind.sources.warehouse import Warehouse
+from hailwind.streaming.runner import spread
 
 
 class QualityMonitor:
@@ -36,7 +37,7 @@ class QualityMonitor:
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(flatten(rows)) as pings:
+        with cached(flatten(spread(rows))) as pings:
             self.clean.write(PING_SUITE.clean(pings), batch)
             self.quarantine.write(PING_SUITE.rejected(pings), batch)
             counts = pings.groupBy(self._window_start.alias("window_start")).agg(*ping_counts())

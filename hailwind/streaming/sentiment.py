@@ -14,7 +14,7 @@ from hailwind.plans.posts.scoring import Scorer
 from hailwind.sources.batch_tables import Batch, BatchSink, BatchTable
 from hailwind.sources.merge_table import MergeTable, by_day
 from hailwind.sources.warehouse import Warehouse
-from hailwind.streaming.runner import Run, start_stream
+from hailwind.streaming.runner import Run, spread, start_stream
 
 RESULTS_TABLE = "sentiment_results"
 
@@ -56,7 +56,8 @@ def start_scoring(messages: DataFrame, scorer: Scorer, sink: BatchSink, run: Run
     """The sentiment job: append every message with its score and the time of its batch."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        sink.write(score_messages(rows, scorer).withColumn("processed_at", utc_now()), batch)
+        scored = score_messages(spread(rows), scorer)
+        sink.write(scored.withColumn("processed_at", utc_now()), batch)
 
     return start_stream(messages, run, store)
 
@@ -67,7 +68,7 @@ def start_batch_summaries(
     """Append one row per batch: the mean score of the posts that came since the batch before."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        summary = score_messages(rows, scorer).agg(
+        summary = score_messages(spread(rows), scorer).agg(
             F.count("*").alias("post_count"), F.avg("sentiment_score").alias("avg_sentiment")
         )
         sink.write(summary.withColumn("processed_at", utc_now()), batch)
@@ -95,7 +96,7 @@ class WindowAverages:
             sums = (F.sum(name).alias(name) for name in ("post_count", "score_sum"))
             return totals.groupBy("window_start", "window_end").agg(*sums)
 
-        scores = _timed_scores(rows, self._scorer)
+        scores = _timed_scores(spread(rows), self._scorer)
         with cached(reports.window_totals(scores, self._width)) as totals:
             self._table.merge(totals, add_up, batch)
 

@@ -15,7 +15,7 @@ from hailwind.sources.topics import FolderTopic
 from hailwind.sql_files import load_sql
 from hailwind.streaming import landing, ping_tables, queries, sentiment
 from hailwind.streaming.quality_monitor import QualityMonitor
-from hailwind.streaming.runner import Run, start_stream
+from hailwind.streaming.runner import Run, spread, start_stream
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -108,6 +108,14 @@ def test_window_averages_count_nothing_twice(spark, sample_dir, tmp_path):
     assert_matches_sql(stored.read(), load_sql("sentiment_window_average_stream"), sample_dir)
 
 
+def test_only_a_narrow_batch_is_shuffled_and_a_tiny_one_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    wide = spark.range(100, numPartitions=4)
+    assert spread(wide) is wide
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == 1
+    assert spread(spark.range(2_000_000, numPartitions=1)).rdd.getNumPartitions() > 1
+
+
 def test_a_late_ping_joins_sessions_that_end_days_apart(spark, tmp_path):
     def every_half_hour(*numbers):
         return pings(spark, *({"ping_timestamp": at(1800 * number)} for number in numbers))
