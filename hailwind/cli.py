@@ -114,11 +114,12 @@ _RUN = (
         metavar="CADENCE",
     ),
 )
+_MAX_MESSAGES = _option("--max-messages", "the most messages in one batch", type=int)
 _SUBSCRIPTION = (
     *_TOPIC,
     *_RUN,
     _option("--start", "where a first run begins", choices=list(Start), default=Start.EARLIEST),
-    _option("--max-messages", "the most messages in one batch", type=int),
+    _MAX_MESSAGES,
 )
 _SCORER = (
     _option("--lexicon", "a Parquet word list of term, term_kind and valence"),
@@ -197,11 +198,12 @@ def _merge_clean(spark: SparkSession, args: Namespace) -> None:
     clean_table.MergedCleanPings(spark, args.table).merge(spark.read.parquet(args.pings))
 
 
-@_command("fleet-monitor", *_TOPIC, *_WAREHOUSE, _PROGRESS, _SCHEMAS)
+@_command("fleet-monitor", *_TOPIC, *_WAREHOUSE, _PROGRESS, _MAX_MESSAGES, _SCHEMAS)
 def _fleet_monitor(spark: SparkSession, args: Namespace) -> None:
     """Land, validate and clean new pings, and refresh the dashboard's tables."""
-    topic, warehouse = _topic(spark, args), _warehouse(spark, args)
-    landing.run_fleet_monitor(topic, warehouse, args.progress, _schemas(args)).show()
+    messages = _topic(spark, args).stream(args.progress, max_messages=args.max_messages)
+    warehouse = _warehouse(spark, args)
+    landing.run_fleet_monitor(messages, warehouse, args.progress, _schemas(args)).show()
     warehouse.read(landing.ALERTS_TABLE).orderBy("alert_rank").show(truncate=False)
 
 

@@ -52,17 +52,14 @@ class BatchTable:
         warehouse.declare(table, columns, partition_by=BATCH_COLUMNS, replace=replace)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        spark, name = self._warehouse.spark, self._warehouse.name(self._table)
-        partition = f"reader_id={batch.reader_id}/batch_no={batch.number}"
-        folder = StoragePath(spark, f"{self._warehouse.folder(self._table)}/{partition}")
+        partition = dict(zip(BATCH_COLUMNS, (batch.reader_id, batch.number)))
+        folder = StoragePath(self._warehouse.spark, self._warehouse.folder(self._table))
+        folder /= "/".join(f"{name}={value}" for name, value in partition.items())
         # INSERT would stage in the table's folder, and commit what a killed job left there too.
         if not (folder / "_SUCCESS").exists():
             typed = rows.select(*self._schema.names).to(self._schema)
             typed.write.parquet(str(folder), mode="overwrite")
-        spark.sql(
-            f"ALTER TABLE {name} ADD IF NOT EXISTS "
-            f"PARTITION (reader_id = '{batch.reader_id}', batch_no = {batch.number})"
-        )
+        self._warehouse.attach(self._table, partition, str(folder))
 
     def read(self, with_batches: bool = False) -> DataFrame:
         """The stored rows, optionally with the ``reader_id`` and ``batch_no`` that stored them."""

@@ -8,10 +8,12 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from http.client import HTTPException, HTTPResponse
 from typing import Protocol
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
-import requests
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,35 +58,35 @@ class HttpService:
     page_size: int = 1000
     timeout_seconds: float = 30.0
     pause_seconds: float = 0.1
-    open_session: Callable[[], requests.Session] = requests.Session
+    send: Callable[..., HTTPResponse] = urlopen
 
     def fetch_ranges(self, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fetch ranges of pages one after another, leaving a range where its feed stops."""
-        with self.open_session() as session:
-            for wanted in itertools.chain.from_iterable(batch.to_pylist() for batch in ranges):
-                for page_no in range(wanted["first_page"], wanted["end_page"]):
-                    status, body = self._request(session, wanted["feed_id"], page_no)
-                    last = status >= FIRST_ERROR_STATUS or not _has_results(body)
-                    values = (wanted["feed_id"], page_no, status, body, last)
-                    arrays = [pa.array([v], kind) for v, kind in zip(values, _FETCHED_TYPES)]
-                    yield pa.record_batch(arrays, names=[*PAGE_COLUMNS, "last"])
-                    time.sleep(self.pause_seconds)
-                    if last:
-                        break
-
-    def _request(
-        self, session: requests.Session, feed_id: int, page_no: int
-    ) -> tuple[int, str | None]:
+        for wanted in itertools.chain.from_iterable(batch.to_pylist() for batch in ranges):
+            for page_no in range(wanted["first_page"], wanted["end_page"]):
+                status, body = self.fetch_page(wanted["feed_id"], page_no)
+                last = not _has_results(body)
+                values = (wanted["feed_id"], page_no, status, body, last)
+                arrays = [pa.array([value], kind) for value, kind in zip(values, _FETCHED_TYPES)]
+                yield pa.record_batch(arrays, names=[*PAGE_COLUMNS, "last"])
+                time.sleep(self.pause_seconds)
+                if last:
+                    break
+
+    def fetch_page(self, feed_id: int, page_no: int) -> tuple[int, str | None]:
+        """The status and body of one request, which is not repeated. A failure has no body."""
+        url = self.url.replace("{feed_id}", str(feed_id))
+        separator = "&" if "?" in url else "?"
+        request = Request(f"{url}{separator}page={page_no}&per_page={self.page_size}")
+        # Unlike other headers, this one is not passed on to where a redirect points.
+        request.add_unredirected_header("Authorization", f"Bearer {self.token}")
         try:
-            answer = session.get(
-                self.url.replace("{feed_id}", str(feed_id)),
-                params={"page": page_no, "per_page": self.page_size},
-                headers={"Authorization": f"Bearer {self.token}"},
-                timeout=self.timeout_seconds,
-            )
-        except requests.RequestException:
+            with self.send(request, timeout=self.timeout_seconds) as answer:
+                return answer.status, answer.read().decode("utf-8", errors="replace")
+        except HTTPError as error:
+            return error.code, None
+        except (HTTPException, OSError):
             return NO_ANSWER_STATUS, None
-        return answer.status_code, answer.content.decode("utf-8", errors="replace")
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from hailwind.sources.files import StoragePath
 
 # Spark numbers its output files with five digits; more files would not sort by name.
 _MAX_SORTED_FILES = 100_000
+_PARTITION_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -49,12 +50,18 @@ def stream_parquet(
     schema: StructType | str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read a Parquet file, or a folder that keeps receiving files, as a stream."""
+    """Read a Parquet file, or a folder that keeps receiving files, as a stream.
+
+    By default a backlog is taken in batches of the size that the session's shuffles are set up for,
+    which bounds what a batch caches and what a failure repeats.
+    """
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     # By default, a file that is moved in with a week-old modification time would be passed over.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _shuffle_partitions(spark) * _PARTITION_BYTES)
     if StoragePath(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -63,7 +70,7 @@ def stream_parquet(
 
 def write_sorted(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Write rows to a new folder so that its files, read in name order, keep ``order``."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_FILES:
+    if _shuffle_partitions(rows.sparkSession) > _MAX_SORTED_FILES:
         ordered = rows.repartitionByRange(_MAX_SORTED_FILES, *order).sortWithinPartitions(*order)
     else:
         ordered = rows.orderBy(*order)
@@ -83,3 +90,7 @@ def read_numbered(spark: SparkSession, path: str, name: str) -> DataFrame:
     starts = checkpointed(rows.groupBy("_file").count().select("_file", before.alias("_before")))
     number = F.col("_before") + F.col("_row") + 1
     return lookup_join(rows, starts, "_file").withColumn(name, number).drop(*starts.columns, "_row")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

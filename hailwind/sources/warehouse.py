@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,14 @@ class Warehouse:
         rows.sparkSession.sql(f"INSERT INTO {self.name(table)} BY NAME TABLE {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name(table))
 
+    def attach(self, table: str, partition: Mapping[str, object], folder: str) -> None:
+        """Make a folder of finished files a partition of a declared table."""
+        values = ", ".join(f"{name} = {_text(str(value))}" for name, value in partition.items())
+        self.spark.sql(
+            f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({values}) "
+            f"LOCATION {_text(folder)}"
+        )
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table from rows that do not depend on it, and read it back."""
         writer = rows.write.format("parquet").option("path", self.folder(table))

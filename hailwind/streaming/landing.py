@@ -84,14 +84,13 @@ def start_schematized_landing(raw: DataFrame, table: EvolvingTable, run: Run) ->
 
 
 def run_fleet_monitor(
-    topic: Topic, warehouse: Warehouse, progress_folder: str, schemas: Schemas = PING_SCHEMAS
+    messages: DataFrame, warehouse: Warehouse, progress_folder: str, schemas: Schemas = PING_SCHEMAS
 ) -> DataFrame:
-    """Land what is new, validate, rebuild the clean table and refresh the dashboard's tables.
+    """Land a stream's new messages, validate, and rebuild the clean and dashboard tables.
 
     Returns the headline figures. Nothing lands in between, so all of them describe one state.
     """
-    landing = PingLanding(warehouse, schemas)
-    landing.start(topic.stream(progress_folder), Run(progress_folder)).awaitTermination()
+    PingLanding(warehouse, schemas).start(messages, Run(progress_folder)).awaitTermination()
     clean = rebuild_clean_table(warehouse.read(FLAT_VIEW), warehouse)
     latest = warehouse.replace(LATEST_TABLE, dashboard.latest_pings(clean))
     warehouse.replace(ALERTS_TABLE, dashboard.speed_alerts(latest))

@@ -19,11 +19,10 @@ from hailwind.plans.posts.scoring import LexiconScorer
 from hailwind.session import scratch_folder
 from hailwind.sources.batch_tables import BatchSink, BatchTable
 from hailwind.sources.parquet import read_table, stream_parquet, table_path
-from hailwind.sources.topics import FolderTopic
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming import landing, ping_tables, sentiment
 from hailwind.streaming.quality_monitor import QualityMonitor
-from hailwind.streaming.runner import Run, start_stream
+from hailwind.streaming.runner import LIVE_CADENCE, Run, start_stream
 
 
 def gps_land_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +34,8 @@ def gps_land_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fleet monitor from the ping topic to the dashboard, and return its figures."""
-    topic = FolderTopic(spark, table_path(data_dir, "gps_topic"))
-    return landing.run_fleet_monitor(topic, Warehouse.scratch(spark), scratch_folder(spark))
+    messages = _stream(spark, data_dir, "gps_topic")
+    return landing.run_fleet_monitor(messages, Warehouse.scratch(spark), scratch_folder(spark))
 
 
 def gps_quality_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +90,18 @@ def sentiment_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataF
     return spark.read.schema(windows.schema).parquet(folder)
 
 
-def sentiment_cadence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per batch with the number and mean score of the posts that it found waiting."""
+def sentiment_cadence_summary(
+    spark: SparkSession, data_dir: str, cadence: str = LIVE_CADENCE
+) -> DataFrame:
+    """Every 10 seconds, the number and mean score of the new posts, until a beat finds none."""
     summaries = sentiment.batch_summary_table(Warehouse.scratch(spark))
     messages, scorer = _stream(spark, data_dir, "post_topic"), _scorer(spark, data_dir)
-    sentiment.start_batch_summaries(messages, scorer, summaries, _new_run(spark)).awaitTermination()
+    live = Run(scratch_folder(spark), cadence)
+    job = sentiment.start_batch_summaries(messages, scorer, summaries, live)
+    try:
+        job.processAllAvailable()
+    finally:
+        job.stop()
     return summaries.read(with_batches=True).drop("reader_id")
 
 

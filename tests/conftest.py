@@ -39,7 +39,7 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
     """The sample tables, and their copy with extra nulls and repeats where there is one."""
     folder = data_root / request.param

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -103,6 +106,22 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def in_parallel(work: Callable, cases: Iterable[Hashable]) -> Iterator[dict[Hashable, Future]]:
+    """Start the work for every case. Queries on small tables keep only one core busy each."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {case: pool.submit(work, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The values of the parameter ``name`` among the selected tests of the requesting module."""
+    own = [item for item in request.session.items if item.module is request.module]
+    return sorted({item.callspec.params["name"] for item in own})
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark type names, and the rows, that DuckDB finds in a data folder."""
     with duckdb.connect() as connection:

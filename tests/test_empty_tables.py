@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hailwind.catalog import all_queries
-from tests.support import plan_of
+from tests.support import in_parallel, plan_of, selected_names
 
 # The queries whose rows stand for rules, columns or totals, and so are there without data too.
 FIXED_ROWS = {
@@ -30,12 +30,20 @@ def empty_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, empty_dir):
+    def run(name):
+        result = all_queries()[name](spark, empty_dir)
+        return result.dtypes, plan_of(result), result.collect()
+
+    with in_parallel(run, selected_names(request)) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", sorted(all_queries()))
-def test_query_on_empty_tables(spark, empty_dir, name):
-    result = all_queries()[name](spark, empty_dir)
-    plan = plan_of(result)
+def test_query_on_empty_tables(outcomes, name):
+    types, plan, rows = outcomes[name].result()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
-    rows = result.collect()
     assert len(rows) == FIXED_ROWS.get(name, 0)
-    counts = {column for column, kind in result.dtypes if kind == "bigint"} - {"driver_id"}
+    counts = {column for column, kind in types if kind == "bigint"} - {"driver_id"}
     assert all(row[column] == 0 for row in rows for column in counts)

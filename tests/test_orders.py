@@ -1,10 +1,11 @@
 """Paging, the extract and the order table. No test here opens a connection."""
 
+import io
 import json
 import logging
-from types import SimpleNamespace
-
-import requests
+from urllib.error import HTTPError
+from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 from hailwind.plans.orders import extract, paging
 from hailwind.plans.orders.order_table import OrderTable
@@ -110,36 +111,32 @@ def test_a_new_extract_replaces_the_old_and_reports_failures(spark, tmp_path, ca
 def test_live_paging_asks_once_for_each_page_up_to_the_end(spark, tmp_path):
     asked = tmp_path / "asked.txt"
 
-    class Session:
-        """Feed n has n pages of one record; feed 3 times out on its second page."""
-
-        def __enter__(self):
-            return self
-
-        def __exit__(self, *error):
-            return False
-
-        def get(self, url, params, headers, timeout):
-            feed, page = int(url.rpartition("/")[2]), params["page"]
-            with asked.open("a") as log:
-                log.write(f"{feed} {page}\n")
-            if (feed, page) == (3, 2):
-                raise requests.Timeout()
-            settings = (params["per_page"], headers["Authorization"], timeout)
-            usual = settings == (1000, "Bearer t", 30)
-            text = json.dumps({"results": [{"order_id": page}] if page <= feed else []})
-            return SimpleNamespace(status_code=200 if usual else 401, content=text.encode())
+    def send(request, timeout):
+        """Feed n has n pages of one record, but feeds 3 and 4 fail on their second."""
+        query = dict(parse_qsl(urlsplit(request.full_url).query))
+        feed, page = int(query["feed"]), int(query["page"])
+        with asked.open("a") as log:
+            log.write(f"{feed} {page}\n")
+        if (feed, page) == (3, 2):
+            raise TimeoutError()
+        settings = (query["per_page"], request.get_header("Authorization"), timeout)
+        if (feed, page) == (4, 2) or settings != ("1000", "Bearer t", 30):
+            raise HTTPError(request.full_url, 403, "refused", {}, None)
+        text = json.dumps({"results": [{"order_id": page}] if page <= feed else []})
+        return addinfourl(io.BytesIO(text.encode()), {}, request.full_url, 200)
 
     # The address and the token are made up for this test.
-    url = "https://shop.invalid/{feed_id}"
-    service = HttpService(url, token="t", pause_seconds=0, open_session=Session)
-    feeds = table(spark, "feed_id long", [(0,), (2,), (3,), (13,)])
+    url = "https://shop.invalid/orders?feed={feed_id}"
+    service = HttpService(url, token="t", pause_seconds=0, send=send)
+    feeds = table(spark, "feed_id long", [(0,), (2,), (3,), (4,), (13,)])
     source = LivePages(service, feeds, connections=3, range_pages=2)
     written = extract.write_extract(source, str(tmp_path / "extract"))
     expected = [(feed, page, 1, page) for feed in (2, 13) for page in range(1, feed + 1)]
     assert_rows(written, expected)
+    failed = spark.read.parquet(str(tmp_path / "extract" / "feeds")).where("failed")
+    assert column(failed, "feed_id", order="feed_id") == [3, 4]
     requests_made = asked.read_text().splitlines()
-    assert len(requests_made) == len(set(requests_made)) <= (1 + 3 + 2 + 14) + 3 * 2
+    assert len(requests_made) == len(set(requests_made)) <= (1 + 3 + 2 + 2 + 14) + 3 * 2
 
 
 def test_the_newest_order_wins_whatever_the_order_of_loads(spark, tmp_path):

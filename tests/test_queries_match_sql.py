@@ -4,9 +4,18 @@ import pytest
 
 from hailwind.catalog import all_queries
 from hailwind.sql_files import load_sql, sql_files
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, in_parallel, selected_names
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(name):
+        assert_matches_sql(all_queries()[name](spark, data_dir), load_sql(name), data_dir)
+
+    with in_parallel(compare, selected_names(request)) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", sorted(all_queries().keys() & sql_files().keys()))
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), load_sql(name), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -141,7 +141,8 @@ def test_an_alert_adds_up_across_batches_and_midnight(spark, tmp_path):
 
 def test_the_monitor_picks_up_only_what_is_new(spark, topic, warehouse, run):
     def figures():
-        return landing.run_fleet_monitor(topic, warehouse, run.progress_folder)
+        stream = topic.stream(run.progress_folder)
+        return landing.run_fleet_monitor(stream, warehouse, run.progress_folder)
 
     topic.mirror(messages(spark, [ping_bytes(readings=(41, -74, 80)), b"{}"]))
     assert_rows(figures(), [(2, 1, 1, 1, 0, 0.0, 0, 0, 0)])
@@ -236,7 +237,7 @@ def test_a_live_job_summarizes_what_arrived_in_each_beat(spark, topic, warehouse
 
 
 def test_batch_summaries_cover_every_message(spark, sample_dir):
-    summary = queries.sentiment_cadence_summary(spark, sample_dir)
+    summary = queries.sentiment_cadence_summary(spark, sample_dir, cadence="1 second")
     totals = "count(*) AS post_count, avg(sentiment_score) AS avg_sentiment"
     sql = f"SELECT {totals} FROM ({load_sql('scored_messages')})"
     assert_matches_sql(summary.select("post_count", "avg_sentiment"), sql, sample_dir)
