@@ -131,6 +131,7 @@ _SCHEMAS = _pairs("--schema", "a further schema id and the local file with its A
 _PARTITIONS = _option("--partitions", "partitions to fill", type=int, default=DEFAULT_PARTITIONS)
 _RAW = _required("--raw", "Parquet files of record_metadata and record_content")
 _PINGS = _required("--pings", "Parquet files of typed pings")
+_OUTPUT = _option("--output", "a new folder for the result; without it the first rows are shown")
 _TABLE = _required("--table", "the folder of the table")
 
 
@@ -138,15 +139,28 @@ _TABLE = _required("--table", "the folder of the table")
     "query",
     _option("name", "one of the names that 'list' shows", choices=all_queries(), metavar="NAME"),
     _required("--data", "the folder that holds the tables as <name>.parquet"),
-    _option("--output", "a new folder for the result; without it the first rows are shown"),
+    _OUTPUT,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+@_command(
+    "sql",
+    _option("statement", "a query that names tables as <namespace>.<table>"),
+    *_WAREHOUSE,
+    _option("--using", "the stored tables it reads, if there is no metastore", nargs="+"),
+    _OUTPUT,
+)
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the warehouse's tables."""
+    warehouse = _warehouse(spark, args)
+    for table in args.using or ():
+        warehouse.adopt(table)
+        if table == raw.RAW_TABLE:
+            raw.define_flat_view(warehouse)
+    _deliver(spark.sql(args.statement), args)
 
 
 @_command("publish-pings", _PINGS, *_TOPIC, _PARTITIONS)
@@ -346,6 +360,13 @@ def _build_marts(spark: SparkSession, args: Namespace) -> None:
     build_daily_borough_mart(trips, zones, _warehouse(spark, args))
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return open_topic(spark, args.topic, dict(args.kafka_option))
 

@@ -67,6 +67,7 @@ def _pick(
     """The group and order columns at each group's positions, with the ``group_size``."""
     # As one struct, the part of a group that lies in a slice can be joined on null values too.
     part = F.struct(SLICE, *groups).alias("_part")
+    # This window sees one row per slice of a group.
     in_group = Window.partitionBy(*groups)
     wanted = F.array_distinct(F.array(*(p.cast("long") for p in positions(F.col("group_size")))))
     targets = checkpointed(

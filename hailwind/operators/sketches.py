@@ -42,11 +42,12 @@ def frequent_items(rows: DataFrame, column: str, share: float) -> DataFrame:
     Counts are off by less than a quarter of the share. So no item that reaches the share is
     missed, and none below half of it is reported.
     """
-    tracked = math.ceil(20 / share)
+    tracked = math.ceil(24 / share)
     sketches = _in_merge_groups(rows).agg(
         F.call_function("approx_top_k", named(column), F.lit(tracked), F.lit(tracked)).alias("top"),
         F.count(named(column)).alias("seen"),
     )
+    # The window sees one row per merge group.
     return (
         sketches.withColumn("total", F.sum("seen").over(Window.partitionBy()))
         .select(F.inline("top"), "total")

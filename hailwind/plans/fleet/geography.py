@@ -109,6 +109,7 @@ def staging_points(
     centres = find_centres(positions, count, tolerance_miles)
     place = F.get(F.lit(list(map(list, centres))).cast("array<array<double>>"), "centre")
     miles = F.col("distance") * F.col("weight")
+    # The windows see one row per staging point.
     return (
         with_nearest(positions, centres)
         .groupBy("centre")

@@ -169,6 +169,11 @@ def driver_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.earnings(_trips(spark, data_dir))
 
 
+def trip_double_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that were recorded twice, and by how much they inflate the revenue reports."""
+    return reports.double_records(_trips(spark, data_dir))
+
+
 def borough_band_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and tipping by pickup borough and distance band, with subtotals."""
     return reports.revenue_by_borough_and_band(_trips(spark, data_dir), _zones(spark, data_dir))

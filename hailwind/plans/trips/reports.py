@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailwind.functions.numbers import nan_to_null, round_half_even, sum_or_zero
+from hailwind.operators.cleaning import nans_to_nulls
 from hailwind.operators.joins import lookup_join
 from hailwind.operators.pagerank import pagerank
 from hailwind.operators.profiling import value_counts
@@ -73,6 +74,21 @@ def earnings(trips: DataFrame, commission_rate: float = COMMISSION_RATE) -> Data
     )
 
 
+def double_records(trips: DataFrame) -> DataFrame:
+    """Trips that were recorded under several ids, by their first id, with the revenue in excess.
+
+    Records are the same trip if they have a driver and a pickup time and agree in all but the id.
+    """
+    identified = nans_to_nulls(trips).dropna(subset=["driver_id", PICKUP])
+    excess = (F.col("records") - 1) * F.zeroifnull("total_amount")
+    return (
+        identified.groupBy(*trips.drop("trip_id").columns)
+        .agg(F.min("trip_id").alias("trip_id"), F.count("*").alias("records"))
+        .where(F.col("records") > 1)
+        .select("trip_id", "driver_id", PICKUP, "records", excess.alias("excess_revenue"))
+    )
+
+
 def revenue_by_borough_and_band(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue and tipping of valid trips per borough and band, per borough, and in total."""
     bands = (

@@ -59,7 +59,7 @@ class BatchTable:
         if not (folder / "_SUCCESS").exists():
             typed = rows.select(*self._schema.names).to(self._schema)
             typed.write.parquet(str(folder), mode="overwrite")
-        self._warehouse.attach(self._table, partition, str(folder))
+        self._warehouse.add_partition(self._table, partition, str(folder))
 
     def read(self, with_batches: bool = False) -> DataFrame:
         """The stored rows, optionally with the ``reader_id`` and ``batch_no`` that stored them."""

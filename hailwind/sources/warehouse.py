@@ -69,12 +69,20 @@ class Warehouse:
             if partition_by:
                 self.spark.catalog.recoverPartitions(self.name(table))
 
+    def adopt(self, table: str) -> None:
+        """Enter a table that an earlier application stored, with the columns of its files."""
+        catalog, name = self.spark.catalog, self.name(table)
+        if not catalog.tableExists(name):
+            catalog.createTable(name, self.folder(table), "parquet")
+            if any(column.isPartition for column in catalog.listColumns(name)):
+                catalog.recoverPartitions(name)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a declared table, matching columns by name."""
         rows.sparkSession.sql(f"INSERT INTO {self.name(table)} BY NAME TABLE {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name(table))
 
-    def attach(self, table: str, partition: Mapping[str, object], folder: str) -> None:
+    def add_partition(self, table: str, partition: Mapping[str, object], folder: str) -> None:
         """Make a folder of finished files a partition of a declared table."""
         values = ", ".join(f"{name} = {_text(str(value))}" for name, value in partition.items())
         self.spark.sql(
@@ -84,8 +92,8 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table from rows that do not depend on it, and read it back."""
-        writer = rows.write.format("parquet").option("path", self.folder(table))
-        writer.saveAsTable(self.name(table), mode="overwrite", partitionBy=list(partition_by))
+        writer = rows.write.options(path=self.folder(table), partitionOverwriteMode="static")
+        writer.saveAsTable(self.name(table), "parquet", "overwrite", list(partition_by))
         return self.read(table)
 
     def define_view(self, view: str, query: str) -> DataFrame:

@@ -79,15 +79,10 @@ def start_batch_summaries(
 class WindowAverages:
     """One current row per window of writing time. A post counts however late it arrives."""
 
-    _SCHEMA = (
-        "window_start timestamp_ntz, window_end timestamp_ntz, "
-        "post_count bigint, score_sum decimal(38, 12)"
-    )
-
     def __init__(
         self, spark: SparkSession, path: str, scorer: Scorer, width: str = "10 seconds"
     ) -> None:
-        self._table = MergeTable(spark, path, self._SCHEMA, by_day("window_start"))
+        self._table = _window_table(spark, path)
         self._scorer = scorer
         self._width = width
 
@@ -104,6 +99,11 @@ class WindowAverages:
         return reports.window_averages(self._table.read())
 
 
+def read_window_averages(spark: SparkSession, path: str) -> DataFrame:
+    """What :class:`WindowAverages` has stored, for a reader such as a chart that has no scorer."""
+    return reports.window_averages(_window_table(spark, path).read())
+
+
 def closed_window_averages(
     messages: DataFrame, scorer: Scorer, patience: str, width: str = "10 seconds"
 ) -> DataFrame:
@@ -120,6 +120,12 @@ def closed_window_averages(
     return reports.window_averages(totals).withColumns(bounds)
 
 
+def _window_table(spark: SparkSession, path: str) -> MergeTable:
+    bounds = "window_start timestamp_ntz, window_end timestamp_ntz"
+    schema = f"{bounds}, post_count bigint, score_sum decimal(38, 12)"
+    return MergeTable(spark, path, schema, by_day("window_start"))
+
+
 def _timed_scores(messages: DataFrame, scorer: Scorer) -> DataFrame:
     scored = score_messages(messages, scorer)
     return evaluated_once(scored.select("tweet_timestamp", "sentiment_score"))

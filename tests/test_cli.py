@@ -7,9 +7,19 @@ from hailwind.cli import main
 from hailwind.plans.fleet.clean_table import MergedCleanPings
 from hailwind.plans.orders.order_table import OrderTable
 from hailwind.sources.evolving_table import EvolvingTable
+from hailwind.sources.topics import FolderTopic
 from hailwind.sql_files import load_sql
 from hailwind.streaming.ping_tables import LatestPositions
-from tests.support import assert_matches_sql, run_sql
+from hailwind.streaming.sentiment import read_window_averages
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    assert_rows,
+    messages,
+    ping_bytes,
+    run_sql,
+    table,
+)
 
 
 @pytest.fixture
@@ -49,6 +59,26 @@ def test_published_pings_reach_all_monitors(hailwind, spark, data, warehouse, tm
     assert columns == ["driver_id", "latitude", "longitude", "speed_mph", "timestamp"]
 
 
+def test_stored_tables_can_be_queried_without_their_catalog(hailwind, spark, warehouse, tmp_path):
+    hailwind("fleet-monitor --topic {data}/gps_topic.parquet {warehouse} --progress {tmp}/p")
+    statement = "SELECT count(*), max(speed_mph) FROM {0}.flat_pings UNION ALL "
+    statement += "SELECT count(*), max(speed_mph) FROM {0}.clean_pings"
+    fresh = f"{warehouse.namespace}_fresh"
+    options = f"--warehouse {warehouse.location} --namespace {fresh} --output {tmp_path}/out"
+    using = ["--using", "raw_pings", "clean_pings"]
+    main(["sql", statement.format(fresh), *options.split(), *using], spark)
+    expected = spark.sql(statement.format(warehouse.namespace))
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+def test_a_further_schema_lands_with_its_own_fields(hailwind, spark, warehouse, tmp_path):
+    (tmp_path / "third.avsc").write_text('{"fields": [{"name": "driver_id", "type": "long"}]}')
+    FolderTopic(spark, f"{tmp_path}/topic").mirror(messages(spark, [ping_bytes(schema_id=3)]))
+    schema = "--schema 3={tmp}/third.avsc"
+    hailwind(f"land-pings --topic {{tmp}}/topic {{warehouse}} --progress {{tmp}}/p {schema}")
+    assert_rows(warehouse.read("flat_pings"), [(7, None, None, None, None, NOON)])
+
+
 def test_clean_tables_are_rebuilt_merged_and_tracked(hailwind, spark, data, warehouse, tmp_path):
     hailwind("rebuild-clean --raw {data}/raw_gps.parquet {warehouse} --keep-rejected")
     assert_matches_sql(warehouse.read("clean_pings"), load_sql("gps_clean_rebuild"), data)
@@ -75,6 +105,28 @@ def test_posts_go_from_a_table_through_the_topic_to_their_scores(hailwind, data,
     assert warehouse.read("sentiment_by_batch").first().avg_sentiment > 1
 
 
+def test_the_post_topic_is_parsed_averaged_and_exported(
+    hailwind, spark, data, warehouse, tmp_path, monkeypatch
+):
+    topic = "--topic {data}/post_topic.parquet"
+    hailwind(f"parse-posts {topic} {{warehouse}} --progress {{tmp}}/a --malformed drop")
+    well_formed = count("post_parse_messages", data, "nullif(is_malformed, true)")
+    assert warehouse.read("parsed_posts").count() == well_formed
+
+    source = f"{topic} --lexicon {{data}}/sentiment_lexicon.parquet"
+    hailwind(f"sentiment-windows {source} --table {{tmp}}/windows --progress {{tmp}}/b")
+    windows = read_window_averages(spark, f"{tmp_path}/windows")
+    assert_matches_sql(windows, load_sql("sentiment_window_average_stream"), data)
+
+    remote = "msg_partition int, msg_offset long, sentiment_score double"
+    table(spark, f"{remote}, reader_id string, batch_no long", []).write.orc(f"{tmp_path}/remote")
+    monkeypatch.setenv("REMOTE", f"{tmp_path}/remote")
+    target = "--connector orc --connector-option path=$REMOTE"
+    hailwind(f"export-scores {source} --progress {{tmp}}/c {target}")
+    sql = f"SELECT msg_partition, msg_offset, sentiment_score FROM ({load_sql('scored_messages')})"
+    assert_matches_sql(spark.read.schema(remote).orc(f"{tmp_path}/remote"), sql, data)
+
+
 def test_orders_are_extracted_and_merged(hailwind, spark, data, tmp_path):
     hailwind("extract-api --source {data}/api_pages.parquet --output {tmp}/extract")
     hailwind("merge-orders --extract {tmp}/extract --table {tmp}/orders")
