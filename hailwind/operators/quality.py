@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hailwind.functions.columns import all_of, record
@@ -84,20 +84,16 @@ class Suite:
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """One row per rule with its counts and verdict, and the suite's verdict, from one scan."""
-        counts = [F.count_if(rule.unexpected()) for rule in self.rules]
-        suite_success = all_of(count == 0 for count in counts)
-        results = [
-            record(
-                column_name=rule.column,
-                expectation=rule.expectation,
-                element_count=F.count("*"),
-                unexpected_count=count,
-                success=count == 0,
-                suite_success=suite_success,
-            )
-            for rule, count in zip(self.rules, counts)
-        ]
-        return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+        return self._report(rows.agg(*self._counts()))
+
+    def validate_and_clean(
+        self, rows: DataFrame, store: Callable[[DataFrame], object]
+    ) -> DataFrame:
+        """Let ``store`` write the clean rows, and return the report counted in that same scan."""
+        observation = Observation()
+        store(self.clean(rows.observe(observation, *self._counts())))
+        counts = [F.lit(count).cast("long").alias(name) for name, count in observation.get.items()]
+        return self._report(rows.sparkSession.range(1, numPartitions=1).select(*counts))
 
     def log_report(self, report: DataFrame) -> bool:
         """Log a result of :meth:`validate` and return its verdict. A failure raises no error."""
@@ -115,3 +111,22 @@ class Suite:
         passed = all(result.success for result in results)
         log.info("%s %s", self.name, "passed" if passed else "failed")
         return passed
+
+    def _counts(self) -> list[Column]:
+        per_rule = [F.count_if(r.unexpected()).alias(f"rule_{n}") for n, r in enumerate(self.rules)]
+        return [F.count("*").alias("element_count"), *per_rule]
+
+    def _report(self, counts: DataFrame) -> DataFrame:
+        per_rule = [F.col(f"rule_{number}") for number in range(len(self.rules))]
+        results = [
+            record(
+                column_name=rule.column,
+                expectation=rule.expectation,
+                element_count=F.col("element_count"),
+                unexpected_count=unexpected,
+                success=unexpected == 0,
+                suite_success=all_of(count == 0 for count in per_rule),
+            )
+            for rule, unexpected in zip(self.rules, per_rule)
+        ]
+        return counts.select(F.inline(F.array(*results)))

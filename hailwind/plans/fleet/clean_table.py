@@ -23,12 +23,13 @@ FLAT_SCHEMA = (
 def rebuild_clean_table(
     pings: DataFrame, warehouse: Warehouse, suite: Suite = PING_SUITE
 ) -> DataFrame:
-    """Validate all pings, store and log the report, and replace the clean table.
+    """Validate all pings and replace the clean table in one scan; store and log the report.
 
     Faulty sensors are an everyday matter, so a failed suite does not hold up the rebuild.
     """
-    suite.log_report(warehouse.replace(REPORT_TABLE, suite.validate(pings)))
-    return warehouse.replace(CLEAN_TABLE, suite.clean(evaluated_once(pings)))
+    report = suite.validate_and_clean(pings, lambda clean: warehouse.replace(CLEAN_TABLE, clean))
+    suite.log_report(warehouse.replace(REPORT_TABLE, report))
+    return warehouse.read(CLEAN_TABLE)
 
 
 def quarantine_rejected(

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailwind.operators.caching import cached
 from hailwind.operators.deduplication import without_stored
 from hailwind.sources.batch_tables import Batch
 from hailwind.sources.files import StoragePath
@@ -69,13 +68,11 @@ class DistinctTable(_PartitionedFolder):
 
     def add(self, rows: DataFrame) -> None:
         """Append those rows that the table does not hold yet; null equals null."""
-        load, new_slot = rows.to(self._schema), F.lit(uuid.uuid4().hex)
-        touched = self.partitions_of(load)
-        if self._folders_of(touched):
-            with cached(load.distinct()) as unique:
-                self._write(without_stored(unique, self.read(touched), unique.columns), new_slot)
-        elif touched:
-            self._write(load.distinct(), new_slot)
+        load = rows.to(self._schema)
+        new_rows = load.distinct()
+        if folders := self._folders_of(self.partitions_of(load)):
+            new_rows = without_stored(new_rows, self._read_folders(folders), load.columns)
+        self._write(new_rows, slot=F.lit(uuid.uuid4().hex))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions."""

@@ -56,7 +56,8 @@ def spread(batch_rows: DataFrame) -> DataFrame:
     """Share out a batch that would leave most cores idle, ahead of costly work on each row.
 
     A batch often is one file or a few topic partitions. Spark sizes the shares, so a small batch
-    stays whole and gives one output file; a batch with enough partitions is not shuffled.
+    stays whole and gives one output file; a batch with enough partitions is not shuffled. Do not
+    cache the result: Spark does not merge the small shares of a cached plan.
     """
     cores = batch_rows.sparkSession.sparkContext.defaultParallelism
     is_narrow = 2 * batch_rows.rdd.getNumPartitions() < cores

@@ -87,6 +87,8 @@ def test_a_rebuild_replaces_the_clean_table_even_if_the_suite_fails(spark, wareh
     given = pings(spark, {}, {}, {"speed_mph": 400.0})
     assert column(clean_table.rebuild_clean_table(given, warehouse), "driver_id") == [1, 1]
     assert_rows(warehouse.read(clean_table.REPORT_TABLE), PING_SUITE.validate(given))
+    assert clean_table.rebuild_clean_table(pings(spark), warehouse).isEmpty()
+    assert_rows(warehouse.read(clean_table.REPORT_TABLE), PING_SUITE.validate(pings(spark)))
 
 
 def test_merged_loads_may_come_twice_and_in_any_order(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from hailwind.plans.fleet.raw import RAW_SCHEMA, RAW_TABLE, landed_fields
 from hailwind.plans.posts.messages import Malformed
 from hailwind.plans.posts.scoring import LexiconScorer
-from hailwind.sources.batch_tables import BatchTable
+from hailwind.sources.batch_tables import Batch, BatchTable
 from hailwind.sources.parquet import read_table, stream_parquet
 from hailwind.sources.topics import FolderTopic
 from hailwind.sql_files import load_sql
@@ -116,6 +116,19 @@ def test_only_a_narrow_batch_is_shuffled_and_a_tiny_one_stays_whole(spark, monke
     assert spread(spark.range(2_000_000, numPartitions=1)).rdd.getNumPartitions() > 1
 
 
+def test_a_small_batch_adds_one_file_to_each_table(spark, topic, warehouse, run, tmp_path):
+    job = landing.PingLanding(warehouse)
+    topic.mirror(messages(spark, map(ping_bytes, range(50))))
+    job.start(topic.stream(run.progress_folder), run).awaitTermination()
+    monitor = QualityMonitor(warehouse)
+    monitor.write(job.raw.read(), Batch("a", 0))
+    readings = ping_tables.DistinctReadings(spark, str(tmp_path / "readings"))
+    for number, load in enumerate([pings(spark, {}), monitor.clean.read()]):
+        readings.write(load, Batch("a", number))
+    files = [len(stored.read().inputFiles()) for stored in (job.raw, monitor.clean, readings)]
+    assert files == [1, 1, 2]
+
+
 def test_a_late_ping_joins_sessions_that_end_days_apart(spark, tmp_path):
     def every_half_hour(*numbers):
         return pings(spark, *({"ping_timestamp": at(1800 * number)} for number in numbers))
