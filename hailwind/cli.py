@@ -29,7 +29,14 @@ from hailwind.sources.batch_tables import BatchSink, ConnectorTable
 from hailwind.sources.evolving_table import EvolvingTable
 from hailwind.sources.paged_api import HttpService, LivePages, RecordedPages
 from hailwind.sources.parquet import stream_parquet
-from hailwind.sources.topics import DEFAULT_PARTITIONS, Start, Topic, open_topic
+from hailwind.sources.topics import (
+    DEFAULT_FILE_MESSAGES,
+    DEFAULT_PARTITIONS,
+    FolderTopic,
+    Start,
+    Topic,
+    open_topic,
+)
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming import landing, ping_tables, sentiment
 from hailwind.streaming.quality_monitor import QualityMonitor
@@ -98,6 +105,12 @@ def _pairs(flag: str, meaning: str) -> Option:
 _TOPIC = (
     _required("--topic", "kafka://host:port/name, or a folder of messages"),
     _pairs("--kafka-option", "an option for the Kafka connector"),
+    _option(
+        "--file-messages",
+        "the most messages in a file of a message folder; a batch takes whole files",
+        type=int,
+        default=DEFAULT_FILE_MESSAGES,
+    ),
 )
 _WAREHOUSE = (
     _required("--warehouse", "the folder under which the tables lie"),
@@ -163,6 +176,15 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+@_command("mirror-topic", *_TOPIC, _required("--into", "a new folder for the messages"))
+def _mirror_topic(spark: SparkSession, args: Namespace) -> None:
+    """Copy a topic's messages, with their offsets, into a folder of files of bounded size."""
+    copy = FolderTopic(spark, args.into, args.file_messages)
+    if not copy.read().isEmpty():
+        raise SystemExit(f"{args.into} holds messages already")
+    copy.mirror(_topic(spark, args).read())
+
+
 @_command("publish-pings", _PINGS, *_TOPIC, _PARTITIONS)
 def _publish_pings(spark: SparkSession, args: Namespace) -> None:
     """Publish pings as keyed Avro messages."""
@@ -368,7 +390,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.topic, dict(args.kafka_option))
+    return open_topic(spark, args.topic, dict(args.kafka_option), args.file_messages)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:

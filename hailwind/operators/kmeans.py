@@ -56,7 +56,9 @@ def with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
 
 
 def _mean_position() -> list[Column]:
-    return [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in "yx"]
+    """Weighted means that rounding cannot move off a lone point, or onto its neighbour."""
+    means = {axis: F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in "yx"}
+    return [F.least(F.greatest(m, F.min(a)), F.max(a)).alias(a) for a, m in means.items()]
 
 
 def _coarse_grid(points: DataFrame, first_width: float) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hailwind.functions.columns import all_of
 from hailwind.operators.deduplication import without_stored
 from hailwind.sources.files import StoragePath
 from hailwind.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 BATCH_COLUMNS = ("reader_id", "batch_no")
 
 
@@ -71,8 +75,9 @@ class BatchTable:
 class ConnectorTable:
     """An existing table in another system, reached through a Spark connector such as ``jdbc``.
 
-    To take batches, the table needs the columns ``reader_id`` and ``batch_no``, and ``key`` must
-    identify a row within its batch: a retry appends only the rows that did not arrive before.
+    Only the columns that the table has are written. If these include ``reader_id``, ``batch_no``
+    and a ``key`` that identifies a row within its batch, a retried batch appends just the rows that
+    did not arrive before. Otherwise it is appended again.
     """
 
     spark: SparkSession
@@ -90,10 +95,12 @@ class ConnectorTable:
         aligned.write.format(self.format).options(**self.options).save(mode="append")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = self.read().where(
-            (F.col("reader_id") == batch.reader_id) & (F.col("batch_no") == batch.number)
-        )
-        if not arrived.isEmpty():
-            rows = without_stored(rows, arrived, self.key)
+        target = self.read()
         marks = {"reader_id": F.lit(batch.reader_id), "batch_no": F.lit(batch.number).cast("long")}
+        present = {name.lower() for name in target.columns}
+        if lacking := [name for name in (*marks, *self.key) if name.lower() not in present]:
+            log.warning("The target lacks %s, so a retried batch would be stored twice", lacking)
+        else:
+            arrived = target.where(all_of(F.col(name) == mark for name, mark in marks.items()))
+            rows = rows if arrived.isEmpty() else without_stored(rows, arrived, self.key)
         self.append(rows.withColumns(marks))

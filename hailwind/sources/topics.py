@@ -21,6 +21,7 @@ MESSAGE_SCHEMA = (
     "msg_key binary, msg_value binary, msg_time timestamp_ntz"
 )
 DEFAULT_PARTITIONS = 3
+DEFAULT_FILE_MESSAGES = 1_000_000
 
 
 class Start(StrEnum):
@@ -46,11 +47,14 @@ class Topic(Protocol):
 
 
 def open_topic(
-    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    address: str,
+    options: Mapping[str, str] | None = None,
+    file_messages: int = DEFAULT_FILE_MESSAGES,
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, file_messages)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://host:port/topic, got {address!r}")
@@ -115,7 +119,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    file_messages: int = 1_000_000
+    file_messages: int = DEFAULT_FILE_MESSAGES
 
     def read(self) -> DataFrame:
         if self._is_empty():

@@ -15,6 +15,7 @@ from tests.support import (
     NOON,
     assert_matches_sql,
     assert_rows,
+    column,
     messages,
     ping_bytes,
     run_sql,
@@ -108,10 +109,12 @@ def test_posts_go_from_a_table_through_the_topic_to_their_scores(hailwind, data,
 def test_the_post_topic_is_parsed_averaged_and_exported(
     hailwind, spark, data, warehouse, tmp_path, monkeypatch
 ):
-    topic = "--topic {data}/post_topic.parquet"
-    hailwind(f"parse-posts {topic} {{warehouse}} --progress {{tmp}}/a --malformed drop")
-    well_formed = count("post_parse_messages", data, "nullif(is_malformed, true)")
-    assert warehouse.read("parsed_posts").count() == well_formed
+    hailwind("mirror-topic --topic {data}/post_topic.parquet --into {tmp}/t --file-messages 200")
+    topic, policy = "--topic {tmp}/t", "--malformed drop --max-messages 200"
+    hailwind(f"parse-posts {topic} {{warehouse}} --progress {{tmp}}/a {policy}")
+    batches = column(warehouse.read("parsed_posts").groupBy("batch_no").count(), "count")
+    assert sum(batches) == count("post_parse_messages", data, "nullif(is_malformed, true)")
+    assert max(batches) <= 200
 
     source = f"{topic} --lexicon {{data}}/sentiment_lexicon.parquet"
     hailwind(f"sentiment-windows {source} --table {{tmp}}/windows --progress {{tmp}}/b")

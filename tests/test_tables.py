@@ -119,6 +119,15 @@ def test_a_connector_table_completes_a_half_written_batch(spark, tmp_path):
     assert_rows(target.read(), [(0, "a", 0), (0, "a", 1), (0, "a", 2), (1, "a", 0)])
 
 
+def test_a_connector_table_without_batch_columns_warns(spark, tmp_path, caplog):
+    path = str(tmp_path / "remote")
+    table(spark, "ID long", [(9,)]).write.orc(path)
+    target = ConnectorTable(spark, "orc", {"path": path}, key=["id"])
+    target.write(spark.range(2), Batch("a", 0))
+    assert_rows(target.read(), [(0,), (1,), (9,)])
+    assert "lacks ['reader_id', 'batch_no']" in caplog.text
+
+
 def test_a_merge_rewrites_only_what_it_touches_and_ignores_a_retry(spark, tmp_path):
     target = MergeTable(spark, str(tmp_path), COUNTS, F.col("day"))
     target.merge(table(spark, COUNTS, [(1, 1), (2, 1), (None, 1)]), add_up, Batch("a", 0))

@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hailwind.operators.topic_audits import audit_delivery, audit_frames, audit_partitions
@@ -73,6 +74,18 @@ def test_kafka_gets_its_settings_and_its_columns_are_renamed(spark):
         open_topic(session, "kafka://a:1")
 
 
+def test_kafka_is_sent_key_value_and_partition(spark, monkeypatch):
+    sent = {}
+
+    def save(writer, **settings):
+        sent.update(settings, rows=[row.asDict() for row in writer._df.collect()])
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    open_topic(spark, "kafka://a:1/posts").publish(messages(spark, [b"v"], partition=2))
+    assert sent["rows"] == [{"key": None, "value": b"v", "partition": 2}]
+    assert (sent["format"], sent["topic"], sent["mode"]) == ("kafka", "posts", "append")
+
+
 def test_frames_are_told_from_other_bytes(spark):
     values = [None, b"", b"\0\0\0\0", b"12345", b"\0\xff\xff\xff\xff"]
     audit = audit_frames(messages(spark, values)).drop("first_seen", "last_seen")
