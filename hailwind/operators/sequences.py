@@ -12,25 +12,34 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailwind.operators.slices import BORROWED, SLICE, Slices
+from hailwind.operators.slices import BORROWED, DEFAULT_SLICE_ROWS, SLICE, Slices
 
 Fold = Callable[[Column], Column]
 
 
 def with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    slice_rows: int = DEFAULT_SLICE_ROWS,
 ) -> DataFrame:
     """Add ``previous_<column>`` from the key's row before; null in a key's first row."""
-    return _sliced_with_previous(rows, key, order, columns).drop(SLICE)
+    return _sliced_with_previous(rows, key, order, columns, slice_rows).drop(SLICE)
 
 
-def with_running_totals(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame,
+    order: Sequence[str],
+    columns: Sequence[str],
+    slice_rows: int = DEFAULT_SLICE_ROWS,
+) -> DataFrame:
     """Replace each of ``columns`` by its sum over all rows up to and including this one."""
 
     def add(carried: Column, local: Column) -> Column:
         return F.coalesce(carried + local, carried, local)
 
-    return _with_running(rows, order, columns, F.sum, add)
+    return _with_running(rows, order, columns, F.sum, add, slice_rows)
 
 
 def with_running_maximum(
@@ -81,11 +90,15 @@ def summarize_runs(
 
 
 def _sliced_with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    slice_rows: int = DEFAULT_SLICE_ROWS,
 ) -> DataFrame:
     window = Window.partitionBy(SLICE, *key).orderBy(*order)
     previous = {f"previous_{name}": F.lag(name).over(window) for name in columns}
-    overlapping = Slices(rows, [*key, *order]).overlapping_rows()
+    overlapping = Slices(rows, [*key, *order], slice_rows).overlapping_rows()
     return overlapping.withColumns(previous).where(~F.col(BORROWED)).drop(BORROWED)
 
 
@@ -95,9 +108,10 @@ def _with_running(
     columns: Sequence[str],
     fold: Fold,
     join: Callable[[Column, Column], Column],
+    slice_rows: int = DEFAULT_SLICE_ROWS,
 ) -> DataFrame:
     """Fold within each slice, and join in what the slices before it have folded."""
-    slices = Slices(rows, order).rows()
+    slices = Slices(rows, order, slice_rows).rows()
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # One row per slice, so at most MAX_SLICES rows pass this window and are broadcast.
     carried = (

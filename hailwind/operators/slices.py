@@ -29,12 +29,15 @@ class Slices:
     """The slices of a table along ``order``, which is ascending with nulls first.
 
     Making them scans the order columns once and keeps the values with the lowest hashes as borders.
-    The table is thus read more than once, and must give the same rows each time.
+    The table is thus read more than once, and must give the same rows each time. ``slice_rows`` is
+    the mean size of a slice, unless the session sets one.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, order: Sequence[str], slice_rows: int = DEFAULT_SLICE_ROWS
+    ) -> None:
         spark = rows.sparkSession
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(slice_rows)))
         highest_hash = -(2**63) + (2**64 - 1) // slice_rows
         borders = (
             rows.select(*order)

@@ -68,11 +68,15 @@ class StoragePath:
             stream.close()
 
     def write_note(self, note: Any) -> None:
-        """Store a JSON document by way of a rename, so that nobody reads half of it."""
+        """Store a JSON document."""
+        self.write_bytes(json.dumps(note, sort_keys=True).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file by way of a rename, so that nobody reads half of it."""
         draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(note, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
         options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
