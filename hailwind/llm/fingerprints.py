@@ -135,5 +135,6 @@ def compare_texts(rows: DataFrame, others: Sequence[str], family: BottomK = Bott
         added[f"{name}_fingerprint"] = as_hex(other)
         added[f"near_{name}"] = family.overlap(own, other).resemblance
         added[f"within_{name}"] = family.overlap(own, other).containment
-    columns = {name: F.col("row")[name] for name in rows.columns} | added
-    return sketched.select(*(value.alias(name) for name, value in columns.items()))
+    compared = sketched.select("row", record(**added).alias("added"))
+    passed_on = (F.col("row")[name].alias(name) for name in rows.columns if name not in added)
+    return compared.select(*passed_on, "added.*")
