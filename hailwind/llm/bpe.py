@@ -15,6 +15,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from hailwind.llm.blocks import (
     Columns,
@@ -33,6 +34,7 @@ from hailwind.llm.token_cache import ChunkCache, is_plain_byte_level, read_token
 _PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+_LIBRARY_PIECE = pre_tokenizers.Split(Regex(_PIECE.pattern), "isolated")
 
 
 def encode_documents(
@@ -122,12 +124,19 @@ class Codec:
 
     def _pieces(self, text: str) -> list[str]:
         plain, *rest = self._special.split(text)
-        pieces = _PIECE.findall(plain)
+        pieces = _split(plain)
         for place in range(0, len(rest), 2):
-            pieces += [rest[place], *_PIECE.findall(rest[place + 1])]
+            pieces += [rest[place], *_split(rest[place + 1])]
         return pieces
 
 
+def _split(text: str) -> list[str]:
+    if text.strip().isprintable():
+        return _PIECE.findall(text)
+    # Whether a very new character is a letter depends on the Unicode version, so the library says.
+    return [piece for piece, _ in _LIBRARY_PIECE.pre_tokenize_str(text)]
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte behind each sign of a vocabulary: visible ones are themselves, the rest move up."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
