@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import os
 import pkgutil
@@ -16,33 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from hailwind.catalog import all_queries
 from hailwind.functions.avro import parse_schema
 from hailwind.operators.profiling import column_profile, completeness, describe
-from hailwind.plans.fleet import clean_table, raw
+from hailwind.operators.quality import Suite
+from hailwind.plans.fleet import clean_table, dashboard, raw
 from hailwind.plans.fleet.messages import PING_SCHEMAS, Schemas, publish_pings
+from hailwind.plans.fleet.reconciliation import reconcile
+from hailwind.plans.fleet.rules import PING_SUITE
 from hailwind.plans.orders import extract
-from hailwind.plans.orders.order_table import OrderTable
-from hailwind.plans.posts.full_rules import full_rule_scorer, read_word_list, supplemented
+from hailwind.plans.orders.order_table import OrderHistory, OrderTable
 from hailwind.plans.posts.messages import Malformed, post_messages
 from hailwind.plans.posts.scoring import FunctionScorer, LexiconScorer, Scorer
+from hailwind.plans.posts.symbols import SymbolAwareScorer, read_word_list, supplemented
+from hailwind.plans.trips.loading import TRIP_SUITE, load_trips
 from hailwind.plans.trips.reports import build_daily_borough_mart
 from hailwind.session import build_session
 from hailwind.sources.batch_tables import BatchSink, ConnectorTable
+from hailwind.sources.compaction import TARGET_FILE_BYTES, compact
 from hailwind.sources.evolving_table import EvolvingTable
 from hailwind.sources.paged_api import HttpService, LivePages, RecordedPages
 from hailwind.sources.parquet import stream_parquet
-from hailwind.sources.topics import (
-    DEFAULT_FILE_MESSAGES,
-    DEFAULT_PARTITIONS,
-    FolderTopic,
-    Start,
-    Topic,
-    open_topic,
-)
+from hailwind.sources.table_folder import TableFolder
+from hailwind.sources.topics import DEFAULT_PARTITIONS, FolderTopic, Start, Topic, open_topic
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming import landing, ping_tables, sentiment
 from hailwind.streaming.quality_monitor import QualityMonitor
 from hailwind.streaming.runner import LIVE_CADENCE, Run, start_stream
 
 TOKEN_VARIABLE = "HAILWIND_API_TOKEN"
+SUITES = {"pings": PING_SUITE, "trips": TRIP_SUITE}
 PING_TABLES = {
     "positions": ping_tables.LatestPositions,
     "readings": ping_tables.DistinctReadings,
@@ -105,12 +106,6 @@ def _pairs(flag: str, meaning: str) -> Option:
 _TOPIC = (
     _required("--topic", "kafka://host:port/name, or a folder of messages"),
     _pairs("--kafka-option", "an option for the Kafka connector"),
-    _option(
-        "--file-messages",
-        "the most messages in a file of a message folder; a batch takes whole files",
-        type=int,
-        default=DEFAULT_FILE_MESSAGES,
-    ),
 )
 _WAREHOUSE = (
     _required("--warehouse", "the folder under which the tables lie"),
@@ -137,13 +132,19 @@ _SUBSCRIPTION = (
 _SCORER = (
     _option("--lexicon", "a Parquet word list of term, term_kind and valence"),
     _option("--word-list", "a tab-separated list of terms and valences that take precedence"),
-    _option("--full-rules", "also read emoticons, emoji and idioms", action="store_true"),
+    _option("--symbols", "also read emoticons, emoji and idioms", action="store_true"),
     _option("--scorer", "a text scorer to use instead of a word list", metavar="MODULE:FUNCTION"),
+    _option("--scorer-factory", "builds such a scorer, once per task", metavar="MODULE:FUNCTION"),
 )
 _SCHEMAS = _pairs("--schema", "a further schema id and the local file with its Avro schema")
 _PARTITIONS = _option("--partitions", "partitions to fill", type=int, default=DEFAULT_PARTITIONS)
-_RAW = _required("--raw", "Parquet files of record_metadata and record_content")
+_RAW = _required("--raw", "the raw table's folder, or Parquet files with its two columns")
+_RAW_NAME = _option("--name", "the table's name in the warehouse", default=raw.RAW_TABLE)
 _PINGS = _required("--pings", "Parquet files of typed pings")
+_TRIPS = (
+    _required("--trips", "Parquet files of trips"),
+    _required("--zones", "Parquet files of taxi zones"),
+)
 _OUTPUT = _option("--output", "a new folder for the result; without it the first rows are shown")
 _TABLE = _required("--table", "the folder of the table")
 
@@ -163,23 +164,21 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     "sql",
     _option("statement", "a query that names tables as <namespace>.<table>"),
     *_WAREHOUSE,
-    _option("--using", "the stored tables it reads, if there is no metastore", nargs="+"),
+    _option("--using", "the tables and views it reads, if there is no metastore", nargs="+"),
     _OUTPUT,
 )
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the warehouse's tables."""
     warehouse = _warehouse(spark, args)
     for table in args.using or ():
-        warehouse.adopt(table)
-        if table == raw.RAW_TABLE:
-            raw.define_flat_view(warehouse)
+        warehouse.read(table)
     _deliver(spark.sql(args.statement), args)
 
 
 @_command("mirror-topic", *_TOPIC, _required("--into", "a new folder for the messages"))
 def _mirror_topic(spark: SparkSession, args: Namespace) -> None:
-    """Copy a topic's messages, with their offsets, into a folder of files of bounded size."""
-    copy = FolderTopic(spark, args.into, args.file_messages)
+    """Copy a topic's messages, with their offsets, into a folder."""
+    copy = FolderTopic(spark, args.into)
     if not copy.read().isEmpty():
         raise SystemExit(f"{args.into} holds messages already")
     copy.mirror(_topic(spark, args).read())
@@ -188,7 +187,7 @@ def _mirror_topic(spark: SparkSession, args: Namespace) -> None:
 @_command("publish-pings", _PINGS, *_TOPIC, _PARTITIONS)
 def _publish_pings(spark: SparkSession, args: Namespace) -> None:
     """Publish pings as keyed Avro messages."""
-    publish_pings(spark.read.parquet(args.pings), _topic(spark, args), args.partitions)
+    publish_pings(_read(spark, args.pings), _topic(spark, args), args.partitions)
 
 
 @_command(
@@ -210,7 +209,7 @@ def _land_pings(spark: SparkSession, args: Namespace) -> None:
 @_command("land-columns", _RAW, _TABLE, *_RUN)
 def _land_columns(spark: SparkSession, args: Namespace) -> None:
     """Land raw records with one column per field, adding columns as fields appear."""
-    records, table = stream_parquet(spark, args.raw), EvolvingTable(spark, args.table)
+    records, table = _stream(spark, args.raw), EvolvingTable(spark, args.table)
     landing.start_schematized_landing(records, table, _run(args)).awaitTermination()
 
 
@@ -222,16 +221,69 @@ def _land_columns(spark: SparkSession, args: Namespace) -> None:
 )
 def _rebuild_clean(spark: SparkSession, args: Namespace) -> None:
     """Validate the raw pings and replace the clean table."""
-    pings, warehouse = raw.flatten(spark.read.parquet(args.raw)), _warehouse(spark, args)
+    pings, warehouse = raw.flatten(_read(spark, args.raw)), _warehouse(spark, args)
     clean_table.rebuild_clean_table(pings, warehouse)
     if args.keep_rejected:
         clean_table.quarantine_rejected(pings, warehouse)
 
 
+@_command(
+    "validate",
+    _option("name", "a table or view of the warehouse"),
+    *_WAREHOUSE,
+    _option("--suite", "pings, trips, or a local JSON file with a list of rules", default="pings"),
+    _OUTPUT,
+)
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Report how a stored table or view meets a suite of rules. Failing them is no error."""
+    if not (suite := SUITES.get(args.suite)):
+        suite = Suite.declared(Path(args.suite).stem, json.loads(Path(args.suite).read_text()))
+    _deliver(suite.validate(_warehouse(spark, args).read(args.name)), args, len(suite.rules))
+
+
+@_command(
+    "dashboard",
+    *_WAREHOUSE,
+    _option("--view", "the view of all landed pings", default=raw.FLAT_VIEW),
+    _option("--clean", "the table of clean pings", default=clean_table.CLEAN_TABLE),
+)
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Print the dashboard's figures, map and alerts as JSON lines, without writing anything."""
+    warehouse = _warehouse(spark, args)
+    panels = dashboard.panels(warehouse.read(args.view), warehouse.read(args.clean))
+    for row in sorted(panels.collect(), key=lambda row: (row.panel, row.row_no)):
+        print(json.dumps({name: value for name, value in row.asDict().items() if value is not None}))
+
+
+@_command("reconcile", *_TOPIC, *_WAREHOUSE, _RAW_NAME, _SCHEMAS, _OUTPUT)
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """List the ranges of a topic that the raw table has stored, doubled, lost or still awaits."""
+    landed = _warehouse(spark, args).read(args.name)
+    _deliver(reconcile(_topic(spark, args).read(), landed, _schemas(args)), args)
+
+
+@_command(
+    "compact",
+    *_WAREHOUSE,
+    _RAW_NAME,
+    _option("--target-mb", "the size of file to aim at", type=int, default=TARGET_FILE_BYTES >> 20),
+)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Pack the small files of a table, date by date, while the job that appends to it pauses."""
+    compact(_warehouse(spark, args), args.name, args.target_mb << 20)
+
+
+@_command("leftovers", _TABLE)
+def _leftovers(spark: SparkSession, args: Namespace) -> None:
+    """Print the subfolders that a table no longer uses, for your own retention job to remove."""
+    for folder in TableFolder(spark, args.table).leftovers():
+        print(folder)
+
+
 @_command("merge-clean", _PINGS, _TABLE)
 def _merge_clean(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of pings into the clean table, one row per driver and moment."""
-    clean_table.MergedCleanPings(spark, args.table).merge(spark.read.parquet(args.pings))
+    clean_table.MergedCleanPings(spark, args.table).merge(_read(spark, args.pings))
 
 
 @_command("fleet-monitor", *_TOPIC, *_WAREHOUSE, _PROGRESS, _MAX_MESSAGES, _SCHEMAS)
@@ -247,20 +299,20 @@ def _fleet_monitor(spark: SparkSession, args: Namespace) -> None:
 def _quality_monitor(spark: SparkSession, args: Namespace) -> None:
     """Route arriving pings to clean or quarantine, and keep their error rate."""
     monitor = QualityMonitor(_warehouse(spark, args))
-    start_stream(stream_parquet(spark, args.raw), _run(args), monitor.write).awaitTermination()
+    start_stream(_stream(spark, args.raw), _run(args), monitor.write).awaitTermination()
 
 
 @_command("track", _option("what", "the table to keep", choices=PING_TABLES), _PINGS, _TABLE, *_RUN)
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Keep last positions, distinct readings, driving sessions or speed alerts current."""
     table = PING_TABLES[args.what](spark, args.table)
-    start_stream(stream_parquet(spark, args.pings), _run(args), table.write).awaitTermination()
+    start_stream(_stream(spark, args.pings), _run(args), table.write).awaitTermination()
 
 
 @_command("publish-posts", _required("--posts", "Parquet files of posts"), *_TOPIC, _PARTITIONS)
 def _publish_posts(spark: SparkSession, args: Namespace) -> None:
     """Publish posts as JSON messages."""
-    _topic(spark, args).publish(post_messages(spark.read.parquet(args.posts), args.partitions))
+    _topic(spark, args).publish(post_messages(_read(spark, args.posts), args.partitions))
 
 
 @_command(
@@ -293,10 +345,17 @@ def _score_posts(spark: SparkSession, args: Namespace) -> None:
     *_SCORER,
     _required("--connector", "the Spark format of the target, such as jdbc"),
     _pairs("--connector-option", "an option for that connector"),
+    _option(
+        "--at-least-once",
+        "accept a target without batch columns, which gets a retried batch twice",
+        action="store_true",
+    ),
 )
 def _export_scores(spark: SparkSession, args: Namespace) -> None:
     """Score the post topic and append it to a table in another system."""
-    _score_into(ConnectorTable(spark, args.connector, dict(args.connector_option)), spark, args)
+    options = dict(args.connector_option)
+    target = ConnectorTable(spark, args.connector, options, at_least_once=args.at_least_once)
+    _score_into(target, spark, args)
 
 
 @_command("sentiment-windows", *_SUBSCRIPTION, *_SCORER, _TABLE)
@@ -306,6 +365,13 @@ def _sentiment_windows(spark: SparkSession, args: Namespace) -> None:
     start_stream(_messages(spark, args), _run(args), table.write).awaitTermination()
 
 
+@_command("close-windows", *_SUBSCRIPTION, *_SCORER, *_WAREHOUSE)
+def _close_windows(spark: SparkSession, args: Namespace) -> None:
+    """Append each 10 seconds' total score once it is final, and set later posts aside."""
+    tables = sentiment.ClosedWindows(_warehouse(spark, args), _scorer(spark, args))
+    start_stream(_messages(spark, args), _run(args), tables.write).awaitTermination()
+
+
 @_command("sentiment-batches", *_SUBSCRIPTION, *_SCORER, *_WAREHOUSE)
 def _sentiment_batches(spark: SparkSession, args: Namespace) -> None:
     """Append the mean score of the posts that arrived since the batch before."""
@@ -329,19 +395,24 @@ def _extract_api(spark: SparkSession, args: Namespace) -> None:
     if args.source.startswith(("http://", "https://")):
         if TOKEN_VARIABLE not in os.environ:
             raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's bearer token")
-        feeds = spark.read.parquet(args.feeds) if args.feeds else spark.range(1).toDF("feed_id")
+        feeds = _read(spark, args.feeds) if args.feeds else spark.range(1).toDF("feed_id")
         service = HttpService(args.source, os.environ[TOKEN_VARIABLE])
         source = LivePages(service, feeds, args.connections)
     else:
-        source = RecordedPages(spark.read.parquet(args.source))
+        source = RecordedPages(_read(spark, args.source))
     extract.write_extract(source, args.output)
 
 
-@_command("merge-orders", _required("--extract", "the output folder of extract-api"), _TABLE)
+@_command(
+    "merge-orders",
+    _required("--extract", "the output folder of extract-api"),
+    _TABLE,
+    _option("--history", "keep every version, with the period it held", action="store_true"),
+)
 def _merge_orders(spark: SparkSession, args: Namespace) -> None:
-    """Merge an extract into the table of each order's newest version."""
+    """Merge an extract into the table of each order's newest version, or of its history."""
     load = extract.order_fields(extract.read_extract(spark, args.extract))
-    OrderTable(spark, args.table).merge(load)
+    (OrderHistory if args.history else OrderTable)(spark, args.table).merge(load)
 
 
 @_command(
@@ -351,7 +422,7 @@ def _merge_orders(spark: SparkSession, args: Namespace) -> None:
 )
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Check that a load is large enough, and show its gaps and distributions."""
-    rows = spark.read.parquet(args.path)
+    rows = _read(spark, args.path)
     completeness(rows, args.min_rows, strict=True).show(truncate=False)
     for report in (column_profile, describe):
         report(rows).show(len(rows.columns), truncate=False)
@@ -365,32 +436,50 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 )
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Append a load to a warehouse table, matching columns by name."""
-    load, warehouse = spark.read.parquet(args.path), _warehouse(spark, args)
+    load, warehouse = _read(spark, args.path), _warehouse(spark, args)
     warehouse.declare(args.name, load.schema.toDDL())
     warehouse.append(args.name, load)
 
 
 @_command(
-    "build-marts",
-    _required("--trips", "Parquet files of trips"),
-    _required("--zones", "Parquet files of taxi zones"),
+    "load-trips",
+    *_TRIPS,
     *_WAREHOUSE,
+    _option("--strict", "store nothing if the file has too few rows", action="store_true"),
 )
+def _load_trips(spark: SparkSession, args: Namespace) -> None:
+    """Check a trip file, quarantine its bad records, store the rest by date, and report by hour."""
+    trips, zones = _read(spark, args.trips), _read(spark, args.zones)
+    load_trips(trips, zones, _warehouse(spark, args), args.strict)
+
+
+@_command("build-marts", *_TRIPS, *_WAREHOUSE)
 def _build_marts(spark: SparkSession, args: Namespace) -> None:
     """Build the trip models and replace the daily borough mart."""
-    trips, zones = spark.read.parquet(args.trips), spark.read.parquet(args.zones)
+    trips, zones = _read(spark, args.trips), _read(spark, args.zones)
     build_daily_borough_mart(trips, zones, _warehouse(spark, args))
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
+def _deliver(result: DataFrame, args: Namespace, shown_rows: int = 20) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        result.show(shown_rows, truncate=False)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table that one of these jobs keeps, or else of plain Parquet files."""
+    table = TableFolder(spark, path)
+    return table.read() if table.state() else spark.read.parquet(path)
+
+
+def _stream(spark: SparkSession, path: str) -> DataFrame:
+    table = TableFolder(spark, path)
+    return table.stream() if table.state() else stream_parquet(spark, path)
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.topic, dict(args.kafka_option), args.file_messages)
+    return open_topic(spark, args.topic, dict(args.kafka_option))
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -410,14 +499,16 @@ def _schemas(args: Namespace) -> Schemas:
 
 
 def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
-    if bool(args.scorer) == bool(args.lexicon):
-        raise SystemExit("Give either --lexicon or --scorer")
+    if sum(map(bool, (args.lexicon, args.scorer, args.scorer_factory))) != 1:
+        raise SystemExit("Give one of --lexicon, --scorer and --scorer-factory")
     if args.scorer:
         return FunctionScorer(pkgutil.resolve_name(args.scorer))
-    lexicon = spark.read.parquet(args.lexicon)
+    if args.scorer_factory:
+        return FunctionScorer(factory=pkgutil.resolve_name(args.scorer_factory))
+    lexicon = _read(spark, args.lexicon)
     if args.word_list:
         lexicon = supplemented(read_word_list(spark, args.word_list), lexicon)
-    return full_rule_scorer(lexicon) if args.full_rules else LexiconScorer(lexicon)
+    return SymbolAwareScorer(lexicon) if args.symbols else LexiconScorer(lexicon)
 
 
 def _score_into(sink: BatchSink, spark: SparkSession, args: Namespace) -> None:

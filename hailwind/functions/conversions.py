@@ -9,8 +9,12 @@ from __future__ import annotations
 from hailwind.functions.times import EPOCH_SQL
 
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
-_UTC_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_PLAIN_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_UTC_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)"
+# Also without seconds, without separators, or with a decimal comma.
+_ANY_TIME = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?" + _UTC_OFFSET + r"?\z"
+)
 # The years 1 to 9999 in epoch milliseconds.
 _MILLIS_RANGE = "-62135596800000 AND 253402300799999"
 
@@ -31,12 +35,17 @@ def to_whole_number(text: str) -> str:
 
 def to_utc_time(text: str) -> str:
     """An ISO-8601 date and time, in UTC. One without an offset is UTC already."""
-    with_seconds = f"IF(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
-    micros = f"unix_micros(try_cast({with_seconds} AS timestamp_ltz))"
+    # This gives a plain time: seconds are filled in, and a "Z" stands where there was no offset.
+    spelled = rf"regexp_replace({text}, r'{_ANY_TIME}', r'$1-$2-$3T$4:$5:$6.$7\0~$8~')"
+    plain = f"replace(replace(replace({spelled}, ':.', ':00.'), '~~', 'Z'), '~', '')"
+    with_offset = rf"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_TIME}{_UTC_OFFSET}\z' THEN {text}
+        WHEN {text} RLIKE r'{_ANY_TIME}' THEN {plain}
+    END"""
+    micros = f"unix_micros(try_cast({with_offset} AS timestamp_ltz))"
     return rf"""CASE
-        WHEN {text} RLIKE r'{_DATE_AND_TIME}{_UTC_OFFSET}\z'
-            THEN timestampadd(MICROSECOND, {micros}, {EPOCH_SQL})
-        WHEN {text} RLIKE r'{_DATE_AND_TIME}\z' THEN try_cast({text} AS timestamp_ntz)
+        WHEN {text} RLIKE r'{_PLAIN_TIME}\z' THEN try_cast({text} AS timestamp_ntz)
+        ELSE timestampadd(MICROSECOND, {micros}, {EPOCH_SQL})
     END"""
 
 

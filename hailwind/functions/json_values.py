@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hailwind.functions.columns import let, quoted
+from hailwind.session import session_setting
 
 # The kinds of JSON value, by the first letters of the type that Spark reports for a variant.
 _KINDS = {
@@ -22,6 +26,7 @@ _KINDS = {
     "OBJ": "object",
 }
 _STARTS_AS_OBJECT = r"^[ \t\r\n]*\{"
+_JAVA_DOUBLE = r'^(-?\d+\.\d+(E-?\d+)?|"-?Infinity")$'
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,9 +34,9 @@ _STANDARD_JSON = {
 }
 
 
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last of a repeated name count. Without this, variant parsing refuses the text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the last of a repeated name count, for queries that are built and run in a block."""
+    return session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_object(text: Column) -> Column:
@@ -62,13 +67,14 @@ def parse_text_fields(text: Column, names: Sequence[str]) -> Column:
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     fields = ", ".join(f"{quoted(name)}: string" for name in (*names, "_seal"))
     parsed = F.from_json(sealed, f"pair array<struct<{fields}>>, corrupt string", _STANDARD_JSON)
-    return let(
-        parsed,
-        lambda result: F.when(
-            result["corrupt"].isNull() & (F.get(result["pair"], 1)["_seal"] == seal),
-            F.get(result["pair"], 0).dropFields("_seal"),
-        ),
-    )
+
+    def fields_of(result: Column) -> Column:
+        found = F.get(result["pair"], 0)
+        is_whole = result["corrupt"].isNull() & (F.get(result["pair"], 1)["_seal"] == seal)
+        values = (_as_written(found[name], name, text).alias(name) for name in names)
+        return F.when(is_whole & found.isNotNull(), F.struct(*values))
+
+    return let(parsed, fields_of)
 
 
 def json_fields(value: Column) -> Column:
@@ -100,6 +106,15 @@ def json_string(value: Column) -> Column:
     return F.when(_stored_kind(value) == "string", value.cast("string"))
 
 
+def _as_written(value: Column, name: str, text: Column) -> Column:
+    """A field's text. The parser respells a fraction as a double, so that is fetched from the source."""
+    spelled = rf"{re.escape(json.dumps(name, ensure_ascii=False))}\s*:\s*(-?\d[\d.eE+-]*)"
+    numbers = F.regexp_extract_all(text, F.lit(spelled))
+    meant = F.btrim(value, F.lit('"')).try_cast("double")
+    equal = F.filter(numbers, lambda number: number.try_cast("double") == meant)
+    return F.coalesce(F.when(value.rlike(_JAVA_DOUBLE), F.try_element_at(equal, F.lit(-1))), value)
+
+
 def _stored_kind(value: Column) -> Column:
     kinds = F.expr("map(" + ", ".join(f"'{key}', '{kind}'" for key, kind in _KINDS.items()) + ")")
     return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))

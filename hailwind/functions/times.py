@@ -33,9 +33,14 @@ def epoch_seconds(time: Column) -> Column:
     return seconds_between(F.expr(EPOCH_SQL), time)
 
 
+def exact_epoch_seconds(time: Column) -> Column:
+    """Seconds since 1970 as a decimal, so that sums of them lose no microsecond."""
+    return (time - F.expr(EPOCH_SQL)).cast(_EXACT_SECONDS)
+
+
 def epoch_millis(time: Column) -> Column:
     """Whole milliseconds since 1970, rounded down."""
-    return F.floor((time - F.expr(EPOCH_SQL)).cast(_EXACT_SECONDS) * 1000).cast("bigint")
+    return F.floor(exact_epoch_seconds(time) * 1000).cast("bigint")
 
 
 def floor_time(time: Column, width_seconds: int) -> Column:
@@ -51,11 +56,6 @@ def as_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_SQL))
 
 
-def as_instant(time: Column) -> Column:
-    """A time in UTC as a ``timestamp``, which is what watermarks need."""
-    return iso_text(time, zone="Z").cast("timestamp_ltz")
-
-
 def utc_now() -> Column:
     """The time at which the query starts: one value for all of its rows."""
     return as_utc(F.current_timestamp())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hailwind.functions.json_values import json_kind
 
-# Records with more different names than this use names as data; they do not make a table.
-MAX_COLUMNS = 4096
+# So many fields get a typed column. Tables keep each whole record as a variant beside those.
+MAX_COLUMNS = 256
 
 _LARGEST_EXACT_DOUBLE = 2**53
 
@@ -25,7 +26,7 @@ class FieldProfile:
     fits_double: bool
 
 
-def profile_fields(records: DataFrame, fields: Column) -> DataFrame:
+def profile_fields(records: DataFrame, fields: Column, ignore_case: bool = False) -> DataFrame:
     """One row per name in the map ``fields``, with its inferred type and how often it is filled.
 
     The type is the only kind of the field's values; 'number' if there are just integers and other
@@ -37,6 +38,7 @@ def profile_fields(records: DataFrame, fields: Column) -> DataFrame:
     per_kind = (
         records.select(F.explode_outer(fields).alias("field_name", "value"))
         .where(F.col("field_name").isNotNull())
+        .withColumn("field_name", F.lower("field_name") if ignore_case else F.col("field_name"))
         .withColumn("kind", json_kind(value))
         .withColumn("whole", whole)
         .groupBy("field_name", "kind")
@@ -61,12 +63,19 @@ def profile_fields(records: DataFrame, fields: Column) -> DataFrame:
     )
 
 
-def list_fields(records: DataFrame, fields: Column) -> list[FieldProfile]:
-    """The profiles from which to build a table's columns: by name, and lower case before upper."""
-    profile = profile_fields(records, fields)
-    found = profile.select("field_name", "inferred_type", "fits_bigint", "fits_double")
-    rows = found.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The records have over {MAX_COLUMNS} fields; store them as variants")
+def list_fields(
+    records: DataFrame, fields: Column, preferred: Collection[str] = (), ignore_case: bool = False
+) -> list[FieldProfile]:
+    """The profiles from which to build a table's columns: by name, and lower case before upper.
+
+    Of more than ``MAX_COLUMNS`` fields, the ``preferred`` and then the most filled are listed.
+    """
+    is_preferred = F.col("field_name").isin(list(preferred))
+    rows = (
+        profile_fields(records, fields, ignore_case)
+        .orderBy(is_preferred.desc(), F.desc("filled_count"), "field_name")
+        .select("field_name", "inferred_type", "fits_bigint", "fits_double")
+        .take(MAX_COLUMNS)
+    )
     rows.sort(key=lambda row: (row.field_name.lower(), row.field_name.swapcase()))
     return [FieldProfile(*row) for row in rows]

@@ -23,10 +23,13 @@ def find_centres(points: DataFrame, k: int, tolerance: float) -> list[Point]:
 
     There are ``k`` centres, or one per point if there are fewer points. Each has a point and lies
     within ``tolerance`` of the mean of its points. Every iteration is one aggregation of all
-    points; starting from a good guess leaves only a few of them.
+    points; starting from a good guess leaves only a few of them. Centres that come round again
+    could never converge, which raises an error.
     """
     centres = _guess_centres(_coarse_grid(points, first_width=16 * tolerance), k)
-    while True:
+    seen = set()
+    while tuple(centres) not in seen:
+        seen.add(tuple(centres))
         spread = (F.count("*").alias("positions"), F.max("distance").alias("radius"))
         assigned = with_nearest(points, centres)
         clusters = assigned.groupBy("centre").agg(*_mean_position(), *spread).collect()
@@ -41,6 +44,7 @@ def find_centres(points: DataFrame, k: int, tolerance: float) -> list[Point]:
         elif len(clusters) == len(centres) and max(shifts, default=0) <= tolerance:
             return centres
         centres = sorted(set(means))
+    raise RuntimeError(f"The centres repeat after {len(seen)} passes without converging")
 
 
 def with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:

@@ -2,73 +2,64 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailwind.operators.caching import cached
 from hailwind.session import checkpointed
 
-MAX_LOCAL_EDGES = 250_000
+_STEPS_PER_CHECKPOINT = 8
 
 
 def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_local_edges: int = MAX_LOCAL_EDGES,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, max_steps: int = 1000
 ) -> DataFrame:
     """The long-run share (``node``, ``rank``) of a walk over ``source``, ``target``, ``weight``.
 
     With probability ``damping`` the walk follows an outgoing edge in proportion to its weight;
-    otherwise, and always where there is none, it moves to any node. Iteration stops when the shares
-    change by less than ``tolerance`` in total.
+    otherwise, and always where there is none, it moves to any node. Iteration stops when a step
+    changes the shares by less than ``tolerance`` in total, and raises an error if none does.
 
-    Edges should be aggregated and checkpointed. A graph that is counted to have at most
-    ``max_local_edges`` is iterated in memory, since a Spark job per step would be all overhead; a
-    larger one is iterated with joins.
+    Edges should be aggregated and checkpointed. They are partitioned by source once, so a step is
+    a single shuffle. What moves to any node only scales the solution, so it is held fixed for
+    several steps, which then run as one job and are scaled back afterwards.
     """
-    count = edges.count()
-    if count == 0:
-        return edges.select(F.col("source").alias("node"), F.lit(0.0).alias("rank"))
-    iterate = _iterate_in_memory if count <= max_local_edges else _iterate_with_joins
-    return iterate(edges, damping, tolerance)
-
-
-def _iterate_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "0"))
     nodes = checkpointed(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    size = nodes.count()
-    ranks = nodes.withColumns({"rank": F.lit(1 / size), "change": F.lit(1.0)})
-    stranded = F.sum(F.when(F.col("outflow") == 0, F.col("rank")).otherwise(0.0))
-    while True:
-        change, dead_end_share = ranks.agg(F.sum("change"), stranded).first()
-        if change < tolerance:
-            return ranks.select("node", "rank")
-        arrivals = (
-            edges.join(ranks.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("weight") / F.col("outflow")).alias("arriving"))
-        )
-        scattered = (1 - damping + damping * dead_end_share) / size
-        rank = scattered + damping * F.coalesce("arriving", F.lit(0.0))
-        ranks = checkpointed(
-            ranks.join(arrivals, "node", "left").select(
-                "node", "outflow", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")
-            )
-        )
+    is_dead_end = F.col("outflow") == 0
+    size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
+    ranks = nodes.select("node", F.lit(1 / max(size, 1)).alias("rank"))
+    if not size:
+        return ranks
+
+    leaving = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    moves = leaving.select("node", "target", (damping * F.try_divide("weight", "outflow")).alias("share"))
+    # An empty move from each node to itself keeps it in the table and carries its last rank along.
+    stays = nodes.select("node", F.col("node").alias("target"), is_dead_end.alias("dead_end"))
+    stranded = dead_ends / size
+    with cached(moves.unionByName(stays, allowMissingColumns=True).repartition("node")) as moves:
+        for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                ranks = _step(moves, ranks, (1 - damping + damping * stranded) / size)
+            ranks = checkpointed(ranks)
+            total, stranded, change = ranks.agg(
+                F.sum("rank"),
+                F.sum(F.when(F.col("dead_end"), F.col("rank")).otherwise(0.0)),
+                F.sum(F.abs(F.col("rank") - F.col("last_rank"))),
+            ).first()
+            ranks, stranded = ranks.select("node", (F.col("rank") / total).alias("rank")), stranded / total
+            if change < tolerance:
+                return ranks
+    raise RuntimeError(f"PageRank has not converged in {max_steps} steps")
 
 
-def _iterate_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = edges.select("source", "target", "weight").toArrow()
-    source, target, weight = (column.to_numpy() for column in table.columns)
-    nodes, ends = np.unique(np.concatenate([source, target]), return_inverse=True)
-    source, target = np.split(ends, 2)
-    share = weight / np.bincount(source, weight)[source]
-    rank = np.full(len(nodes), 1 / len(nodes))
-    change = 1.0
-    while change >= tolerance:
-        followed = damping * np.bincount(target, rank[source] * share, minlength=len(nodes))
-        updated = followed + (1 - followed.sum()) / len(nodes)
-        rank, change = updated, np.abs(updated - rank).sum()
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "rank": rank}))
+def _step(moves: DataFrame, ranks: DataFrame, scattered: float) -> DataFrame:
+    return (
+        moves.join(ranks.select("node", "rank").hint("shuffle_hash"), "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            (scattered + F.zeroifnull(F.sum(F.col("rank") * F.col("share")))).alias("rank"),
+            F.max(F.when(F.col("dead_end").isNotNull(), F.col("rank"))).alias("last_rank"),
+            F.max("dead_end").alias("dead_end"),
+        )
+    )

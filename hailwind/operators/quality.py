@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import Any, ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ class Between:
     """The column lies within bounds, which are included."""
 
     column: str
-    low: float
-    high: float
+    low: float = -math.inf
+    high: float = math.inf
     expectation: ClassVar[str] = "between"
 
     def unexpected(self) -> Column:
@@ -50,16 +51,19 @@ class Between:
 
 @dataclass(frozen=True)
 class NotNull:
-    """The column has a value."""
+    """The column has a value, which NaN is not."""
 
     column: str
     expectation: ClassVar[str] = "not_null"
 
     def unexpected(self) -> Column:
-        return F.col(self.column).isNull()
+        return ~self.accepted()
 
     def accepted(self) -> Column:
-        return F.col(self.column).isNotNull()
+        # Spark works the type out when it plans, so other columns are left with a plain null check.
+        value = F.col(self.column)
+        is_nan = F.typeof(value).isin("float", "double") & (value.cast("string") == "NaN")
+        return value.isNotNull() & ~is_nan
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,18 @@ class Suite:
     name: str
     rules: Sequence[Rule]
 
+    @classmethod
+    def declared(cls, name: str, entries: Sequence[Mapping[str, Any]]) -> Suite:
+        """A suite from entries like ``{"expectation": "between", "column": "fare", "low": 0}``."""
+        kinds, rules = {kind.expectation: kind for kind in (Between, NotNull)}, []
+        for entry in map(dict, entries):
+            if (expectation := entry.pop("expectation", None)) not in kinds:
+                raise ValueError(f"Unknown expectation {expectation!r}; use one of {sorted(kinds)}")
+            rules.append(kinds[expectation](**entry))
+        if not rules:
+            raise ValueError(f"The suite {name} has no rules")
+        return cls(name, rules)
+
     def accepts(self) -> Column:
         """Whether a row passes every rule; never null."""
         return F.coalesce(all_of(rule.accepted() for rule in self.rules), F.lit(False))
@@ -84,6 +100,9 @@ class Suite:
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """One row per rule with its counts and verdict, and the suite's verdict, from one scan."""
+        present = {name.lower() for name in rows.columns}
+        if unknown := sorted({r.column for r in self.rules if r.column.lower() not in present}):
+            raise ValueError(f"The suite {self.name} names {unknown}, but the columns are {rows.columns}")
         return self._report(rows.agg(*self._counts()))
 
     def validate_and_clean(

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailwind.functions.times import seconds_between
+from hailwind.functions.times import exact_epoch_seconds, seconds_between
 from hailwind.operators.sequences import with_running_maximum, with_running_totals
+from hailwind.session import stored
 
 _TIMELINE = ("_key", "_time", "_turn", "_id")
 
@@ -86,3 +87,57 @@ def totals_during(
     return readings.groupBy(F.col("_id").alias(periods.id)).agg(
         *(F.sum(F.when(at_stop, F.col(n)).otherwise(-F.col(n))).alias(n) for n in amounts)
     )
+
+
+def is_within(probes: Timed, spans: Timed, span_end: str) -> DataFrame:
+    """Add to each probe whether it ``is_within`` a span of its key: from its time, before its end."""
+    # The key comes first, so the greatest so far is the furthest end among the current key's spans.
+    reach = F.struct(F.col(spans.key).alias("key"), F.col(span_end).alias("end")).alias("_reach")
+    asked = probes.rows.select(*probes.place(turn=1), F.struct("*").alias("_probe"))
+    timeline = spans.complete().select(*spans.place(turn=0), reach)
+    timeline = timeline.unionByName(asked, allowMissingColumns=True)
+    answered = with_running_maximum(timeline, _TIMELINE, ["_reach"]).where(F.col("_turn") == 1)
+    covers = (F.col("_reach.key") == F.col("_key")) & (F.col("_reach.end") > F.col("_time"))
+    return answered.select("_probe.*", F.coalesce(covers, F.lit(False)).alias("is_within"))
+
+
+def coverage_during(periods: Timed, end: str, spans: Timed, span_end: str) -> DataFrame:
+    """For each period, how many ``spans`` of its key overlap it, and their ``covered_seconds``.
+
+    Time that several spans cover counts once, and an overlap must have a length. One running total
+    gives the number of open spans. A second adds up the times at which that number leaves and
+    reaches zero, which is the time covered so far.
+    """
+    proper = spans.complete().where(F.col(span_end) > F.col(spans.time))
+    edges = (
+        proper.select(spans.key, F.posexplode(F.array(spans.time, span_end)).alias("_ends", "_time"))
+        .groupBy(F.col(spans.key).alias("_key"), "_time", F.lit(0).alias("_turn"))
+        .agg(F.sum(1 - F.col("_ends")).alias("_begun"), F.sum("_ends").alias("_ended"))
+        .withColumn("_change", F.col("_begun") - F.col("_ended"))
+    )
+    # A period's start is read after the edges at the same time, and its end before them.
+    bounds = periods.rows.select("*", F.explode(F.lit([1, -1])).alias("_side"))
+    at = F.when(F.col("_side") > 0, F.col(periods.time)).otherwise(F.col(end))
+    readings = bounds.select(*periods.place(turn=F.col("_side"), time=at))
+    timeline = stored(edges.unionByName(readings, allowMissingColumns=True))
+
+    depth = F.zeroifnull(F.col("_begun") - F.col("_ended"))
+    now = exact_epoch_seconds(F.col("_time"))
+    turned = (depth - F.zeroifnull("_change") > 0).cast("int") - (depth > 0).cast("int")
+    counted = with_running_totals(timeline, _TIMELINE, ["_begun", "_ended"])
+    counted = stored(counted.withColumn("_covered", now * turned.cast("byte")))
+    covered_so_far = F.col("_covered") + F.when(depth > 0, now).otherwise(0)
+    spans_so_far = F.when(F.col("_turn") > 0, F.col("_ended")).otherwise(F.col("_begun"))
+
+    def gained(so_far: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("_turn") > 0, -so_far).otherwise(so_far)))
+
+    return (
+        with_running_totals(counted, _TIMELINE, ["_covered"])
+        .where(F.col("_turn") != 0)
+        .groupBy(F.col("_id").alias(periods.id))
+        .agg(
+            F.when(gained(covered_so_far) > 0, gained(spans_so_far)).otherwise(0).alias("spans"),
+            gained(covered_so_far).cast("double").alias("covered_seconds"),
+        )
+    )

@@ -8,7 +8,7 @@ from hailwind.operators.caching import evaluated_once
 from hailwind.operators.deduplication import newest_per_key
 from hailwind.operators.quality import Suite
 from hailwind.plans.fleet.rules import PING_SUITE, timed_clean
-from hailwind.sources.merge_table import MergeTable, by_day
+from hailwind.sources.merge_table import MergeTable, by_hour
 from hailwind.sources.warehouse import Warehouse
 
 CLEAN_TABLE = "clean_pings"
@@ -25,7 +25,8 @@ def rebuild_clean_table(
 ) -> DataFrame:
     """Validate all pings and replace the clean table in one scan; store and log the report.
 
-    Faulty sensors are an everyday matter, so a failed suite does not hold up the rebuild.
+    Faulty sensors are an everyday matter, so a failed suite does not hold up the rebuild. Readers
+    get the old table until the new one is complete, and keep getting it if the rebuild fails.
     """
     report = suite.validate_and_clean(pings, lambda clean: warehouse.replace(CLEAN_TABLE, clean))
     suite.log_report(warehouse.replace(REPORT_TABLE, report))
@@ -42,7 +43,7 @@ def quarantine_rejected(
 class MergedCleanPings:
     """A clean table kept current load by load, with one row per driver and moment.
 
-    A merge rewrites only the days for which the load has pings. The ping that was sent last wins,
+    A merge rewrites only the hours for which the load has pings. The ping that was sent last wins,
     so loads may be repeated or arrive in any order.
     """
 
@@ -52,7 +53,7 @@ class MergedCleanPings:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergeTable(spark, path, self._SCHEMA, by_day("ping_timestamp"))
+        self._table = MergeTable(spark, path, self._SCHEMA, by_hour("ping_timestamp"))
 
     def merge(self, load: DataFrame) -> None:
         key, version = ["driver_id", "ping_timestamp"], ["kafka_ingest_time", "ping_id"]

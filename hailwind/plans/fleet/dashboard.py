@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from hailwind.functions.numbers import round_half_even
 from hailwind.operators.ranking import top_ranked
 from hailwind.plans.fleet.rules import PING_SUITE, SPEEDING_MPH, is_speeding
 
+MAP_PINGS = 500
+
 
 def ping_counts() -> list[Column]:
     """The aggregates ``total_pings`` and ``clean_pings``, which come from the same scan."""
@@ -29,7 +33,7 @@ def headline_figures(pings: DataFrame) -> DataFrame:
     return with_error_rate(pings.agg(*ping_counts()))
 
 
-def latest_pings(clean: DataFrame, count: int = 500) -> DataFrame:
+def latest_pings(clean: DataFrame, count: int = MAP_PINGS) -> DataFrame:
     """The newest clean pings of the whole fleet, for the map. Pings without a time come first."""
     points = clean.selectExpr(
         "latitude AS lat", "longitude AS lon", "speed_mph", "driver_id", "ping_timestamp"
@@ -44,5 +48,24 @@ def speed_alerts(latest: DataFrame, limit_mph: float = SPEEDING_MPH, count: int
     return alerts.select("alert_rank", *latest.columns)
 
 
+def panels(pings: DataFrame, clean: DataFrame) -> DataFrame:
+    """The whole dashboard from all pings and the clean table as they stand; nothing is written.
+
+    ``panel`` is 'figures', 'map' or 'alerts', and ``row_no`` gives a panel's order. Pings that the
+    clean table has not caught up with count as anomalies.
+    """
+    counts = pings.agg(F.count("*").alias("total_pings"))
+    counts = counts.withColumn("clean_pings", clean.select(F.count("*")).scalar())
+    latest = latest_pings(clean)
+    parts = {
+        "figures": with_error_rate(counts).select(F.lit(1).alias("row_no"), "*"),
+        "map": top_ranked(latest, _newest_first(), MAP_PINGS, "row_no"),
+        "alerts": speed_alerts(latest).withColumnRenamed("alert_rank", "row_no"),
+    }
+    named = (rows.select(F.lit(name).alias("panel"), "*") for name, rows in parts.items())
+    whole = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
+    return whole.drop("ping_timestamp")
+
+
 def _newest_first() -> list[Column | str]:
     return [F.desc_nulls_first("ping_timestamp"), "driver_id", "lat", "lon", "speed_mph"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hailwind.functions.avro import AvroField, AvroSchema, from_avro, to_avro
@@ -38,11 +38,7 @@ Schemas = Mapping[int, AvroSchema]
 
 def refusal_reason() -> Column:
     """Why a ping does not fit the schema, or null if it does. Implausible values do fit."""
-    required = ("driver_id", "latitude", "longitude", "speed_mph", "ping_timestamp")
-    return F.coalesce(
-        *(F.when(F.col(name).isNull(), f"{name} is missing") for name in required),
-        F.when(F.col("driver_id").try_cast("int").isNull(), "driver_id exceeds 32 bits"),
-    )
+    return F.coalesce(*(F.when(applies, reason) for reason, applies in _refusals().items()))
 
 
 def ping_messages(pings: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
@@ -67,9 +63,11 @@ def publish_pings(
     pings: DataFrame, topic: Topic, partitions: int = DEFAULT_PARTITIONS
 ) -> dict[str, int]:
     """Publish the pings that fit the schema; log and return how many were refused, by reason."""
-    topic.publish(ping_messages(pings, partitions))
-    reasons = pings.select(refusal_reason().alias("reason")).dropna()
-    refused = dict(reasons.groupBy("reason").count().collect())
+    observation = Observation()
+    counts = (F.count_if(F.col("refusal") == reason).alias(reason) for reason in _refusals())
+    counted = pings.withColumn("refusal", refusal_reason()).observe(observation, *counts)
+    topic.publish(ping_messages(counted, partitions))
+    refused = {reason: count for reason, count in observation.get.items() if count}
     for reason, count in sorted(refused.items()):
         log.warning("Refused %d pings: %s", count, reason)
     return refused
@@ -135,6 +133,12 @@ def raw_records(decoded: DataFrame, schemas: Schemas = PING_SCHEMAS) -> DataFram
     )
 
 
+def _refusals() -> dict[str, Column]:
+    required = ("driver_id", "latitude", "longitude", "speed_mph", "ping_timestamp")
+    missing = {f"{name} is missing": F.col(name).isNull() for name in required}
+    return missing | {"driver_id exceeds 32 bits": F.col("driver_id").try_cast("int").isNull()}
+
+
 def _field_values(schema_id: int, schema: AvroSchema) -> dict[str, Column]:
     """A decoded record's fields as values that JSON can hold."""
     tidy = {"string": utf8_text, "double": finite_or_null}

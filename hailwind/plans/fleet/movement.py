@@ -81,10 +81,11 @@ def speeding_episodes(
 
 
 def session_pieces(pings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Clean pings summed up per driver and period. A period is too short to hold two sessions."""
+    """Clean pings summed up per driver, hour and period. A period is too short for two sessions."""
+    period = F.struct(F.hour("ping_timestamp"), floor_time(F.col("ping_timestamp"), gap_seconds))
     return (
         timed_clean(pings)
-        .groupBy("driver_id", floor_time(F.col("ping_timestamp"), gap_seconds).alias("period"))
+        .groupBy("driver_id", period.alias("period"))
         .agg(
             F.min("ping_timestamp").alias("session_start"),
             F.max("ping_timestamp").alias("session_end"),
@@ -95,25 +96,29 @@ def session_pieces(pings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def join_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def join_sessions(
+    pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, within: Column | None = None
+) -> DataFrame:
     """Join pieces and whole sessions that overlap or lie at most the gap apart.
 
-    The window sees a row or two per period for a driver, however many pings the driver sent.
+    Pieces that differ in ``within`` stay apart. The window sees a row or two per period for a
+    driver, however many pings the driver sent.
     """
-    in_order = Window.partitionBy("driver_id").orderBy("session_start", "session_end")
+    pieces = pieces.withColumn("scope", F.lit(0) if within is None else within)
+    in_order = Window.partitionBy("driver_id", "scope").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("session_start") > reached + seconds(gap_seconds), 1).otherwise(0)
     return (
         pieces.withColumn("opens", opens)
         .withColumn("session_no", F.sum("opens").over(in_order))
-        .groupBy("driver_id", "session_no")
+        .groupBy("driver_id", "scope", "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("pings").alias("pings"),
             (F.sum(F.col("avg_speed") * F.col("pings")) / F.sum("pings")).alias("avg_speed"),
         )
-        .drop("session_no")
+        .drop("scope", "session_no")
     )
 
 

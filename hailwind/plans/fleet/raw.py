@@ -11,6 +11,7 @@ from hailwind.functions.conversions import (
     to_utc_time,
     to_whole_number,
 )
+from hailwind.sources.batch_tables import BatchTable
 from hailwind.sources.warehouse import Warehouse
 
 RAW_TABLE = "raw_pings"
@@ -18,26 +19,37 @@ RAW_SCHEMA = "record_metadata variant, record_content variant"
 FLAT_VIEW = "flat_pings"
 
 
-def as_variants(raw: DataFrame) -> DataFrame:
+def raw_table(warehouse: Warehouse, replace: bool = False) -> BatchTable:
+    """Declare the raw table, partitioned by the date on which each message was sent."""
+    sent = millis_to_utc_time(to_whole_number(_CREATE_TIME_JSON))
+    return BatchTable(warehouse, RAW_TABLE, RAW_SCHEMA, F.expr(sent), replace)
+
+
+def as_variants(raw: DataFrame, *kept: str) -> DataFrame:
     """The two raw columns as variants, whether they are variants already or JSON text."""
     types = dict(raw.dtypes)
     return raw.select(
         *(
             F.try_parse_json(name).alias(name) if types[name] == "string" else name
             for name in ("record_metadata", "record_content")
-        )
+        ),
+        *kept,
     )
 
 
-def flatten(raw: DataFrame) -> DataFrame:
-    """Six typed columns per raw record. What is absent or unreadable gives null, not an error."""
-    return as_variants(raw).selectExpr(*_FIELD_TEXTS).selectExpr(*_TYPED_COLUMNS)
+def flatten(raw: DataFrame, *kept: str) -> DataFrame:
+    """Six typed columns per raw record, and then the ``kept`` ones.
+
+    What is absent or unreadable gives null, not an error.
+    """
+    return as_variants(raw, *kept).selectExpr(*_FIELD_TEXTS, *kept).selectExpr(*_TYPED_COLUMNS, *kept)
 
 
 def define_flat_view(warehouse: Warehouse) -> DataFrame:
     """Store :func:`flatten` as a view that always shows the raw table's current rows."""
     texts = f"SELECT {', '.join(_FIELD_TEXTS)} FROM {warehouse.name(RAW_TABLE)}"
-    return warehouse.define_view(FLAT_VIEW, f"SELECT {', '.join(_TYPED_COLUMNS)} FROM ({texts})")
+    query = f"SELECT {', '.join(_TYPED_COLUMNS)} FROM ({texts})"
+    return warehouse.define_view(FLAT_VIEW, query, reads=[RAW_TABLE])
 
 
 def landed_fields(raw: DataFrame) -> DataFrame:
@@ -56,6 +68,7 @@ def landed_fields(raw: DataFrame) -> DataFrame:
     )
 
 
+_CREATE_TIME_JSON = "to_json(try_variant_get(record_metadata, '$.CreateTime'))"
 # Going through text treats a number and a numeric string alike, and refuses everything else.
 _FIELD_TEXTS = (
     *(
@@ -63,7 +76,7 @@ _FIELD_TEXTS = (
         for name in ("driver_id", "latitude", "longitude", "speed_mph")
     ),
     "try_variant_get(record_content, '$.timestamp', 'string') AS timestamp_text",
-    "to_json(try_variant_get(record_metadata, '$.CreateTime')) AS create_time_json",
+    f"{_CREATE_TIME_JSON} AS create_time_json",
 )
 _TYPED_COLUMNS = (
     f"{to_whole_number('driver_id_text')} AS driver_id",

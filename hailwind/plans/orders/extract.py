@@ -5,15 +5,15 @@ from __future__ import annotations
 import itertools
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hailwind.functions.columns import named
 from hailwind.functions.json_values import json_fields, json_number, json_string, json_whole_number
 from hailwind.operators.json_schema import FieldProfile, list_fields, profile_fields
-from hailwind.plans.orders.paging import delivered_records, feed_status
+from hailwind.plans.orders.paging import FAILURES, delivered_records, feed_status, parse_pages
 from hailwind.session import checkpointed
 from hailwind.sources.paged_api import PageSource
+from hailwind.sources.table_folder import TableFolder
 
 log = logging.getLogger(__name__)
 
@@ -27,31 +27,39 @@ def write_extract(source: PageSource, folder: str) -> DataFrame:
     """Fetch all feeds, replace ``records`` and ``feeds`` in ``folder``, and read the records back.
 
     ``feeds`` says where and why each feed stopped. Failed feeds are logged and not tried again.
+    Each of the two keeps its old rows until the new ones are complete.
     """
-    pages = source.pages()
-    spark = pages.sparkSession
-    feed_status(pages).write.parquet(f"{folder}/feeds", mode="overwrite")
-    status = spark.read.parquet(f"{folder}/feeds")
-    for reason, count in status.where("failed").groupBy("stop_reason").count().collect():
-        log.warning("%d feeds failed with %s; they are listed in %s/feeds", count, reason, folder)
-    table = records_to_table(delivered_records(pages, status))
-    table.write.parquet(f"{folder}/records", mode="overwrite")
+    pages = parse_pages(source.pages())
+    spark, failures = pages.sparkSession, Observation()
+    counts = (F.count_if(F.col("stop_reason") == reason).alias(reason) for reason in FAILURES)
+    TableFolder(spark, f"{folder}/feeds").replace(feed_status(pages).observe(failures, *counts))
+    for reason, count in failures.get.items():
+        if count:
+            log.warning("%d feeds failed with %s; they are listed in %s/feeds", count, reason, folder)
+    records = delivered_records(pages, read_feeds(spark, folder))
+    TableFolder(spark, f"{folder}/records").replace(records_to_table(records))
     return read_extract(spark, folder)
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The records that :func:`write_extract` stored in a folder."""
-    return spark.read.parquet(f"{folder}/records")
+    return TableFolder(spark, f"{folder}/records").read()
+
+
+def read_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and why each feed of that extract stopped."""
+    return TableFolder(spark, f"{folder}/feeds").read()
 
 
 def records_to_table(records: DataFrame) -> DataFrame:
-    """One column per top-level field of any record, in a type that loses none of its values.
+    """Each whole ``record`` as a variant, and its top-level fields in types that lose no value.
 
-    Nested and mixed fields stay variants. Column names must differ in more than case, so a name
-    that is taken gets a number; each column's metadata records the field that it stands for.
+    Nested and mixed fields stay variants, and of very many fields only the most filled get a column
+    of their own. Column names must differ in more than case, so a name that is taken gets a
+    number; each column's metadata records the field that it stands for.
     """
-    spread = records.select(*RECORD_KEY, json_fields(F.col("record")).alias("fields"))
-    taken = {"", *RECORD_KEY}
+    spread = records.withColumn("fields", json_fields(F.col("record")))
+    taken = {"", "record", *RECORD_KEY}
     columns = []
     for field in list_fields(spread, F.col("fields")):
         choices = itertools.chain([field.name], (f"{field.name}_{n}" for n in itertools.count(2)))
@@ -60,15 +68,14 @@ def records_to_table(records: DataFrame) -> DataFrame:
         value = F.col("fields")[field.name]
         typed = F.when(~F.is_variant_null(value), value.cast(_column_type(field)))
         columns.append(typed.alias(name, metadata={_SOURCE_FIELD: field.name}))
-    return spread.select(*RECORD_KEY, *columns)
+    return spread.select(*RECORD_KEY, *columns, "record")
 
 
 def order_fields(extract: DataFrame) -> DataFrame:
     """The fields that make up an order; null where one is absent or has another type."""
-    names = {column.metadata.get(_SOURCE_FIELD): column.name for column in extract.schema}
 
     def field(name: str) -> Column:
-        return (named(names[name]) if name in names else F.lit(None)).cast("variant")
+        return F.try_variant_get("record", f"$.{name}", "variant")
 
     return extract.select(
         *RECORD_KEY,
@@ -82,9 +89,10 @@ def order_fields(extract: DataFrame) -> DataFrame:
 
 def record_schema(pages: DataFrame) -> DataFrame:
     """Each top-level field of the delivered records: its type and how often it is filled."""
-    status = checkpointed(feed_status(pages))
+    parsed = parse_pages(pages)
+    status = checkpointed(feed_status(parsed))
     total = status.where(~F.col("failed")).select(F.sum("records_seen")).scalar()
-    fields = profile_fields(delivered_records(pages, status), json_fields(F.col("record")))
+    fields = profile_fields(delivered_records(parsed, status), json_fields(F.col("record")))
     return fields.select(
         "field_name",
         "inferred_type",

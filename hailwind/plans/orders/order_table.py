@@ -1,15 +1,17 @@
-"""The table that holds the newest version of each order."""
+"""Tables merged from successive extracts: each order's newest version, and its whole history."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hailwind.functions.conversions import to_utc_time
 from hailwind.operators.deduplication import newest_per_key
+from hailwind.operators.sequences import with_previous, with_running_maximum, with_running_totals
 from hailwind.plans.orders.extract import RECORD_KEY
+from hailwind.session import stored
 from hailwind.sources.merge_table import MergeTable
 
 log = logging.getLogger(__name__)
@@ -18,6 +20,8 @@ _SCHEMA = (
     "order_id bigint, driver_id bigint, status string, fare_amount double, "
     "updated_at timestamp_ntz, feed_id bigint, page_no int, record_no int"
 )
+_TRACKED = ("driver_id", "status", "fare_amount")
+_MOMENT = ["order_id", "updated_at"]
 # A partition holds ranges of 2**24 ids, so a load of recent orders touches only few of them.
 _RANGE_BITS = 24
 
@@ -33,14 +37,76 @@ class OrderTable:
 
         The version that was updated last wins whole; ties go to the record that was listed last.
         """
-        has_id = F.col("order_id").isNotNull()
-        versions = load.where(has_id).withColumn("updated_at", F.expr(to_utc_time("updated_at")))
+        versions, left_out = _usable(load, F.isnotnull("order_id"), "an order id")
         recency = ["updated_at", *RECORD_KEY]
         self._table.merge(versions, lambda rows: newest_per_key(rows, ["order_id"], recency))
-        if unidentified := load.where(~has_id).count():
-            log.warning("Left out %d records without an order id", unidentified)
-        return unidentified
+        return left_out
 
     def read(self) -> DataFrame:
         """One row per order, with the feed that delivered its newest version."""
         return self._table.read().drop("page_no", "record_no")
+
+
+class OrderHistory:
+    """Every change of an order's driver, status or fare, with the period in which it held.
+
+    Records that changed nothing are kept too, without a version number: a late record may land just
+    before one of them, which then starts a version. So loads may be repeated or come in any order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = f"{_SCHEMA}, version_no int, valid_to timestamp_ntz"
+        self._table = MergeTable(spark, path, schema, F.shiftright("order_id", _RANGE_BITS))
+
+    def merge(self, load: DataFrame) -> int:
+        """Merge an extract's order fields. Returns the number of records without an id or a time.
+
+        Of an order's records with the same time, the one that was listed last counts.
+        """
+        is_placed = F.isnotnull("order_id") & F.isnotnull("updated_at")
+        records, left_out = _usable(load, is_placed, "an order id or a readable time")
+        unnumbered = records.withColumns({"version_no": F.lit(None), "valid_to": F.lit(None)})
+        self._table.merge(unnumbered, _with_versions)
+        return left_out
+
+    def read(self) -> DataFrame:
+        """One row per version. The current one has no ``valid_to``."""
+        versions = self._table.read().where(F.col("version_no").isNotNull())
+        valid_from = F.col("updated_at").alias("valid_from")
+        return versions.select("order_id", "version_no", *_TRACKED, valid_from, "valid_to")
+
+
+def _usable(load: DataFrame, condition: Column, need: str) -> tuple[DataFrame, int]:
+    """Evaluate a load once: store its usable records, and count the others in the same pass."""
+    observation = Observation()
+    timed = load.withColumn("updated_at", F.expr(to_utc_time("updated_at")))
+    counted = timed.observe(observation, F.count_if(~condition).alias("left_out"))
+    usable = stored(counted.where(condition))
+    if left_out := observation.get["left_out"]:
+        log.warning("Left out %d records without %s", left_out, need)
+    return usable, left_out
+
+
+def _with_versions(rows: DataFrame) -> DataFrame:
+    """Number the versions afresh. All steps work on slices, so one order may have most records."""
+    records = newest_per_key(rows.drop("version_no", "valid_to"), _MOMENT, RECORD_KEY)
+    tracked = stored(records).withColumn("state", F.struct(*_TRACKED))
+    compared = with_previous(tracked, ["order_id"], ["updated_at"], ["state"])
+    is_change = ~F.col("state").eqNullSafe(F.col("previous_state"))
+    marked = stored(
+        compared.select(
+            *records.columns,
+            is_change.cast("long").alias("change_no"),
+            F.isnull("previous_state").alias("is_first"),
+        )
+    )
+
+    changes = with_running_totals(marked.where(F.col("change_no") > 0), _MOMENT, ["change_no"])
+    changes = stored(changes.withColumn("first_no", F.when(F.col("is_first"), F.col("change_no"))))
+    ends = changes.selectExpr("order_id", "change_no - 1 AS change_no", "updated_at AS valid_to")
+    versions = (
+        with_running_maximum(changes, _MOMENT, ["first_no"])
+        .withColumn("version_no", F.col("change_no") - F.col("first_no") + 1)
+        .join(ends, ["order_id", "change_no"], "left")
+    )
+    return versions.unionByName(marked.where(F.col("change_no") == 0), allowMissingColumns=True)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailwind.functions.json_values import allow_repeated_names, parse_object
-from hailwind.operators.caching import evaluated_once
+from hailwind.functions.json_values import parse_object, repeated_names_allowed
 from hailwind.operators.joins import lookup_join
+from hailwind.session import stored
 from hailwind.sources.paged_api import FIRST_ERROR_STATUS
 
 FAILURES = ("http_error", "bad_body")
@@ -17,8 +17,10 @@ _BLOCK_BITS = 12
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``records`` as variants, or else the ``stop_reason`` that ends its feed."""
-    allow_repeated_names(pages.sparkSession)
+    """Each page's ``records`` as variants, or else the ``stop_reason`` that ends its feed.
+
+    The result is stored, so the bodies are parsed once however many steps use them.
+    """
     results = F.try_variant_get("body", "$.results", "variant")
     is_no_list = F.col("records").isNull() & results.isNotNull() & ~F.is_variant_null(results)
     reason = (
@@ -27,27 +29,29 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(F.col("body").isNull() | is_no_list, "bad_body")
         .otherwise("no_results")
     )
-    return (
-        pages.withColumn("body", parse_object(F.col("response_body")))
-        .withColumn("records", F.try_variant_get("body", "$.results", "array<variant>"))
-        .select("feed_id", "page_no", "records", reason.alias("stop_reason"))
-    )
+    with repeated_names_allowed(pages.sparkSession):
+        return stored(
+            pages.withColumn("body", parse_object(F.col("response_body")))
+            .withColumn("records", F.try_variant_get("body", "$.results", "array<variant>"))
+            .select("feed_id", "page_no", "records", reason.alias("stop_reason"))
+            .withColumn("record_count", F.size("records"))
+        )
 
 
-def feed_status(pages: DataFrame) -> DataFrame:
+def feed_status(parsed: DataFrame) -> DataFrame:
     """One row per feed: the page at which reading from page 1 on stops, why, and what came before.
 
     Pages are summed up in blocks first, so that a very long feed is not read by a single task.
     """
     is_numbered = F.col("page_no") >= 1
     is_good = is_numbered & F.col("stop_reason").isNull()
-    spans = parse_pages(pages).select(
+    spans = parsed.select(
         "feed_id",
         F.shiftright("page_no", _BLOCK_BITS).alias("block"),
         F.when(is_numbered, F.col("page_no")).alias("first_page"),
         is_numbered.cast("int").alias("pages"),
         is_good.cast("int").alias("good_pages"),
-        F.when(is_good, F.size("records")).otherwise(0).alias("records_seen"),
+        F.when(is_good, F.col("record_count")).otherwise(0).alias("records_seen"),
         "stop_reason",
     )
     feeds = _join_spans(_join_spans(spans, ["feed_id", "block"]), ["feed_id"], start=F.lit(1))
@@ -63,7 +67,7 @@ def feed_status(pages: DataFrame) -> DataFrame:
     )
 
 
-def delivered_records(pages: DataFrame, status: DataFrame) -> DataFrame:
+def delivered_records(parsed: DataFrame, status: DataFrame) -> DataFrame:
     """One ``record`` variant per element of the pages before the end of each feed.
 
     A feed that failed delivers nothing, since half a listing would pass for a whole one. Only
@@ -73,12 +77,10 @@ def delivered_records(pages: DataFrame, status: DataFrame) -> DataFrame:
         "feed_id", F.when(F.col("failed"), 1).otherwise(F.col("stop_page")).alias("end_page")
     )
     page, end = F.col("page_no"), F.col("end_page")
-    wanted = lookup_join(pages.where(page >= 1), cut_short, "feed_id").where(
-        end.isNull() | (page < end)
-    )
+    good = parsed.where((page >= 1) & F.col("stop_reason").isNull())
     return (
-        evaluated_once(parse_pages(wanted))
-        .where(F.col("stop_reason").isNull())
+        lookup_join(good, cut_short, "feed_id")
+        .where(end.isNull() | (page < end))
         .select("feed_id", "page_no", F.posexplode("records").alias("record_no", "record"))
         .withColumn("record_no", F.col("record_no") + 1)
     )

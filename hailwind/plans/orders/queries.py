@@ -18,7 +18,7 @@ def api_extract_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed, where and why paging stopped and how many records came before."""
-    return paging.feed_status(_recorded(spark, data_dir).pages())
+    return paging.feed_status(paging.parse_pages(_recorded(spark, data_dir).pages()))
 
 
 def api_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,8 @@ NEGATIONS = ("not", "no", "never", "without", "don't", "doesn't", "didn't", "isn
 _NEGATION_REACH = 3
 _EMOTICON = r"[:;]-?[()]"
 _TEST_EVERY = 5
-# Bounds the size of the model, which every executor receives.
-_MAX_CUES = 2**18
+# Every cue is hashed to one of so many weights, so the model has a fixed size and no word is left out.
+_WEIGHTS = 2**18
 
 
 def split_labels(labels: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to posts with a ``human_label``; None if there are none."""
     label = F.array_position(F.lit(list(LABELS)), F.col("human_label")) - 1
     stages = [
-        CountVectorizer(inputCol="cues", outputCol="features", vocabSize=_MAX_CUES, binary=True),
+        HashingTF(inputCol="cues", outputCol="features", numFeatures=_WEIGHTS, binary=True),
         LogisticRegression(family="multinomial", regParam=3e-4, standardization=False, maxIter=20),
     ]
     with cached(examples.select(label.alias("label"), _cues().alias("cues"))) as prepared:
@@ -70,10 +70,7 @@ def held_out_accuracy(labelled: DataFrame) -> float | None:
 
 
 def _cues() -> Column:
-    """The text's words, marked if they follow a negation or precede a "but" that overrules them.
-
-    Every text also has the empty cue, so that there is a vocabulary even if all texts are blank.
-    """
+    """The text's words, marked if they follow a negation or precede a "but" that overrules them."""
 
     def marked(terms: Column, but_at: Column) -> Column:
         def cue(term: Column, at: Column) -> Column:
@@ -81,7 +78,7 @@ def _cues() -> Column:
             negated = any_of(word.isin(*NEGATIONS) for word in before)
             return F.concat_ws(" ", F.when(negated, "not"), term, F.when(at < but_at, "but"))
 
-        return F.array_append(F.transform(terms, cue), "")
+        return F.transform(terms, cue)
 
     return let(
         words(F.lower("tweet_text"), f"{_EMOTICON}|{WORD}"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hailwind.functions.json_values import parse_text_fields
 from hailwind.functions.text import utf8_text
 from hailwind.plans.posts import classifier, messages, reports
-from hailwind.plans.posts.full_rules import full_rule_scorer
 from hailwind.plans.posts.scoring import FunctionScorer, LexiconScorer, sentiment_label
+from hailwind.plans.posts.symbols import SymbolAwareScorer
 from hailwind.session import scratch_folder
 from hailwind.sources.parquet import read_table
 from hailwind.sources.topics import FolderTopic
@@ -50,9 +50,9 @@ def post_sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_sentiment_score(spark, data_dir).withColumn("sentiment_label", label)
 
 
-def sentiment_full_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_symbol_aware_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's score when emoticons, emoji, idioms and question marks count as well."""
-    scorer = full_rule_scorer(_lexicon(spark, data_dir))
+    scorer = SymbolAwareScorer(_lexicon(spark, data_dir))
     return scorer.score(_posts(spark, data_dir)).select("post_id", "sentiment_score")
 
 
@@ -82,7 +82,8 @@ def sentiment_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the word list labels the posts that readers called positive, neutral or negative."""
     labels = read_table(spark, data_dir, "post_labels")
-    return reports.label_agreement(_scored_posts(spark, data_dir), labels)
+    scorer = LexiconScorer(_lexicon(spark, data_dir))
+    return reports.label_agreement(_posts(spark, data_dir), labels, scorer)
 
 
 def sentiment_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

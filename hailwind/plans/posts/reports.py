@@ -10,7 +10,7 @@ from hailwind.functions.times import HOUR, floor_time
 from hailwind.operators.joins import lookup_join
 from hailwind.operators.ranking import top_ranked_per_group
 from hailwind.operators.sketches import frequent_items
-from hailwind.plans.posts.scoring import LABELS, sentiment_label
+from hailwind.plans.posts.scoring import LABELS, Scorer, sentiment_label
 
 
 def score_sum() -> Column:
@@ -76,14 +76,14 @@ def hourly_trend(scored: DataFrame, baseline_hours: int = 24) -> DataFrame:
     )
 
 
-def label_agreement(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """The confusion matrix of readers' verdicts against the labels of the scores."""
+def label_agreement(posts: DataFrame, labels: DataFrame, scorer: Scorer) -> DataFrame:
+    """The confusion matrix of readers' verdicts against the scorer's. Only those posts are scored."""
+    judged = posts.join(labels.where(F.col("human_label").isin(*LABELS)), "post_id")
     rule_label = sentiment_label(F.col("sentiment_score")).alias("rule_label")
     label_total = F.sum("post_count").over(Window.partitionBy("human_label"))
     return (
-        scored.select("post_id", rule_label)
-        .join(labels.where(F.col("human_label").isin(*LABELS)), "post_id")
-        .groupBy("human_label", "rule_label")
+        scorer.score(judged)
+        .groupBy("human_label", rule_label)
         .agg(F.count("*").alias("post_count"))
         .withColumn("share_of_label", F.col("post_count") / label_total)
     )

@@ -6,31 +6,38 @@ for Sentiment Analysis of Social Media Text" (ICWSM 2014). They run as Spark exp
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailwind.functions.columns import let, record
 from hailwind.functions.text import (
-    WORD,
     has_lower_case,
     is_all_capitals,
     lower_cased,
     occurrences,
     words,
 )
+from hailwind.operators.caching import evaluated_once
 from hailwind.operators.dictionary import MAX_INLINE_TERMS, Dictionary
 
 LABELS = ("positive", "neutral", "negative")
 
+TextScorer = Callable[[str], float]
+ScorerFactory = Callable[[], TextScorer]
+
 # Scores closer to zero than this are neutral.
 _NEUTRAL_BAND = 0.05
 # Words that cancel out leave a sum of about this size, which punctuation must not amplify.
 _NO_SENTIMENT = 1e-9
+_HIGHEST_VALENCE = 4
 
 
 class Scorer(Protocol):
@@ -44,7 +51,6 @@ class Scorer(Protocol):
 class ScoringRules:
     """How the surroundings of a word change its valence, and how a sum becomes a score."""
 
-    word_pattern: str = WORD
     capitals_boost: float = 0.733
     degree_boost: float = 0.293
     capital_degree_boost: float = 0.0
@@ -78,11 +84,13 @@ class LexiconScorer:
         self._score = self._score_of(F.col("tweet_text")).alias("sentiment_score")
 
     def score(self, posts: DataFrame) -> DataFrame:
-        split = posts.withColumn("_words", words(F.col("tweet_text"), self._rules.word_pattern))
-        termed = split.withColumn("_terms", lower_cased(F.col("_words")))
+        termed = self._with_words(posts).withColumn("_terms", lower_cased(F.col("_words")))
         looked_up = self._dictionary.look_up(termed, "_terms", "_entries")
         return looked_up.select(*posts.columns, self._score)
 
+    def _with_words(self, posts: DataFrame) -> DataFrame:
+        return posts.withColumn("_words", words(F.col("tweet_text")))
+
     def _score_of(self, text: Column) -> Column:
         """The score, from the parallel arrays of the text's words, terms and word-list entries."""
         setting = record(
@@ -145,21 +153,47 @@ class LexiconScorer:
 class FunctionScorer:
     """Scores with a Python function from one text to one number, such as a third-party model.
 
+    Give either the ``function``, or a ``factory`` that builds it and is then run once per task.
     Null and empty texts score 0 and never reach the function; all others reach it unchanged.
-    Executors must be able to import the function, unless it is a lambda or a nested function.
+    Executors must be able to import what is given, unless it is a lambda or a nested function.
     """
 
-    function: Callable[[str], float]
+    function: TextScorer | None = None
+    factory: ScorerFactory | None = None
+
+    def __post_init__(self) -> None:
+        if (self.function is None) == (self.factory is None):
+            raise ValueError("Give either a function or a factory")
 
     def score(self, posts: DataFrame) -> DataFrame:
-        function = self.function
+        function, factory = self.function, self.factory
 
         @F.pandas_udf("double")
-        def score_texts(texts: pd.Series) -> pd.Series:
-            # The guard is here because Spark runs a UDF on all rows, even inside a ``when``.
-            return pd.Series([function(text) if text else 0.0 for text in texts], dtype="float64")
+        def score_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            scorer = factory() if factory else function
+            for texts in batches:
+                # The guard is here because Spark runs a UDF on all rows, even inside a ``when``.
+                yield pd.Series([scorer(text) if text else 0.0 for text in texts], dtype="float64")
+
+        # Spark cannot plan a Python call whose argument has nested lambdas, as parsed text does.
+        return evaluated_once(posts).withColumn("sentiment_score", score_texts("tweet_text"))
+
+
+def strongest_word(lexicon_path: str) -> ScorerFactory:
+    """A factory that loads a word list, and scores a text by its first word of peak valence."""
+
+    def load() -> TextScorer:
+        terms = pq.read_table(lexicon_path, filters=[("term_kind", "=", "valence")])
+        valences = dict(zip(terms["term"].to_pylist(), terms["valence"].to_pylist()))
+
+        def score(text: str) -> float:
+            tokens = (piece.strip(string.punctuation) for piece in re.split(r"(?a)\s+", text))
+            found = (valences.get(token.lower()) or 0.0 for token in tokens if token)
+            return max(found, key=abs, default=0.0) / _HIGHEST_VALENCE
+
+        return score
 
-        return posts.withColumn("sentiment_score", score_texts("tweet_text"))
+    return load
 
 
 def sentiment_label(score: Column) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailwind.functions.columns import any_of
+from hailwind.functions.text import lower_cased, words
+from hailwind.operators.caching import evaluated_once
 from hailwind.plans.posts.scoring import LexiconScorer, ScoringRules
 
 # Valences of symbols and idioms, used where the caller's word list has none of its own.
@@ -25,23 +26,76 @@ EXTRA_MODIFIERS = {
     "dampener": ("kind of", "sort of", "a bit", "at least"),
     "negation": ("least",),
 }
-# Every special term becomes a branch of one regular expression.
-MAX_SPECIAL_TERMS = 5000
 
 _SYMBOL = r"\p{So}"
 _WORD_EDGE = rf"[^\s\p{{Punct}}{_SYMBOL}\p{{Sk}}\x{{FE0F}}\x{{200D}}]"
 _WORD = rf"{_WORD_EDGE}(?:[^\s{_SYMBOL}]*{_WORD_EDGE})?"
+# A symbol, or a run up to white space or a symbol, less the marks that may end a sentence.
+_RAW_TOKEN = rf"{_SYMBOL}|[^\s{_SYMBOL}]*[^\s{_SYMBOL}.,!?]"
 
 
-def full_rule_scorer(lexicon: DataFrame) -> LexiconScorer:
-    """A scorer for which the word list may also hold emoticons, emoji and phrases."""
-    extended = supplemented(lexicon, _extra_terms(lexicon.sparkSession))
-    rules = ScoringRules(
-        word_pattern=f"{_special_terms_pattern(extended)}|{_SYMBOL}|{_WORD}",
-        capital_degree_boost=ScoringRules.capitals_boost,
-        boost_by_question_marks=(0.0, 0.0, 0.36, 0.54, 0.96),
-    )
-    return LexiconScorer(extended, rules)
+class SymbolAwareScorer(LexiconScorer):
+    """A scorer for which the word list may also hold emoticons, emoji and phrases.
+
+    Raw tokens and runs of words are looked up in the list before the text is split for good, so
+    the list may have any number of such terms.
+    """
+
+    def __init__(self, lexicon: DataFrame) -> None:
+        extended = supplemented(lexicon, _extra_terms(lexicon.sparkSession))
+        rules = ScoringRules(
+            capital_degree_boost=ScoringRules.capitals_boost,
+            boost_by_question_marks=(0.0, 0.0, 0.36, 0.54, 0.96),
+        )
+        super().__init__(extended, rules)
+        lengths = extended.select(F.size(F.split("term", " "))).distinct().collect()
+        self._phrase_lengths = sorted((n for (n,) in lengths if n > 1), reverse=True)
+
+    def _with_words(self, posts: DataFrame) -> DataFrame:
+        return self._with_phrases_joined(self._with_tokens(posts))
+
+    def _with_tokens(self, posts: DataFrame) -> DataFrame:
+        """A raw token that is listed, such as an emoticon, stays whole; others lose their edges."""
+
+        def trimmed(token: Column, entry: Column) -> Column:
+            plain = F.regexp_extract(token, f"{_SYMBOL}|{_WORD}", 0)
+            return F.when(entry.isNotNull(), token).otherwise(plain)
+
+        raw = posts.withColumn("_raw", words(F.col("tweet_text"), _RAW_TOKEN))
+        raw = raw.withColumn("_raw_terms", lower_cased(F.col("_raw")))
+        listed = self._dictionary.look_up(raw, "_raw_terms", "_listed")
+        tokens = F.array_remove(F.zip_with("_raw", "_listed", trimmed), "")
+        return evaluated_once(listed.select(*posts.columns, tokens.alias("_tokens")))
+
+    def _with_phrases_joined(self, posts: DataFrame) -> DataFrame:
+        """The longest listed phrase at a token becomes one word, unless an earlier one overlaps it."""
+        lengths = self._phrase_lengths
+
+        def phrase(at: Column, length: int) -> Column:
+            return F.concat_ws(" ", *(F.coalesce(F.get("_tokens", at + n), F.lit("")) for n in range(length)))
+
+        def candidates(_: Column, at: Column) -> Column:
+            return F.array(*(F.lower(phrase(at, length)) for length in lengths))
+
+        def longest(_: Column, at: Column) -> Column:
+            entries = (F.get("_listed", at * len(lengths) + n) for n in range(len(lengths)))
+            return F.coalesce(*(F.when(e.isNotNull(), n) for e, n in zip(entries, lengths)), F.lit(1))
+
+        def is_overlapped(spans: str, at: Column) -> Column:
+            return any_of(F.get(spans, at - back) > back for back in range(1, lengths[0]))
+
+        def unless_overlapped(span: Column, at: Column) -> Column:
+            return F.when(is_overlapped("_spans", at), 1).otherwise(span)
+
+        def word(token: Column, at: Column) -> Column:
+            joined = (F.when(F.get("_spans", at) == n, phrase(at, n)) for n in lengths)
+            return F.when(is_overlapped("_spans", at), None).otherwise(F.coalesce(*joined, token))
+
+        rows = posts.withColumn("_phrases", F.flatten(F.transform("_tokens", candidates)))
+        rows = evaluated_once(self._dictionary.look_up(rows, "_phrases", "_listed").drop("_phrases"))
+        rows = evaluated_once(rows.withColumn("_spans", F.transform("_tokens", longest)).drop("_listed"))
+        rows = evaluated_once(rows.withColumn("_spans", F.transform("_spans", unless_overlapped)))
+        return rows.withColumn("_words", F.array_compact(F.transform("_tokens", word)))
 
 
 def supplemented(lexicon: DataFrame, others: DataFrame) -> DataFrame:
@@ -62,13 +116,3 @@ def _extra_terms(spark: SparkSession) -> DataFrame:
     rows = [(term, "valence", value) for value, terms in EXTRA_VALENCES.items() for term in terms]
     rows += [(term, kind, None) for kind, terms in EXTRA_MODIFIERS.items() for term in terms]
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=["term", "term_kind", "valence"]))
-
-
-def _special_terms_pattern(lexicon: DataFrame) -> str:
-    """Matches the terms that splitting into words would tear apart, longest first."""
-    special = lexicon.where(F.col("term").rlike(r" |^\p{Punct}|\p{Punct}$")).select("term")
-    terms = [row.term for row in special.take(MAX_SPECIAL_TERMS + 1)]
-    if len(terms) > MAX_SPECIAL_TERMS:
-        raise ValueError(f"The word list has over {MAX_SPECIAL_TERMS} emoticons and phrases")
-    branches = "|".join(re.escape(term) for term in sorted(terms, key=lambda t: (-len(t), t)))
-    return rf"(?<![\p{{L}}\p{{N}}])(?iu:{branches})(?![\p{{L}}\p{{N}}])"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailwind.functions.columns import all_of
 from hailwind.functions.numbers import finite_or_null, is_above, nan_to_null, round_half_even
 from hailwind.functions.times import MINUTE, seconds_between
 from hailwind.operators.joins import lookup_join
@@ -65,9 +66,14 @@ def paid_trips(trips: DataFrame) -> DataFrame:
     return trips.where(is_above("fare_amount", 0))
 
 
+def is_valid() -> Column:
+    """Whether the fare, the distance and the passenger count are all above zero."""
+    return all_of(is_above(name, 0) for name in ("fare_amount", "trip_distance", "passenger_count"))
+
+
 def valid_trips(trips: DataFrame) -> DataFrame:
     """The paid trips that also have a distance and a passenger count above zero."""
-    return paid_trips(trips).where(is_above("trip_distance", 0) & is_above("passenger_count", 0))
+    return trips.where(is_valid())
 
 
 def with_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:

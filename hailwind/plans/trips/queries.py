@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hailwind.operators import cleaning, profiling
 from hailwind.operators.quantiles import rows_at_positions
-from hailwind.plans.trips import measures, models, reports, tracking
+from hailwind.plans.trips import loading, measures, models, reports, tracking, utilization
 from hailwind.plans.trips.measures import DROPOFF, PICKUP
 from hailwind.session import scratch_folder
 from hailwind.sources.parquet import (
@@ -200,6 +200,29 @@ def trip_layered_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.build_daily_borough_mart(trips, zones, Warehouse.scratch(spark))
 
 
+def trip_file_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trip job, and return every trip as the trip table or the quarantine holds it."""
+    warehouse = Warehouse.scratch(spark)
+    enough_rows = loading.load_trips(_trips(spark, data_dir), _zones(spark, data_dir), warehouse)
+    loaded = warehouse.read(loading.TRIP_TABLE).withColumn("outcome", F.lit("loaded"))
+    stored = loaded.unionByName(warehouse.read(loading.QUARANTINE_TABLE), allowMissingColumns=True)
+    added = ("borough", "distance_band", "trip_duration_min", "tip_percentage", "speed_mph")
+    verdict = F.lit(enough_rows).alias("enough_rows")
+    return stored.select("trip_id", "outcome", "pickup_date", *added, verdict)
+
+
+def driver_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each driving session that the driver spent on trips."""
+    pings = read_table(spark, data_dir, "gps_pings")
+    return utilization.session_utilization(pings, _trips(spark, data_dir))
+
+
+def zone_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups against free and busy drivers per zone and quarter hour: where cars are short."""
+    pings = read_table(spark, data_dir, "gps_pings")
+    return utilization.supply_and_demand(pings, _trips(spark, data_dir), _zones(spark, data_dir))
+
+
 def trip_ping_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pings, and how many speeding ones, each trip's driver sent during the trip."""
     pings = read_table(spark, data_dir, "gps_pings")

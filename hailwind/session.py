@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +27,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# By session and setting, the values to put back as the blocks of ``session_setting`` end.
+_earlier_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "hailwind",
@@ -41,16 +46,24 @@ def build_session(
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the actions in a block, and then put back what it was."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Give a setting a value for the actions in a block, and then put back what it was.
+
+    If blocks in several threads overlap, the value holds until the last of them ends.
+    """
+    with _settings_lock:
+        earlier = _earlier_values.setdefault((spark, name), [])
+        earlier.append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _settings_lock:
+            if (before := earlier.pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+            if not earlier:
+                del _earlier_values[spark, name]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailwind.functions.columns import all_of
+from hailwind.functions.times import utc_now
 from hailwind.operators.deduplication import without_stored
-from hailwind.sources.files import StoragePath
+from hailwind.sources.table_folder import Batch
 from hailwind.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-BATCH_COLUMNS = ("reader_id", "batch_no")
-
-
-@dataclass(frozen=True)
-class Batch:
-    """The identity of a micro-batch. Numbers start again at 0 for every new reader."""
-
-    reader_id: str
-    number: int
+INGEST_DATE = "ingest_date"
+BATCH_COLUMNS = ("reader_id", "batch_no", INGEST_DATE)
 
 
 class BatchSink(Protocol):
@@ -40,33 +31,34 @@ class BatchSink(Protocol):
 
 
 class BatchTable:
-    """A warehouse table with one partition per batch.
+    """A warehouse table with one partition per ``ingest_date``, however many batches a day has.
 
-    A retry replaces a half-written partition and leaves a finished one as it is, so that streams
-    which read this table's files do not meet the batch a second time.
+    The date is that of ``ingest_time``, by default the time at which the batch is stored. A batch
+    is written aside and moved in once it is whole, so neither queries nor streams on the table's
+    files meet a row twice.
     """
 
     def __init__(
-        self, warehouse: Warehouse, table: str, schema: str, replace: bool = False
+        self,
+        warehouse: Warehouse,
+        table: str,
+        schema: str,
+        ingest_time: Column | None = None,
+        replace: bool = False,
     ) -> None:
         self._warehouse = warehouse
         self._table = table
-        self._schema = StructType.fromDDL(schema)
-        columns = f"{schema}, reader_id string, batch_no bigint"
-        warehouse.declare(table, columns, partition_by=BATCH_COLUMNS, replace=replace)
+        self._names = StructType.fromDDL(schema).names
+        self._date = F.to_date(utc_now() if ingest_time is None else ingest_time)
+        columns = f"{schema}, reader_id string, batch_no bigint, {INGEST_DATE} date"
+        warehouse.declare(table, columns, partition_by=INGEST_DATE, replace=replace)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        partition = dict(zip(BATCH_COLUMNS, (batch.reader_id, batch.number)))
-        folder = StoragePath(self._warehouse.spark, self._warehouse.folder(self._table))
-        folder /= "/".join(f"{name}={value}" for name, value in partition.items())
-        # INSERT would stage in the table's folder, and commit what a killed job left there too.
-        if not (folder / "_SUCCESS").exists():
-            typed = rows.select(*self._schema.names).to(self._schema)
-            typed.write.parquet(str(folder), mode="overwrite")
-        self._warehouse.add_partition(self._table, partition, str(folder))
+        marked = rows.withColumns({**_marks(batch), INGEST_DATE: self._date})
+        self._warehouse.append(self._table, marked.select(*self._names, *BATCH_COLUMNS), batch)
 
     def read(self, with_batches: bool = False) -> DataFrame:
-        """The stored rows, optionally with the ``reader_id`` and ``batch_no`` that stored them."""
+        """The stored rows, optionally with the ``BATCH_COLUMNS``."""
         rows = self._warehouse.read(self._table)
         return rows if with_batches else rows.drop(*BATCH_COLUMNS)
 
@@ -77,13 +69,15 @@ class ConnectorTable:
 
     Only the columns that the table has are written. If these include ``reader_id``, ``batch_no``
     and a ``key`` that identifies a row within its batch, a retried batch appends just the rows that
-    did not arrive before. Otherwise it is appended again.
+    did not arrive before. A table without them is refused, unless ``at_least_once`` accepts that a
+    retried batch is appended again.
     """
 
     spark: SparkSession
     format: str
     options: Mapping[str, str] = field(repr=False)
     key: Sequence[str] = ("msg_partition", "msg_offset")
+    at_least_once: bool = False
 
     def read(self) -> DataFrame:
         """Scan the table. Connectors receive the filters and columns of later steps."""
@@ -95,12 +89,19 @@ class ConnectorTable:
         aligned.write.format(self.format).options(**self.options).save(mode="append")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        target = self.read()
-        marks = {"reader_id": F.lit(batch.reader_id), "batch_no": F.lit(batch.number).cast("long")}
+        target, marks = self.read(), _marks(batch)
         present = {name.lower() for name in target.columns}
-        if lacking := [name for name in (*marks, *self.key) if name.lower() not in present]:
-            log.warning("The target lacks %s, so a retried batch would be stored twice", lacking)
-        else:
+        lacking = [name for name in (*marks, *self.key) if name.lower() not in present]
+        if lacking and not self.at_least_once:
+            raise ValueError(
+                f"The target lacks {lacking}, so a retried batch would be stored twice; "
+                "add these columns, or ask for at-least-once delivery"
+            )
+        if not lacking:
             arrived = target.where(all_of(F.col(name) == mark for name, mark in marks.items()))
             rows = rows if arrived.isEmpty() else without_stored(rows, arrived, self.key)
         self.append(rows.withColumns(marks))
+
+
+def _marks(batch: Batch) -> dict[str, Column]:
+    return {"reader_id": F.lit(batch.reader_id), "batch_no": F.lit(batch.number).cast("long")}

@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailwind.functions.columns import named, quoted
+from hailwind.functions.columns import named
 from hailwind.functions.json_values import json_fields
 from hailwind.operators.caching import evaluated_once
-from hailwind.operators.json_schema import FieldProfile, list_fields
+from hailwind.operators.json_schema import MAX_COLUMNS, list_fields, profile_fields
 from hailwind.operators.profiling import column_profile
-from hailwind.sources.batch_tables import Batch
 from hailwind.sources.files import StoragePath
+from hailwind.sources.table_folder import Batch, TableFolder
 
 # A column's type, or None as long as it has held nothing but nulls.
 ColumnTypes = dict[str, str | None]
 
+_RAW_COLUMNS = ("record_metadata", "record_content")
+# The column type for each inferred kind of field. Other kinds are strings.
+_TYPES = {"unknown": None, "boolean": "boolean", "integer": "bigint", "number": "double"}
+
 
 class EvolvingTable:
-    """Lands ``record_content`` objects as typed columns, next to their ``record_metadata``.
+    """Lands ``record_content`` objects as typed columns, next to both variants as they came.
 
     Columns are the lower-cased field names. A type widens from bigint to double, and from any
-    mixture to string. Stored files are never rewritten: each change of columns opens a new
-    folder, and reading converts the older folders to the newest types.
+    mixture to string. Stored files are never rewritten: each change of columns opens a new folder,
+    and for the older ones a widened column is read from the variant, so no digit is lost on the
+    way. Fields beyond the first ``MAX_COLUMNS`` are in the variant only.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -33,57 +37,62 @@ class EvolvingTable:
         self._folder = StoragePath(spark, path)
 
     def columns(self) -> list[str]:
-        """The payload's columns, in the order in which they appeared."""
+        """The payload's typed columns, in the order in which they appeared."""
         layouts = self._layouts()
         return list(layouts[-1]) if layouts else []
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Store those rows of a batch whose content is a JSON object."""
-        fields = json_fields(F.col("record_content"))
         layouts = self._layouts()
         types = dict(layouts[-1]) if layouts else {}
-        spellings = defaultdict(list)
-        for found in list_fields(rows, fields):
-            name = found.name.lower()
-            types[name] = _wider(types.get(name), _column_type(found))
-            spellings[name].append(found.name)
+        fields = json_fields(F.col("record_content"))
+        for found in list_fields(rows, fields, preferred=types, ignore_case=True):
+            if found.name in types or len(types) < MAX_COLUMNS:
+                kind = "number" if found.kind == "integer" and not found.fits_bigint else found.kind
+                types[found.name] = _wider(types.get(found.name), _TYPES.get(kind, "string"))
+
+        spread = _with_filled_fields(rows.select(*_RAW_COLUMNS), "record_content")
+        table = spread.where(F.col("names").isNotNull()).select(
+            *(F.col("row")[raw].alias(_free_name(raw, types)) for raw in _RAW_COLUMNS),
+            *(_extract(name, kind).alias(name) for name, kind in types.items()),
+        )
         if not layouts or types != layouts[-1]:
+            self._files(len(layouts)).declare(table.schema)
             self._note(len(layouts)).write_note(list(types.items()))
             layouts.append(types)
-        spread = evaluated_once(rows.select("record_metadata", fields.alias("fields")))
-        table = spread.where(F.col("fields").isNotNull()).select(
-            F.col("record_metadata").alias(_metadata_column(types)),
-            *(_extract(spellings[name], kind).alias(name) for name, kind in types.items()),
-        )
-        target = self._layout_folder(len(layouts) - 1) / f"batch-{batch.reader_id}-{batch.number}"
-        table.write.parquet(str(target), mode="overwrite")
+        self._files(len(layouts) - 1).append(table, batch)
 
     def read(self) -> DataFrame:
         """All rows with the newest columns; rows older than a column hold null there."""
         layouts = self._layouts()
         if not layouts:
-            return self._spark.range(0).selectExpr("CAST(NULL AS variant) AS record_metadata")
+            nothing = (F.lit(None).cast("variant").alias(raw) for raw in _RAW_COLUMNS)
+            return self._spark.range(0).select(*nothing)
         parts = [self._read_layout(n, types, layouts[-1]) for n, types in enumerate(layouts)]
         return reduce(DataFrame.union, parts)
 
     def describe(self) -> DataFrame:
-        """One row per payload column, with its type and how many of the table's rows fill it."""
-        profile = column_profile(self.read()).where(F.col("column_name").isin(self.columns()))
-        return profile.selectExpr(
-            "column_name",
-            "data_type AS column_type",
-            "filled_count AS filled_rows",
-            "row_count AS table_rows",
-        )
+        """One row per payload field, with its type and how many of the table's rows fill it."""
+        rows, typed = self.read(), self.columns()
+        profile = column_profile(rows).where(F.col("column_name").isin(typed))
+        described = profile.select("column_name", "data_type", "filled_count", "row_count")
+        if len(typed) == MAX_COLUMNS:
+            described = described.union(_describe_untyped(rows, typed))
+        return described.toDF("column_name", "column_type", "filled_rows", "table_rows")
 
     def _read_layout(self, number: int, types: ColumnTypes, newest: ColumnTypes) -> DataFrame:
-        columns = [f"{_metadata_column(types)} variant"]
-        columns += [f"{quoted(name)} {kind or 'string'}" for name, kind in types.items()]
-        reader = self._spark.read.schema(", ".join(columns)).option("recursiveFileLookup", True)
-        return reader.parquet(str(self._layout_folder(number))).select(
-            F.col(_metadata_column(types)).alias(_metadata_column(newest)),
-            *(_convert(name, types.get(name), kind).alias(name) for name, kind in newest.items()),
-        )
+        def value(name: str, kind: str | None) -> Column:
+            if not types.get(name):
+                return F.lit(None).cast(kind or "string")
+            if types[name] == kind:
+                return named(name)
+            fields = json_fields(named(_free_name("record_content", types)))
+            spelled = F.map_filter(fields, lambda k, v: (F.lower(k) == name) & ~F.is_variant_null(v))
+            return F.try_element_at(F.map_values(spelled), F.lit(-1)).cast(kind)
+
+        raw = (named(_free_name(name, types)).alias(_free_name(name, newest)) for name in _RAW_COLUMNS)
+        payload = (value(name, kind).alias(name) for name, kind in newest.items())
+        return self._files(number).read().select(*raw, *payload)
 
     def _layouts(self) -> list[ColumnTypes]:
         layouts: list[ColumnTypes] = []
@@ -91,25 +100,18 @@ class EvolvingTable:
             layouts.append(dict(note))
         return layouts
 
-    def _layout_folder(self, number: int) -> StoragePath:
-        return self._folder / f"layout-{number}"
+    def _files(self, number: int) -> TableFolder:
+        return TableFolder(self._spark, f"{self._folder}/layout-{number}")
 
     def _note(self, number: int) -> StoragePath:
-        return self._layout_folder(number) / "_columns.json"
+        return self._folder / f"layout-{number}/_columns.json"
 
 
-def _metadata_column(types: ColumnTypes) -> str:
-    """The metadata column gives way if a payload has a field of the same name."""
-    name = "record_metadata"
-    while name in types:
-        name += "_"
-    return name
-
-
-def _column_type(found: FieldProfile) -> str | None:
-    if found.kind == "integer":
-        return "bigint" if found.fits_bigint else "double"
-    return {"unknown": None, "boolean": "boolean", "number": "double"}.get(found.kind, "string")
+def _free_name(raw_column: str, taken: ColumnTypes | list[str]) -> str:
+    """A raw column gives way if a payload has a field of the same name."""
+    while raw_column in taken:
+        raw_column += "_"
+    return raw_column
 
 
 def _wider(first: str | None, second: str | None) -> str | None:
@@ -119,16 +121,38 @@ def _wider(first: str | None, second: str | None) -> str | None:
     return "double" if kinds == {"bigint", "double"} else "string"
 
 
-def _extract(spellings: list[str], kind: str | None) -> Column:
-    """A column's value: that of the first spelling of its name which the record fills."""
-    values = [F.col("fields")[spelling] for spelling in spellings] or [F.lit(None)]
-    return F.coalesce(*(value.cast(kind or "string") for value in values))
+def _with_filled_fields(rows: DataFrame, content: str) -> DataFrame:
+    """Each ``row`` with the lower-cased ``names`` and the ``values`` of its non-null fields.
+
+    A variant sorts its names, so reversing them puts a lower-case spelling before the others.
+    """
+    filled = F.map_filter(json_fields(F.col(content)), lambda _, value: ~F.is_variant_null(value))
+    spread = rows.select(F.struct("*").alias("row"), filled.alias("fields"))
+    names = F.transform(F.map_keys("fields"), lambda name: F.lower(name))
+    values = F.map_values("fields")
+    return evaluated_once(spread.select("row", F.reverse(names), F.reverse(values))).toDF(
+        "row", "names", "values"
+    )
 
 
-def _convert(name: str, stored_as: str | None, kind: str | None) -> Column:
-    value = named(name) if stored_as else F.lit(None)
-    if (stored_as, kind) == ("double", "string"):
-        # 7 reads "7", whether it landed before, while or after the column held doubles.
-        whole = F.when(value == F.rint(value), value.try_cast("bigint").cast("string"))
-        return F.coalesce(whole, value.cast("string"))
-    return value.cast(kind or "string")
+def _extract(name: str, kind: str | None) -> Column:
+    """A column's value: that of the first spelling of its name which the record fills."""
+    place = F.array_position("names", name).cast("int") - 1
+    return F.get("values", place).cast(kind or "string")
+
+
+def _describe_untyped(rows: DataFrame, typed: list[str]) -> DataFrame:
+    """The fields that have no column, with the types that their columns would have."""
+    fields = json_fields(F.col(_free_name("record_content", typed)))
+    kind = F.col("inferred_type")
+    column_type = (
+        F.when((kind == "integer") & F.col("fits_bigint"), "bigint")
+        .when(kind.isin("integer", "number"), "double")
+        .when(kind == "boolean", "boolean")
+        .otherwise("string")
+    )
+    return (
+        profile_fields(rows, fields, ignore_case=True)
+        .where(~F.col("field_name").isin(typed))
+        .select("field_name", column_type, "filled_count", rows.select(F.count("*")).scalar())
+    )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made with ``new_folder``. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 class StoragePath:
     """A local, HDFS or object-store path, accessed with the session's Hadoop settings."""
@@ -15,16 +19,23 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._make_path(self._text)
         self._settings = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path(self._text)
         self._system = self._path.getFileSystem(self._settings)
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._text = f"{self}/{name}"
+        child._path = self._make_path(child._text)
+        return child
+
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
 
     def absolute(self) -> str:
         """The path with its scheme and from the root of its file system."""
@@ -38,8 +49,11 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
-        matches = self._system.globStatus(self._hadoop.Path(self._path, "[^_.]*")) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return sorted(status.getPath().getName() for status in self._visible())
+
+    def sizes(self) -> list[int]:
+        """The bytes in each of the files that :meth:`names` lists, in no particular order."""
+        return [status.getLen() for status in self._visible()]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -51,9 +65,21 @@ class StoragePath:
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
-    def move_to(self, target: StoragePath, modified_ms: int) -> None:
-        """Give this file a modification time and move it to a path that is still free."""
-        self._system.setTimes(self._path, modified_ms, -1)
+    def new_folder(self, prefix: str) -> StoragePath:
+        """Make a subfolder under a name that nobody has used."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        _own_folders.add(str(folder))
+        return folder
+
+    def remove_if_own(self) -> None:
+        """Remove this path if it is, or lies directly in, a :meth:`new_folder` of this process."""
+        if not _own_folders.isdisjoint([self._text, self._text.rpartition("/")[0]]):
+            self._system.delete(self._path, True)
+            _own_folders.discard(self._text)
+
+    def move_to(self, target: StoragePath) -> None:
+        """Move this file or folder to a path that is still free."""
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
@@ -73,13 +99,40 @@ class StoragePath:
 
     def write_bytes(self, content: bytes) -> None:
         """Store a small file by way of a rename, so that nobody reads half of it."""
-        draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        draft = self._make_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(draft, self._path, options)
+
+    def _visible(self) -> list:
+        return self._system.globStatus(self._make_path(self._path, "[^_.]*")) or []
+
+
+class ChangingNote:
+    """A JSON document that one writer keeps replacing.
+
+    It alternates between two files, so the current one is never written over, and a crash leaves
+    either the old or the new content even where a rename is not atomic.
+    """
+
+    def __init__(self, folder: StoragePath, name: str) -> None:
+        self._files = [folder / f"_{name}-{turn}.json" for turn in (0, 1)]
+
+    def read(self) -> Any:
+        """The newest content, or None if there has been none."""
+        return self._newest()["content"]
+
+    def write(self, content: Any) -> None:
+        version = self._newest()["version"] + 1
+        self._files[version % 2].write_note({"version": version, "content": content})
+
+    def _newest(self) -> dict[str, Any]:
+        found = filter(None, (file.read_note() for file in self._files))
+        return max(found, key=lambda note: note["version"], default={"version": 0, "content": None})

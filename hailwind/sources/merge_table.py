@@ -6,20 +6,21 @@ not grow with their history. Each takes one writer at a time.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailwind.operators.deduplication import without_stored
-from hailwind.sources.batch_tables import Batch
-from hailwind.sources.files import StoragePath
+from hailwind.sources.table_folder import Batch, TableFolder, TableState
 
-# Partition numbers wrap around here, so that wrong clocks cannot create folders without end.
-MAX_PARTITIONS = 1024
+# Partition numbers wrap around here, after some years of hours, so that wrong clocks cannot create
+# folders without end.
+MAX_PARTITIONS = 2**15
+
+_PART = "part"
+_UNTIMED_PARTITIONS = 16
 
 
 def by_day(time: str) -> Column:
@@ -27,132 +28,86 @@ def by_day(time: str) -> Column:
     return F.unix_date(F.to_date(time))
 
 
-class _PartitionedFolder:
+def by_hour(time: str) -> Column:
+    """Partition by the date and hour of a time column."""
+    return by_day(time).cast("long") * 24 + F.hour(time)
+
+
+class _PartitionedTable:
     """Rows in subfolders by the whole number ``partition``; all in one without it."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
     ) -> None:
         self._spark = spark
-        self._folder = StoragePath(spark, path)
+        self._files = TableFolder(spark, path)
         self._schema = StructType.fromDDL(schema)
-        number = F.pmod(F.lit(0 if partition is None else partition), F.lit(MAX_PARTITIONS))
-        self._partition = F.coalesce(number.cast("string"), F.lit("none"))
+        self._is_split = partition is not None
+        number = F.pmod(F.lit(partition if self._is_split else 0), F.lit(MAX_PARTITIONS))
+        self._partition = F.coalesce(number, self._partition_for_null()).cast("int")
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions to which these rows belong."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions to which these rows belong. Columns that they lack count as null."""
+        return {row[0] for row in rows.to(self._schema).select(self._partition).distinct().collect()}
 
-    def _read_folders(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the whole table, or of some partitions."""
+        if not self._files.state():
             return self._spark.createDataFrame([], self._schema).limit(0)
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._folder}/{name}" for name in names))
+        return self._files.read(None if partitions is None else _names(partitions)).drop(_PART)
 
-    def _write(self, rows: DataFrame, slot: Column) -> None:
-        """Replace the folders ``part=<partition>/slot=<slot>`` for which there are rows.
+    def _partition_for_null(self) -> Column:
+        return F.lit(-1)
 
-        This kind of write is staged in a folder of its own. A plain append shares one with earlier
-        jobs, and would also commit the files that a killed application left there.
-        """
-        placed = rows.to(self._schema).withColumns({"part": self._partition, "slot": slot})
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self._folder), mode="overwrite", partitionBy=["part", "slot"])
+    def _declare(self) -> TableState:
+        return self._files.declare(StructType(list(self._schema)).add(_PART, "integer"), _PART)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition, gathered so that each gets few files but a large one several."""
+        placed = rows.to(self._schema).withColumn(_PART, self._partition)
+        return placed.hint("rebalance", _PART) if self._is_split else placed
 
-class DistinctTable(_PartitionedFolder):
-    """A table that only grows, and holds every row once however often it is added.
 
-    Adding a load again, also after a write that stopped midway, appends just what is missing.
-    """
+class DistinctTable(_PartitionedTable):
+    """A table that only grows, and holds every row once however often it is added."""
 
     def add(self, rows: DataFrame) -> None:
         """Append those rows that the table does not hold yet; null equals null."""
+        self._declare()
+        self._files.finish_append()
         load = rows.to(self._schema)
-        new_rows = load.distinct()
-        if folders := self._folders_of(self.partitions_of(load)):
-            new_rows = without_stored(new_rows, self._read_folders(folders), load.columns)
-        self._write(new_rows, slot=F.lit(uuid.uuid4().hex))
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of some partitions."""
-        return self._read_folders(self._folders_of(partitions))
-
-    def _folders_of(self, partitions: Collection[str] | None) -> list[str]:
-        names = self._folder.names()
-        return [n for n in names if partitions is None or n.removeprefix("part=") in partitions]
+        new_rows, touched = load.distinct(), self.partitions_of(load)
+        if self._files.partitions(_names(touched)):
+            new_rows = without_stored(new_rows, self.read(touched), load.columns)
+        self._files.append(self._placed(new_rows))
 
+    def _partition_for_null(self) -> Column:
+        """Rows without a time never age, so they are spread by content to keep each lookup small."""
+        return -1 - F.pmod(F.hash(*self._schema.names), F.lit(_UNTIMED_PARTITIONS))
 
-@dataclass
-class _Manifest:
-    version: int = 0
-    slots: dict[str, int] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
 
-
-class MergeTable(_PartitionedFolder):
+class MergeTable(_PartitionedTable):
     """A table whose rows are replaced by merges, each of which happens fully or not at all.
 
-    Every partition has two folders. A merge writes the partitions it touches to their spare
-    folders and then switches to them by storing a small manifest, so a merge that stops midway
-    leaves the table as it was. A DataFrame from :meth:`read` stays valid through the next merge,
-    but not the one after.
+    A DataFrame from :meth:`read` stays valid through the next merge, but not the one after.
     """
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the whole table, or of some partitions."""
-        slots = self._manifest().slots
-        wanted = [name for name in slots if partitions is None or name in partitions]
-        return self._read_folders([_slot_name(name, slots[name]) for name in wanted])
-
-    def is_empty(self) -> bool:
-        return not self._manifest().slots
-
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
-        also_affected: Collection[str] = (),
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows + changes)``.
 
-        A ``batch`` that has been merged before is ignored, so ``combine`` may add up counts.
-        ``also_affected`` names further partitions with rows that ``combine`` needs to see; it must
-        not move a row to a partition that it was not given. ``changes`` is read twice.
+        A ``batch`` that has been merged before is ignored, so ``combine`` may add up counts. It
+        must not move a row to a partition that it was not given. ``changes`` is read twice.
         """
-        manifest = self._manifest()
-        if batch and batch.number <= manifest.last_batches.get(batch.reader_id, -1):
-            return
-        touched = self.partitions_of(changes) | set(also_affected)
-        if not touched:
+        if self._declare().has(batch) or not (touched := self.partitions_of(changes)):
             return
         merged = combine(changes.to(self._schema).union(self.read(touched)))
-        spares = {name: 1 - manifest.slots.get(name, 1) for name in touched}
-        untouched = {name: slot for name, slot in manifest.slots.items() if name not in touched}
-        manifest.slots = untouched | self._fill(spares, merged)
-        manifest.version += 1
-        if batch:
-            manifest.last_batches[batch.reader_id] = batch.number
-        self._manifest_file(manifest.version).write_note(asdict(manifest))
-
-    def _fill(self, spares: dict[str, int], rows: DataFrame) -> dict[str, int]:
-        """Write rows to the spare folders, and return those of them that received any."""
-        folders = {name: self._folder / _slot_name(name, slot) for name, slot in spares.items()}
-        before = {name: folder.names() for name, folder in folders.items()}
-        in_second_slot = self._partition.isin([name for name, slot in spares.items() if slot])
-        self._write(rows, in_second_slot.cast("int"))
-        return {name: spares[name] for name in spares if folders[name].names() != before[name]}
-
-    def _manifest(self) -> _Manifest:
-        notes = (self._manifest_file(version).read_note() for version in (0, 1))
-        found = [_Manifest(**note) for note in notes if note]
-        return max(found, key=lambda manifest: manifest.version, default=_Manifest())
-
-    def _manifest_file(self, version: int) -> StoragePath:
-        """Manifests alternate between two files, so the current one is never written over."""
-        return self._folder / f"_manifest-{version % 2}.json"
-
-
-def _slot_name(partition: str, slot: int) -> str:
-    return f"part={partition}/slot={slot}"
+        self._files.replace_partitions(_names(touched), self._placed(merged), batch)
+
+
+def _names(partitions: Collection[int]) -> list[str]:
+    return [f"{_PART}={number}" for number in partitions]

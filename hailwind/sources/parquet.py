@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def stream_parquet(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    files_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving files, as a stream.
 
@@ -57,17 +58,24 @@ def stream_parquet(
     """
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     # By default, a file that is moved in with a week-old modification time would be passed over.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _shuffle_partitions(spark) * _PARTITION_BYTES)
+    reader = reader.options(maxFileAge="36500d", **(options or {}))
+    reader = reader.option("maxBytesPerTrigger", _shuffle_partitions(spark) * _PARTITION_BYTES)
     if StoragePath(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
+def append_parquet(rows: DataFrame, path: str) -> None:
+    """Add files to a plain folder, without also committing what a killed job left there.
+
+    Hadoop's committer stages its files under the number of the application's attempt, which is
+    always 0 in Spark. A number of its own gives this write a staging folder of its own.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    rows.write.options(**attempt).parquet(path, mode="append")
+
+
 def write_sorted(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Write rows to a new folder so that its files, read in name order, keep ``order``."""
     if _shuffle_partitions(rows.sparkSession) > _MAX_SORTED_FILES:

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailwind.functions.columns import all_of
 from hailwind.functions.times import as_utc, utc_now
-from hailwind.sources.files import StoragePath
-from hailwind.sources.parquet import stream_parquet
+from hailwind.operators.caching import cached
+from hailwind.sources.files import ChangingNote, StoragePath
+from hailwind.sources.parquet import append_parquet, stream_parquet
 
 MESSAGE_SCHEMA = (
     "msg_offset bigint, msg_partition int, topic string, "
     "msg_key binary, msg_value binary, msg_time timestamp_ntz"
 )
+MESSAGE_ID = ("msg_partition", "msg_offset")
 DEFAULT_PARTITIONS = 3
-DEFAULT_FILE_MESSAGES = 1_000_000
+
+# The key, in the metadata of a stream's ``msg_offset``, of a limit that its source cannot keep.
+_BATCH_LIMIT = "max_messages"
 
 
 class Start(StrEnum):
@@ -46,21 +50,23 @@ class Topic(Protocol):
         """Send rows of ``msg_key``, ``msg_value`` and ``msg_partition``."""
 
 
-def open_topic(
-    spark: SparkSession,
-    address: str,
-    options: Mapping[str, str] | None = None,
-    file_messages: int = DEFAULT_FILE_MESSAGES,
-) -> Topic:
+def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address, file_messages)
+        return FolderTopic(spark, address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://host:port/topic, got {address!r}")
     return KafkaTopic(spark, servers, name, options or {})
 
 
+def batch_limit(stream: DataFrame) -> int | None:
+    """The size to which whoever runs this stream must cut its micro-batches, if any."""
+    if "msg_offset" not in stream.columns:
+        return None
+    return stream.schema["msg_offset"].metadata.get(_BATCH_LIMIT)
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of ``MESSAGE_SCHEMA``."""
     return records.select(
@@ -113,13 +119,13 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files, such as the archive of a broker.
 
-    A stream takes whole files, oldest first. ``file_messages`` limits the files that this object
-    writes, and is thereby the smallest batch that a reader can ask for.
+    A stream takes whole files, oldest first, and leaves ``max_messages`` to ``start_stream``.
+    Writing keeps the end offsets in a note, so from then on all writers must use this class, one at
+    a time.
     """
 
     spark: SparkSession
     path: str
-    file_messages: int = DEFAULT_FILE_MESSAGES
 
     def read(self) -> DataFrame:
         if self._is_empty():
@@ -131,52 +137,67 @@ class FolderTopic:
     ) -> DataFrame:
         if not self._folder.exists():
             raise FileNotFoundError(f"No message folder at {self.path}")
-        files = self._files_per_batch(max_messages) if max_messages else None
-        messages = stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, files)
         skipped = self._skipped_offsets(progress_folder, Start(start))
-        return messages.where(_lies_after(skipped)) if skipped else messages
+        partition, offset = map(F.col, MESSAGE_ID)
+        # As plain comparisons these reach the scan, which skips old files by their footers.
+        is_new = all_of((partition != int(p)) | (offset > last) for p, last in skipped.items())
+        messages = stream_parquet(self.spark, self.path, MESSAGE_SCHEMA).where(is_new)
+        return messages.withMetadata("msg_offset", {_BATCH_LIMIT: max_messages or 0})
 
     def publish(self, messages: DataFrame) -> None:
-        """Give messages offsets, which rise but leave gaps, and store them with any extra columns.
+        """Give messages the next offsets of their partitions, and store them with any extra columns.
 
-        One publisher may write to a folder at a time.
+        Nothing is shuffled: each task numbers its own messages, and the counts per task and
+        partition say how far to shift those numbers. A publish that fails leaves a gap.
         """
-        first_free = max(self._end_offsets().values(), default=-1) + 1
-        envelope = {
-            "msg_offset": F.monotonically_increasing_id() + first_free,
-            "topic": F.lit(str(self._folder).rpartition("/")[2]),
-            "msg_time": utc_now(),
-        }
-        self._deliver(messages.withColumns(envelope))
+        numbered = (
+            messages.withColumn("_arrival", F.monotonically_increasing_id())
+            .sortWithinPartitions("msg_partition", "_arrival")
+            .withColumns({"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        )
+        block = ["_task", "msg_partition"]
+        with cached(numbered):
+            blocks = sorted(numbered.groupBy(*block).agg(F.min("_place"), F.count("*")).collect())
+            ends, shifts = self._end_offsets(), []
+            for task, partition, first_place, count in blocks:
+                last = ends.get(str(partition), -1)
+                shifts.append((task, partition, last + 1 - first_place))
+                ends[str(partition)] = last + count
+            self._ends.write(ends)
+            if not shifts:
+                return
+            shifts = self.spark.createDataFrame(pa.table(list(zip(*shifts)), [*block, "_shift"]))
+            envelope = {
+                "msg_offset": F.col("_place") + F.col("_shift"),
+                "topic": F.lit(self._folder.name),
+                "msg_time": utc_now(),
+            }
+            placed = numbered.join(F.broadcast(shifts), block).withColumns(envelope)
+            append_parquet(placed.drop("_arrival", "_task", "_place", "_shift"), self.path)
 
     def mirror(self, messages: DataFrame) -> None:
         """Store messages that were read from another topic, under the offsets they have."""
-        self._deliver(messages.orderBy("msg_offset", "msg_partition"))
+        with cached(messages):
+            ends, added = self._end_offsets(), _last_offsets(messages)
+            self._ends.write(ends | {p: max(last, ends.get(p, last)) for p, last in added.items()})
+            append_parquet(messages.orderBy(*MESSAGE_ID), self.path)
 
     @property
     def _folder(self) -> StoragePath:
         return StoragePath(self.spark, self.path)
 
+    @property
+    def _ends(self) -> ChangingNote:
+        return ChangingNote(self._folder, "end-offsets")
+
     def _is_empty(self) -> bool:
         return not self._folder.is_file() and not self._folder.names()
 
-    def _deliver(self, messages: DataFrame) -> None:
-        """Write files in parallel, then reveal them in order: a stream goes by their times."""
-        folder = self._folder
-        incoming = folder / f"_incoming-{uuid.uuid4().hex}"
-        incoming.make_temporary_folder()
-        writer = messages.write.option("maxRecordsPerFile", self.file_messages)
-        writer.parquet(str(incoming), mode="append")
-        stamp = 0
-        for name in sorted(incoming.names(), key=_file_number):
-            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            (incoming / name).move_to(folder / f"{stamp}-{name}", modified_ms=stamp)
-
     def _end_offsets(self) -> dict[str, int]:
-        if self._is_empty():
-            return {}
-        ends = self.read().groupBy("msg_partition").agg(F.max("msg_offset"))
-        return {str(partition): offset for partition, offset in ends.collect()}
+        """The last offset of each partition. Only an archive written by others is scanned for it."""
+        if (noted := self._ends.read()) is not None:
+            return noted
+        return {} if self._is_empty() else _last_offsets(self.read())
 
     def _skipped_offsets(self, progress_folder: str, start: Start) -> dict[str, int]:
         """The last offset to skip in each partition. The first start decides it for good."""
@@ -185,27 +206,7 @@ class FolderTopic:
             note.write_note(self._end_offsets() if start is Start.LATEST else {})
         return note.read_note()
 
-    def _files_per_batch(self, max_messages: int) -> int:
-        """How many files fit a batch, going by those present and those still to be written."""
-        files = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
-        largest = files.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 0
-        if largest > max_messages:
-            raise ValueError(
-                f"{self.path} has a file of {largest} messages, more than a batch of "
-                f"{max_messages}; mirror the topic into smaller files first"
-            )
-        return max(1, max_messages // max(largest, self.file_messages))
-
 
-def _file_number(name: str) -> tuple[int, int]:
-    """The task and the file within the task, from a name like ``part-00003-<job>-c001.parquet``."""
-    fields = name.partition(".")[0].split("-")
-    return int(fields[1]), int(fields[-1].removeprefix("c"))
-
-
-def _lies_after(offsets: Mapping[str, int]) -> Column:
-    last_skipped = F.map_from_arrays(
-        F.lit([int(partition) for partition in offsets]), F.lit(list(offsets.values()))
-    )
-    is_later = F.col("msg_offset") > F.try_element_at(last_skipped, "msg_partition")
-    return F.coalesce(is_later, F.lit(True))
+def _last_offsets(messages: DataFrame) -> dict[str, int]:
+    ends = messages.groupBy("msg_partition").agg(F.max("msg_offset"))
+    return {str(partition): offset for partition, offset in ends.collect()}

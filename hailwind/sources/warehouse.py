@@ -5,14 +5,16 @@ from __future__ import annotations
 import atexit
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hailwind.functions.columns import quoted
 from hailwind.session import scratch_folder
-from hailwind.sources.files import StoragePath
+from hailwind.sources.files import ChangingNote, StoragePath
+from hailwind.sources.table_folder import Batch, TableFolder, TableState
 
 
 class Layer(StrEnum):
@@ -23,17 +25,24 @@ class Layer(StrEnum):
     MART = "mart"
 
 
+class UnknownTableError(LookupError):
+    """The warehouse has no table or view of that name."""
+
+
 class Warehouse:
     """A namespace, created if it is absent, whose tables lie in folders under ``location``.
 
-    The files are the truth. Declaring a table again finds its rows, so jobs work with a
-    metastore as well as with a catalog that is forgotten when the application ends.
+    The files are the truth, and the catalog is brought in line with them whenever a table is read
+    or changed here. So jobs work with a metastore as well as with a catalog that is forgotten when
+    the application ends. A change that fails leaves its table as it was.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str) -> None:
         self.spark = spark
         self.namespace = _identifier(namespace)
         self.location = StoragePath(spark, location).absolute()
+        # By table, the folder that the catalog has for it (under "") and for each partition.
+        self._entered: dict[str, dict[str, str | None]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_text(self.location)}")
 
     @classmethod
@@ -49,56 +58,36 @@ class Warehouse:
         return f"{self.namespace}.{_identifier(table)}"
 
     def folder(self, table: str) -> str:
-        """Where a table's files lie."""
+        """Where a table's subfolders and note lie."""
         return f"{self.location}/{_identifier(table)}"
 
+    def files(self, table: str) -> TableFolder:
+        """A table apart from the catalog."""
+        return TableFolder(self.spark, self.folder(table))
+
     def declare(
-        self, table: str, schema: str, partition_by: Sequence[str] = (), replace: bool = False
+        self, table: str, schema: str, partition_by: str | None = None, replace: bool = False
     ) -> None:
         """Create an empty typed table. An existing one keeps its rows, unless ``replace``."""
+        columns, files = StructType.fromDDL(schema), self.files(table)
         if replace:
-            empty = self.spark.createDataFrame([], StructType.fromDDL(schema)).limit(0)
-            self.replace(table, empty, partition_by)
-        elif not self.spark.catalog.tableExists(self.name(table)):
-            partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({schema}) USING parquet {partitions} "
-                f"LOCATION {_text(self.folder(table))}"
-            )
-            StoragePath(self.spark, self.folder(table)).make_folder()
-            if partition_by:
-                self.spark.catalog.recoverPartitions(self.name(table))
-
-    def adopt(self, table: str) -> None:
-        """Enter a table that an earlier application stored, with the columns of its files."""
-        catalog, name = self.spark.catalog, self.name(table)
-        if not catalog.tableExists(name):
-            catalog.createTable(name, self.folder(table), "parquet")
-            if any(column.isPartition for column in catalog.listColumns(name)):
-                catalog.recoverPartitions(name)
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a declared table, matching columns by name."""
-        rows.sparkSession.sql(f"INSERT INTO {self.name(table)} BY NAME TABLE {{rows}}", rows=rows)
-        self.spark.catalog.refreshTable(self.name(table))
-
-    def add_partition(self, table: str, partition: Mapping[str, object], folder: str) -> None:
-        """Make a folder of finished files a partition of a declared table."""
-        values = ", ".join(f"{name} = {_text(str(value))}" for name, value in partition.items())
-        self.spark.sql(
-            f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({values}) "
-            f"LOCATION {_text(folder)}"
-        )
-
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table from rows that do not depend on it, and read it back."""
-        writer = rows.write.options(path=self.folder(table), partitionOverwriteMode="static")
-        writer.saveAsTable(self.name(table), "parquet", "overwrite", list(partition_by))
+            files.replace(self.spark.createDataFrame([], columns).limit(0), partition_by)
+        self._enter(table, files, files.declare(columns, partition_by))
+
+    def append(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows to a declared table, matching columns by name. A known ``batch`` is ignored."""
+        files = self.files(table)
+        files.append(rows, batch)
+        self._enter(table, files, files.state())
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Create or replace a table, and read it back. The old one serves until the new is whole."""
+        self.files(table).replace(rows, partition_by)
         return self.read(table)
 
-    def define_view(self, view: str, query: str) -> DataFrame:
-        """Store an SQL query under a name. It is run afresh each time the view is read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
+    def define_view(self, view: str, query: str, reads: Sequence[str]) -> DataFrame:
+        """Store an SQL query on the tables ``reads``. It is run afresh each time the view is read."""
+        self._view_note(view).write({"query": query, "reads": {t: self.name(t) for t in reads}})
         return self.read(view)
 
     def materialize(self, model: str, rows: DataFrame, layer: Layer) -> DataFrame:
@@ -110,9 +99,78 @@ class Warehouse:
         return self.spark.table(view)
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table or view."""
+        """The current rows of a table or view, whichever application stored it."""
+        files = self.files(table)
+        if state := files.state():
+            self._enter(table, files, state)
+        elif view := self._view_note(table).read():
+            self._enter_view(table, **view)
+        elif not self.spark.catalog.tableExists(self.name(table)):
+            raise UnknownTableError(f"There is no table or view {table!r} in {self.location}")
         return self.spark.table(self.name(table))
 
+    def _view_note(self, view: str) -> ChangingNote:
+        return ChangingNote(StoragePath(self.spark, self.folder(view)), "view")
+
+    def _enter_view(self, view: str, query: str, reads: dict[str, str]) -> None:
+        for table, name_when_stored in reads.items():
+            self.read(table)
+            query = re.sub(rf"\b{re.escape(name_when_stored)}\b", self.name(table), query)
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name(view)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name(view)} AS {query}")
+
+    def _enter(self, table: str, files: TableFolder, state: TableState) -> None:
+        """Point the catalog at the table's current folders. Its tables never own their files."""
+        name, home = self.name(table), f"{self.folder(table)}/{state.home}"
+        known = self._known_folders(table, state, home)
+        folders = {"": home}
+        if state.partition_column:
+            folders |= {partition: str(path) for partition, path in files.partitions().items()}
+
+        for partition in known.keys() - folders.keys():
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_clause(partition)}")
+        if added := [f"{_clause(p)} LOCATION {_text(f)}" for p, f in folders.items() if p not in known]:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        for partition, folder in folders.items():
+            if known.get(partition, folder) != folder:
+                self.spark.sql(f"ALTER TABLE {name} {_clause(partition)} SET LOCATION {_text(folder)}")
+        self._entered[table] = folders
+        self.spark.catalog.refreshTable(name)
+
+    def _known_folders(self, table: str, state: TableState, home: str) -> dict[str, str | None]:
+        """What the catalog has, after creating the table there if it is absent or has changed."""
+        name, column = self.name(table), state.partition_column
+        if self.spark.catalog.tableExists(name):
+            # Dropping the entry leaves a moment without it, so that is only done for other columns.
+            shape = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('shape')").first().value
+            if shape != _shape(state):
+                self.spark.sql(f"DROP TABLE {name}")
+            elif table in self._entered:
+                return self._entered[table]
+            else:
+                listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect() if column else []
+                return dict.fromkeys(["", *(row[0] for row in listed)])
+        partitioning = f"PARTITIONED BY ({quoted(column)})" if column else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} ({state.schema.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {_text(home)} TBLPROPERTIES (shape = '{_shape(state)}')"
+        )
+        return {"": home}
+
+
+def _shape(state: TableState) -> str:
+    """A short digest of a table's columns and partitioning."""
+    return uuid.uuid5(uuid.NAMESPACE_OID, f"{state.schema.json()} {state.partition_column}").hex
+
+
+def _clause(partition: str) -> str:
+    """The SQL for a partition that is named like its folder; nothing for the table itself."""
+    if not partition:
+        return ""
+    column, _, value = partition.partition("=")
+    literal = "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else _text(value)
+    return f"PARTITION ({quoted(column)} = {literal})"
+
 
 def _forget(spark: SparkSession, scratch_namespace: str) -> None:
     """Take a scratch namespace out of a lasting metastore, unless the session has been stopped."""

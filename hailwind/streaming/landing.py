@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hailwind.functions.columns import any_of
 from hailwind.operators.caching import cached
 from hailwind.operators.deduplication import without_stored
 from hailwind.plans.fleet import dashboard
@@ -13,15 +14,17 @@ from hailwind.plans.fleet.clean_table import CLEAN_TABLE, REPORT_TABLE, rebuild_
 from hailwind.plans.fleet.messages import PING_SCHEMAS, Schemas, decode_messages, raw_records
 from hailwind.plans.fleet.raw import (
     FLAT_VIEW,
-    RAW_SCHEMA,
     RAW_TABLE,
     as_variants,
     define_flat_view,
     landed_fields,
+    raw_table,
 )
-from hailwind.sources.batch_tables import Batch, BatchTable
+from hailwind.session import stored
+from hailwind.sources.batch_tables import BatchTable
 from hailwind.sources.evolving_table import EvolvingTable
-from hailwind.sources.topics import MESSAGE_SCHEMA, Start, Topic
+from hailwind.sources.table_folder import Batch
+from hailwind.sources.topics import MESSAGE_ID, MESSAGE_SCHEMA, Start, Topic
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming.runner import Run, start_stream
 
@@ -29,8 +32,6 @@ UNDECODABLE_TABLE = "undecodable_messages"
 LATEST_TABLE = "latest_pings"
 ALERTS_TABLE = "speed_alerts"
 
-_MESSAGE_ID = ("msg_partition", "msg_offset")
-
 
 class PingLanding:
     """Declares the raw table and its view, and fills them from one topic.
@@ -41,10 +42,10 @@ class PingLanding:
 
     def __init__(self, warehouse: Warehouse, schemas: Schemas = PING_SCHEMAS) -> None:
         self._schemas = schemas
-        self.raw = BatchTable(warehouse, RAW_TABLE, RAW_SCHEMA)
-        self.undecodable = BatchTable(
-            warehouse, UNDECODABLE_TABLE, f"{MESSAGE_SCHEMA}, decode_status string"
-        )
+        self._warehouse = warehouse
+        self.raw = raw_table(warehouse)
+        columns = f"{MESSAGE_SCHEMA}, decode_status string"
+        self.undecodable = BatchTable(warehouse, UNDECODABLE_TABLE, columns, F.col("msg_time"))
         define_flat_view(warehouse)
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
@@ -57,15 +58,20 @@ class PingLanding:
         """Read the topic again from its first message, and land whatever the tables lack.
 
         Saved progress never rewinds, so ``run`` needs a new progress folder. Stop the regular job
-        first, and afterwards let it go on from that new folder.
+        first, and afterwards let it go on from that new folder. The tables are scanned once for
+        the offsets they hold; each batch then looks only at those in its own ranges.
         """
+        for table in (RAW_TABLE, UNDECODABLE_TABLE):
+            self._warehouse.files(table).finish_append()
+        landed = landed_fields(self.raw.read()).select(*MESSAGE_ID)
+        set_aside = self.undecodable.read().select(*MESSAGE_ID)
+        known = stored(landed.union(set_aside).sortWithinPartitions(*MESSAGE_ID))
 
         def land_missing(messages: DataFrame, batch: Batch) -> None:
-            by_others = F.col("reader_id") != batch.reader_id
-            landed = landed_fields(self.raw.read(with_batches=True).where(by_others))
-            set_aside = self.undecodable.read(with_batches=True).where(by_others)
-            known = landed.select(*_MESSAGE_ID).union(set_aside.select(*_MESSAGE_ID))
-            self._land(without_stored(messages, known, _MESSAGE_ID), batch)
+            partition, offset = map(F.col, MESSAGE_ID)
+            ranges = messages.groupBy(partition).agg(F.min(offset), F.max(offset)).collect()
+            in_range = any_of((partition == p) & offset.between(*ends) for p, *ends in ranges)
+            self._land(without_stored(messages, known.where(in_range), MESSAGE_ID), batch)
 
         replay = topic.stream(run.progress_folder, Start.EARLIEST, max_messages)
         return start_stream(replay, run, land_missing)
@@ -75,7 +81,7 @@ class PingLanding:
             self.raw.write(raw_records(decoded, self._schemas), batch)
             unreadable = decoded.where(F.col("decode_status") != "ok")
             if not unreadable.isEmpty():
-                self.undecodable.write(unreadable.select(*messages.columns, "decode_status"), batch)
+                self.undecodable.write(unreadable, batch)
 
 
 def start_schematized_landing(raw: DataFrame, table: EvolvingTable, run: Run) -> StreamingQuery:

@@ -1,8 +1,8 @@
 """Tables that a stream of typed pings keeps current. Pass ``write`` to ``start_stream``.
 
 Pings count however late they come, so there is no watermark behind which Spark's state store
-could forget anything. The tables themselves are the state instead: they are partitioned by day,
-and a batch reads only the days that its pings belong to.
+could forget anything. The tables themselves are the state instead: they are partitioned by hour,
+and a batch reads only the hours that its pings belong to.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from hailwind.operators.deduplication import newest_per_key
 from hailwind.operators.joins import lookup_join
 from hailwind.plans.fleet import movement
 from hailwind.plans.fleet.rules import is_speeding, timed_clean
-from hailwind.sources.batch_tables import Batch
-from hailwind.sources.merge_table import DistinctTable, MergeTable, by_day
+from hailwind.sources.merge_table import DistinctTable, MergeTable, by_hour
+from hailwind.sources.table_folder import Batch
 
 
 class LatestPositions:
@@ -51,7 +51,7 @@ class DistinctReadings:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = DistinctTable(spark, path, self._SCHEMA, by_day("ping_timestamp"))
+        self._table = DistinctTable(spark, path, self._SCHEMA, by_hour("ping_timestamp"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         self._table.add(nans_to_nulls(rows))
@@ -61,7 +61,11 @@ class DistinctReadings:
 
 
 class DrivingSessions:
-    """Each driver's sessions, open ones included. A late ping may join two sessions into one."""
+    """Each driver's sessions, open ones included. A late ping may join two sessions into one.
+
+    A session is stored in one part for each hour that it touches, and reading puts the parts
+    together. A ping thus changes only its own hour, however long its session or wrong its clock.
+    """
 
     _SCHEMA = (
         "driver_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -71,37 +75,18 @@ class DrivingSessions:
     def __init__(
         self, spark: SparkSession, path: str, gap_seconds: int = movement.SESSION_GAP_SECONDS
     ) -> None:
-        self._table = MergeTable(spark, path, self._SCHEMA, by_day("session_end"))
+        self._table = MergeTable(spark, path, self._SCHEMA, by_hour("session_end"))
         self._gap_seconds = gap_seconds
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         def join(sessions: DataFrame) -> DataFrame:
-            return movement.join_sessions(sessions, self._gap_seconds)
+            return movement.join_sessions(sessions, self._gap_seconds, by_hour("session_end"))
 
         with cached(movement.session_pieces(rows, self._gap_seconds)) as pieces:
-            self._table.merge(pieces, join, batch, also_affected=self._days_adjoining(pieces))
+            self._table.merge(pieces, join, batch)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _days_adjoining(self, pieces: DataFrame) -> set[str]:
-        """The days on which those stored sessions end that the pieces may extend."""
-        if self._table.is_empty():
-            return set()
-        gap = seconds(self._gap_seconds)
-        reaches = pieces.groupBy(F.col("driver_id").alias("owner"), F.to_date("session_end")).agg(
-            (F.min("session_start") - gap).alias("earliest"),
-            (F.max("session_end") + gap).alias("latest"),
-        )
-        # As a constant, this bound lets the scan skip the files of earlier days by their footers.
-        since = F.lit(reaches.agg(F.min("earliest").cast("string")).first()[0])
-        sessions = self._table.read().where(F.col("session_end") >= since.cast("timestamp_ntz"))
-        adjoins = (
-            (F.col("driver_id") == F.col("owner"))
-            & (F.col("session_end") >= F.col("earliest"))
-            & (F.col("session_start") <= F.col("latest"))
-        )
-        return self._table.partitions_of(sessions.join(reaches, adjoins, "semi"))
+        return movement.join_sessions(self._table.read(), self._gap_seconds)
 
 
 class SpeedAlerts:
@@ -119,10 +104,10 @@ class SpeedAlerts:
         self, spark: SparkSession, path: str, window_minutes: int = 5, min_pings: int = 3
     ) -> None:
         self._fast_pings = DistinctTable(
-            spark, f"{path}/fast_pings", self._PING_SCHEMA, by_day("ping_timestamp")
+            spark, f"{path}/fast_pings", self._PING_SCHEMA, by_hour("ping_timestamp")
         )
         self._alerts = MergeTable(
-            spark, f"{path}/alerts", self._ALERT_SCHEMA, by_day("window_start")
+            spark, f"{path}/alerts", self._ALERT_SCHEMA, by_hour("window_start")
         )
         self._window_minutes = window_minutes
         self._min_pings = min_pings
@@ -151,6 +136,6 @@ class SpeedAlerts:
         reach = seconds((self._window_minutes - 1) * MINUTE)
         around = F.sequence(minute - reach, minute + reach, seconds(MINUTE))
         minutes = fast.select("driver_id", F.explode(around).alias("minute"))
-        days = self._fast_pings.partitions_of(minutes.withColumnRenamed("minute", "ping_timestamp"))
-        stored = self._fast_pings.read(days).withColumn("minute", minute)
+        hours = self._fast_pings.partitions_of(minutes.withColumnRenamed("minute", "ping_timestamp"))
+        stored = self._fast_pings.read(hours).withColumn("minute", minute)
         return lookup_join(stored, minutes.distinct(), ["driver_id", "minute"], "semi")

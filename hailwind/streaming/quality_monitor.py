@@ -11,8 +11,9 @@ from hailwind.plans.fleet.clean_table import FLAT_SCHEMA
 from hailwind.plans.fleet.dashboard import ping_counts, with_error_rate
 from hailwind.plans.fleet.raw import flatten
 from hailwind.plans.fleet.rules import PING_SUITE
-from hailwind.sources.batch_tables import Batch, BatchTable
+from hailwind.sources.batch_tables import BatchTable
 from hailwind.sources.merge_table import MergeTable, by_day
+from hailwind.sources.table_folder import Batch
 from hailwind.sources.warehouse import Warehouse
 
 
@@ -23,11 +24,10 @@ class QualityMonitor:
     """
 
     def __init__(self, warehouse: Warehouse, window_seconds: int = 5 * MINUTE) -> None:
-        self.clean = BatchTable(warehouse, "accepted_pings", FLAT_SCHEMA)
-        self.quarantine = BatchTable(
-            warehouse, "quarantined_pings", f"{FLAT_SCHEMA}, broken_rules string"
-        )
-        self._window_start = floor_time(F.col("kafka_ingest_time"), window_seconds)
+        sent, explained = F.col("kafka_ingest_time"), f"{FLAT_SCHEMA}, broken_rules string"
+        self.clean = BatchTable(warehouse, "accepted_pings", FLAT_SCHEMA, sent)
+        self.quarantine = BatchTable(warehouse, "quarantined_pings", explained, sent)
+        self._window_start = floor_time(sent, window_seconds)
         self._windows = MergeTable(
             warehouse.spark,
             warehouse.folder("error_rates"),

@@ -15,10 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hailwind.plans.fleet.raw import landed_fields
 from hailwind.plans.posts.messages import Malformed, MalformedPostError
-from hailwind.plans.posts.scoring import LexiconScorer
+from hailwind.plans.posts.scoring import (
+    FunctionScorer,
+    LexiconScorer,
+    Scorer,
+    ScorerFactory,
+    strongest_word,
+)
 from hailwind.session import scratch_folder
-from hailwind.sources.batch_tables import BatchSink, BatchTable
+from hailwind.sources.batch_tables import INGEST_DATE, BatchSink, BatchTable
 from hailwind.sources.parquet import read_table, stream_parquet, table_path
+from hailwind.sources.topics import MESSAGE_ID, FolderTopic
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming import landing, ping_tables, sentiment
 from hailwind.streaming.quality_monitor import QualityMonitor
@@ -69,10 +76,25 @@ def speed_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sentiment job on the post topic, and return its results table."""
-    results = sentiment.results_table(Warehouse.scratch(spark))
-    messages, scorer = _stream(spark, data_dir, "post_topic"), _scorer(spark, data_dir)
-    sentiment.start_scoring(messages, scorer, results, _new_run(spark)).awaitTermination()
-    return results.read()
+    return _scored_topic(spark, data_dir, _scorer(spark, data_dir))
+
+
+def sentiment_stream_prepared_scorer(
+    spark: SparkSession, data_dir: str, factory: ScorerFactory | None = None
+) -> DataFrame:
+    """Score the post topic with a function that is set up once per task; by default by peak word."""
+    factory = factory or strongest_word(table_path(data_dir, "sentiment_lexicon"))
+    results = _scored_topic(spark, data_dir, FunctionScorer(factory=factory))
+    return results.select(*MESSAGE_ID, "sentiment_score")
+
+
+def sentiment_bounded_catch_up(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
+    """Work off the post topic in batches of bounded size, and say which batch stored each post."""
+    results, run = sentiment.results_table(Warehouse.scratch(spark)), _new_run(spark)
+    topic = FolderTopic(spark, table_path(data_dir, "post_topic"))
+    messages = topic.stream(run.progress_folder, max_messages=limit)
+    sentiment.start_scoring(messages, _scorer(spark, data_dir), results, run).awaitTermination()
+    return results.read(with_batches=True).select(*MESSAGE_ID, "sentiment_score", "batch_no")
 
 
 def sentiment_window_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +104,9 @@ def sentiment_window_average_stream(spark: SparkSession, data_dir: str) -> DataF
 
 
 def sentiment_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean score per 10 seconds, each appended for good once a minute has passed it."""
-    messages, scorer = _stream(spark, data_dir, "post_topic"), _scorer(spark, data_dir)
-    windows = sentiment.closed_window_averages(messages, scorer, patience="1 minute")
-    folder = scratch_folder(spark)
-    _new_run(spark).writer(windows).start(folder, format="parquet").awaitTermination()
-    return spark.read.schema(windows.schema).parquet(folder)
+    """The mean score per 10 seconds, closed for good after a minute; open and late posts apart."""
+    table = sentiment.ClosedWindows(Warehouse.scratch(spark), _scorer(spark, data_dir))
+    return _fill(table, _stream(spark, data_dir, "post_topic"))
 
 
 def sentiment_cadence_summary(
@@ -102,7 +121,7 @@ def sentiment_cadence_summary(
         job.processAllAvailable()
     finally:
         job.stop()
-    return summaries.read(with_batches=True).drop("reader_id")
+    return summaries.read(with_batches=True).drop("reader_id", INGEST_DATE)
 
 
 def post_malformed_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +133,13 @@ def post_malformed_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [_policy_outcome(p, jobs[p], tables[p]) for p in Malformed])
 
 
+def _scored_topic(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
+    results = sentiment.results_table(Warehouse.scratch(spark))
+    messages = _stream(spark, data_dir, "post_topic")
+    sentiment.start_scoring(messages, scorer, results, _new_run(spark)).awaitTermination()
+    return results.read()
+
+
 def _policy_outcome(policy: Malformed, job: StreamingQuery, table: BatchTable) -> DataFrame:
     failed = False
     try:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from hailwind.sources.batch_tables import Batch
-from hailwind.sources.files import StoragePath
+from hailwind.operators.caching import cached
+from hailwind.operators.sequences import with_running_totals
+from hailwind.sources.files import ChangingNote, StoragePath
+from hailwind.sources.table_folder import Batch
+from hailwind.sources.topics import MESSAGE_ID, batch_limit
 
 LIVE_CADENCE = "10 seconds"
 
@@ -26,12 +32,6 @@ class Run:
     progress_folder: str
     cadence: str | None = None
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer with this run's trigger and progress folder, still without a sink."""
-        trigger = {"processingTime": self.cadence} if self.cadence else {"availableNow": True}
-        writer = rows.writeStream.trigger(**trigger)
-        return writer.option("checkpointLocation", self.progress_folder)
-
 
 def start_stream(
     rows: DataFrame, run: Run, store: Callable[[DataFrame, Batch], None]
@@ -39,17 +39,27 @@ def start_stream(
     """Call ``store`` for each batch that has rows, and save the progress after it has returned.
 
     If ``store`` raises an error, the stream stops, and the next start offers the same batch again.
+    A micro-batch with more messages than its topic was asked for is cut into ranges of offsets,
+    each of which is a batch with a number of its own.
     """
-    note = StoragePath(rows.sparkSession, run.progress_folder) / "reader.json"
-    if not note.exists():
-        note.write_note(uuid.uuid4().hex)
-    reader_id = note.read_note()
-
-    def handle(batch_rows: DataFrame, number: int) -> None:
-        if not batch_rows.isEmpty():
-            store(batch_rows, Batch(reader_id, number))
-
-    return run.writer(rows).foreachBatch(handle).start()
+    progress = StoragePath(rows.sparkSession, run.progress_folder)
+    reader = progress / "reader.json"
+    if not reader.exists():
+        reader.write_note(uuid.uuid4().hex)
+    reader_id, limit, note = reader.read_note(), batch_limit(rows), ChangingNote(progress, "cuts")
+
+    def handle(micro_batch: DataFrame, number: int) -> None:
+        if micro_batch.isEmpty():
+            return
+        with cached(micro_batch) if limit else nullcontext():
+            first_number, cuts = _planned_cuts(note, micro_batch, number, limit)
+            edges = [F.lit(False), *(_lies_before(*cut) for cut in cuts), F.lit(True)]
+            for batch_no, (start, end) in enumerate(itertools.pairwise(edges), first_number):
+                store(micro_batch.where(~start & end), Batch(reader_id, batch_no))
+
+    trigger = {"processingTime": run.cadence} if run.cadence else {"availableNow": True}
+    writer = rows.writeStream.trigger(**trigger).option("checkpointLocation", run.progress_folder)
+    return writer.foreachBatch(handle).start()
 
 
 def spread(batch_rows: DataFrame) -> DataFrame:
@@ -62,3 +72,28 @@ def spread(batch_rows: DataFrame) -> DataFrame:
     cores = batch_rows.sparkSession.sparkContext.defaultParallelism
     is_narrow = 2 * batch_rows.rdd.getNumPartitions() < cores
     return batch_rows.hint("rebalance") if is_narrow else batch_rows
+
+
+def _planned_cuts(
+    note: ChangingNote, messages: DataFrame, number: int, limit: int | None
+) -> tuple[int, list[list[int]]]:
+    """A micro-batch's first batch number, and the partition and offset of each further batch.
+
+    The plan is saved before anything is stored, so a retry cuts alike even under another limit.
+    """
+    plan = note.read() or {"micro_batch": -1, "first_number": -1, "cuts": []}
+    if plan["micro_batch"] != number:
+        first_number = plan["first_number"] + len(plan["cuts"]) + number - plan["micro_batch"]
+        cuts = []
+        if limit and messages.count() > limit:
+            ids = messages.select(*MESSAGE_ID, F.lit(1).alias("place"))
+            placed, before = with_running_totals(ids, MESSAGE_ID, ["place"]), F.col("place") - 1
+            cuts = placed.where((before > 0) & (before % limit == 0)).drop("place").collect()
+        plan = {"micro_batch": number, "first_number": first_number, "cuts": sorted(map(list, cuts))}
+        note.write(plan)
+    return plan["first_number"], plan["cuts"]
+
+
+def _lies_before(partition: int, offset: int) -> Column:
+    own_partition, own_offset = map(F.col, MESSAGE_ID)
+    return (own_partition < partition) | ((own_partition == partition) & (own_offset < offset))

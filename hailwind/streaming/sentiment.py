@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailwind.functions.times import as_instant, as_utc, utc_now
+from hailwind.functions.times import MINUTE, seconds, utc_now
 from hailwind.operators.caching import cached, evaluated_once
 from hailwind.plans.posts import reports
 from hailwind.plans.posts.messages import POST_SCHEMA, Malformed, apply_policy, parse_messages
 from hailwind.plans.posts.scoring import Scorer
-from hailwind.sources.batch_tables import Batch, BatchSink, BatchTable
+from hailwind.sources.batch_tables import BatchSink, BatchTable
 from hailwind.sources.merge_table import MergeTable, by_day
+from hailwind.sources.table_folder import Batch
+from hailwind.sources.topics import MESSAGE_ID
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming.runner import Run, spread, start_stream
 
 RESULTS_TABLE = "sentiment_results"
 
+_TOTALS_SCHEMA = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, post_count bigint, "
+    "score_sum decimal(38, 12)"
+)
+
 
 def parsed_posts_table(warehouse: Warehouse, table: str = "parsed_posts") -> BatchTable:
     """Declare the table for :func:`start_parsing`."""
@@ -27,13 +36,13 @@ def parsed_posts_table(warehouse: Warehouse, table: str = "parsed_posts") -> Bat
 def results_table(warehouse: Warehouse, table: str = RESULTS_TABLE) -> BatchTable:
     """Declare the table for :func:`start_scoring`."""
     schema = f"{POST_SCHEMA}, sentiment_score double, processed_at timestamp_ntz"
-    return BatchTable(warehouse, table, schema)
+    return BatchTable(warehouse, table, schema, F.col("processed_at"))
 
 
 def batch_summary_table(warehouse: Warehouse, table: str = "sentiment_by_batch") -> BatchTable:
     """Declare the table for :func:`start_batch_summaries`."""
     schema = "processed_at timestamp_ntz, post_count bigint, avg_sentiment double"
-    return BatchTable(warehouse, table, schema)
+    return BatchTable(warehouse, table, schema, F.col("processed_at"))
 
 
 def score_messages(messages: DataFrame, scorer: Scorer) -> DataFrame:
@@ -87,13 +96,9 @@ class WindowAverages:
         self._width = width
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        def add_up(totals: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in ("post_count", "score_sum"))
-            return totals.groupBy("window_start", "window_end").agg(*sums)
-
         scores = _timed_scores(spread(rows), self._scorer)
         with cached(reports.window_totals(scores, self._width)) as totals:
-            self._table.merge(totals, add_up, batch)
+            self._table.merge(totals, _add_up, batch)
 
     def read(self) -> DataFrame:
         return reports.window_averages(self._table.read())
@@ -104,28 +109,72 @@ def read_window_averages(spark: SparkSession, path: str) -> DataFrame:
     return reports.window_averages(_window_table(spark, path).read())
 
 
-def closed_window_averages(
-    messages: DataFrame, scorer: Scorer, patience: str, width: str = "10 seconds"
-) -> DataFrame:
-    """A stream of final window averages, for sinks that can append but not update.
+class ClosedWindows:
+    """Window averages that are appended once and never change, for readers that cannot update.
 
-    A window is emitted once a post has been seen that is ``patience`` newer than its end. Posts
-    that come later still are left out; :class:`WindowAverages` counts them.
+    A window closes at the end of the batch that brings a post ``patience_seconds`` newer than its
+    end. A post for a closed window goes to the table ``late_posts``, so none is lost.
     """
-    scores = _timed_scores(messages, scorer).withColumn(
-        "tweet_timestamp", as_instant(F.col("tweet_timestamp"))
-    )
-    totals = reports.window_totals(scores.withWatermark("tweet_timestamp", patience), width)
-    bounds = {name: as_utc(F.col(name)) for name in ("window_start", "window_end")}
-    return reports.window_averages(totals).withColumns(bounds)
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        scorer: Scorer,
+        patience_seconds: int = MINUTE,
+        width: str = "10 seconds",
+    ) -> None:
+        late_schema = "msg_partition int, msg_offset bigint, tweet_timestamp timestamp_ntz"
+        self.late = BatchTable(warehouse, "late_posts", f"{late_schema}, sentiment_score double")
+        self.closed = BatchTable(warehouse, "closed_windows", _TOTALS_SCHEMA)
+        self._open = MergeTable(
+            warehouse.spark,
+            warehouse.folder("open_windows"),
+            f"{_TOTALS_SCHEMA}, closed_until timestamp_ntz",
+        )
+        self._scorer = scorer
+        self._patience = seconds(patience_seconds)
+        self._width = width
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        """The open windows are switched last, so a retry judges the batch by the same state."""
+        waiting = self._open.read()
+        closed_before = waiting.select(F.max("closed_until")).scalar()
+        with cached(_timed_scores(spread(rows), self._scorer)) as scores:
+            placed = scores.withColumn("window", F.window("tweet_timestamp", self._width))
+            is_late = F.coalesce(F.col("window.end") <= closed_before, F.lit(False))
+            self.late.write(placed.where(is_late), batch)
+
+            newest = scores.select(F.max("tweet_timestamp")).scalar()
+            closed_until = F.greatest(closed_before, newest - self._patience)
+            closes = F.col("window_end") <= closed_until
+            totals = reports.window_totals(placed.where(~is_late).drop("window"), self._width)
+            self.closed.write(_add_up(totals.union(waiting.select(totals.columns))).where(closes), batch)
+
+            def still_open(windows: DataFrame) -> DataFrame:
+                return _add_up(windows).where(~closes).withColumn("closed_until", closed_until)
+
+            self._open.merge(totals, still_open, batch)
+
+    def read(self) -> DataFrame:
+        """Averages per window and ``status``: 'closed', 'open' or 'late'. They cover all timed posts."""
+        parts = {
+            "closed": self.closed.read(),
+            "open": self._open.read().drop("closed_until"),
+            "late": reports.window_totals(self.late.read(), self._width),
+        }
+        averages = (reports.window_averages(t).withColumn("status", F.lit(s)) for s, t in parts.items())
+        return reduce(DataFrame.union, averages)
 
 
 def _window_table(spark: SparkSession, path: str) -> MergeTable:
-    bounds = "window_start timestamp_ntz, window_end timestamp_ntz"
-    schema = f"{bounds}, post_count bigint, score_sum decimal(38, 12)"
-    return MergeTable(spark, path, schema, by_day("window_start"))
+    return MergeTable(spark, path, _TOTALS_SCHEMA, by_day("window_start"))
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("post_count", "score_sum"))
+    return totals.groupBy("window_start", "window_end").agg(*sums)
 
 
 def _timed_scores(messages: DataFrame, scorer: Scorer) -> DataFrame:
     scored = score_messages(messages, scorer)
-    return evaluated_once(scored.select("tweet_timestamp", "sentiment_score"))
+    return evaluated_once(scored.select(*MESSAGE_ID, "tweet_timestamp", "sentiment_score"))

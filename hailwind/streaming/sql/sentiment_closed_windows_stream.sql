@@ -1,6 +1,5 @@
--- The ten-second windows that ended at least a minute before the newest post was written.
--- A watermark starts in 1970, so anything earlier is late from the outset.
-SELECT *
+-- Windows are closed if they ended at least a minute before the newest post was written.
+-- This is the result for a topic that arrives as one batch, in which no post is late.
+SELECT *, IF(window_end <= (SELECT max(tweet_timestamp) - INTERVAL 1 MINUTE
+                            FROM {{post_parse_messages}}), 'closed', 'open') AS status
 FROM {{sentiment_window_average_stream}}
-WHERE window_end <= (SELECT max(tweet_timestamp) - INTERVAL 1 MINUTE FROM {{post_parse_messages}})
-  AND window_end > TIMESTAMP '1970-01-01'

@@ -1,13 +1,17 @@
 """The commands, chained as a data team would chain them."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from hailwind.catalog import all_queries
 from hailwind.cli import main
 from hailwind.plans.fleet.clean_table import MergedCleanPings
-from hailwind.plans.orders.order_table import OrderTable
+from hailwind.plans.orders.order_table import OrderHistory, OrderTable
 from hailwind.sources.evolving_table import EvolvingTable
 from hailwind.sources.topics import FolderTopic
+from hailwind.sources.warehouse import UnknownTableError
 from hailwind.sql_files import load_sql
 from hailwind.streaming.ping_tables import LatestPositions
 from hailwind.streaming.sentiment import read_window_averages
@@ -66,12 +70,49 @@ def test_stored_tables_can_be_queried_without_their_catalog(hailwind, spark, war
     statement += "SELECT count(*), max(speed_mph) FROM {0}.clean_pings"
     fresh = f"{warehouse.namespace}_fresh"
     options = f"--warehouse {warehouse.location} --namespace {fresh} --output {tmp_path}/out"
-    using = ["--using", "raw_pings", "clean_pings"]
+    using = ["--using", "flat_pings", "clean_pings"]
     main(["sql", statement.format(fresh), *options.split(), *using], spark)
     expected = spark.sql(statement.format(warehouse.namespace))
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
+def test_another_application_refreshes_and_validates_without_writing(
+    hailwind, spark, warehouse, tmp_path, capsys
+):
+    def files():
+        folder = Path(warehouse.location.removeprefix("file:"))
+        return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+    topic = "--topic {data}/gps_topic.parquet"
+    hailwind(f"fleet-monitor {topic} {{warehouse}} --progress {{tmp}}/p --max-messages 150")
+    hailwind("compact {warehouse} --target-mb 64")
+    before, fresh = files(), f"--warehouse {warehouse.location} --namespace {warehouse.namespace}_b"
+    capsys.readouterr()
+    hailwind(f"dashboard {fresh}")
+    lines = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    (figures,) = [line for line in lines if line["panel"] == "figures"]
+    assert figures["total_pings"] == warehouse.read("raw_pings").count()
+    assert figures["clean_pings"] == sum(line["panel"] == "map" for line in lines)
+
+    rules = [{"expectation": "between", "column": "speed_mph", "high": 30}]
+    (tmp_path / "slow.json").write_text(json.dumps(rules))
+    hailwind(f"validate flat_pings {fresh} --suite {{tmp}}/slow.json --output {{tmp}}/report")
+    fast = warehouse.read("flat_pings").where("speed_mph > 30").count()
+    expected = [("speed_mph", "between", figures["total_pings"], fast, False, False)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), expected)
+    with pytest.raises(ValueError, match="names .*fare_amount"):
+        hailwind(f"validate clean_pings {fresh} --suite trips")
+    with pytest.raises(UnknownTableError, match="misspelled"):
+        hailwind(f"dashboard {fresh} --clean misspelled")
+
+    hailwind(f"reconcile {topic} {fresh} --output {{tmp}}/audit")
+    assert set(column(spark.read.parquet(f"{tmp_path}/audit"), "status")) == {"stored", "undecodable"}
+    hailwind(f"leftovers --table {warehouse.folder('raw_pings')}")
+    unused, in_use = capsys.readouterr().out.split(), warehouse.read("raw_pings").inputFiles()
+    assert unused and not any(old.removeprefix("file:") in file for old in unused for file in in_use)
+    assert files() == before
+
+
 def test_a_further_schema_lands_with_its_own_fields(hailwind, spark, warehouse, tmp_path):
     (tmp_path / "third.avsc").write_text('{"fields": [{"name": "driver_id", "type": "long"}]}')
     FolderTopic(spark, f"{tmp_path}/topic").mirror(messages(spark, [ping_bytes(schema_id=3)]))
@@ -109,7 +150,7 @@ def test_posts_go_from_a_table_through_the_topic_to_their_scores(hailwind, data,
 def test_the_post_topic_is_parsed_averaged_and_exported(
     hailwind, spark, data, warehouse, tmp_path, monkeypatch
 ):
-    hailwind("mirror-topic --topic {data}/post_topic.parquet --into {tmp}/t --file-messages 200")
+    hailwind("mirror-topic --topic {data}/post_topic.parquet --into {tmp}/t")
     topic, policy = "--topic {tmp}/t", "--malformed drop --max-messages 200"
     hailwind(f"parse-posts {topic} {{warehouse}} --progress {{tmp}}/a {policy}")
     batches = column(warehouse.read("parsed_posts").groupBy("batch_no").count(), "count")
@@ -135,6 +176,8 @@ def test_orders_are_extracted_and_merged(hailwind, spark, data, tmp_path):
     hailwind("merge-orders --extract {tmp}/extract --table {tmp}/orders")
     orders = count("api_extract_to_parquet", data, "DISTINCT order_id")
     assert OrderTable(spark, f"{tmp_path}/orders").read().count() == orders
+    hailwind("merge-orders --extract {tmp}/extract --table {tmp}/history --history")
+    assert 0 < OrderHistory(spark, f"{tmp_path}/history").read().where("version_no = 1").count() <= orders
 
 
 def test_trips_are_checked_loaded_and_modelled(hailwind, data, warehouse):
@@ -144,3 +187,19 @@ def test_trips_are_checked_loaded_and_modelled(hailwind, data, warehouse):
     trips = f"--trips {warehouse.location}/trips"
     hailwind(f"build-marts {trips} --zones {{data}}/taxi_zones.parquet {{warehouse}}")
     assert_matches_sql(warehouse.read("daily_borough_trips"), load_sql("trip_layered_marts"), data)
+
+
+def test_a_strict_trip_load_stores_all_or_nothing(hailwind, spark, data, warehouse, tmp_path):
+    spark.read.parquet(f"{data}/taxi_trips.parquet").limit(999).write.parquet(f"{tmp_path}/few")
+    places = "--zones {data}/taxi_zones.parquet {warehouse} --strict"
+    with pytest.raises(ValueError, match="only 999 rows"):
+        hailwind(f"load-trips --trips {{tmp}}/few {places}")
+    assert not any(Path(warehouse.location.removeprefix("file:")).iterdir())
+
+    for _ in range(2):
+        hailwind(f"load-trips --trips {{data}}/taxi_trips.parquet {places}")
+    assert_matches_sql(warehouse.read("trips_by_hour"), load_sql("trip_hourly_stats"), data)
+    assert_matches_sql(warehouse.read("trip_file_profile"), load_sql("trip_table_profile"), data)
+    stored = warehouse.read("trips").count() + warehouse.read("quarantined_trips").count()
+    assert stored == count("trips_without_nan", data)
+    assert len(warehouse.read("trips").where("pickup_date = '2024-02-01'").inputFiles()) == 1

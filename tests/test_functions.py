@@ -47,7 +47,7 @@ def test_iso_text_has_six_fraction_digits_or_none(spark):
 
 
 def test_a_time_survives_the_trip_through_an_instant(spark):
-    round_trip = times.as_utc(times.as_instant(F.col(VALUE)))
+    round_trip = times.as_utc(times.iso_text(F.col(VALUE), "Z").cast("timestamp_ltz"))
     check(spark, "timestamp_ntz", round_trip, {IN_CLOCK_CHANGE: IN_CLOCK_CHANGE})
 
 
@@ -59,6 +59,9 @@ def test_only_iso_dates_with_times_are_read(spark):
         "2024-03-09T21:30:00.12-0500": IN_CLOCK_CHANGE,
         "2024-03-10T03:30+01": datetime(2024, 3, 10, 2, 30),
         "2024-03-10T02:30": datetime(2024, 3, 10, 2, 30),
+        "2024-03-10T02:30:00,12": IN_CLOCK_CHANGE,
+        "20240310T023000Z": datetime(2024, 3, 10, 2, 30),
+        "20240310T080000,12+0530": IN_CLOCK_CHANGE,
     }
     unreadable = [None, "", "now", "2024", "2024-03-10", "2024-02-30T00:00:00", "1710037800"]
     unreadable += ["2024-03-10T02:30:00+99:00", "2024-03-10T02:30:00 CET", "2024-03-10T02:30:00\n"]
@@ -110,6 +113,9 @@ def test_text_fields_need_exactly_one_object(spark):
         ' {"a": "\\u00e9\\n"}\n': ("é\n",),
         '{"a": 1, "a": {"z": [1, true], "b": null}}': ('{"z":[1,true],"b":null}',),
         '{"a": 1, "a": null}': (None,),
+        '{"a" : 12345678.5, "b": {"a": 2.50}}': ("12345678.5",),
+        '{"a": 1e400}': ("1e400",),
+        '{"a": "1.5"}': ("1.5",),
         '{"A": 1, "b": {"a": 2}, "corrupt": 3, "_seal": 4}': (None,),
     }
     parsed = json_values.parse_text_fields(F.col(VALUE), ["a"])
@@ -117,10 +123,10 @@ def test_text_fields_need_exactly_one_object(spark):
 
 
 def test_variant_objects_need_exactly_one_object(spark):
-    json_values.allow_repeated_names(spark)
     objects = {" {} ": "{}", '{"a": 1, "a": {"b": 2, "b": 3}}': '{"a":{"b":3}}'}
     parsed = F.to_json(json_values.parse_object(F.col(VALUE)))
-    check(spark, "string", parsed, objects | dict.fromkeys(NOT_ONE_OBJECT))
+    with json_values.repeated_names_allowed(spark):
+        check(spark, "string", parsed, objects | dict.fromkeys(NOT_ONE_OBJECT))
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hailwind.operators import kmeans
 from hailwind.operators.grid_regions import label_regions
 from hailwind.operators.pagerank import pagerank
 from hailwind.plans.fleet.geography import staging_points
@@ -48,13 +49,21 @@ def test_regions_follow_long_winding_chains_across_tiles(spark, tile_bits):
     assert_rows(result, flood_fill(cells))
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 100])
-def test_pagerank_with_dead_ends_and_loops(spark, max_local_edges):
+@pytest.mark.parametrize("damping", [0.3, 0.85])
+def test_pagerank_with_dead_ends_and_loops(spark, damping):
     flows = {(1, 2): 3, (1, 3): 1, (2, 1): 1, (2, 2): 2, (4, 3): 5}
     rows = [(*ends, weight) for ends, weight in flows.items()]
     edges = table(spark, "source long, target long, weight long", rows)
-    ranks = pagerank(edges, damping=0.3, tolerance=1e-10, max_local_edges=max_local_edges)
-    assert_rows(ranks, solve_walk(flows, damping=0.3).items())
+    assert_rows(pagerank(edges, damping, tolerance=1e-10), solve_walk(flows, damping).items())
+    with pytest.raises(RuntimeError, match="not converged"):
+        pagerank(edges, damping, max_steps=1)
+
+
+def test_centres_that_come_round_again_raise_an_error(spark):
+    points = table(spark, "y double, x double, weight long", [(0.0, 0.0, 1), (1.0, 1.0, 1)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="repeat after"):
+        patch.setattr(kmeans.math, "dist", lambda one, other: 1.0)
+        kmeans.find_centres(points, k=1, tolerance=0.01)
 
 
 def test_zone_ranks_are_the_limit_of_the_walk(spark, data_dir):

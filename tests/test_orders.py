@@ -8,9 +8,9 @@ from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
 from hailwind.plans.orders import extract, paging
-from hailwind.plans.orders.order_table import OrderTable
+from hailwind.plans.orders.order_table import OrderHistory, OrderTable
 from hailwind.sources.paged_api import HttpService, LivePages, RecordedPages
-from tests.support import NOON, assert_rows, column, table
+from tests.support import NOON, assert_rows, at, column, table
 
 PAGES = "feed_id long, page_no int, http_status int, response_body string"
 ORDERS = (
@@ -38,6 +38,8 @@ def test_where_and_why_feeds_stop(spark):
         9: [(-1, 200, one)],
     }
     pages = table(spark, PAGES, [(feed, *page) for feed, rows in feeds.items() for page in rows])
+    pages = paging.parse_pages(pages)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     status = paging.feed_status(pages)
     expected = [
         (1, 3, "no_results", False, 3, 2),
@@ -58,7 +60,8 @@ def test_where_and_why_feeds_stop(spark):
 def test_a_feed_longer_than_a_block_is_followed_to_its_first_hole(spark):
     numbers = {1: range(1, 9000), 2: [*range(1, 4096), *range(4097, 5000)], 3: range(4096, 4099)}
     rows = [(feed, page, 200, body(1, 2)) for feed, pages in numbers.items() for page in pages]
-    status = paging.feed_status(table(spark, PAGES, rows)).drop("stop_reason", "failed")
+    pages = paging.parse_pages(table(spark, PAGES, rows))
+    status = paging.feed_status(pages).drop("stop_reason", "failed")
     assert_rows(status, [(1, 9000, 2 * 8999, 0), (2, 4096, 2 * 4095, 903), (3, 1, 0, 3)])
 
 
@@ -81,6 +84,7 @@ def test_the_extract_holds_every_field_without_loss(spark, tmp_path):
         "order_id": "variant",
         "status": "variant",
         "Status_2": "bigint",
+        "record": "variant",
     }
     blank = [(1, 1, number, *[None] * 5) for number in (2, 3, 4)]
     assert_rows(extract.order_fields(written), [(1, 1, 1, 2**53 + 1, 3, "new", 7.0, None), *blank])
@@ -132,8 +136,8 @@ def test_live_paging_asks_once_for_each_page_up_to_the_end(spark, tmp_path):
     source = LivePages(service, feeds, connections=3, range_pages=2)
     written = extract.write_extract(source, str(tmp_path / "extract"))
     expected = [(feed, page, 1, page) for feed in (2, 13) for page in range(1, feed + 1)]
-    assert_rows(written, expected)
-    failed = spark.read.parquet(str(tmp_path / "extract" / "feeds")).where("failed")
+    assert_rows(written.drop("record"), expected)
+    failed = extract.read_feeds(spark, str(tmp_path / "extract")).where("failed")
     assert column(failed, "feed_id", order="feed_id") == [3, 4]
     requests_made = asked.read_text().splitlines()
     assert len(requests_made) == len(set(requests_made)) <= (1 + 3 + 2 + 2 + 14) + 3 * 2
@@ -155,3 +159,35 @@ def test_the_newest_order_wins_whatever_the_order_of_loads(spark, tmp_path):
             assert orders.merge(table(spark, ORDERS, load)) == (1 if load is first else 0)
         expected = [(10, None, "done", None, NOON, 1), (11, 5, "late in page", 9.0, None, 2)]
         assert_rows(orders.read(), expected)
+
+
+def test_a_very_wide_record_is_extracted_and_merged_whole(spark, tmp_path):
+    wide = {f"field{n}": n for n in range(5000)} | {"order_id": 7, "status": "done"}
+    pages = RecordedPages(table(spark, PAGES, [(1, 1, 200, body(wide, {"order_id": 8}))]))
+    written = extract.write_extract(pages, str(tmp_path / "extract"))
+    assert written.where("order_id = 7").first().record.toPython() == wide
+    orders = OrderTable(spark, str(tmp_path / "orders"))
+    orders.merge(extract.order_fields(written))
+    assert_rows(orders.read().select("order_id", "status"), [(7, "done"), (8, None)])
+
+
+def test_a_late_record_splits_a_version(spark, tmp_path, tiny_slices):
+    def load(feed, *records):
+        rows = [
+            (feed, 1, n, order, None, status, 9.0, "unreadable" if hour is None else at(hour * 3600).isoformat())
+            for n, (order, hour, status) in enumerate(records)
+        ]
+        return table(spark, ORDERS, rows)
+
+    first = load(2, (1, 0, "new"), (1, 2, "new"), (1, 3, "done"), (2, 0, None), (2, None, "x"))
+    second = load(1, (1, 1, "held"), (1, 3, "lower feed"), (2, 1, None), (None, 1, "x"))
+    history = OrderHistory(spark, str(tmp_path))
+    assert [history.merge(rows) for rows in (first, second, first)] == [1, 1, 1]
+    expected = [
+        (1, 1, "new", at(0), at(3600)),
+        (1, 2, "held", at(3600), at(7200)),
+        (1, 3, "new", at(7200), at(10_800)),
+        (1, 4, "done", at(10_800), None),
+        (2, 1, None, at(0), None),
+    ]
+    assert_rows(history.read().drop("driver_id", "fare_amount"), expected)

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailwind.plans.posts import classifier, queries, reports
-from hailwind.plans.posts.full_rules import full_rule_scorer, read_word_list
 from hailwind.plans.posts.messages import parse_messages
 from hailwind.plans.posts.scoring import FunctionScorer, LexiconScorer, sentiment_label
+from hailwind.plans.posts.symbols import SymbolAwareScorer, read_word_list
+from hailwind.session import session_setting
 from hailwind.sources.parquet import read_table
 from hailwind.sql_files import load_sql
 from tests.support import NOON, assert_matches_sql, assert_rows, column, messages, run_sql, table
@@ -92,7 +93,7 @@ def test_random_texts_score_as_by_hand(spark, lexicon, max_inline_terms):
     assert scores(spark, scorer, *texts) == [score_by_hand(text) for text in texts]
 
 
-def test_the_full_rules_read_symbols_idioms_and_questions(spark, lexicon):
+def test_symbols_idioms_and_questions_count(spark, lexicon):
     totals = {
         None: 0,
         "not very good": 2.293 * -0.74,
@@ -109,13 +110,13 @@ def test_the_full_rules_read_symbols_idioms_and_questions(spark, lexicon):
         "bad???": -2.54,
         "good?????!": 2 + 0.96 + 0.292,
     }
-    assert scores(spark, full_rule_scorer(lexicon), *totals) == list(map(squeezed, totals.values()))
+    assert scores(spark, SymbolAwareScorer(lexicon), *totals) == list(map(squeezed, totals.values()))
 
 
 def test_a_published_word_list_overrides_the_extra_terms(spark, tmp_path):
     path = tmp_path / "words.txt"
     path.write_text(':)\t1.0\t0.5\t[1, 1]\n(-:\t3.0\t0.5\t[3, 3]\nOK\t1.5\t0\t[]\n"\t0.0\t0\t[]\n')
-    scorer = full_rule_scorer(read_word_list(spark, str(path)))
+    scorer = SymbolAwareScorer(read_word_list(spark, str(path)))
     assert scores(spark, scorer, ":)", "(-: ok") == [squeezed(1.0), squeezed(4.5)]
 
 
@@ -124,6 +125,37 @@ def test_a_custom_scorer_never_sees_null_or_empty_text(spark):
     assert scores(spark, scorer, None, "", " ", "a\n\0é") == [0.0, 0.0, 1.0, 0.25]
 
 
+def test_a_word_list_may_have_any_number_of_terms_and_phrases(spark, lexicon):
+    term = "IF(id < 6000, concat('top of list', id), concat('word', id))"
+    large = spark.range(60_000).selectExpr(f"{term} term", "'valence' term_kind", "id / 20000 valence")
+    texts = ["Top of list5000, top of", "not word50000 :)", None]
+    found = scores(spark, SymbolAwareScorer(lexicon.union(large)), *texts)
+    assert found == [squeezed(0.25), squeezed(-0.74 * 4.5), 0]
+
+
+def test_a_factory_runs_once_per_task(spark, tmp_path):
+    def factory():
+        with (tmp_path / "runs").open("a") as runs:
+            runs.write("x")
+        return len
+
+    texts = spark.range(0, 60, 1, 3).selectExpr("repeat('a', id) AS tweet_text")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"):
+        found = column(FunctionScorer(factory=factory).score(texts), "sentiment_score")
+    assert (found, (tmp_path / "runs").read_text()) == (list(range(60)), "xxx")
+
+
+def test_the_classifier_learns_a_rare_word_among_very_many(spark):
+    chatter = spark.range(600).select(
+        F.expr("array_join(transform(sequence(1, 1000), n -> concat('w', id div 2, 'x', n)), ' ')"),
+        F.lit("neutral"),
+    )
+    rare = [("zonky", "positive"), ("", "neutral"), ("blargh", "negative")]
+    model = classifier.train(table(spark, "tweet_text string, human_label string", rare).union(chatter))
+    predicted = classifier.predict(model, posts(spark, ["zonky", "blargh"]))
+    assert column(predicted, "predicted_label", order="post_id") == ["positive", "negative"]
+
+
 def test_labels_include_their_thresholds(spark):
     given = table(spark, "score double", [(0.05,), (0.0499,), (-0.05,)])
     labels = given.select(sentiment_label(F.col("score")).alias("label"))

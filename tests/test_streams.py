@@ -1,16 +1,18 @@
 """Streams give the batch answer whatever the batches, the order of arrival and the stops."""
 
 import time
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from hailwind.plans.fleet.raw import RAW_SCHEMA, RAW_TABLE, landed_fields
+from hailwind.plans.fleet.raw import landed_fields, raw_table
 from hailwind.plans.posts.messages import Malformed
 from hailwind.plans.posts.scoring import LexiconScorer
-from hailwind.sources.batch_tables import Batch, BatchTable
 from hailwind.sources.parquet import read_table, stream_parquet
+from hailwind.sources.table_folder import Batch
 from hailwind.sources.topics import FolderTopic
 from hailwind.sql_files import load_sql
 from hailwind.streaming import landing, ping_tables, queries, sentiment
@@ -176,7 +178,7 @@ def test_a_backfill_lands_only_what_the_table_lacks(spark, topic, warehouse, run
         job.start(topic.stream(run.progress_folder), run).awaitTermination()
 
     land([ping_bytes(), ping_bytes(), None], 0)
-    BatchTable(warehouse, RAW_TABLE, RAW_SCHEMA, replace=True)
+    raw_table(warehouse, replace=True)
     land([ping_bytes()], 3)
     assert column(landed_fields(job.raw.read()), "msg_offset") == [3]
     job.start_backfill(topic, Run(str(tmp_path / "replay"))).awaitTermination()
@@ -256,13 +258,40 @@ def test_batch_summaries_cover_every_message(spark, sample_dir):
     assert_matches_sql(summary.select("post_count", "avg_sentiment"), sql, sample_dir)
 
 
-def test_closed_windows_are_final(spark, topic, run, scorer, tmp_path):
-    folder = str(tmp_path / "windows")
+@pytest.mark.parametrize(("scale", "limit"), [("sf0.001", 70), ("sf0.1", 10_000)])
+def test_catching_up_keeps_the_limit_the_order_and_the_scores(spark, data_root, scale, limit):
+    folder = str(data_root / scale)
+    result = queries.sentiment_bounded_catch_up(spark, folder, limit)
+    sql = f"SELECT msg_partition, msg_offset, sentiment_score FROM ({load_sql('scored_messages')})"
+    assert_matches_sql(result.drop("batch_no"), sql, folder)
+    batches = [(row.msg_partition, row.batch_no) for row in sorted(result.collect())]
+    assert batches == sorted(batches)
+    sizes = Counter(number for _, number in batches)
+    assert len(sizes) > 1 and max(sizes.values()) <= limit
+
+
+def test_closed_windows_are_final_and_late_posts_are_kept(spark, warehouse, scorer, tmp_path):
     arrivals = [[post("good", 1), post("", 9), post("good", 75)], [post("", 2), post("", 200)]]
-    for number, values in enumerate(arrivals):
-        topic.mirror(messages(spark, [*values, None], first_offset=10 * number))
-        arriving = topic.stream(run.progress_folder)
-        stream = sentiment.closed_window_averages(arriving, scorer, "1 minute")
-        run.writer(stream).start(folder, format="parquet").awaitTermination()
-    expected = [(at(0), at(10), 2, GOOD / 2), (at(70), at(80), 1, GOOD)]
-    assert_rows(spark.read.parquet(folder), expected)
+    loads = [messages(spark, [*values, None], 10 * n) for n, values in enumerate(arrivals)]
+    stored = deliver(loads, lambda: sentiment.ClosedWindows(warehouse, scorer), tmp_path)
+    expected = [
+        (at(0), at(10), 2, GOOD / 2, "closed"),
+        (at(70), at(80), 1, GOOD, "closed"),
+        (at(200), at(210), 1, 0.0, "open"),
+        (at(0), at(10), 1, 0.0, "late"),
+    ]
+    assert_rows(stored.read(), expected)
+    assert column(stored.late.read(), "msg_offset") == [10]
+
+
+def test_closed_open_and_late_posts_add_up_under_any_batching(spark, sample_dir, warehouse, tmp_path):
+    scorer = LexiconScorer(read_table(spark, sample_dir, "sentiment_lexicon"), max_inline_terms=0)
+    topic = read_table(spark, sample_dir, "post_topic")
+    loads = [topic.where(F.col("msg_partition") == partition) for partition in range(3)]
+    windows = deliver(loads, lambda: sentiment.ClosedWindows(warehouse, scorer), tmp_path).read()
+    assert set(column(windows, "status")) == {"closed", "open", "late"}
+    mean = F.sum(F.col("avg_sentiment") * F.col("post_count")) / F.sum("post_count")
+    together = windows.groupBy("window_start", "window_end").agg(
+        F.sum("post_count").alias("post_count"), mean.alias("avg_sentiment")
+    )
+    assert_matches_sql(together, load_sql("sentiment_window_average_stream"), sample_dir)

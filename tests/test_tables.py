@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailwind import session
-from hailwind.sources.batch_tables import Batch, BatchTable, ConnectorTable
+from hailwind.sources.batch_tables import BatchTable, ConnectorTable
 from hailwind.sources.evolving_table import EvolvingTable
 from hailwind.sources.files import StoragePath
 from hailwind.sources.merge_table import DistinctTable, MergeTable
-from hailwind.sources.parquet import read_numbered, scan_parquet, write_sorted
+from hailwind.sources.parquet import append_parquet, read_numbered, scan_parquet, write_sorted
+from hailwind.sources.table_folder import Batch
 from hailwind.sources.warehouse import Layer, Warehouse
 from tests.support import assert_rows, column, table
 
@@ -63,6 +64,8 @@ def test_appends_match_columns_by_name_and_replace_empties(spark, warehouse):
     warehouse.append("pairs", table(spark, "a string, b string", [("a1", None)]))
     warehouse.declare("pairs", "a string, b string")
     warehouse.append("pairs", table(spark, "b string, a string", [("b2", "a2")]))
+    with pytest.raises(ValueError, match="Expected the columns"):
+        warehouse.append("pairs", table(spark, "a string, c string", [("a3", "c3")]))
     assert_rows(warehouse.read("pairs"), [("a1", None), ("a2", "b2")])
     warehouse.declare("pairs", "c int", replace=True)
     assert (warehouse.read("pairs").columns, warehouse.read("pairs").count()) == (["c"], 0)
@@ -100,14 +103,20 @@ def leave_behind(rows, folder, subfolder=""):
 
 def test_the_remains_of_a_killed_write_do_not_come_back(spark, warehouse, tmp_path):
     rows = table(spark, COUNTS, [(1, 1)])
-    batches, partition = BatchTable(warehouse, "counts", COUNTS), "reader_id=a/batch_no=0"
-    leave_behind(rows, f"{warehouse.location}/counts", partition)
-    leave_behind(rows, f"{warehouse.location}/counts/{partition}")
+    batches = BatchTable(warehouse, "counts", COUNTS)
+    distinct = DistinctTable(spark, warehouse.folder("distinct"), COUNTS, F.col("day"))
+    warehouse.declare("plain", COUNTS)
+    for folder in list(Path(warehouse.location.removeprefix("file:")).glob("**/")):
+        leave_behind(rows, str(folder))
+    leave_behind(rows, warehouse.folder("distinct"), "part=1")
+    leave_behind(rows, str(tmp_path))
+
     batches.write(rows, Batch("a", 0))
-    distinct = DistinctTable(spark, str(tmp_path), COUNTS, F.col("day"))
-    leave_behind(rows, str(tmp_path), "part=1")
     distinct.add(rows)
-    assert (batches.read().count(), distinct.read().count()) == (1, 1)
+    warehouse.append("plain", rows)
+    append_parquet(rows, str(tmp_path))
+    tables = (batches.read(), distinct.read(), warehouse.read("plain"), spark.read.parquet(str(tmp_path)))
+    assert [stored.count() for stored in tables] == [1, 1, 1, 1]
 
 
 def test_a_connector_table_completes_a_half_written_batch(spark, tmp_path):
@@ -119,23 +128,24 @@ def test_a_connector_table_completes_a_half_written_batch(spark, tmp_path):
     assert_rows(target.read(), [(0, "a", 0), (0, "a", 1), (0, "a", 2), (1, "a", 0)])
 
 
-def test_a_connector_table_without_batch_columns_warns(spark, tmp_path, caplog):
+def test_at_least_once_delivery_must_be_asked_for(spark, tmp_path):
     path = str(tmp_path / "remote")
     table(spark, "ID long", [(9,)]).write.orc(path)
-    target = ConnectorTable(spark, "orc", {"path": path}, key=["id"])
+    with pytest.raises(ValueError, match=r"lacks \['reader_id', 'batch_no'\]"):
+        ConnectorTable(spark, "orc", {"path": path}, key=["id"]).write(spark.range(2), Batch("a", 0))
+    target = ConnectorTable(spark, "orc", {"path": path}, key=["id"], at_least_once=True)
     target.write(spark.range(2), Batch("a", 0))
     assert_rows(target.read(), [(0,), (1,), (9,)])
-    assert "lacks ['reader_id', 'batch_no']" in caplog.text
 
 
 def test_a_merge_rewrites_only_what_it_touches_and_ignores_a_retry(spark, tmp_path):
     target = MergeTable(spark, str(tmp_path), COUNTS, F.col("day"))
     target.merge(table(spark, COUNTS, [(1, 1), (2, 1), (None, 1)]), add_up, Batch("a", 0))
-    untouched = target.read(["1"]).inputFiles()
+    untouched = target.read([1]).inputFiles()
     for number in (1, 1, 2, 3):
         target.merge(table(spark, COUNTS, [(2, 10), (None, 1)]), add_up, Batch("a", number))
     assert_rows(target.read(), [(1, 1), (2, 31), (None, 4)])
-    assert target.read(["1"]).inputFiles() == untouched
+    assert target.read([1]).inputFiles() == untouched
 
 
 def test_a_merge_that_stops_midway_changes_nothing(spark, tmp_path, monkeypatch):
@@ -168,6 +178,11 @@ def test_a_distinct_table_appends_only_new_rows(spark, tmp_path):
     assert_rows(target.read(), [(1, None), (None, 2), (1, 3), (2, 3)])
 
 
+def raw_rows(spark, records):
+    texts = table(spark, "text string", [(json.dumps(record),) for record in records])
+    return texts.selectExpr("parse_json('{}') record_metadata", "parse_json(text) record_content")
+
+
 @pytest.mark.parametrize(
     "batches", [[[0, 1, 2, 3, 4]], [[0], [1], [2], [3, 4]], [[4, 3], [2, 1, 0]]]
 )
@@ -180,10 +195,7 @@ def test_columns_are_added_and_widened_whatever_the_batches(spark, tmp_path, bat
         "no object",
     ]
     for number, chosen in enumerate(batches):
-        texts = table(spark, "text string", [(json.dumps(records[n]),) for n in chosen])
-        rows = texts.selectExpr(
-            "parse_json('{}') AS record_metadata", "parse_json(text) AS record_content"
-        )
+        rows = raw_rows(spark, [records[n] for n in chosen])
         for _ in range(2 if number == 1 else 1):
             EvolvingTable(spark, str(tmp_path)).write(rows, Batch("a", number))
     landed = EvolvingTable(spark, str(tmp_path))
@@ -198,3 +210,23 @@ def test_columns_are_added_and_widened_whatever_the_batches(spark, tmp_path, bat
     ]
     assert_rows(stored, expected)
     assert_rows(landed.describe(), zip(stored.columns, types, [3, 1, 2, 2, 0, 1], [4] * 6))
+
+
+@pytest.mark.parametrize("values", [(1.5, 2**53 + 1, "x"), (2**53 + 1, 1.5, "x"), ("x", 1.5, 2**53 + 1)])
+def test_a_large_integer_survives_any_order_of_widening(spark, tmp_path, values):
+    landed = EvolvingTable(spark, str(tmp_path))
+    for number, value in enumerate(values):
+        landed.write(raw_rows(spark, [{"N": value}]), Batch("a", number))
+    assert column(landed.read(), "n", order="n") == ["1.5", "9007199254740993", "x"]
+
+
+def test_a_very_wide_record_lands_whole(spark, tmp_path):
+    wide = {f"F{n}": [n, n + 0.5, True, "x", None][n % 5] for n in range(5000)}
+    landed = EvolvingTable(spark, str(tmp_path))
+    for number, record in enumerate([{"speed": 1}, wide | {"speed": 1.5}]):
+        landed.write(raw_rows(spark, [record]), Batch("a", number))
+    assert column(landed.read(), "speed", order="speed") == [1.0, 1.5]
+    assert landed.read().where("speed = 1.5").first().record_content.toPython() == wide | {"speed": 1.5}
+    types = ["bigint", "double", "boolean", "string", "string"]
+    expected = [(f"f{n}", types[n % 5], int(n % 5 < 4), 2) for n in range(5000)]
+    assert_rows(landed.describe(), [*expected, ("speed", "double", 2, 2)])

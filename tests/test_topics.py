@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -33,14 +34,62 @@ def test_published_messages_get_new_offsets(spark, tmp_path):
     assert set(column(topic.read(), "topic")) == {"news"}
 
 
+def test_many_tasks_publish_without_gaps_and_without_reading_history(spark, tmp_path, monkeypatch):
+    topic = FolderTopic(spark, str(tmp_path))
+    load = spark.range(0, 100, 1, 4).selectExpr(
+        "id", "binary(NULL) msg_key", "binary('') msg_value", "int(id % 3) msg_partition"
+    )
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "read")
+        for first in (0, 100):
+            topic.publish(load.withColumn("id", F.col("id") + first))
+        topic.publish(load.limit(0))
+    for partition in range(3):
+        own = topic.read().where(F.col("msg_partition") == partition)
+        assert column(own, "msg_offset", order="id") == list(range(66 + 2 * (partition == 0)))
+
+
 def test_a_backlog_is_read_in_order_in_bounded_batches(spark, tmp_path):
-    topic = FolderTopic(spark, str(tmp_path / "topic"), file_messages=4)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
     topic.mirror(messages(spark, [b""] * 30).repartition(3))
-    batches = read_batches(topic, tmp_path / "progress", max_messages=9)
-    assert sum(batches, []) == list(range(30))
-    assert max(map(len, batches)) <= 9
-    with pytest.raises(ValueError, match="file of 4 messages"):
-        read_batches(topic, tmp_path / "other", max_messages=3)
+    for limit in (9, 3):
+        batches = read_batches(topic, tmp_path / f"progress-{limit}", max_messages=limit)
+        assert sum(batches, []) == list(range(30))
+        assert max(map(len, batches)) == limit
+
+
+def test_a_large_file_that_arrives_later_is_cut_alike_across_a_restart(spark, tmp_path):
+    topic, run, stored = FolderTopic(spark, str(tmp_path / "topic")), Run(str(tmp_path / "p")), {}
+
+    def work(limit, failing_batch=None):
+        def store(rows, batch):
+            if batch.number == failing_batch:
+                raise OSError("stopped midway")
+            offsets = column(rows, "msg_offset", order="msg_offset")
+            assert stored.setdefault(batch.number, offsets) == offsets
+
+        stream = topic.stream(run.progress_folder, max_messages=limit)
+        start_stream(stream, run, store).awaitTermination()
+
+    topic.mirror(messages(spark, [b""] * 2))
+    work(limit=4)
+    topic.mirror(messages(spark, [b""] * 10, first_offset=2).coalesce(1))
+    with pytest.raises(StreamingQueryException, match="stopped midway"):
+        work(limit=4, failing_batch=2)
+    topic.mirror(messages(spark, [b""] * 6, first_offset=12))
+    work(limit=5)
+    assert sum((stored[number] for number in range(6)), []) == list(range(18))
+    assert [len(offsets) for offsets in stored.values()] == [2, 4, 4, 2, 5, 1]
+
+
+def test_the_start_at_latest_reaches_the_scan(spark, tmp_path, capsys):
+    topic, run = FolderTopic(spark, str(tmp_path / "topic")), Run(str(tmp_path / "progress"))
+    topic.mirror(messages(spark, [b""] * 5))
+    job = start_stream(topic.stream(run.progress_folder, Start.LATEST), run, print)
+    job.awaitTermination()
+    job.explain()
+    pushed = capsys.readouterr().out.partition("PushedFilters: ")[2]
+    assert pushed.startswith("[Or(Not(EqualTo(msg_partition,0)),GreaterThan(msg_offset,4))]")
 
 
 def test_latest_skips_only_what_was_there_at_the_first_start(spark, tmp_path):
