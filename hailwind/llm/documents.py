@@ -62,3 +62,12 @@ def join_summary(
     so the partitioning that the aggregate left behind is hidden from the planner.
     """
     return rows.join(evaluated_once(summary), on, how)
+
+
+def join_back(rows: DataFrame, findings: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Join documents to a few bytes of findings about each.
+
+    The findings grow with the corpus, so they are never broadcast. Hashing them in each partition
+    spares the texts a sort.
+    """
+    return rows.join(findings.hint("shuffle_hash"), on, how)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailwind.functions.columns import let
-from hailwind.llm.documents import KEY, WORD, join_summary, keyed, staged, words_of
+from hailwind.llm.documents import KEY, WORD, join_back, join_summary, keyed, staged, words_of
 from hailwind.operators.caching import evaluated_once
 from hailwind.operators.joins import lookup_join
 
@@ -86,7 +86,7 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, **carried: Column) -> DataFram
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
     text, split = F.col("text"), F.split("text", "\n")
-    rows = keyed(docs, **carried).join(dropped, KEY, "left")
+    rows = join_back(keyed(docs, **carried), dropped, KEY, "left")
     return rows.select(
         "doc_id",
         F.when(text != "", F.size(split)).otherwise(0).cast("long").alias("n_lines"),
