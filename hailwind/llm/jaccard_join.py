@@ -89,10 +89,12 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("digest")
         .agg(F.min("row").alias("set_id"), F.min(own).alias("first"))
     )
-    open_sets = (
+    # Equal sets are all open or all ruled out, so both tables give a set the same id.
+    open_sets = staged(
         profiles.where(F.size("tokens") > 0)
-        .select(F.col("row").alias("set_id"), "tokens")
-        .join(sets, "set_id", "left_semi")
+        .groupBy("digest")
+        .agg(F.min("row").alias("set_id"), F.first("tokens").alias("tokens"))
+        .drop("digest")
     )
     scheme = similarity.scheme
     postings = _postings(open_sets, scheme)

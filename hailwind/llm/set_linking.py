@@ -145,14 +145,10 @@ def _verified(
         return pa.table({"node": set_ids[roots < set_ids], "root": roots[roots < set_ids]})
 
     blocks = F.explode(F.array_distinct(F.array("low_block", "high_block")))
-    return (
-        tiles.select(F.xxhash64("low_block", "high_block").alias("tile"), blocks.alias("block"))
-        .join(members, "block")
-        .join(sets, "set_id")
-        .select("tile", "set_id", "signatures", "tokens")
-        .groupBy("tile")
-        .applyInArrow(link, "node long, root long")
-    )
+    sides = tiles.select(F.xxhash64("low_block", "high_block").alias("tile"), blocks.alias("block"))
+    # Once stored, its size is known, and a few tiles fetch their sets without shuffling the rest.
+    wanted = staged(sides.join(members, "block").drop("block"))
+    return wanted.join(sets, "set_id").groupBy("tile").applyInArrow(link, "node long, root long")
 
 
 class _Sets:
