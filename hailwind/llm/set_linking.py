@@ -38,9 +38,7 @@ def link_sets(
     ``set_id`` and the set's ``size`` for each signature; similar sets must share one.
     """
     supply_package(sets.sparkSession)
-    leads = postings.groupBy("signature").agg(F.min("set_id").alias("lead"), F.count("*").alias("n"))
-    shared = join_summary(postings, leads.where(F.col("n") > 1), "signature")
-    members = _members(shared, block_tokens)
+    members = _members(postings, block_tokens)
 
     near_tiles = staged(_near_tiles(members))
     roots = connected_components(_verified(near_tiles, members, sets, threshold))
@@ -51,24 +49,31 @@ def link_sets(
     return roots.withColumnRenamed("node", "set_id")
 
 
-def _members(shared: DataFrame, block_tokens: int) -> DataFrame:
+def _members(postings: DataFrame, block_tokens: int) -> DataFrame:
     """Each set with its shared ``signatures`` and its ``block``, a struct of home and part.
 
-    A set's home is the smallest id with which it shares a signature.
+    A set's home is the smallest id that two steps over signatures reach. The second step brings in
+    the stragglers of a large group, each of which would else need its own tile with every block.
     """
-    homed = staged(
-        shared.groupBy("set_id").agg(
-            F.min("lead").alias("home"),
-            F.greatest(F.max("size"), F.lit(_MIN_SET_WEIGHT)).alias("weight"),
-            F.collect_list("signature").alias("signatures"),
-        )
-    )
-    homes = homed.groupBy("home").agg(F.ceil(F.sum("weight") / block_tokens).alias("n_parts"))
+    homed = _moved_home(postings.withColumn("home", F.col("set_id")))
+    homed = _moved_home(homed.withColumn("signature", F.explode("signatures")))
+    weight = F.greatest(F.col("size"), F.lit(_MIN_SET_WEIGHT))
+    homes = homed.groupBy("home").agg(F.ceil(F.sum(weight) / block_tokens).alias("n_parts"))
     block = _block(F.col("home"), F.pmod(F.xxhash64("set_id"), F.col("n_parts")))
     placed = join_summary(homed, homes, "home")
     return staged(placed.select("set_id", "signatures", block.alias("block")))
 
 
+def _moved_home(postings: DataFrame) -> DataFrame:
+    """The sets that share a signature, each with the lowest ``home`` of any set that it meets."""
+    leads = postings.groupBy("signature").agg(F.min("home").alias("lead"), F.count("*").alias("n"))
+    return staged(
+        join_summary(postings, leads.where(F.col("n") > 1), "signature")
+        .groupBy("set_id", "size")
+        .agg(F.min("lead").alias("home"), F.collect_list("signature").alias("signatures"))
+    )
+
+
 def _near_tiles(members: DataFrame) -> DataFrame:
     """Each block with the one before it, and each home with the lowest that shares a signature."""
     before = _block(F.col("block.home"), F.greatest(F.col("block.part") - 1, F.lit(0)))
@@ -95,13 +100,14 @@ def _open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
         "block",
         F.coalesce("root", "set_id").alias("root"),
     )
-    several_roots = F.min("root") < F.max("root")
-    unsettled = rooted.groupBy("signature").agg(several_roots.alias("is_open")).where("is_open")
-    entries = staged(
-        join_summary(rooted, unsettled, "signature")
-        .groupBy("signature", "block")
-        .agg(F.when(~several_roots, F.min("root")).alias("only_root"))
+    low, high = F.col("low"), F.col("high")
+    in_blocks = rooted.groupBy("signature", "block").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")
     )
+    unsettled = in_blocks.groupBy("signature").agg((F.min(low) < F.max(high)).alias("is_open"))
+    entries = join_summary(in_blocks, unsettled.where("is_open"), "signature")
+    only_root = F.when(low == high, low).alias("only_root")
+    entries = staged(entries.select("signature", "block", only_root))
     largest = (
         entries.groupBy("signature", "only_root")
         .agg(F.count("only_root").alias("n_blocks"))
