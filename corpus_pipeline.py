@@ -7,6 +7,8 @@ texts and ids, repeated rows and empty tables are treated as :mod:`hailwind.llm`
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from hailwind.llm.host_rules import accepted_documents
 from hailwind.llm.jaccard_join import Similarity, one_of_each_group
 from hailwind.llm.line_templates import without_boilerplate
 from hailwind.llm.mixing import Mix, cycling_weights, mixed_documents
+from hailwind.session import build_session
 from hailwind.sources.parquet import read_table
 
 
@@ -43,8 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into ``doc_id``, ``token_ids`` and ``n_tokens``; a null text has no tokens."""
-    return encode_documents(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Turn each row into ``doc_id``, ``token_ids``, the text ``decoded`` again, and ``n_tokens``.
+
+    A null text has no tokens and decodes to the empty text.
+    """
+    encoded = encode_documents(docs, with_decoded=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
@@ -62,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
