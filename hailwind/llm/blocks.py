@@ -64,7 +64,7 @@ def map_blocks(
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a block holds ``BLOCK_BYTES`` of the column ``by``, plus at most a row."""
+    """Cut batches into blocks of ``BLOCK_BYTES`` of the column ``by``, plus at most one row."""
     for batch in batches:
         if pa.types.is_list(batch[by].type):
             sizes = 8 * np.diff(batch[by].offsets.to_numpy()).astype(np.int64)

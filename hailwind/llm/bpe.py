@@ -17,15 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from hailwind.llm.blocks import (
-    Columns,
-    bounds_of,
-    bytes_of,
-    cut_bytes,
-    cut_values,
-    map_blocks,
-    values_of,
-)
+from hailwind.llm.blocks import Columns, bytes_of, cut_bytes, cut_values, map_blocks, values_of
 from hailwind.llm.documents import texts
 from hailwind.llm.merge_tree import MergeTable
 from hailwind.llm.token_cache import ChunkCache, is_plain_byte_level, read_tokenizer

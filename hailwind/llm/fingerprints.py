@@ -3,7 +3,7 @@
 A sketch is the ascending array of the ``k`` smallest distinct hashes of a text's word shingles.
 The sketch of a union follows from the sketches of its parts, and up to the last hash of a full
 sketch it lists the whole set. So two sketches sample their sets alike below the smaller of their
-last hashes, which gives estimates of overlap. For sets of fewer than ``k`` shingles these are exact.
+last hashes, which gives estimates of overlap. Below ``k`` shingles they are exact.
 """
 
 from __future__ import annotations

@@ -155,7 +155,7 @@ def _profiles(rows: DataFrame, lone: DataFrame, similarity: Similarity) -> DataF
 
 
 def _postings(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """One row of ``signature``, ``set_id`` and the set's ``size`` for each signature of each set."""
+    """One row of ``signature``, ``set_id`` and the set's ``size`` per signature of each set."""
 
     def sign(block: pa.RecordBatch) -> Columns:
         (tokens, bounds), (counts, _) = values_of(block["tokens"]), values_of(block["counts"])
@@ -169,7 +169,7 @@ def _postings(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     counted = (
         join_summary(tokens, tokens.groupBy("token").count(), "token")
-        # A set's tokens lie scattered after the join, so gathering before the shuffle saves nothing.
+        # The join scatters a set's tokens, so gathering them before the shuffle would save nothing.
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("token", "count")).alias("all"))

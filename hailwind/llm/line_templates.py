@@ -53,7 +53,7 @@ def clean_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFra
 
 
 def without_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, and with ``text`` as :func:`clean_lines` has it.
+    """The rows of ``docs`` with all their columns, and ``text`` as :func:`clean_lines` has it.
 
     A document that loses its last word is left out. One that loses no line is not touched, so a
     null text stays null.

@@ -31,7 +31,9 @@ class MergeTable:
         self._pair_ranks = np.array([*self._rank_by_pair.values(), self._no_rank], np.int64)
         self._merged = np.array([merged for _, _, merged in merges], np.int64)
 
-    def merge_pieces(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def merge_pieces(
+        self, symbols: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each piece between the bounds. Returns the tokens and their bounds."""
         symbols, lengths = symbols.astype(np.int64), np.diff(bounds)
         for width in 2 ** np.arange(1, _SHORT_PIECE.bit_length()):

@@ -43,7 +43,7 @@ _TOKENS_PER_BATCH = 2**21
 def write_token_files(
     docs: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Encode the texts with the ``tokenizers`` library, write them to a folder, return its manifest.
+    """Encode the texts with the ``tokenizers`` library into a folder, and return its manifest.
 
     Every document ends with ``end_id``, which is all that a null or empty text has. Repeated rows
     are each written, next to each other. Other columns are ignored, and an empty table gives an

@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "one",
     "two words",
     "  Leading\tand trailing \n\n",
-    "no break  em  　wide\u0085next \x1c\x1f \x00nul",
-    "Ünï ÇÖDÉ ünï çödé 😀 😀😀 日本語 é İ ß",
+    "no\u00a0break \u2003em\u2003 \u3000wide\u0085next \x1c\x1f \x00nul",
+    "Ünï ÇÖDÉ ünï çödé 😀 😀😀 日本語 e\u0301 İ ß",
     "same line\nsame line\n\n\nsame line\r\n \n \nsame line",
     "la " * 300,
     "x" * 20_000,

@@ -2,7 +2,6 @@
 
 import statistics
 
-import pytest
 from pyspark.sql import functions as F
 
 from hailwind.llm.fingerprints import BottomK, compare_texts, merge_sketches, sketch_documents

@@ -47,7 +47,7 @@ def groups_by_all_pairs(rows, width, threshold):
 
 
 def families(seed):
-    """Texts of all sizes with copies on both sides of any threshold, chains, and a shared passage."""
+    """Texts of all sizes with copies around any threshold, chains, and a shared passage."""
     draw, texts = random.Random(seed), []
     for length in (1, 2, 3, 5, 8, 11, 12, 17, 20, 33, 35, 60, 66, 130, 260, 500):
         text = prose(draw.getrandbits(32), length, vocabulary=draw.choice([6, 40, 100_000]))
@@ -74,7 +74,8 @@ def test_groups_match_all_pairs(spark, similarity):
     rows = [*families(similarity.block_tokens), *odd_rows()]
     rows += [(None, rows[100][1], None), (2001, prose(99, 30), "web")]
     found = similar_groups(with_clashing_columns(documents(spark, rows)), similarity)
-    assert bag(found) == bag(groups_by_all_pairs(rows, similarity.shingle_words, similarity.threshold))
+    expected = groups_by_all_pairs(rows, similarity.shingle_words, similarity.threshold)
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("threshold", ["1", "9/10", "4/5", "1/2", "1/5"])

@@ -83,7 +83,8 @@ def test_cleaning_matches_brute_force(spark, tree):
     draw = random.Random(6)
 
     def line():
-        return " ".join(draw.choices(["a", "b", "é", "7", "x9"], [9, 3, 1, 1, 1], k=draw.randrange(9)))
+        tokens = draw.choices(["a", "b", "é", "7", "x9"], [9, 3, 1, 1, 1], k=draw.randrange(9))
+        return " ".join(tokens)
 
     noise = ["\n".join(line() for _ in range(draw.randrange(5))) for _ in range(150)]
     rows = [*odd_rows(), *((n, text, "web") for n, text in enumerate([*noise, *noise[:20]]))]

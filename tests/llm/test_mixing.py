@@ -26,7 +26,7 @@ def water_filled(sizes, weights, total, most=3):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(5)
-    counts = {"hot": 500, "Zebra": 60, "é": 3, "😀": 90, "￿": 40, "small": 20, None: 70}
+    counts = {"hot": 500, "Zebra": 60, "é": 3, "😀": 90, "\uffff": 40, "small": 20, None: 70}
     sources = [source for source, count in counts.items() for _ in range(count)]
     usual = [(n, prose(n, int(draw.lognormvariate(4, 1))), s) for n, s in enumerate(sources)]
     return [*usual, *odd_rows(), (3000, "", "blank")]

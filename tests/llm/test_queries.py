@@ -1,7 +1,6 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
-import inspect
 import zlib
 from collections import Counter
 
@@ -13,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hailwind.llm import queries
+from hailwind.llm.__main__ import corpus_queries, main
 from hailwind.llm.documents import staged
 from hailwind.llm.token_cache import read_tokenizer
 from hailwind.sql_files import load_sql
@@ -20,11 +20,7 @@ from tests.llm.corpora import bag, documents, edited, odd_rows, prose, with_clas
 from tests.llm.test_secret_scan import base_spans
 from tests.support import table
 
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-]
+QUERIES = [*corpus_queries().values(), corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -73,12 +69,14 @@ def test_secret_digests_match_brute_force(spark, samples):
     for row, document in zip(found, rows_of(samples, "documents"), strict=True):
         spans = base_spans(document["text"])
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)
-        assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(listed)))
+        assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == sha256(",".join(listed))
         assert set(listed) <= set(row.spans.split(","))
 
 
-def test_the_mix_takes_about_as_many_words_as_there_are(spark, samples):
-    rows = queries.pareto_source_mix(spark, samples).collect()
+def test_the_mix_takes_about_as_many_words_as_there_are(spark, samples, tmp_path):
+    main(["pareto_source_mix", "--data", samples, "--output", f"{tmp_path}/mix"], spark)
+    rows = spark.read.parquet(f"{tmp_path}/mix").collect()
     assert sum(row.taken for row in rows) == pytest.approx(sum(row.size for row in rows), rel=0.02)
     assert all(row.taken <= 3 * row.size for row in rows)
 
@@ -88,11 +86,11 @@ def test_quality_is_predicted_for_held_out_documents(spark, samples):
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) for i, r in scores.items())
     labelled = [(scores[row["doc_id"]], row["quality"]) for row in rows_of(samples, "labels")]
     for label in (0, 1):
-        hits = [row.predicted == label for row, given in labelled if row.held_out and given == label]
+        hits = [row.predicted == label for row, own in labelled if row.held_out and own == label]
         assert np.mean(hits) >= 0.9
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, "doc_id long, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
@@ -119,6 +117,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     library = Tokenizer.from_str(read_tokenizer())
     decoded = [library.decode(row.token_ids) for row in after["bpe_encoding"]]
     assert decoded == [row.text for row in after["source_mix"]]
+    assert decoded == [row.decoded for row in after["bpe_encoding"]]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -23,7 +23,7 @@ def base_spans(text):
 
 def test_base_spans_match_brute_force(spark):
     draw = random.Random(3)
-    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", ": ", '"', " ", "😀", "é"]
+    parts = ["token", "PassWord", "api_key", "ſecret", "to\u212aen", "=", ": ", '"', " ", "😀", "é"]
     parts += ["AKIA", "Q7Q7Q7Q7", "0a1b2c3d4e5f", "0a1b2c3d4e5f", "abc", "token=", "\n"]
     noise = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(600)]
     rows = [*odd_rows(), *((n, text, "web") for n, text in enumerate(noise))]

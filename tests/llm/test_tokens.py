@@ -21,8 +21,9 @@ from hailwind.llm.token_files import TokenShard, read_token_files, write_token_f
 from tests.llm.corpora import bag, documents, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support import table
 
-PARTS = [*" \n\t\r\x0b\x1c\u0085  ᠎  ​　﻿", "  ", "\n\n"]
-PARTS += ["<|endoftext|>", "<|end", "'s", "'LL", "'", "the", "aaa", "é", "à", "😀", "日", "42", "½", "!"]
+PARTS = [*" \n\t\r\x0b\x1c\x85\xa0", *map(chr, (0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x3000))]
+PARTS += ["  ", "\n\n", "<|endoftext|>", "<|end", "'s", "'LL", "'", "the", "aaa", chr(0xFEFF)]
+PARTS += ["é", "à", "😀", "日", "42", "½", "!"]
 
 
 @pytest.fixture(scope="module")
