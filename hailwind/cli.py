@@ -252,7 +252,8 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     warehouse = _warehouse(spark, args)
     panels = dashboard.panels(warehouse.read(args.view), warehouse.read(args.clean))
     for row in sorted(panels.collect(), key=lambda row: (row.panel, row.row_no)):
-        print(json.dumps({name: value for name, value in row.asDict().items() if value is not None}))
+        filled = {name: value for name, value in row.asDict().items() if value is not None}
+        print(json.dumps(filled))
 
 
 @_command("reconcile", *_TOPIC, *_WAREHOUSE, _RAW_NAME, _SCHEMAS, _OUTPUT)

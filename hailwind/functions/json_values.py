@@ -27,6 +27,7 @@ _KINDS = {
 }
 _STARTS_AS_OBJECT = r"^[ \t\r\n]*\{"
 _JAVA_DOUBLE = r'^(-?\d+\.\d+(E-?\d+)?|"-?Infinity")$'
+_LONGEST_DOUBLE = len("-2.2250738585072014E-308")
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -107,12 +108,13 @@ def json_string(value: Column) -> Column:
 
 
 def _as_written(value: Column, name: str, text: Column) -> Column:
-    """A field's text. The parser respells a fraction as a double, so that is fetched from the source."""
+    """A field's text. The parser respells fractions, so those are fetched from the source."""
     spelled = rf"{re.escape(json.dumps(name, ensure_ascii=False))}\s*:\s*(-?\d[\d.eE+-]*)"
     numbers = F.regexp_extract_all(text, F.lit(spelled))
     meant = F.btrim(value, F.lit('"')).try_cast("double")
     equal = F.filter(numbers, lambda number: number.try_cast("double") == meant)
-    return F.coalesce(F.when(value.rlike(_JAVA_DOUBLE), F.try_element_at(equal, F.lit(-1))), value)
+    is_respelled = (F.octet_length(value) <= _LONGEST_DOUBLE) & value.rlike(_JAVA_DOUBLE)
+    return F.coalesce(F.when(is_respelled, F.try_element_at(equal, F.lit(-1))), value)
 
 
 def _stored_kind(value: Column) -> Column:

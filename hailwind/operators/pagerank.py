@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailwind.operators.caching import cached
 from hailwind.session import checkpointed
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 10
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, max_steps: int = 1000
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 1000
 ) -> DataFrame:
     """The long-run share (``node``, ``rank``) of a walk over ``source``, ``target``, ``weight``.
 
@@ -21,45 +22,59 @@ def pagerank(
     changes the shares by less than ``tolerance`` in total, and raises an error if none does.
 
     Edges should be aggregated and checkpointed. They are partitioned by source once, so a step is
-    a single shuffle. What moves to any node only scales the solution, so it is held fixed for
-    several steps, which then run as one job and are scaled back afterwards.
+    a single shuffle. What leaves a dead end only scales the solution, so it is left out until the
+    end, and several steps run without an action in between. Their changes are then extrapolated.
     """
     ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "0"))
     nodes = checkpointed(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    is_dead_end = F.col("outflow") == 0
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
+    size = nodes.count()
     ranks = nodes.select("node", F.lit(1 / max(size, 1)).alias("rank"))
     if not size:
         return ranks
 
     leaving = edges.withColumnRenamed("source", "node").join(nodes, "node")
-    moves = leaving.select("node", "target", (damping * F.try_divide("weight", "outflow")).alias("share"))
-    # An empty move from each node to itself keeps it in the table and carries its last rank along.
-    stays = nodes.select("node", F.col("node").alias("target"), is_dead_end.alias("dead_end"))
-    stranded = dead_ends / size
-    with cached(moves.unionByName(stays, allowMissingColumns=True).repartition("node")) as moves:
+    share = damping * F.zeroifnull(F.try_divide("weight", "outflow"))
+    # An empty move from each node to itself keeps it in the table and carries its history along.
+    stays = nodes.selectExpr("node", "node", "NULL")
+    moves = leaving.select("node", "target", share.alias("share")).union(stays)
+    with cached(moves.repartition("node")) as moves:
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                ranks = _step(moves, ranks, (1 - damping + damping * stranded) / size)
+            changes: list[str] = []
+            for number in range(_STEPS_PER_CHECKPOINT):
+                ranks = _step(moves, ranks, (1 - damping) / size, changes, f"change_{number}")
+                changes.append(f"change_{number}")
             ranks = checkpointed(ranks)
-            total, stranded, change = ranks.agg(
-                F.sum("rank"),
-                F.sum(F.when(F.col("dead_end"), F.col("rank")).otherwise(0.0)),
-                F.sum(F.abs(F.col("rank") - F.col("last_rank"))),
-            ).first()
-            ranks, stranded = ranks.select("node", (F.col("rank") / total).alias("rank")), stranded / total
-            if change < tolerance:
-                return ranks
+            total, change = ranks.agg(F.sum("rank"), F.sum(F.abs(changes[-1]))).first()
+            if change < tolerance * total:
+                return ranks.select("node", (F.col("rank") / total).alias("rank"))
+            ranks = _extrapolated(ranks, changes)
     raise RuntimeError(f"PageRank has not converged in {max_steps} steps")
 
 
-def _step(moves: DataFrame, ranks: DataFrame, scattered: float) -> DataFrame:
+def _step(
+    moves: DataFrame, ranks: DataFrame, scattered: float, carried: list[str], change: str
+) -> DataFrame:
+    """The next ranks, with the ``carried`` columns and this step's ``change``."""
+    own = {name: F.expr(f"max({name}) FILTER (WHERE share IS NULL)") for name in ("rank", *carried)}
+    rank = scattered + F.zeroifnull(F.sum(F.col("rank") * F.col("share")))
     return (
-        moves.join(ranks.select("node", "rank").hint("shuffle_hash"), "node")
+        moves.join(ranks.hint("shuffle_hash"), "node")
         .groupBy(F.col("target").alias("node"))
         .agg(
-            (scattered + F.zeroifnull(F.sum(F.col("rank") * F.col("share")))).alias("rank"),
-            F.max(F.when(F.col("dead_end").isNotNull(), F.col("rank"))).alias("last_rank"),
-            F.max("dead_end").alias("dead_end"),
+            rank.alias("rank"),
+            *(own[name].alias(name) for name in carried),
+            (rank - own["rank"]).alias(change),
         )
     )
+
+
+def _extrapolated(ranks: DataFrame, changes: list[str]) -> DataFrame:
+    """The weighted mean of the last steps' ranks under which their changes cancel best."""
+    products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    overlaps = np.reshape(ranks.selectExpr(f"array({products})").first()[0], (len(changes), -1))
+    steadied = overlaps / overlaps.trace() + 1e-14 * np.eye(len(changes))
+    weights = np.linalg.solve(steadied, np.ones(len(changes)))
+    # Each change is taken back by the weight of the steps before it.
+    undone = np.cumsum(weights / weights.sum())[:-1].tolist()
+    back = sum(F.col(name) * weight for name, weight in zip(changes[1:], undone))
+    return ranks.select("node", (F.col("rank") - back).alias("rank"))

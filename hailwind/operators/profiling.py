@@ -75,23 +75,21 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     Times are measured in seconds since 1970. The default is all such columns.
     """
     measures = _measures(rows, columns)
-    moments = [
-        record(
-            column_name=name,
-            value_count=F.count(named(name)),
-            mean_value=F.avg(named(name)),
-            std_value=F.stddev_samp(named(name)),
-            min_value=F.min(named(name)),
-            max_value=F.max(named(name)),
-        )
-        for name in measures.columns
-    ]
-    quartiles = exact_quantiles(_stacked(measures), ["column_no"], "value", QUARTILES)
-    summary = _one_row_each(measures, moments).join(
-        _with_names(quartiles, measures), "column_name", "left"
+    values = _stacked(measures)
+    found = exact_quantiles(values, ["column_no"], "value", QUARTILES, with_moments=True)
+    every_column = rows.sparkSession.range(len(measures.columns), numPartitions=1)
+    every_column = every_column.selectExpr("int(id) AS column_no")
+    # The broadcast side has one row per column.
+    summary = every_column.join(F.broadcast(found), "column_no", "left")
+    return _with_names(summary, measures).select(
+        "column_name",
+        F.zeroifnull("moments.count").alias("value_count"),
+        F.col("moments.mean").alias("mean_value"),
+        F.col("moments.deviation").alias("std_value"),
+        F.col("moments.minimum").alias("min_value"),
+        *QUARTILES,
+        F.col("moments.maximum").alias("max_value"),
     )
-    leading = ["column_name", "value_count", "mean_value", "std_value", "min_value"]
-    return summary.select(*leading, *QUARTILES, "max_value")
 
 
 def approximate_percentiles(

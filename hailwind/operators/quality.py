@@ -102,7 +102,7 @@ class Suite:
         """One row per rule with its counts and verdict, and the suite's verdict, from one scan."""
         present = {name.lower() for name in rows.columns}
         if unknown := sorted({r.column for r in self.rules if r.column.lower() not in present}):
-            raise ValueError(f"The suite {self.name} names {unknown}, but the columns are {rows.columns}")
+            raise ValueError(f"The suite {self.name} names {unknown}; the table has {rows.columns}")
         return self._report(rows.agg(*self._counts()))
 
     def validate_and_clean(

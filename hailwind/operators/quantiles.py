@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hailwind.functions.columns import record
 from hailwind.operators.slices import SLICE, Slices
 from hailwind.session import checkpointed
 
@@ -27,24 +28,50 @@ def rows_at_positions(rows: DataFrame, order: Sequence[str], positions: Position
     ``positions`` receives the number of rows. A position named twice gives one row, and one
     outside the table none.
     """
-    return _pick(Slices(rows.select(*order), order), [], order, positions).drop("group_size")
+    slices = Slices(rows.select(*order), order)
+    sizes = slices.rows().groupBy(SLICE).agg(F.count("*").alias("_size"))
+    return _pick(slices, sizes, [], order, positions).drop("group_size")
 
 
 def exact_quantiles(
-    rows: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    with_moments: bool = False,
 ) -> DataFrame:
     """One row per group that has a value, with a column for each named quantile.
 
     Quantile q is the value at position q * (n - 1) of the n sorted values, interpolated linearly
-    between its neighbours. Null and NaN are left out.
+    between its neighbours. Null and NaN are left out. ``with_moments`` adds, from the pass that
+    counts anyway, the struct ``moments`` of count, mean, sample deviation, minimum and maximum.
     """
     present = rows.select(*groups, value).where(F.col(value).isNotNull() & ~F.isnan(value))
     slices = Slices(present, present.columns)
     if slices.count <= MAX_SLICES_IN_MEMORY:
         counts = present.groupBy(*groups, value).agg(F.count("*").alias("_ties"))
         results = F.percentile(value, list(quantiles.values()), F.col("_ties"))
-        return counts.groupBy(*groups).agg(*(results[i].alias(n) for i, n in enumerate(quantiles)))
-
+        found = counts.groupBy(*groups).agg(*(results[i].alias(n) for i, n in enumerate(quantiles)))
+        # Values that are equally frequent can be summarized without weights.
+        parts = counts.groupBy(*groups, "_ties").agg(*_summaries(value, size=F.sum("_ties")))
+    else:
+        parts = slices.rows().groupBy(*groups, SLICE).agg(*_summaries(value, size=F.count("*")))
+        parts = checkpointed(parts) if with_moments else parts
+        found = _interpolated(slices, parts, groups, value, quantiles)
+    if not with_moments:
+        return found
+    both = found.unionByName(_moments(parts, groups), allowMissingColumns=True)
+    merged = (F.first(name, ignorenulls=True).alias(name) for name in (*quantiles, "moments"))
+    return both.groupBy(*groups).agg(*merged)
+
+
+def _interpolated(
+    slices: Slices,
+    sizes: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+) -> DataFrame:
     def neighbours(size: Column) -> list[Column]:
         return [side(q * (size - 1)) for q in quantiles.values() for side in (F.floor, F.ceil)]
 
@@ -57,24 +84,50 @@ def exact_quantiles(
         fraction = F.max(position - F.floor(position))
         return F.when(below == above, below).otherwise(below + fraction * (above - below))
 
-    picked = _pick(slices, groups, [value], neighbours)
+    picked = _pick(slices, sizes, groups, [value], neighbours)
     return picked.groupBy(*groups).agg(*(interpolated(q).alias(n) for n, q in quantiles.items()))
 
 
+def _summaries(value: str, size: Column) -> list[Column]:
+    """What :func:`_moments` needs to know about a part of a group."""
+    folds = {"_mean": F.avg, "_variance": F.var_pop, "_minimum": F.min, "_maximum": F.max}
+    return [size.alias("_size"), *(fold(value).alias(name) for name, fold in folds.items())]
+
+
+def _moments(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group's ``moments`` from the summaries of its few parts."""
+    size, mean, in_group = F.col("_size"), F.col("_mean"), Window.partitionBy(*groups)
+    squares = size * (F.col("_variance") + (mean - F.col("_group_mean")) ** 2)
+    moments = record(
+        count=F.sum(size),
+        mean=F.first("_group_mean"),
+        deviation=F.sqrt(F.try_divide(F.sum(squares), F.sum(size) - 1)),
+        minimum=F.min("_minimum"),
+        maximum=F.max("_maximum"),
+    )
+    group_mean = F.sum(size * mean).over(in_group) / F.sum(size).over(in_group)
+    centred = parts.withColumn("_group_mean", group_mean)
+    return centred.groupBy(*groups).agg(moments.alias("moments"))
+
+
 def _pick(
-    slices: Slices, groups: Sequence[str], order: Sequence[str], positions: Positions
+    slices: Slices,
+    sizes: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    positions: Positions,
 ) -> DataFrame:
-    """The group and order columns at each group's positions, with the ``group_size``."""
+    """The group and order columns at each group's positions, with the ``group_size``.
+
+    ``sizes`` has the ``_size`` of each slice of each group.
+    """
     # As one struct, the part of a group that lies in a slice can be joined on null values too.
     part = F.struct(SLICE, *groups).alias("_part")
     # This window sees one row per slice of a group.
     in_group = Window.partitionBy(*groups)
     wanted = F.array_distinct(F.array(*(p.cast("long") for p in positions(F.col("group_size")))))
     targets = checkpointed(
-        slices.rows()
-        .groupBy(*groups, SLICE)
-        .agg(F.count("*").alias("_size"))
-        .withColumn("group_size", F.sum("_size").over(in_group))
+        sizes.withColumn("group_size", F.sum("_size").over(in_group))
         .withColumn("_start", F.sum("_size").over(in_group.orderBy(SLICE)) - F.col("_size"))
         .withColumn("row_position", F.explode(wanted))
         .withColumn("_offset", F.col("row_position") - F.col("_start"))

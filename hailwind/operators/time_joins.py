@@ -90,7 +90,7 @@ def totals_during(
 
 
 def is_within(probes: Timed, spans: Timed, span_end: str) -> DataFrame:
-    """Add to each probe whether it ``is_within`` a span of its key: from its time, before its end."""
+    """Add to each probe whether it ``is_within`` a span of its key. A span's end is excluded."""
     # The key comes first, so the greatest so far is the furthest end among the current key's spans.
     reach = F.struct(F.col(spans.key).alias("key"), F.col(span_end).alias("end")).alias("_reach")
     asked = probes.rows.select(*probes.place(turn=1), F.struct("*").alias("_probe"))
@@ -110,7 +110,7 @@ def coverage_during(periods: Timed, end: str, spans: Timed, span_end: str) -> Da
     """
     proper = spans.complete().where(F.col(span_end) > F.col(spans.time))
     edges = (
-        proper.select(spans.key, F.posexplode(F.array(spans.time, span_end)).alias("_ends", "_time"))
+        proper.select("*", F.posexplode(F.array(spans.time, span_end)).alias("_ends", "_time"))
         .groupBy(F.col(spans.key).alias("_key"), "_time", F.lit(0).alias("_turn"))
         .agg(F.sum(1 - F.col("_ends")).alias("_begun"), F.sum("_ends").alias("_ended"))
         .withColumn("_change", F.col("_begun") - F.col("_ended"))

@@ -42,7 +42,8 @@ def flatten(raw: DataFrame, *kept: str) -> DataFrame:
 
     What is absent or unreadable gives null, not an error.
     """
-    return as_variants(raw, *kept).selectExpr(*_FIELD_TEXTS, *kept).selectExpr(*_TYPED_COLUMNS, *kept)
+    texts = as_variants(raw, *kept).selectExpr(*_FIELD_TEXTS, *kept)
+    return texts.selectExpr(*_TYPED_COLUMNS, *kept)
 
 
 def define_flat_view(warehouse: Warehouse) -> DataFrame:

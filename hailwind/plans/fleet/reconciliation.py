@@ -32,7 +32,8 @@ def reconcile(messages: DataFrame, raw: DataFrame, schemas: Schemas = PING_SCHEM
         )
     )
     offset, copies = F.col("msg_offset"), F.col("copies")
-    ends = matched.where(copies > 0).groupBy("msg_partition").agg(F.max(offset).alias("last_landed"))
+    last_landed = F.max(offset).alias("last_landed")
+    ends = matched.where(copies > 0).groupBy("msg_partition").agg(last_landed)
     status = (
         F.when(~F.col("readable"), "undecodable")
         .when(copies == 1, "stored")

@@ -35,7 +35,7 @@ def write_extract(source: PageSource, folder: str) -> DataFrame:
     TableFolder(spark, f"{folder}/feeds").replace(feed_status(pages).observe(failures, *counts))
     for reason, count in failures.get.items():
         if count:
-            log.warning("%d feeds failed with %s; they are listed in %s/feeds", count, reason, folder)
+            log.warning("%d feeds failed with %s; see %s/feeds", count, reason, folder)
     records = delivered_records(pages, read_feeds(spark, folder))
     TableFolder(spark, f"{folder}/records").replace(records_to_table(records))
     return read_extract(spark, folder)

@@ -23,7 +23,7 @@ NEGATIONS = ("not", "no", "never", "without", "don't", "doesn't", "didn't", "isn
 _NEGATION_REACH = 3
 _EMOTICON = r"[:;]-?[()]"
 _TEST_EVERY = 5
-# Every cue is hashed to one of so many weights, so the model has a fixed size and no word is left out.
+# Every cue is hashed to one of so many weights: the model has a fixed size, and every word counts.
 _WEIGHTS = 2**18
 
 

@@ -77,7 +77,7 @@ def hourly_trend(scored: DataFrame, baseline_hours: int = 24) -> DataFrame:
 
 
 def label_agreement(posts: DataFrame, labels: DataFrame, scorer: Scorer) -> DataFrame:
-    """The confusion matrix of readers' verdicts against the scorer's. Only those posts are scored."""
+    """The confusion matrix of readers' verdicts against the scorer's labels for the same posts."""
     judged = posts.join(labels.where(F.col("human_label").isin(*LABELS)), "post_id")
     rule_label = sentiment_label(F.col("sentiment_score")).alias("rule_label")
     label_total = F.sum("post_count").over(Window.partitionBy("human_label"))

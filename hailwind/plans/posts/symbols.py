@@ -68,18 +68,20 @@ class SymbolAwareScorer(LexiconScorer):
         return evaluated_once(listed.select(*posts.columns, tokens.alias("_tokens")))
 
     def _with_phrases_joined(self, posts: DataFrame) -> DataFrame:
-        """The longest listed phrase at a token becomes one word, unless an earlier one overlaps it."""
+        """The longest listed phrase at a token becomes one word, if no earlier one overlaps it."""
         lengths = self._phrase_lengths
 
         def phrase(at: Column, length: int) -> Column:
-            return F.concat_ws(" ", *(F.coalesce(F.get("_tokens", at + n), F.lit("")) for n in range(length)))
+            tokens = (F.coalesce(F.get("_tokens", at + n), F.lit("")) for n in range(length))
+            return F.concat_ws(" ", *tokens)
 
         def candidates(_: Column, at: Column) -> Column:
             return F.array(*(F.lower(phrase(at, length)) for length in lengths))
 
         def longest(_: Column, at: Column) -> Column:
             entries = (F.get("_listed", at * len(lengths) + n) for n in range(len(lengths)))
-            return F.coalesce(*(F.when(e.isNotNull(), n) for e, n in zip(entries, lengths)), F.lit(1))
+            listed = (F.when(entry.isNotNull(), length) for entry, length in zip(entries, lengths))
+            return F.coalesce(*listed, F.lit(1))
 
         def is_overlapped(spans: str, at: Column) -> Column:
             return any_of(F.get(spans, at - back) > back for back in range(1, lengths[0]))
@@ -92,8 +94,8 @@ class SymbolAwareScorer(LexiconScorer):
             return F.when(is_overlapped("_spans", at), None).otherwise(F.coalesce(*joined, token))
 
         rows = posts.withColumn("_phrases", F.flatten(F.transform("_tokens", candidates)))
-        rows = evaluated_once(self._dictionary.look_up(rows, "_phrases", "_listed").drop("_phrases"))
-        rows = evaluated_once(rows.withColumn("_spans", F.transform("_tokens", longest)).drop("_listed"))
+        rows = evaluated_once(self._dictionary.look_up(rows, "_phrases", "_listed"))
+        rows = evaluated_once(rows.withColumn("_spans", F.transform("_tokens", longest)))
         rows = evaluated_once(rows.withColumn("_spans", F.transform("_spans", unless_overlapped)))
         return rows.withColumn("_words", F.array_compact(F.transform("_tokens", word)))
 

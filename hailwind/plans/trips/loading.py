@@ -45,9 +45,11 @@ def load_trips(
     for column in warehouse.replace(PROFILE_TABLE, column_profile(trips)).collect():
         log.info("%s is missing in %d of %d rows", column.column_name, column.missing_count, size)
 
-    with cached(with_outcome(trips).withColumn("pickup_date", F.to_date(measures.PICKUP))) as judged:
+    dated = with_outcome(trips).withColumn("pickup_date", F.to_date(measures.PICKUP))
+    with cached(dated) as judged:
         is_loaded = F.col("outcome") == "loaded"
-        placed = measures.with_borough(judged.where(is_loaded), zones).drop("outcome", "location_id")
+        placed = measures.with_borough(judged.where(is_loaded), zones)
+        placed = placed.drop("outcome", "location_id")
         enriched = measures.enrich(placed.withColumn("distance_band", measures.distance_band()))
         warehouse.replace(TRIP_TABLE, enriched.hint("rebalance", "pickup_date"), "pickup_date")
         warehouse.replace(QUARANTINE_TABLE, judged.where(~is_loaded).hint("rebalance"))
@@ -59,7 +61,8 @@ def with_outcome(trips: DataFrame) -> DataFrame:
     """Mark each trip as 'double' if a lower id has the same values, else 'invalid' or 'loaded'."""
     values = F.struct(*trips.drop("trip_id").columns).alias("values")
     records = nans_to_nulls(trips).select("trip_id", values)
-    groups = records.groupBy("values").agg(F.min("trip_id").alias("first_id"), F.count("*").alias("n"))
+    first_id = F.min("trip_id").alias("first_id")
+    groups = records.groupBy("values").agg(first_id, F.count("*").alias("n"))
     # With a shuffle of its own on both sides, Spark can split a very large group of doubles.
     doubled = evaluated_once(groups.where(F.col("n") > 1))
     outcome = (

@@ -7,7 +7,8 @@ cut AS (
     FROM sessions JOIN taxi_trips USING (driver_id)
     WHERE tpep_dropoff_datetime > tpep_pickup_datetime AND ends > begins
 ), added AS (
-    SELECT *, greatest(0, epoch_us(ends) - epoch_us(greatest(begins, max(ends) OVER earlier))) AS micros
+    SELECT *, greatest(0, epoch_us(ends) - epoch_us(greatest(begins, max(ends) OVER earlier)))
+                  AS micros
     FROM cut
     WINDOW earlier AS (PARTITION BY driver_id, session_start ORDER BY begins, trip_id
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -12,7 +12,8 @@ last_pings AS (
            slot_start,
            IF(EXISTS (FROM rides WHERE rides.driver_id = last_pings.driver_id
                                    AND tpep_pickup_datetime <= ping_timestamp
-                                   AND tpep_dropoff_datetime > ping_timestamp), 'busy', 'free') AS kind
+                                   AND tpep_dropoff_datetime > ping_timestamp),
+              'busy', 'free') AS kind
     FROM last_pings
     UNION ALL
     SELECT location_id, time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime), 'pickup'

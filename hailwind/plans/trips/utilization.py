@@ -14,6 +14,8 @@ from hailwind.plans.fleet.rules import timed_clean
 from hailwind.plans.trips.measures import DROPOFF, PICKUP, valid_trips, with_borough
 from hailwind.session import stored
 
+_PING_TIME = "ping_timestamp"
+
 
 def session_utilization(pings: DataFrame, trips: DataFrame) -> DataFrame:
     """Each driving session with the trips that overlap it, and the share of it that they cover.
@@ -46,16 +48,17 @@ def supply_and_demand(
     A driver counts once in a slot: where the slot's last ping was, and as busy if on a trip then.
     """
     rides = valid_trips(trips).where(F.col(PICKUP).isNotNull())
-    slotted = timed_clean(pings).withColumn("slot_start", floor_time(F.col("ping_timestamp"), slot_seconds))
-    last = newest_per_key(slotted, ["driver_id", "slot_start"], ["ping_timestamp", "ping_id"])
+    ping_slot, pickup_slot = (floor_time(F.col(t), slot_seconds) for t in (_PING_TIME, PICKUP))
+    slotted = timed_clean(pings).withColumn("slot_start", ping_slot)
+    last = newest_per_key(slotted, ["driver_id", "slot_start"], [_PING_TIME, "ping_id"])
     place = ["location_id", "slot_start"]
-    sightings = stored(with_zone(last, zones).select(*place, "driver_id", "ping_timestamp", "ping_id"))
+    sightings = stored(with_zone(last, zones).select(*place, "driver_id", _PING_TIME, "ping_id"))
     drivers = is_within(
-        Timed(sightings, key="driver_id", time="ping_timestamp", id="ping_id"),
+        Timed(sightings, key="driver_id", time=_PING_TIME, id="ping_id"),
         Timed(rides, key="driver_id", time=PICKUP, id="trip_id"),
         DROPOFF,
     )
-    pickups = with_borough(rides, zones).withColumn("slot_start", floor_time(F.col(PICKUP), slot_seconds))
+    pickups = with_borough(rides, zones).withColumn("slot_start", pickup_slot)
     on_trip = F.col("is_within")
     return (
         drivers.unionByName(pickups.select(*place), allowMissingColumns=True)

@@ -53,7 +53,9 @@ def _dealt_out(rows: DataFrame, wanted: dict[str, int]) -> DataFrame:
     plans = rows.sparkSession.createDataFrame(plans, "_partition string, _files int, _first int")
     path, run = F.col("_metadata.file_path"), F.shiftright("_metadata.row_index", _RUN_BITS)
     placed = rows.select(
-        "*", F.split_part(path, F.lit("/"), F.lit(-2)).alias("_partition"), F.hash(path, run).alias("_run")
+        "*",
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("_partition"),
+        F.hash(path, run).alias("_run"),
     )
     task = F.col("_first") + F.pmod("_run", "_files")
     # The broadcast side has one row per partition.

@@ -87,10 +87,11 @@ class EvolvingTable:
             if types[name] == kind:
                 return named(name)
             fields = json_fields(named(_free_name("record_content", types)))
-            spelled = F.map_filter(fields, lambda k, v: (F.lower(k) == name) & ~F.is_variant_null(v))
+            filled = F.map_filter(fields, lambda _, found: ~F.is_variant_null(found))
+            spelled = F.map_filter(filled, lambda spelling, _: F.lower(spelling) == name)
             return F.try_element_at(F.map_values(spelled), F.lit(-1)).cast(kind)
 
-        raw = (named(_free_name(name, types)).alias(_free_name(name, newest)) for name in _RAW_COLUMNS)
+        raw = (named(_free_name(n, types)).alias(_free_name(n, newest)) for n in _RAW_COLUMNS)
         payload = (value(name, kind).alias(name) for name, kind in newest.items())
         return self._files(number).read().select(*raw, *payload)
 

@@ -48,7 +48,8 @@ class _PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions to which these rows belong. Columns that they lack count as null."""
-        return {row[0] for row in rows.to(self._schema).select(self._partition).distinct().collect()}
+        numbers = rows.to(self._schema).select(self._partition).distinct()
+        return {number for (number,) in numbers.collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some partitions."""
@@ -63,7 +64,7 @@ class _PartitionedTable:
         return self._files.declare(StructType(list(self._schema)).add(_PART, "integer"), _PART)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition, gathered so that each gets few files but a large one several."""
+        """Rows with their partition, gathered into few files for each, or more for a large one."""
         placed = rows.to(self._schema).withColumn(_PART, self._partition)
         return placed.hint("rebalance", _PART) if self._is_split else placed
 
@@ -82,7 +83,7 @@ class DistinctTable(_PartitionedTable):
         self._files.append(self._placed(new_rows))
 
     def _partition_for_null(self) -> Column:
-        """Rows without a time never age, so they are spread by content to keep each lookup small."""
+        """Rows without a time never age, so they are spread by content to keep lookups small."""
         return -1 - F.pmod(F.hash(*self._schema.names), F.lit(_UNTIMED_PARTITIONS))
 
 

@@ -158,7 +158,8 @@ class TableFolder:
         unused = [name for name in self._folder.names() if name not in in_use]
         for subfolder in sorted(in_use):
             names = (self._folder / subfolder).names() if state.partition_column else []
-            unused += [f"{subfolder}/{n}" for n in names if state.moved.get(n, subfolder) != subfolder]
+            gone = [name for name in names if state.moved.get(name, subfolder) != subfolder]
+            unused += [f"{subfolder}/{name}" for name in gone]
         return [f"{self._folder}/{name}" for name in unused if name.startswith("data-")]
 
     def _declared(self) -> TableState:
@@ -178,7 +179,9 @@ class TableFolder:
         return self._folder / f"{state.moved.get(name, state.home)}/{name}"
 
     @contextmanager
-    def _written(self, rows: DataFrame, partition: str | None, prefix: str) -> Iterator[StoragePath]:
+    def _written(
+        self, rows: DataFrame, partition: str | None, prefix: str
+    ) -> Iterator[StoragePath]:
         """Write rows to a new subfolder, and remove it again if that or the block fails."""
         draft = self._folder.new_folder(prefix)
         try:

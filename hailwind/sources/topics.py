@@ -50,7 +50,9 @@ class Topic(Protocol):
         """Send rows of ``msg_key``, ``msg_value`` and ``msg_partition``."""
 
 
-def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
@@ -145,7 +147,7 @@ class FolderTopic:
         return messages.withMetadata("msg_offset", {_BATCH_LIMIT: max_messages or 0})
 
     def publish(self, messages: DataFrame) -> None:
-        """Give messages the next offsets of their partitions, and store them with any extra columns.
+        """Give messages their partitions' next offsets, and store them with any extra columns.
 
         Nothing is shuffled: each task numbers its own messages, and the counts per task and
         partition say how far to shift those numbers. A publish that fails leaves a gap.
@@ -153,7 +155,8 @@ class FolderTopic:
         numbered = (
             messages.withColumn("_arrival", F.monotonically_increasing_id())
             .sortWithinPartitions("msg_partition", "_arrival")
-            .withColumns({"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+            .withColumn("_task", F.spark_partition_id())
+            .withColumn("_place", F.monotonically_increasing_id())
         )
         block = ["_task", "msg_partition"]
         with cached(numbered):
@@ -194,7 +197,7 @@ class FolderTopic:
         return not self._folder.is_file() and not self._folder.names()
 
     def _end_offsets(self) -> dict[str, int]:
-        """The last offset of each partition. Only an archive written by others is scanned for it."""
+        """The last offset of each partition. Only an archive written by others is scanned."""
         if (noted := self._ends.read()) is not None:
             return noted
         return {} if self._is_empty() else _last_offsets(self.read())

@@ -41,8 +41,8 @@ class Warehouse:
         self.spark = spark
         self.namespace = _identifier(namespace)
         self.location = StoragePath(spark, location).absolute()
-        # By table, the folder that the catalog has for it (under "") and for each partition.
-        self._entered: dict[str, dict[str, str | None]] = {}
+        # By table, its shape and the folders that the catalog has for it ("") and its partitions.
+        self._entered: dict[str, tuple[str, dict[str, str]]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_text(self.location)}")
 
     @classmethod
@@ -81,12 +81,12 @@ class Warehouse:
         self._enter(table, files, files.state())
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create or replace a table, and read it back. The old one serves until the new is whole."""
+        """Create or replace a table and read it back. The old one serves until the new is whole."""
         self.files(table).replace(rows, partition_by)
         return self.read(table)
 
     def define_view(self, view: str, query: str, reads: Sequence[str]) -> DataFrame:
-        """Store an SQL query on the tables ``reads``. It is run afresh each time the view is read."""
+        """Store an SQL query on the tables ``reads``. It runs afresh whenever the view is read."""
         self._view_note(view).write({"query": query, "reads": {t: self.name(t) for t in reads}})
         return self.read(view)
 
@@ -129,24 +129,27 @@ class Warehouse:
 
         for partition in known.keys() - folders.keys():
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_clause(partition)}")
-        if added := [f"{_clause(p)} LOCATION {_text(f)}" for p, f in folders.items() if p not in known]:
+        added = [f"{_clause(p)} LOCATION {_text(folders[p])}" for p in folders if p not in known]
+        if added:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
         for partition, folder in folders.items():
             if known.get(partition, folder) != folder:
-                self.spark.sql(f"ALTER TABLE {name} {_clause(partition)} SET LOCATION {_text(folder)}")
-        self._entered[table] = folders
+                target = f"{name} {_clause(partition)}"
+                self.spark.sql(f"ALTER TABLE {target} SET LOCATION {_text(folder)}")
+        self._entered[table] = _shape(state), folders
         self.spark.catalog.refreshTable(name)
 
     def _known_folders(self, table: str, state: TableState, home: str) -> dict[str, str | None]:
         """What the catalog has, after creating the table there if it is absent or has changed."""
         name, column = self.name(table), state.partition_column
+        shape, folders = self._entered.get(table, (None, {}))
+        if shape == _shape(state) and folders[""] == home:
+            return folders
         if self.spark.catalog.tableExists(name):
             # Dropping the entry leaves a moment without it, so that is only done for other columns.
             shape = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('shape')").first().value
             if shape != _shape(state):
                 self.spark.sql(f"DROP TABLE {name}")
-            elif table in self._entered:
-                return self._entered[table]
             else:
                 listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect() if column else []
                 return dict.fromkeys(["", *(row[0] for row in listed)])

@@ -136,6 +136,6 @@ class SpeedAlerts:
         reach = seconds((self._window_minutes - 1) * MINUTE)
         around = F.sequence(minute - reach, minute + reach, seconds(MINUTE))
         minutes = fast.select("driver_id", F.explode(around).alias("minute"))
-        hours = self._fast_pings.partitions_of(minutes.withColumnRenamed("minute", "ping_timestamp"))
+        hours = self._fast_pings.partitions_of(minutes.selectExpr("minute AS ping_timestamp"))
         stored = self._fast_pings.read(hours).withColumn("minute", minute)
         return lookup_join(stored, minutes.distinct(), ["driver_id", "minute"], "semi")

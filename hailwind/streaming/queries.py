@@ -82,13 +82,15 @@ def sentiment_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_stream_prepared_scorer(
     spark: SparkSession, data_dir: str, factory: ScorerFactory | None = None
 ) -> DataFrame:
-    """Score the post topic with a function that is set up once per task; by default by peak word."""
+    """Score the post topic with a function that is set up once per task."""
     factory = factory or strongest_word(table_path(data_dir, "sentiment_lexicon"))
     results = _scored_topic(spark, data_dir, FunctionScorer(factory=factory))
     return results.select(*MESSAGE_ID, "sentiment_score")
 
 
-def sentiment_bounded_catch_up(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
+def sentiment_bounded_catch_up(
+    spark: SparkSession, data_dir: str, limit: int = 10_000
+) -> DataFrame:
     """Work off the post topic in batches of bounded size, and say which batch stored each post."""
     results, run = sentiment.results_table(Warehouse.scratch(spark)), _new_run(spark)
     topic = FolderTopic(spark, table_path(data_dir, "post_topic"))

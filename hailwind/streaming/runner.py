@@ -89,7 +89,7 @@ def _planned_cuts(
             ids = messages.select(*MESSAGE_ID, F.lit(1).alias("place"))
             placed, before = with_running_totals(ids, MESSAGE_ID, ["place"]), F.col("place") - 1
             cuts = placed.where((before > 0) & (before % limit == 0)).drop("place").collect()
-        plan = {"micro_batch": number, "first_number": first_number, "cuts": sorted(map(list, cuts))}
+        plan = {"micro_batch": number, "first_number": first_number, "cuts": sorted(cuts)}
         note.write(plan)
     return plan["first_number"], plan["cuts"]
 

@@ -148,7 +148,8 @@ class ClosedWindows:
             closed_until = F.greatest(closed_before, newest - self._patience)
             closes = F.col("window_end") <= closed_until
             totals = reports.window_totals(placed.where(~is_late).drop("window"), self._width)
-            self.closed.write(_add_up(totals.union(waiting.select(totals.columns))).where(closes), batch)
+            so_far = _add_up(totals.union(waiting.select(totals.columns)))
+            self.closed.write(so_far.where(closes), batch)
 
             def still_open(windows: DataFrame) -> DataFrame:
                 return _add_up(windows).where(~closes).withColumn("closed_until", closed_until)
@@ -156,13 +157,16 @@ class ClosedWindows:
             self._open.merge(totals, still_open, batch)
 
     def read(self) -> DataFrame:
-        """Averages per window and ``status``: 'closed', 'open' or 'late'. They cover all timed posts."""
+        """Averages of all timed posts by window and ``status``: 'closed', 'open' or 'late'."""
         parts = {
             "closed": self.closed.read(),
             "open": self._open.read().drop("closed_until"),
             "late": reports.window_totals(self.late.read(), self._width),
         }
-        averages = (reports.window_averages(t).withColumn("status", F.lit(s)) for s, t in parts.items())
+        averages = (
+            reports.window_averages(totals).withColumn("status", F.lit(status))
+            for status, totals in parts.items()
+        )
         return reduce(DataFrame.union, averages)
 
 

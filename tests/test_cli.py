@@ -106,10 +106,12 @@ def test_another_application_refreshes_and_validates_without_writing(
         hailwind(f"dashboard {fresh} --clean misspelled")
 
     hailwind(f"reconcile {topic} {fresh} --output {{tmp}}/audit")
-    assert set(column(spark.read.parquet(f"{tmp_path}/audit"), "status")) == {"stored", "undecodable"}
+    audit = spark.read.parquet(f"{tmp_path}/audit")
+    assert set(column(audit, "status")) == {"stored", "undecodable"}
     hailwind(f"leftovers --table {warehouse.folder('raw_pings')}")
     unused, in_use = capsys.readouterr().out.split(), warehouse.read("raw_pings").inputFiles()
-    assert unused and not any(old.removeprefix("file:") in file for old in unused for file in in_use)
+    assert unused
+    assert not any(old.removeprefix("file:") in file for old in unused for file in in_use)
     assert files() == before
 
 
@@ -177,7 +179,8 @@ def test_orders_are_extracted_and_merged(hailwind, spark, data, tmp_path):
     orders = count("api_extract_to_parquet", data, "DISTINCT order_id")
     assert OrderTable(spark, f"{tmp_path}/orders").read().count() == orders
     hailwind("merge-orders --extract {tmp}/extract --table {tmp}/history --history")
-    assert 0 < OrderHistory(spark, f"{tmp_path}/history").read().where("version_no = 1").count() <= orders
+    history = OrderHistory(spark, f"{tmp_path}/history").read()
+    assert 0 < history.where("version_no = 1").count() <= orders
 
 
 def test_trips_are_checked_loaded_and_modelled(hailwind, data, warehouse):

@@ -174,7 +174,7 @@ def test_a_very_wide_record_is_extracted_and_merged_whole(spark, tmp_path):
 def test_a_late_record_splits_a_version(spark, tmp_path, tiny_slices):
     def load(feed, *records):
         rows = [
-            (feed, 1, n, order, None, status, 9.0, "unreadable" if hour is None else at(hour * 3600).isoformat())
+            (feed, 1, n, order, None, status, 9.0, "soon" if hour is None else str(at(hour * 3600)))
             for n, (order, hour, status) in enumerate(records)
         ]
         return table(spark, ORDERS, rows)

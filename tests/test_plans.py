@@ -5,7 +5,9 @@ import re
 import pytest
 
 from hailwind.catalog import all_queries
-from tests.support import plan_of
+from hailwind.plans.fleet.messages import publish_pings
+from hailwind.sources.topics import FolderTopic
+from tests.support import pings, plan_of
 
 
 @pytest.fixture
@@ -60,3 +62,30 @@ def test_filters_reach_the_scan(plan, name, condition):
 
 def test_the_figures_do_not_read_the_metadata_column(plan):
     assert re.findall("ReadSchema: (.*)", plan("fleet_kpis")) == ["struct<record_content:string>"]
+
+
+def test_describing_takes_moments_and_quartiles_from_the_same_scan(spark, data_root):
+    described = all_queries()["trip_describe"](spark, str(data_root / "sf0.001"))
+    described.collect()
+    as_run = plan_of(described).partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 1
+
+
+def test_posts_are_scored_only_after_the_join_with_their_labels(plan):
+    steps = re.split(r"^\(\d+\) ", plan("sentiment_label_agreement"), flags=re.MULTILINE)[1:]
+    join = next(n for n, step in enumerate(steps) if "Join" in step.split()[0])
+    assert all("regexp_extract_all" not in step for step in steps[:join])
+
+
+def test_publishing_reads_the_pings_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    load = pings(spark, {}, {"latitude": None})
+    topic = FolderTopic(spark, str(tmp_path))
+    refused = publish_pings(load.mapInArrow(counting, load.schema), topic)
+    assert (refused, seen.value) == ({"latitude is missing": 1}, 2)

@@ -110,7 +110,8 @@ def test_symbols_idioms_and_questions_count(spark, lexicon):
         "bad???": -2.54,
         "good?????!": 2 + 0.96 + 0.292,
     }
-    assert scores(spark, SymbolAwareScorer(lexicon), *totals) == list(map(squeezed, totals.values()))
+    found = scores(spark, SymbolAwareScorer(lexicon), *totals)
+    assert found == list(map(squeezed, totals.values()))
 
 
 def test_a_published_word_list_overrides_the_extra_terms(spark, tmp_path):
@@ -127,7 +128,7 @@ def test_a_custom_scorer_never_sees_null_or_empty_text(spark):
 
 def test_a_word_list_may_have_any_number_of_terms_and_phrases(spark, lexicon):
     term = "IF(id < 6000, concat('top of list', id), concat('word', id))"
-    large = spark.range(60_000).selectExpr(f"{term} term", "'valence' term_kind", "id / 20000 valence")
+    large = spark.range(60_000).selectExpr(term, "'valence'", "id / 20000")
     texts = ["Top of list5000, top of", "not word50000 :)", None]
     found = scores(spark, SymbolAwareScorer(lexicon.union(large)), *texts)
     assert found == [squeezed(0.25), squeezed(-0.74 * 4.5), 0]
@@ -151,7 +152,8 @@ def test_the_classifier_learns_a_rare_word_among_very_many(spark):
         F.lit("neutral"),
     )
     rare = [("zonky", "positive"), ("", "neutral"), ("blargh", "negative")]
-    model = classifier.train(table(spark, "tweet_text string, human_label string", rare).union(chatter))
+    examples = table(spark, "tweet_text string, human_label string", rare).union(chatter)
+    model = classifier.train(examples)
     predicted = classifier.predict(model, posts(spark, ["zonky", "blargh"]))
     assert column(predicted, "predicted_label", order="post_id") == ["positive", "negative"]
 

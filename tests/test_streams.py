@@ -284,7 +284,7 @@ def test_closed_windows_are_final_and_late_posts_are_kept(spark, warehouse, scor
     assert column(stored.late.read(), "msg_offset") == [10]
 
 
-def test_closed_open_and_late_posts_add_up_under_any_batching(spark, sample_dir, warehouse, tmp_path):
+def test_closed_open_and_late_posts_add_up_to_all(spark, sample_dir, warehouse, tmp_path):
     scorer = LexiconScorer(read_table(spark, sample_dir, "sentiment_lexicon"), max_inline_terms=0)
     topic = read_table(spark, sample_dir, "post_topic")
     loads = [topic.where(F.col("msg_partition") == partition) for partition in range(3)]

@@ -115,7 +115,8 @@ def test_the_remains_of_a_killed_write_do_not_come_back(spark, warehouse, tmp_pa
     distinct.add(rows)
     warehouse.append("plain", rows)
     append_parquet(rows, str(tmp_path))
-    tables = (batches.read(), distinct.read(), warehouse.read("plain"), spark.read.parquet(str(tmp_path)))
+    plain_folder = spark.read.parquet(str(tmp_path))
+    tables = (batches.read(), distinct.read(), warehouse.read("plain"), plain_folder)
     assert [stored.count() for stored in tables] == [1, 1, 1, 1]
 
 
@@ -132,7 +133,8 @@ def test_at_least_once_delivery_must_be_asked_for(spark, tmp_path):
     path = str(tmp_path / "remote")
     table(spark, "ID long", [(9,)]).write.orc(path)
     with pytest.raises(ValueError, match=r"lacks \['reader_id', 'batch_no'\]"):
-        ConnectorTable(spark, "orc", {"path": path}, key=["id"]).write(spark.range(2), Batch("a", 0))
+        exactly_once = ConnectorTable(spark, "orc", {"path": path}, key=["id"])
+        exactly_once.write(spark.range(2), Batch("a", 0))
     target = ConnectorTable(spark, "orc", {"path": path}, key=["id"], at_least_once=True)
     target.write(spark.range(2), Batch("a", 0))
     assert_rows(target.read(), [(0,), (1,), (9,)])
@@ -212,7 +214,9 @@ def test_columns_are_added_and_widened_whatever_the_batches(spark, tmp_path, bat
     assert_rows(landed.describe(), zip(stored.columns, types, [3, 1, 2, 2, 0, 1], [4] * 6))
 
 
-@pytest.mark.parametrize("values", [(1.5, 2**53 + 1, "x"), (2**53 + 1, 1.5, "x"), ("x", 1.5, 2**53 + 1)])
+@pytest.mark.parametrize(
+    "values", [(1.5, 2**53 + 1, "x"), (2**53 + 1, 1.5, "x"), ("x", 1.5, 2**53 + 1)]
+)
 def test_a_large_integer_survives_any_order_of_widening(spark, tmp_path, values):
     landed = EvolvingTable(spark, str(tmp_path))
     for number, value in enumerate(values):
@@ -226,7 +230,8 @@ def test_a_very_wide_record_lands_whole(spark, tmp_path):
     for number, record in enumerate([{"speed": 1}, wide | {"speed": 1.5}]):
         landed.write(raw_rows(spark, [record]), Batch("a", number))
     assert column(landed.read(), "speed", order="speed") == [1.0, 1.5]
-    assert landed.read().where("speed = 1.5").first().record_content.toPython() == wide | {"speed": 1.5}
+    content = landed.read().where("speed = 1.5").first().record_content
+    assert content.toPython() == wide | {"speed": 1.5}
     types = ["bigint", "double", "boolean", "string", "string"]
     expected = [(f"f{n}", types[n % 5], int(n % 5 < 4), 2) for n in range(5000)]
     assert_rows(landed.describe(), [*expected, ("speed", "double", 2, 2)])

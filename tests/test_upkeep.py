@@ -25,7 +25,8 @@ DAY = 86_400
 
 def from_another_application(warehouse):
     """The same folders under a namespace of which the catalog knows nothing."""
-    return Warehouse(warehouse.spark.newSession(), f"{warehouse.namespace}_other", warehouse.location)
+    session = warehouse.spark.newSession()
+    return Warehouse(session, f"{warehouse.namespace}_other", warehouse.location)
 
 
 def records(spark, offsets, day=0):
@@ -107,7 +108,8 @@ def test_compaction_changes_no_row_and_landing_goes_on(spark, warehouse, monkeyp
         job.awaitTermination()
 
     target, seen = raw.raw_table(warehouse), []
-    undated = records(spark, [0]).withColumn("record_metadata", F.expr("""parse_json('{"offset":9}')"""))
+    without_time = F.parse_json(F.lit('{"offset": 9}'))
+    undated = records(spark, [0]).withColumn("record_metadata", without_time)
     for number, day in enumerate([0, 0, 0, 1]):
         target.write(records(spark, [number], day).union(undated), Batch("a", number))
     expected = [0, 1, 2, 3, 9, 9, 9, 9]
@@ -179,7 +181,12 @@ def test_a_backfill_of_several_batches_scans_the_raw_table_once(spark, warehouse
 
 @pytest.mark.parametrize(
     "kind",
-    [ping_tables.DistinctReadings, ping_tables.DrivingSessions, ping_tables.SpeedAlerts, MergedCleanPings],
+    [
+        ping_tables.DistinctReadings,
+        ping_tables.DrivingSessions,
+        ping_tables.SpeedAlerts,
+        MergedCleanPings,
+    ],
 )
 def test_a_small_batch_costs_only_the_hours_it_touches(spark, tmp_path, monkeypatch, kind):
     def deliver(number, moments):
