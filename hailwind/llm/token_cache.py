@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hailwind.llm.blocks import bytes_of, cut_bytes, cut_values, values_of
 from hailwind.llm.words import is_space
@@ -72,18 +73,33 @@ class ChunkCache:
         """The token ids of all texts, end to end, and the texts' bounds in them."""
         data, text_bounds = bytes_of(texts)
         cuts = _chunk_bounds(data, text_bounds)
-        known = len(self._chunks)
-        numbers = pa.concat_arrays([self._chunks, cut_bytes(data, cuts)]).dictionary_encode()
-        chunks = numbers.dictionary
-        new_tokens = self._encode(chunks[known:].to_numpy(zero_copy_only=False).tolist())
-        tokens = pa.concat_arrays([self._tokens, cut_values(*new_tokens)])
-        ids, bounds = values_of(tokens.take(numbers.indices[known:]))
-
-        while len(chunks) > self._capacity or chunks.nbytes + tokens.nbytes > _CACHED_BYTES:
-            chunks, tokens = chunks[: len(chunks) // 2], tokens[: len(tokens) // 2]
-        self._chunks, self._tokens = chunks, tokens
+        chunks = cut_bytes(data, cuts).dictionary_encode()
+        entries = self._entries_of(chunks.dictionary)
+        ids, bounds = values_of(self._tokens.take(entries[chunks.indices.to_numpy()]))
+        while self._is_full():
+            half = len(self._chunks) // 2
+            self._chunks, self._tokens = self._chunks[:half], self._tokens[:half]
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the cache has each chunk, after encoding and adding those that it lacked."""
+        # Looking the cache up in the block, not the other way round, keeps the hash table small.
+        places = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._chunks) + np.arange(len(missing))
+
+        new_chunks = distinct.take(missing)
+        new_tokens = cut_values(*self._encode(new_chunks.to_numpy(zero_copy_only=False).tolist()))
+        self._chunks = pa.concat_arrays([self._chunks, new_chunks])
+        self._tokens = pa.concat_arrays([self._tokens, new_tokens])
+        return entries
+
+    def _is_full(self) -> bool:
+        size = self._chunks.nbytes + self._tokens.nbytes
+        return len(self._chunks) > self._capacity or size > _CACHED_BYTES
+
 
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The bounds of the texts, and each ASCII space that no kind of white space comes before."""
