@@ -6,7 +6,7 @@ length leaves room for that move within a full window, so two equal full windows
 equal anchor at the same place. With a period of 13, anchors start at 4 of 13 positions.
 
 1. Anchors are hashed over the whole corpus, and those that occur more than once are kept.
-2. Each is extended to the full windows around it. Grouping these by their 128-bit hash finds every
+2. Each is extended to the full windows around it. Grouping these by their 96-bit hash finds every
    window that also starts earlier, without comparing any pair of documents.
 3. The words of those windows are cut out.
 
@@ -40,7 +40,7 @@ from hailwind.llm.words import Words, mixed
 MAX_PERIOD = 31
 
 _ANCHOR_SCHEMA = "order_id long, variant int, settled boolean, hash long, start int"
-_WINDOW_SCHEMA = "order_id long, variant int, settled boolean, hash long, check long, start int"
+_WINDOW_SCHEMA = "order_id long, variant int, settled boolean, check long, hash long, start int"
 _RESULT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start int, end int>>, "
     "text string"
@@ -124,7 +124,9 @@ def _windows_around_anchors(block: pa.RecordBatch, period: int, width: int) -> C
     # A window starts less than a period before its anchor, so the cover is taken from the back.
     holds_anchor = words.covered(len(words) - 1 - _marked_words(block, words), period)[::-1]
     firsts = np.flatnonzero(holds_anchor & (words.remaining >= width))
-    hashes, checks = (words.window_hashes(firsts, width, seed) for seed in (0, 1))
+    hashes = words.window_hashes(firsts, width)
+    # The other 32 bits go in the high half, next to the hash, where a shuffle compresses them best.
+    checks = words.window_hashes(firsts, width, seed=1) << 32
     numbers = numbered(hashes)
     is_first = first_appearances(numbers)
     is_repeat = ~is_first & (checks == checks[is_first][numbers])
