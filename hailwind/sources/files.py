@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_VISIBLE = "[^_.]*"
+
 # The folders that this process has made with ``new_folder``. Nothing else is ever removed.
 _own_folders: set[str] = set()
 
@@ -47,13 +49,13 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark treats as hidden."""
-        return sorted(status.getPath().getName() for status in self._visible())
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
+        """The sorted names in this folder; by default not those that Spark treats as hidden."""
+        return sorted(status.getPath().getName() for status in self._matching(pattern))
 
     def sizes(self) -> list[int]:
         """The bytes in each of the files that :meth:`names` lists, in no particular order."""
-        return [status.getLen() for status in self._visible()]
+        return [status.getLen() for status in self._matching(_VISIBLE)]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -111,8 +113,8 @@ class StoragePath:
         context = hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(draft, self._path, options)
 
-    def _visible(self) -> list:
-        return self._system.globStatus(self._make_path(self._path, "[^_.]*")) or []
+    def _matching(self, pattern: str) -> list:
+        return self._system.globStatus(self._make_path(self._path, pattern)) or []
 
 
 class ChangingNote:

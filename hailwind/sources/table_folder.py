@@ -75,7 +75,7 @@ class TableFolder:
         return self._switch(None, TableState(_described(schema), partition_column, home))
 
     def partitions(self, names: Collection[str] | None = None) -> dict[str, StoragePath]:
-        """The folder of each partition that has files, of all or of the named ones."""
+        """The current folder of every partition, or of those of the named ones that exist."""
         return self._partitions(self._declared(), names)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ class TableFolder:
             return
         if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, state.schema.names)):
             raise ValueError(f"Expected the columns {state.schema.names}, got {rows.columns}")
-        with self._written(rows.to(state.schema), state.partition_column, "_arriving") as draft:
+        with self._written(rows.to(state.schema), state.partition_column, "_unfinished") as draft:
             changed = state.after(batch, arriving=draft.name)
         self._move_in(self._switch(state, changed))
 
@@ -144,23 +144,25 @@ class TableFolder:
         The old files stay, since a stream may not have read them yet.
         """
         state = self._declared()
-        with self._written(rows, state.partition_column, "data") as draft:
-            for partition in (draft / name for name in names):
-                partition.make_folder()
-                for file in partition.names():
-                    (partition / file).move_to(partition / f"repacked-{file}")
-        self._switch(state, replace(state, moved=state.moved | dict.fromkeys(names, draft.name)))
+        with self._written(rows, state.partition_column, "_unfinished") as draft:
+            packed = self._folder.new_folder("data")
+            for name in names:
+                (packed / name).make_folder()
+                for file in (draft / name).names():
+                    (draft / f"{name}/{file}").move_to(packed / f"{name}/repacked-{file}")
+        draft.remove_if_own()
+        self._switch(state, replace(state, moved=state.moved | dict.fromkeys(names, packed.name)))
 
     def leftovers(self) -> list[str]:
         """Folders that the table no longer reads. Only the run that made one ever removes it."""
         state = self._declared()
         in_use = {state.home, *state.moved.values()}
-        unused = [name for name in self._folder.names() if name not in in_use]
+        unused = sorted(set(self._folder.names("{data,_unfinished}-*")) - in_use - {state.arriving})
         for subfolder in sorted(in_use):
             names = (self._folder / subfolder).names() if state.partition_column else []
             gone = [name for name in names if state.moved.get(name, subfolder) != subfolder]
             unused += [f"{subfolder}/{name}" for name in gone]
-        return [f"{self._folder}/{name}" for name in unused if name.startswith("data-")]
+        return [f"{self._folder}/{name}" for name in unused]
 
     def _declared(self) -> TableState:
         if state := self.state():
