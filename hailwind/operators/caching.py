@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -26,3 +27,21 @@ def evaluated_once(rows: DataFrame) -> DataFrame:
     condition, which parses a JSON text once per condition. It cannot do so across a generator.
     """
     return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+class Tally:
+    """Counts the rows that meet some conditions while another action reads ``rows``."""
+
+    def __init__(self, rows: DataFrame, conditions: Mapping[str, Column]) -> None:
+        self._counts = [F.count_if(met).alias(name) for name, met in conditions.items()]
+        self._source = rows
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *self._counts)
+
+    def counts(self) -> dict[str, int]:
+        """The counts by name. Call it after the action."""
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Spark drops the counts along with a part of the plan that turned out to be empty.
+            return self._source.agg(*self._counts).first().asDict()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailwind.functions.avro import AvroField, AvroSchema, from_avro, to_avro
@@ -15,6 +15,7 @@ from hailwind.functions.frames import frame_body, frame_schema_id, framed
 from hailwind.functions.numbers import finite_or_null
 from hailwind.functions.text import utf8_text
 from hailwind.functions.times import epoch_millis, iso_text
+from hailwind.operators.caching import Tally
 from hailwind.sources.topics import DEFAULT_PARTITIONS, Topic
 
 log = logging.getLogger(__name__)
@@ -63,11 +64,10 @@ def publish_pings(
     pings: DataFrame, topic: Topic, partitions: int = DEFAULT_PARTITIONS
 ) -> dict[str, int]:
     """Publish the pings that fit the schema; log and return how many were refused, by reason."""
-    observation = Observation()
-    counts = (F.count_if(F.col("refusal") == reason).alias(reason) for reason in _refusals())
-    counted = pings.withColumn("refusal", refusal_reason()).observe(observation, *counts)
-    topic.publish(ping_messages(counted, partitions))
-    refused = {reason: count for reason, count in observation.get.items() if count}
+    conditions = {reason: F.col("refusal") == reason for reason in _refusals()}
+    tally = Tally(pings.withColumn("refusal", refusal_reason()), conditions)
+    topic.publish(ping_messages(tally.rows, partitions))
+    refused = {reason: count for reason, count in tally.counts().items() if count}
     for reason, count in sorted(refused.items()):
         log.warning("Refused %d pings: %s", count, reason)
     return refused

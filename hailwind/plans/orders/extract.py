@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailwind.functions.json_values import json_fields, json_number, json_string, json_whole_number
+from hailwind.operators.caching import Tally
 from hailwind.operators.json_schema import FieldProfile, list_fields, profile_fields
 from hailwind.plans.orders.paging import FAILURES, delivered_records, feed_status, parse_pages
 from hailwind.session import checkpointed
@@ -30,10 +31,10 @@ def write_extract(source: PageSource, folder: str) -> DataFrame:
     Each of the two keeps its old rows until the new ones are complete.
     """
     pages = parse_pages(source.pages())
-    spark, failures = pages.sparkSession, Observation()
-    counts = (F.count_if(F.col("stop_reason") == reason).alias(reason) for reason in FAILURES)
-    TableFolder(spark, f"{folder}/feeds").replace(feed_status(pages).observe(failures, *counts))
-    for reason, count in failures.get.items():
+    spark = pages.sparkSession
+    status = Tally(feed_status(pages), {why: F.col("stop_reason") == why for why in FAILURES})
+    TableFolder(spark, f"{folder}/feeds").replace(status.rows)
+    for reason, count in status.counts().items():
         if count:
             log.warning("%d feeds failed with %s; see %s/feeds", count, reason, folder)
     records = delivered_records(pages, read_feeds(spark, folder))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailwind.functions.conversions import to_utc_time
+from hailwind.operators.caching import Tally
 from hailwind.operators.deduplication import newest_per_key
 from hailwind.operators.sequences import with_previous, with_running_maximum, with_running_totals
 from hailwind.plans.orders.extract import RECORD_KEY
@@ -78,11 +79,10 @@ class OrderHistory:
 
 def _usable(load: DataFrame, condition: Column, need: str) -> tuple[DataFrame, int]:
     """Evaluate a load once: store its usable records, and count the others in the same pass."""
-    observation = Observation()
     timed = load.withColumn("updated_at", F.expr(to_utc_time("updated_at")))
-    counted = timed.observe(observation, F.count_if(~condition).alias("left_out"))
-    usable = stored(counted.where(condition))
-    if left_out := observation.get["left_out"]:
+    tally = Tally(timed, {"left_out": ~condition})
+    usable = stored(tally.rows.where(condition))
+    if left_out := tally.counts()["left_out"]:
         log.warning("Left out %d records without %s", left_out, need)
     return usable, left_out
 

@@ -26,6 +26,7 @@ DEFAULT_PARTITIONS = 3
 
 # The key, in the metadata of a stream's ``msg_offset``, of a limit that its source cannot keep.
 _BATCH_LIMIT = "max_messages"
+_SHIFT_SCHEMA = pa.schema({"_task": pa.int32(), "msg_partition": pa.int32(), "_shift": pa.int64()})
 
 
 class Start(StrEnum):
@@ -164,12 +165,11 @@ class FolderTopic:
             ends, shifts = self._end_offsets(), []
             for task, partition, first_place, count in blocks:
                 last = ends.get(str(partition), -1)
-                shifts.append((task, partition, last + 1 - first_place))
+                shift = last + 1 - first_place
+                shifts.append({"_task": task, "msg_partition": partition, "_shift": shift})
                 ends[str(partition)] = last + count
             self._ends.write(ends)
-            if not shifts:
-                return
-            shifts = self.spark.createDataFrame(pa.table(list(zip(*shifts)), [*block, "_shift"]))
+            shifts = self.spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFT_SCHEMA))
             envelope = {
                 "msg_offset": F.col("_place") + F.col("_shift"),
                 "topic": F.lit(self._folder.name),

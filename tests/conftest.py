@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,15 @@ def data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The sample tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in (data_root / "sf0.001").glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -1,6 +1,5 @@
 """Every query copes with tables that have no rows."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from hailwind.catalog import all_queries
@@ -22,14 +21,6 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for path in (data_root / "sf0.001").glob("*.parquet"):
-        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def outcomes(request, spark, empty_dir):
     def run(name):

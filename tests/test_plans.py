@@ -89,3 +89,4 @@ def test_publishing_reads_the_pings_once(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     refused = publish_pings(load.mapInArrow(counting, load.schema), topic)
     assert (refused, seen.value) == ({"latitude is missing": 1}, 2)
+    assert publish_pings(load.repartition(2).where("latitude IS NULL"), topic) == refused
