@@ -86,7 +86,9 @@ def _allocated(docs: DataFrame, mix: Mix, *carried: Column) -> DataFrame:
     units = staged(_units(docs, mix))
     grades = staged(units.groupBy("source", "priority").agg(F.sum("size").alias("size")))
     sources = staged(_with_inclusion_levels(_targets(grades, mix), grades))
-    sources = staged(_by_source(sources, _cutoffs(units, sources)))
+    parts = sources.unionByName(_cutoffs(units, sources), allowMissingColumns=True)
+    gathered = (F.max(name).alias(name) for name in parts.drop("source").columns)
+    sources = staged(parts.groupBy("source").agg(*gathered))
 
     rows = _by_source(_units(docs, mix, *carried) if carried else units, sources)
     sampled = F.coalesce(_rank() <= F.col("cutoff"), F.lit(False)).cast("long")
