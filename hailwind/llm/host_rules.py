@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hailwind.functions.columns import any_of
 from hailwind.llm.blocks import Columns, first_appearances, map_blocks, numbered
-from hailwind.llm.documents import KEY, WORD, as_column, keyed, staged
+from hailwind.llm.documents import KEY, WORD, as_column, join_back, keyed, staged
 from hailwind.llm.words import Words
 from hailwind.operators.joins import lookup_join
 
@@ -88,7 +88,7 @@ def accepted_documents(
     rejected = _judged(docs, host, rules).where(~F.col("kept"))
     rejected = rejected.select(*KEY, F.xxhash64("host").alias("host_hash"))
     rows = keyed(docs, host_hash=F.xxhash64(host), document=F.struct("*"))
-    return rows.join(rejected, rejected.columns, "left_anti").select("document.*")
+    return join_back(rows, rejected, rejected.columns, "left_anti").select("document.*")
 
 
 def host_verdicts(documents: DataFrame, max_failure_rate: float) -> DataFrame:
