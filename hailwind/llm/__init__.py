@@ -11,4 +11,7 @@ on what unusual input means:
 - Columns that an operator does not name are never read, whatever they are called. Functions that
   return the documents themselves pass those columns on unchanged.
 - An empty table gives an empty result with the usual columns.
+
+Operators may read their input more than once. It must give the same rows in the same order each
+time, as a stored table does.
 """

@@ -75,7 +75,9 @@ def remove_repeats(docs: DataFrame, window_words: int = 20, period: int = 13) ->
     anchors = map_blocks(rows, anchor, _ANCHOR_SCHEMA)
     shared = _starts_by_document(anchors, F.count("*").over(Window.partitionBy("hash")) > 1)
 
-    windows = map_blocks(rows.join(shared, KEY), extend, _WINDOW_SCHEMA)
+    # A repeated task must cut the same blocks. After a sort-merge join, this order costs nothing.
+    anchored = rows.join(shared, KEY).sortWithinPartitions(*KEY)
+    windows = map_blocks(anchored, extend, _WINDOW_SCHEMA)
     equal_windows = Window.partitionBy("hash", "check").orderBy(*KEY, "start")
     repeats = _starts_by_document(windows, F.rank().over(equal_windows) > 1)
 
