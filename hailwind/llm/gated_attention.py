@@ -23,6 +23,7 @@ Weights = dict[str, np.ndarray]
 _HIDDEN = 32
 _ATTENTION = 16
 _BAGS_PER_STEP = 64
+_INSTANCES_PER_STEP = 2048
 _LEARNING_RATE = 0.005
 _WEIGHT_PENALTY = 0.001
 # Keeps a feature that hardly varies in the sample from being blown up when it is scaled.
@@ -50,7 +51,11 @@ class GatedAttention:
     def fit(
         cls, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, seed: int
     ) -> GatedAttention:
-        """Minimise the log loss of the bags' labels with Adam. Without bags, all scores are 0.5."""
+        """Minimise the log loss of the bags' labels with Adam. Without bags, all scores are 0.5.
+
+        A step takes fewer bags if they are large, and one huge bag counts as several steps. So time
+        and memory stay bounded although every bag is used whole.
+        """
         random, width = np.random.default_rng(seed), features.shape[1]
         weights = initial_weights(width, random)
         if not len(labels):
@@ -59,12 +64,15 @@ class GatedAttention:
 
         sizes = np.diff(bounds)
         means, squares = ({name: 0.0 for name in weights} for _ in range(2))
-        for step in range(1, steps + 1):
+        step = spent = 0
+        while spent < steps:
             bags = random.integers(len(labels), size=_BAGS_PER_STEP)
+            bags = bags[bounds_of(sizes[bags])[:-1] < _INSTANCES_PER_STEP]
             own = bounds_of(sizes[bags])
             rows = np.arange(own[-1]) + np.repeat(bounds[bags] - own[:-1], sizes[bags])
             slopes = gradients(weights, model._scaled(features[rows]), own, labels[bags])
-            rate = _LEARNING_RATE * min(1.0, 2 * (1 - (step - 1) / steps))
+            rate = _LEARNING_RATE * min(1.0, 2 * (1 - spent / steps))
+            step, spent = step + 1, spent + max(len(rows) // _INSTANCES_PER_STEP, 1)
             for name, slope in slopes.items():
                 slope = slope + _WEIGHT_PENALTY * weights[name]
                 means[name] = 0.9 * means[name] + 0.1 * slope

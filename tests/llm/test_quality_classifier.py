@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hailwind.llm import gated_attention
 from hailwind.llm.gated_attention import GatedAttention, forward, gradients, initial_weights
 from hailwind.llm.passages import N_FEATURES, encode_passages
 from hailwind.llm.quality_classifier import fit_quality_model
@@ -44,6 +45,17 @@ def test_gradients_match_finite_differences():
         assert change == pytest.approx(2 * np.sum(slopes[name] * step), rel=1e-4)
 
 
+def test_huge_bags_do_not_multiply_the_work_of_fitting(monkeypatch):
+    def counting(weights, inputs, *rest):
+        sizes.append(len(inputs))
+        return gradients(weights, inputs, *rest)
+
+    sizes, bounds = [], np.array([0, 20_000, 20_001, 40_001])
+    monkeypatch.setattr(gated_attention, "gradients", counting)
+    GatedAttention.fit(np.ones((bounds[-1], 3)), bounds, np.array([1, 0, 1]), steps=50, seed=0)
+    assert 20_000 <= min(sizes) and max(sizes) < 21_000 and sum(sizes) < 150_000
+
+
 def test_a_text_is_encoded_alike_in_any_block():
     texts = [text or "" for text in [*ODD_TEXTS, prose(1, 64), prose(2, 65), " "]]
     features, bounds = encode_passages(pa.array(texts), 64)

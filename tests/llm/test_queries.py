@@ -18,7 +18,7 @@ from hailwind.llm.token_cache import read_tokenizer
 from hailwind.sql_files import load_sql
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, with_clashing_columns
 from tests.llm.test_secret_scan import base_spans
-from tests.support import table
+from tests.support import in_parallel, table
 
 QUERIES = [*corpus_queries().values(), corpus_pipeline.run]
 
@@ -99,6 +99,19 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert result.collect() == []
 
 
+def test_tables_without_a_single_word_keep_their_rows(spark, tmp_path):
+    rows = [*[(None, None, None)] * 2, (1, None, None), (2, "", None), (3, " \n", None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table(spark, "doc_id long, quality int", [(None, 1), (1, 0), (2, None), (3, 1)])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    def ids(query):
+        return Counter(row.doc_id for row in query(spark, str(tmp_path)).collect())
+
+    with in_parallel(ids, corpus_queries().values()) as started:
+        assert all(found.result() == {None: 2, 1: 1, 2: 1, 3: 1} for found in started.values())
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     sources = ["a", "b", "c"]
     pages = [(n, f"{prose(n, 150)}\nPage {n} of the archive", sources[n % 3]) for n in range(60)]
