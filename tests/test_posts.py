@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hailwind.catalog import all_queries
 from hailwind.plans.posts import classifier, queries, reports
 from hailwind.plans.posts.messages import parse_messages
 from hailwind.plans.posts.scoring import FunctionScorer, LexiconScorer, sentiment_label
@@ -17,7 +18,16 @@ from hailwind.plans.posts.symbols import SymbolAwareScorer, read_word_list
 from hailwind.session import session_setting
 from hailwind.sources.parquet import read_table
 from hailwind.sql_files import load_sql
-from tests.support import NOON, assert_matches_sql, assert_rows, column, messages, run_sql, table
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    assert_rows,
+    column,
+    in_parallel,
+    messages,
+    run_sql,
+    table,
+)
 
 VALENCES = {"good": 2.0, "bad": -2.0, "meh": -0.1, "übel": -3.0, "plain": 0.0, "odd": None}
 MODIFIERS = {"very": "booster", "slightly": "dampener", "not": "negation", "never": "negation"}
@@ -134,6 +144,27 @@ def test_a_word_list_may_have_any_number_of_terms_and_phrases(spark, lexicon):
     assert found == [squeezed(0.25), squeezed(-0.74 * 4.5), 0]
 
 
+def test_every_sentiment_query_takes_a_word_list_too_large_for_the_plan(spark, data_root, tmp_path):
+    samples = data_root / "sf0.001"
+    for name in ("posts", "post_topic", "post_labels"):
+        (tmp_path / f"{name}.parquet").symlink_to(samples / f"{name}.parquet")
+    term = "IF(id < 6000, concat('top of list', id), concat('word', id))"
+    unused = spark.range(60_000).selectExpr(term, "'valence'", "1D")
+    lexicon = read_table(spark, str(samples), "sentiment_lexicon").union(unused)
+    lexicon.write.parquet(f"{tmp_path}/sentiment_lexicon.parquet")
+
+    def compare(name):
+        results = (all_queries()[name](spark, str(folder)) for folder in (tmp_path, samples))
+        assert_rows(*(result.drop("processed_at") for result in results))
+
+    # The classifier reads no word list, and the cadence summary waits for the clock.
+    names = {name for name in all_queries() if re.search("sentiment|symbol", name)}
+    names -= {"sentiment_classifier", "sentiment_cadence_summary"}
+    with in_parallel(compare, names) as runs:
+        for run in runs.values():
+            run.result()
+
+
 def test_a_factory_runs_once_per_task(spark, tmp_path):
     def factory():
         with (tmp_path / "runs").open("a") as runs:
