@@ -6,7 +6,7 @@
 3. **Sign.** The shingles of the remaining sets are counted exactly, and each set gets the
    signatures of :mod:`hailwind.llm.prefixes`.
 4. **Verify.** Sets that share a signature are compared exactly, and their links are joined into
-   components, by :mod:`hailwind.llm.set_linking`.
+   components or counted, by :mod:`hailwind.llm.set_linking`.
 
 Shingles are compared by 64-bit hashes; nothing else is approximate.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from hailwind.llm.blocks import Columns, bounds_of, cut_values, map_blocks, owners_of, values_of
 from hailwind.llm.documents import KEY, join_summary, keyed, staged, whole_text
 from hailwind.llm.prefixes import PrefixScheme
-from hailwind.llm.set_linking import BLOCK_TOKENS, link_sets
+from hailwind.llm.set_linking import BLOCK_TOKENS, count_links, link_sets, place_sets
 from hailwind.llm.words import Words
 
 _PROFILE_SCHEMA = (
@@ -64,8 +65,23 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     result. A row with a null id links like any other, and ``component_id`` is null only if the
     whole group lacks ids. Other columns are ignored, and an empty table gives no rows.
     """
-    first_id = F.col("first.doc_id").alias("component_id")
-    return _grouped(docs, similarity).select("doc_id", "n_shingles", first_id)
+    return _grouped(_indexed(docs, similarity)).select(*_group_columns())
+
+
+def groups_with_link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """As :func:`similar_groups`, and ``n_links``: with how many other rows each row links directly.
+
+    Exact copies and repeated rows each count, but are never compared. Null and blank texts have 0.
+    Different texts that are near each other must all be compared, so the work is quadratic in a
+    group of near copies. It is spread over tasks of bounded size, and no pair is ever listed.
+    """
+    index = _indexed(docs, similarity)
+    linked = count_links(index.open_sets, index.members, index.threshold)
+    by_digest = index.sets.join(linked, "set_id", "left").select(
+        "digest", (F.col("n_rows") - 1 + F.zeroifnull("n_linked")).alias("n_links")
+    )
+    rows = _grouped(index).join(staged(by_digest), "digest", "left")
+    return rows.select(*_group_columns(), F.zeroifnull("n_links").alias("n_links"))
 
 
 def one_of_each_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -73,39 +89,56 @@ def one_of_each_group(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Of repeated rows one stays; if their other columns differ, a hash of the row decides which.
     """
-    firsts = _grouped(docs, similarity).where(F.col("first") == F.struct(*KEY, "doc_id"))
+    firsts = _grouped(_indexed(docs, similarity)).where(F.col("first") == F.struct(*KEY, "doc_id"))
     rows = keyed(docs, document=F.struct("*")).join(firsts.select(*KEY), KEY, "left_semi")
     chosen = F.min_by("document", F.xxhash64(F.col("document").cast("string")))
     return rows.groupBy(*KEY).agg(chosen.alias("document")).select("document.*")
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``KEY``, id and set size, and in ``first`` the key and id of its group's first."""
+class _Index(NamedTuple):
+    """A corpus ready to be verified: its rows, their distinct sets, and the sets' blocks."""
+
+    profiles: DataFrame
+    sets: DataFrame
+    open_sets: DataFrame
+    members: DataFrame
+    threshold: Fraction
+
+
+def _indexed(docs: DataFrame, similarity: Similarity) -> _Index:
     rows = keyed(docs, text_hash=F.xxhash64(whole_text()))
     profiles = _profiles(rows, _lone_shingles(rows, similarity), similarity)
-    own = F.struct(*KEY, "doc_id")
+    set_id, n_rows = F.min("row").alias("set_id"), F.count("*").alias("n_rows")
     sets = staged(
         profiles.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(F.min("row").alias("set_id"), F.min(own).alias("first"))
+        .agg(set_id, n_rows, F.min(F.struct(*KEY, "doc_id")).alias("first"))
     )
     # Equal sets are all open or all ruled out, so both tables give a set the same id.
     open_sets = staged(
         profiles.where(F.size("tokens") > 0)
         .groupBy("digest")
-        .agg(F.min("row").alias("set_id"), F.first("tokens").alias("tokens"))
+        .agg(set_id, n_rows, F.first("tokens").alias("tokens"))
         .drop("digest")
     )
-    scheme = similarity.scheme
-    postings = _postings(open_sets, scheme)
-    roots = link_sets(open_sets, postings, scheme.threshold, similarity.block_tokens)
+    members = place_sets(_postings(open_sets, similarity.scheme), similarity.block_tokens)
+    return _Index(profiles, sets, open_sets, members, similarity.scheme.threshold)
+
 
-    rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+def _grouped(index: _Index) -> DataFrame:
+    """Each row's ``KEY``, id, set digest and size, and the key and id of its group's ``first``."""
+    roots = link_sets(index.open_sets, index.members, index.threshold)
+    rooted = index.sets.join(roots, "set_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     by_digest = join_summary(rooted.select("digest", "root"), firsts, "root")
-    return profiles.join(by_digest, "digest", "left").select(
-        *KEY, "doc_id", "n_shingles", F.coalesce("first", own).alias("first")
-    )
+    first = F.coalesce("first", F.struct(*KEY, "doc_id")).alias("first")
+    rows = index.profiles.join(by_digest, "digest", "left")
+    return rows.select(*KEY, "doc_id", "digest", "n_shingles", first)
+
+
+def _group_columns() -> list[Column]:
+    return [F.col("doc_id"), F.col("n_shingles"), F.col("first.doc_id").alias("component_id")]
 
 
 def _lone_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:

@@ -8,6 +8,8 @@ A first pass takes a number of tiles that is linear in the number of blocks, and
 near copies of any size. A second pass makes the result exact: it takes every two blocks in which a
 signature still spans two components. Only sets that resemble each other closely without reaching
 the threshold make that pass large, and even then it is spread over tasks of bounded size.
+
+Counting links can skip no tile, but a tile still returns only one number per set.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hailwind.functions.columns import record
@@ -29,17 +31,11 @@ BLOCK_TOKENS = 2**18
 _MIN_SET_WEIGHT = 256
 
 
-def link_sets(
-    sets: DataFrame, postings: DataFrame, threshold: Fraction, block_tokens: int = BLOCK_TOKENS
-) -> DataFrame:
+def link_sets(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """``set_id`` and ``root``, the smallest id of its component, for each set that is not a root.
 
-    ``sets`` has ``set_id`` and distinct ``tokens``. ``postings`` has a row of ``signature``,
-    ``set_id`` and the set's ``size`` for each signature; similar sets must share one.
+    ``sets`` has ``set_id`` and distinct ``tokens``, and ``members`` is from :func:`place_sets`.
     """
-    supply_package(sets.sparkSession)
-    members = _members(postings, block_tokens)
-
     near_tiles = staged(_near_tiles(members))
     roots = connected_components(_verified(near_tiles, members, sets, threshold))
     far_tiles = _open_tiles(members, roots).join(near_tiles, near_tiles.columns, "left_anti")
@@ -49,9 +45,32 @@ def link_sets(
     return roots.withColumnRenamed("node", "set_id")
 
 
-def _members(postings: DataFrame, block_tokens: int) -> DataFrame:
+def count_links(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """``set_id`` and ``n_linked``, the sum of ``n_rows`` over the other sets that link with it.
+
+    The arguments are those of :func:`link_sets`, with ``n_rows`` in ``sets``. A set without links
+    has no row. Each set is in one block, so two sets meet in one tile and no link counts twice.
+    """
+
+    def count(tile: pa.Table) -> pa.Table:
+        n_rows, is_low = tile["n_rows"].to_numpy(), tile["is_low"].to_numpy()
+        totals = _local_counts(_Tile(tile, threshold), n_rows, is_low)
+        return pa.table({"set_id": tile["set_id"], "n_linked": totals}).filter(totals > 0)
+
+    return (
+        _by_tile(staged(_all_tiles(members)), members, sets)
+        .applyInArrow(count, "set_id long, n_linked long")
+        .groupBy("set_id")
+        .agg(F.sum("n_linked").alias("n_linked"))
+    )
+
+
+def place_sets(postings: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Each set with its shared ``signatures`` and its ``block``, a struct of home and part.
 
+    ``postings`` has a row of ``signature``, ``set_id`` and the set's ``size`` for each signature;
+    similar sets must share one.
+
     A set's home is the smallest id that two steps over signatures reach. The second step brings in
     the stragglers of a large group, each of which would else need its own tile with every block.
     """
@@ -131,6 +150,19 @@ def _open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """Every block with itself, and with each block with which it shares a signature."""
+    in_blocks = members.select(F.explode("signatures").alias("signature"), "block")
+    in_blocks = staged(in_blocks.distinct())
+    return (
+        in_blocks.withColumnRenamed("block", "low_block")
+        .join(in_blocks.withColumnRenamed("block", "high_block"), "signature")
+        .where(F.col("low_block") <= F.col("high_block"))
+        .drop("signature")
+        .distinct()
+    )
+
+
 def _block(home: Column, part: Column) -> Column:
     return record(home=home, part=part.cast("long"))
 
@@ -147,14 +179,23 @@ def _verified(
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("set_id")
         set_ids = tile["set_id"].to_numpy()
-        roots = set_ids[_local_roots(_Sets(tile["tokens"]), _Sets(tile["signatures"]), threshold)]
+        roots = set_ids[_local_roots(_Tile(tile, threshold))]
         return pa.table({"node": set_ids[roots < set_ids], "root": roots[roots < set_ids]})
 
-    blocks = F.explode(F.array_distinct(F.array("low_block", "high_block")))
-    sides = tiles.select(F.xxhash64("low_block", "high_block").alias("tile"), blocks.alias("block"))
+    by_tile = _by_tile(tiles, members, sets.select("set_id", "tokens"))
+    return by_tile.applyInArrow(link, "node long, root long")
+
+
+def _by_tile(tiles: DataFrame, members: DataFrame, sets: DataFrame) -> GroupedData:
+    """The sets of each tile, with their ``signatures`` and whether their block ``is_low``."""
+    supply_package(sets.sparkSession)
+    blocks = F.posexplode(F.array_distinct(F.array("low_block", "high_block")))
+    sides = tiles.select(
+        F.xxhash64("low_block", "high_block").alias("tile"), blocks.alias("side", "block")
+    ).select("tile", "block", (F.col("side") == 0).alias("is_low"))
     # Once stored, its size is known, and a few tiles fetch their sets without shuffling the rest.
     wanted = staged(sides.join(members, "block").drop("block"))
-    return wanted.join(sets, "set_id").groupBy("tile").applyInArrow(link, "node long, root long")
+    return wanted.join(sets, "set_id").groupBy("tile")
 
 
 class _Sets:
@@ -179,22 +220,46 @@ class _Sets:
         return overlaps
 
 
-def _local_roots(tokens: _Sets, signatures: _Sets, threshold: Fraction) -> np.ndarray:
-    """For each set of a tile, the place of the first set in its component."""
+class _Tile:
+    """Compares the sets of a tile, which go by their places in it."""
 
-    def reaches_threshold(overlaps: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        unions = tokens.sizes[one] + tokens.sizes[others] - overlaps
-        return overlaps * threshold.denominator >= unions * threshold.numerator
+    def __init__(self, rows: pa.Table, threshold: Fraction) -> None:
+        self._tokens, self._signatures = _Sets(rows["tokens"]), _Sets(rows["signatures"])
+        self._threshold = threshold
 
-    roots = np.arange(len(tokens.sizes))
+    def __len__(self) -> int:
+        return len(self._tokens.sizes)
+
+    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that link with one set: by size, by signature, and then exactly."""
+        at_best = np.minimum(self._tokens.sizes[one], self._tokens.sizes[others])
+        others = others[self._reach_threshold(at_best, one, others)]
+        others = others[self._signatures.overlaps(one, others) > 0]
+        return others[self._reach_threshold(self._tokens.overlaps(one, others), one, others)]
+
+    def _reach_threshold(self, overlaps: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        unions = self._tokens.sizes[one] + self._tokens.sizes[others] - overlaps
+        return overlaps * self._threshold.denominator >= unions * self._threshold.numerator
+
+
+def _local_roots(tile: _Tile) -> np.ndarray:
+    """For each set of a tile, the place of the first set in its component."""
+    roots = np.arange(len(tile))
     for one in range(len(roots) - 1):
-        others = one + 1 + np.flatnonzero(roots[one + 1 :] != roots[one])
-        at_best = np.minimum(tokens.sizes[one], tokens.sizes[others])
-        others = others[reaches_threshold(at_best, one, others)]
-        others = others[signatures.overlaps(one, others) > 0]
-        others = others[reaches_threshold(tokens.overlaps(one, others), one, others)]
+        others = tile.similar(one, one + 1 + np.flatnonzero(roots[one + 1 :] != roots[one]))
         if len(others):
             joined = np.zeros(len(roots), bool)
             joined[roots[one]] = joined[roots[others]] = True
             roots[joined[roots]] = joined.argmax()
     return roots
+
+
+def _local_counts(tile: _Tile, weights: np.ndarray, is_low: np.ndarray) -> np.ndarray:
+    """For each set, the weight of its partners in the other block, or in the tile's only block."""
+    low, high = np.flatnonzero(is_low), np.flatnonzero(~is_low)
+    totals = np.zeros(len(tile), np.int64)
+    for one in low:
+        others = tile.similar(one, high if len(high) else low[one + 1 :])
+        totals[one] += weights[others].sum()
+        totals[others] += weights[one]
+    return totals

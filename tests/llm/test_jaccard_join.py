@@ -11,7 +11,12 @@ import pytest
 
 from hailwind.llm import set_linking
 from hailwind.llm.components import connected_components
-from hailwind.llm.jaccard_join import Similarity, one_of_each_group, similar_groups
+from hailwind.llm.jaccard_join import (
+    Similarity,
+    groups_with_link_counts,
+    one_of_each_group,
+    similar_groups,
+)
 from hailwind.llm.prefixes import PrefixScheme
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, with_clashing_columns, words
 from tests.support import table
@@ -34,13 +39,18 @@ def components(count, links):
     return groups
 
 
-def groups_by_all_pairs(rows, width, threshold):
-    sets, limit = [shingles(row[1], width) for row in rows], Fraction(str(threshold))
-    links = [
+def links_by_all_pairs(sets, threshold):
+    limit = Fraction(str(threshold))
+    return [
         (i, j)
         for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
         if (shared := len(a & b)) and shared >= limit * (len(a) + len(b) - shared)
     ]
+
+
+def groups_by_all_pairs(rows, width, threshold):
+    sets = [shingles(row[1], width) for row in rows]
+    links = links_by_all_pairs(sets, threshold)
     ids = [[rows[n][0] for n in group] for group in components(len(rows), links)]
     firsts = [min((i for i in own if i is not None), default=None) for own in ids]
     return [(row[0], len(own), first) for row, own, first in zip(rows, sets, firsts)]
@@ -78,6 +88,28 @@ def test_groups_match_all_pairs(spark, similarity):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "similarity",
+    [Similarity(3, 0.9), Similarity(5, 0.8, class_limits=(2, 30), block_tokens=2048)],
+    ids=str,
+)
+def test_link_counts_match_all_pairs(spark, similarity):
+    rows = [*families(similarity.block_tokens), *odd_rows()]
+    rows += [(None, rows[100][1], None), *rows[200:340:7], *rows[200:340:14]]
+    width, threshold = similarity.shingle_words, similarity.threshold
+    links = links_by_all_pairs([shingles(row[1], width) for row in rows], threshold)
+    degrees = Counter(itertools.chain.from_iterable(links))
+    groups = groups_by_all_pairs(rows, width, threshold)
+    found = groups_with_link_counts(with_clashing_columns(documents(spark, rows)), similarity)
+    assert bag(found) == bag((*group, degrees[n]) for n, group in enumerate(groups))
+
+
+def test_link_counts_of_an_empty_table(spark):
+    found = groups_with_link_counts(documents(spark, []))
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert found.isEmpty()
+
+
 @pytest.mark.parametrize("threshold", ["1", "9/10", "4/5", "1/2", "1/5"])
 def test_sets_at_the_threshold_share_a_signature(threshold):
     """The tokens that the sets do not share come first in the order, which is the worst case."""
