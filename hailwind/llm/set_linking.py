@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hailwind.functions.columns import record
-from hailwind.llm.blocks import cut_values, numbered, supply_package, values_of
+from hailwind.llm.blocks import (
+    bounds_of,
+    cut_values,
+    numbered,
+    owners_of,
+    supply_package,
+    values_of,
+)
 from hailwind.llm.components import connected_components
 from hailwind.llm.documents import join_summary, staged
 
@@ -199,25 +206,46 @@ def _by_tile(tiles: DataFrame, members: DataFrame, sets: DataFrame) -> GroupedDa
 
 
 class _Sets:
-    """A tile's sets, renumbered so that a table of marks can intersect one with many."""
+    """A tile's sets, renumbered so that a table of marks can intersect one with many.
+
+    Each set is kept as its deviations from the majority: the rare elements that it has, and the
+    common ones that it lacks. Two sets differ exactly where their deviations do, so comparing near
+    copies costs as much as their edits, not their length.
+    """
 
     def __init__(self, lists: pa.ChunkedArray) -> None:
-        values, self._bounds = values_of(lists.combine_chunks())
-        self._numbers = numbered(values)
-        self._lists = cut_values(self._numbers, self._bounds)
+        values, bounds = values_of(lists.combine_chunks())
+        self.sizes = np.diff(bounds)
+        self._deviations, self._bounds = _deviations(numbered(values), bounds)
+        self._lists = cut_values(self._deviations, self._bounds)
         self._marks = np.zeros(len(values), bool)
-        self.sizes = np.diff(self._bounds)
 
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        """How many elements one set shares with each of some others, none of them empty."""
+        """How many elements one set shares with each of some others."""
         if not len(others):
             return others
-        own = self._numbers[self._bounds[one] : self._bounds[one + 1]]
+        own = self._deviations[self._bounds[one] : self._bounds[one + 1]]
         theirs, bounds = values_of(self._lists.take(others))
         self._marks[own] = True
-        overlaps = np.add.reduceat(self._marks[theirs], bounds[:-1], dtype=np.int64)
+        in_both = np.diff(np.searchsorted(np.flatnonzero(self._marks[theirs]), bounds))
         self._marks[own] = False
-        return overlaps
+        differences = len(own) + np.diff(bounds) - 2 * in_both
+        return (self.sizes[one] + self.sizes[others] - differences) // 2
+
+
+def _deviations(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each set differs from the elements that most sets have, end to end, and the bounds."""
+    owners, n_sets = owners_of(bounds), len(bounds) - 1
+    is_common = 2 * np.bincount(numbers) > n_sets
+    common, held = np.flatnonzero(is_common), is_common[numbers]
+    # Over half of these cells stand for an element of a set, which bounds their number.
+    lacks = np.ones((n_sets, len(common)), bool)
+    lacks[owners[held], np.searchsorted(common, numbers[held])] = False
+    lacking, places = np.nonzero(lacks)
+    owners = np.concatenate([owners[~held], lacking])
+    deviations = np.concatenate([numbers[~held], common[places]])
+    sizes = np.bincount(owners, minlength=n_sets)
+    return deviations[np.argsort(owners, kind="stable")], bounds_of(sizes)
 
 
 class _Tile:

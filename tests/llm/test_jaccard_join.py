@@ -7,7 +7,10 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hailwind.llm import set_linking
 from hailwind.llm.components import connected_components
@@ -138,6 +141,15 @@ def test_combinations_make_fewer_candidates_than_single_frequent_tokens():
     assert 20 * candidates(class_limits=(2, 4)) < candidates(class_limits=(100, 200))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sets(st.integers(-4, 4)), min_size=1, max_size=8))
+def test_overlaps_by_deviations_are_those_of_the_sets(sets):
+    held = set_linking._Sets(pa.chunked_array([list(map(list, sets))], pa.list_(pa.int64())))
+    for place, own in enumerate(sets):
+        overlaps = held.overlaps(place, np.arange(len(sets)))
+        assert overlaps.tolist() == [len(own & other) for other in sets]
+
+
 def test_a_large_group_of_near_copies_takes_a_linear_number_of_tiles(spark, monkeypatch):
     verify, tile_counts = set_linking._verified, []
 
