@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from hailwind.llm.bpe import encode_documents
 from hailwind.llm.documents import words_of
+from hailwind.llm.fingerprints import as_hex, sketch_documents
 from hailwind.llm.host_rules import judge_documents
-from hailwind.llm.jaccard_join import Similarity, similar_groups
+from hailwind.llm.jaccard_join import Similarity, groups_with_link_counts, similar_groups
 from hailwind.llm.line_templates import clean_lines
 from hailwind.llm.mixing import Mix, allocate_copies, cycling_weights
 from hailwind.llm.quality_classifier import fit_quality_model
@@ -24,6 +25,7 @@ from hailwind.sources.parquet import read_table
 
 END_OF_DOCUMENT_ID = 2
 MIN_QUALITY_SCORE = 0.7
+CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.9)
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,12 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(_documents(spark, data_dir), host="source")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's bottom-k sketch as text, and its estimated number of shingles."""
+    fingerprint = as_hex(F.col("sketch")).alias("fingerprint")
+    return sketch_documents(_documents(spark, data_dir)).select("doc_id", fingerprint, "n_shingles")
+
+
 def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of every document, which counts as a repository that its source owns."""
 
@@ -86,7 +94,12 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 90% of their three-word shingles."""
-    return similar_groups(_documents(spark, data_dir), Similarity(shingle_words=3, threshold=0.9))
+    return similar_groups(_documents(spark, data_dir), CLOSE_COPIES)
+
+
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`jaccard_groups`, and count the documents with which each one links directly."""
+    return groups_with_link_counts(_documents(spark, data_dir), CLOSE_COPIES)
 
 
 def attention_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
