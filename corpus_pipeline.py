@@ -8,6 +8,8 @@ texts and ids, repeated rows and empty tables are treated as :mod:`hailwind.llm`
 from __future__ import annotations
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,11 @@ from hailwind.llm.jaccard_join import Similarity, one_of_each_group
 from hailwind.llm.line_templates import without_boilerplate
 from hailwind.llm.mixing import Mix, cycling_weights, mixed_documents
 from hailwind.session import build_session
+from hailwind.sources.files import ChangingNote, StoragePath
 from hailwind.sources.parquet import read_table
+from hailwind.sources.table_folder import TableFolder
+
+log = logging.getLogger(__name__)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +77,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """As :func:`run`, but keep each stage's table in ``work_dir`` and skip those that are there.
+
+    A job that was stopped thus loses only the stage under way; a half-written table is never read.
+    Raises ValueError if the folder was filled from other files, or they have changed since. After a
+    change to the stages themselves, take a new folder.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    _claim(StoragePath(spark, work_dir), docs)
+    for name, stage in STAGES:
+        table = TableFolder(spark, f"{work_dir}/{name}")
+        if not (was_done := table.state()):
+            table.replace(stage(spark, docs, data_dir))
+        docs = table.read()
+        log.info("%s %s: %d rows", "Reused" if was_done else "Finished", name, docs.count())
+    return docs
+
+
+def _claim(folder: StoragePath, docs: DataFrame) -> None:
+    """Tie a work folder to the names, sizes and times of the files that hold the documents."""
+    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+    (digest,) = docs.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()
+    note = ChangingNote(folder, "input")
+    if not (claimed := note.read()):
+        note.write({"files": digest})
+    elif claimed["files"] != digest:
+        raise ValueError(f"{folder} holds the stages of other documents; take a new folder")
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline, on a new session unless one is given."""
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
-    args = parser.parse_args()
-    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+    parser.add_argument("--work", help="a folder that keeps finished stages for a restart")
+    args = parser.parse_args(arguments)
+    spark = spark or build_session("corpus-pipeline")
+    result = resume(spark, args.data, args.work) if args.work else run(spark, args.data)
+    result.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    main()
