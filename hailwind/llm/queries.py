@@ -52,7 +52,8 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
         spelled = F.transform(spans, lambda s: F.format_string("%s:%d:%d", s.kind, s.start, s.end))
         return F.array_join(spelled, ",")
 
-    return scan_secrets(_documents(spark, data_dir), repository="doc_id", owner="source").select(
+    docs = _documents(spark, data_dir)
+    return scan_secrets(docs, repository="doc_id", owner="source", whole_matches=True).select(
         "doc_id",
         *(count("kind", kind) for kind in BASE_KINDS),
         F.sha2(listed(having("kind", BASE_KINDS)), 256).alias("base_sha256"),

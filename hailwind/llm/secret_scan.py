@@ -63,6 +63,7 @@ def scan_secrets(
     owner: Column | str = "source",
     example_owners: int = 3,
     example_repositories: int = 5,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``spans``, by start and then in ``KINDS`` order.
 
@@ -73,6 +74,9 @@ def scan_secrets(
     - ``live``: a single owner, and it looks random and not like a placeholder;
     - ``unclear``: anything else.
 
+    With ``whole_matches``, the span of an assignment starts at its name, such as ``password``,
+    and not at its value. Holders and verdicts go by the value alone either way.
+
     Null and empty texts have no spans. All null owners count as one owner, and so do an owner's
     null repositories. Repeated rows get the same spans and raise no count. Other columns are
     ignored, and an empty table gives no rows.
@@ -80,7 +84,7 @@ def scan_secrets(
     holders = {"repository": as_column(repository), "owner": as_column(owner)}
     rows = texts(docs, **{name: F.xxhash64(value) for name, value in holders.items()})
     # The row numbers are stable because they are stored before anything uses them.
-    scanned = map_blocks(rows, _scan, _SCAN_SCHEMA)
+    scanned = map_blocks(rows, lambda block: _scan(block, whole_matches), _SCAN_SCHEMA)
     scanned = staged(scanned.withColumn("row", F.monotonically_increasing_id()))
     candidates = scanned.select("row", "repository", "owner", F.inline("candidates"))
 
@@ -115,7 +119,7 @@ def _ownership(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _scan(block: pa.RecordBatch) -> Columns:
+def _scan(block: pa.RecordBatch, whole_matches: bool) -> Columns:
     """Arrow's automaton picks out the few texts with a match; only those are searched for spans."""
     raw = block["text"].cast(pa.large_binary())
     hits = np.column_stack(
@@ -127,11 +131,11 @@ def _scan(block: pa.RecordBatch) -> Columns:
     found: list[list[tuple]] = [[] for _ in range(len(block))]
     for row in np.flatnonzero(hits.any(axis=1)):
         text = raw[row].as_py().decode(errors="replace")
-        found[row] = list(_candidates(text, np.flatnonzero(hits[row]).tolist()))
+        found[row] = list(_candidates(text, np.flatnonzero(hits[row]).tolist(), whole_matches))
     return {"candidates": found}
 
 
-def _candidates(text: str, kind_nos: Sequence[int]) -> Iterator[tuple]:
+def _candidates(text: str, kind_nos: Sequence[int], whole_matches: bool) -> Iterator[tuple]:
     taken = np.zeros(len(text), bool)
     for kind_no in kind_nos:
         detector = _DETECTORS[kind_no]
@@ -141,7 +145,8 @@ def _candidates(text: str, kind_nos: Sequence[int]) -> Iterator[tuple]:
             if len(secret) >= detector.min_length and (detector.kind in BASE_KINDS or is_new_token):
                 taken[start:end] = True
                 digest = hashlib.blake2b(secret.encode(), digest_size=16).digest()
-                yield start, kind_no, end, digest, _looks_random(secret)
+                span_start = match.start() if whole_matches else start
+                yield span_start, kind_no, end, digest, _looks_random(secret)
 
 
 def _looks_random(secret: str) -> bool:

@@ -67,13 +67,29 @@ def test_token_digests_match_the_library(spark, samples):
 def test_secret_digests_match_brute_force(spark, samples):
     found = queries.secret_ownership(spark, samples).orderBy("doc_id").collect()
     for row, document in zip(found, rows_of(samples, "documents"), strict=True):
-        spans = base_spans(document["text"])
+        spans = base_spans(document["text"], whole_matches=True)
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(listed))
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "😀 PassWord: abcdef": "assign:2:18",
+        f'"api_key" = "{"0a" * 12}"': "assign:1:37,hex:13:37",
+        f"token=AKIA{'Q7' * 8}": "assign:0:26,access:6:26",
+        "password = abcde": "",
+        None: "",
+    }
+    rows = [(n, text, "web") for n, text in enumerate(expected)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_ownership(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == list(expected.values())
+    assert [row.base_sha256 for row in found] == list(map(sha256, expected.values()))
+
+
 def test_the_mix_takes_about_as_many_words_as_there_are(spark, samples, tmp_path):
     main(["pareto_source_mix", "--data", samples, "--output", f"{tmp_path}/mix"], spark)
     rows = spark.read.parquet(f"{tmp_path}/mix").collect()

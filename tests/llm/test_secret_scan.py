@@ -10,10 +10,10 @@ from tests.support import table
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     searches = [(ASSIGN, re.I | re.A, 2, 6), ("AKIA[A-Z0-9]+", 0, 0, 20), ("[0-9a-f]+", 0, 0, 24)]
     found = [
-        (match.start(group), kind_no, match.end(group))
+        (match.start(0 if whole_matches else group), kind_no, match.end(group))
         for kind_no, (pattern, flags, group, length) in enumerate(searches)
         for match in re.finditer(pattern, text or "", flags)
         if len(match[group]) >= length
@@ -51,3 +51,14 @@ def test_ownership_separates_examples_from_leaks(spark):
     assert spans[20] == [("assign", 7, 1, "live"), ("opaque", 7, 1, "live")]
     assert spans[30] == [("assign", 3, 2, "unclear")]
     assert spans[40] == [("assign", 1, 1, "unclear")] * 2
+
+
+def test_a_whole_assignment_is_judged_by_its_value_alone(spark):
+    rows = [(1, "token=Zq81xLp0Vt7m", "one"), (2, "passwd: 'Zq81xLp0Vt7m'", "other")]
+    rows += [(3, "password=Hr5nW2kd9Ys3", "one")]
+    found = scan_secrets(documents(spark, rows), whole_matches=True).collect()
+    assert {row.doc_id: row.spans for row in found} == {
+        1: [("assign", 0, 18, 2, 2, "unclear")],
+        2: [("assign", 0, 21, 2, 2, "unclear")],
+        3: [("assign", 0, 21, 1, 1, "live")],
+    }
