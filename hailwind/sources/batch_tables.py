@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from hailwind.functions.columns import all_of
 from hailwind.functions.times import utc_now
 from hailwind.operators.deduplication import without_stored
-from hailwind.sources.table_folder import Batch
+from hailwind.sources.table_folder import Batch, Batches
 from hailwind.sources.warehouse import Warehouse
 
 INGEST_DATE = "ingest_date"
@@ -54,14 +54,23 @@ class BatchTable:
         warehouse.declare(table, columns, partition_by=INGEST_DATE, replace=replace)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        marked = rows.withColumns({**_marks(batch), INGEST_DATE: self._date})
-        self._warehouse.append(self._table, marked.select(*self._names, *BATCH_COLUMNS), batch)
+        marked = self._marked(rows, batch)
+        self._warehouse.append(self._table, marked, batch)
+
+    def write_each(self, rows: DataFrame, batches: Batches) -> None:
+        """Store several batches in order, computing the rows of all of them side by side."""
+        marked = self._marked(rows, batches)
+        self._warehouse.append_each(self._table, marked, batches)
 
     def read(self, with_batches: bool = False) -> DataFrame:
         """The stored rows, optionally with the ``BATCH_COLUMNS``."""
         rows = self._warehouse.read(self._table)
         return rows if with_batches else rows.drop(*BATCH_COLUMNS)
 
+    def _marked(self, rows: DataFrame, batch: Batch | Batches) -> DataFrame:
+        marked = rows.withColumns({**_marks(batch), INGEST_DATE: self._date})
+        return marked.select(*self._names, *BATCH_COLUMNS)
+
 
 @dataclass(frozen=True)
 class ConnectorTable:
@@ -103,5 +112,5 @@ class ConnectorTable:
         self.append(rows.withColumns(marks))
 
 
-def _marks(batch: Batch) -> dict[str, Column]:
+def _marks(batch: Batch | Batches) -> dict[str, Column]:
     return {"reader_id": F.lit(batch.reader_id), "batch_no": F.lit(batch.number).cast("long")}

@@ -11,13 +11,15 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailwind.sources.files import ChangingNote, StoragePath
 from hailwind.sources.parquet import stream_parquet
 
+BATCH_FOLDER = "_batch"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -27,6 +29,24 @@ class Batch:
     number: int
 
 
+@dataclass(frozen=True, eq=False)
+class Batches:
+    """Consecutive batches of one reader, whose rows lie in one DataFrame."""
+
+    reader_id: str
+    numbers: range
+    # The number of a row's batch, and its share of a batch that is too large for one task.
+    number: Column
+    share: Column
+
+    def __iter__(self) -> Iterator[Batch]:
+        return (Batch(self.reader_id, number) for number in self.numbers)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their batch's number as ``BATCH_FOLDER``, and each share in one task."""
+        return rows.withColumn(BATCH_FOLDER, self.number).repartition(BATCH_FOLDER, self.share)
+
+
 @dataclass(frozen=True)
 class TableState:
     """What the note says."""
@@ -105,12 +125,27 @@ class TableFolder:
         state = self.finish_append()
         if state.has(batch):
             return
-        if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, state.schema.names)):
-            raise ValueError(f"Expected the columns {state.schema.names}, got {rows.columns}")
-        with self._written(rows.to(state.schema), state.partition_column, "_unfinished") as draft:
+        with self._written(_fitted(rows, state), state.partition_column, "_unfinished") as draft:
             changed = state.after(batch, arriving=draft.name)
         self._move_in(self._switch(state, changed))
 
+    def append_each(self, rows: DataFrame, batches: Batches) -> None:
+        """As :meth:`append` for one batch after the other, but one job writes all their files.
+
+        Each batch is noted and moved in on its own, so a retry writes only those not yet stored.
+        """
+        state = self.finish_append()
+        if not (waiting := [batch for batch in batches if not state.has(batch)]):
+            return
+        new_rows = batches.gathered(_fitted(rows, state).where(batches.number >= waiting[0].number))
+        levels = list(filter(None, [BATCH_FOLDER, state.partition_column]))
+        with self._written(new_rows, levels, "_unfinished") as draft:
+            folders = {batch: f"{draft.name}/{BATCH_FOLDER}={batch.number}" for batch in waiting}
+        for batch, folder in folders.items():
+            state = self._switch(state, state.after(batch, arriving=folder))
+            self._move_in(state)
+        draft.remove_if_own()
+
     def finish_append(self) -> TableState:
         """Complete an append that was stopped while its files were being moved in."""
         state = self._declared()
@@ -157,7 +192,8 @@ class TableFolder:
         """Folders that the table no longer reads. Only the run that made one ever removes it."""
         state = self._declared()
         in_use = {state.home, *state.moved.values()}
-        unused = sorted(set(self._folder.names("{data,_unfinished}-*")) - in_use - {state.arriving})
+        draft = (state.arriving or "").partition("/")[0]
+        unused = sorted(set(self._folder.names("{data,_unfinished}-*")) - in_use - {draft})
         for subfolder in sorted(in_use):
             names = (self._folder / subfolder).names() if state.partition_column else []
             gone = [name for name in names if state.moved.get(name, subfolder) != subfolder]
@@ -182,7 +218,7 @@ class TableFolder:
 
     @contextmanager
     def _written(
-        self, rows: DataFrame, partition: str | None, prefix: str
+        self, rows: DataFrame, partition: str | list[str] | None, prefix: str
     ) -> Iterator[StoragePath]:
         """Write rows to a new subfolder, and remove it again if that or the block fails."""
         draft = self._folder.new_folder(prefix)
@@ -208,13 +244,27 @@ class TableFolder:
         draft = self._folder / state.arriving
         for name in draft.names():
             source, target = draft / name, self._place_of(name, state)
-            if state.partition_column and target.exists():
+            if not state.partition_column:
+                source.move_to(self._place_of(_name_in_table(name, draft), state))
+            elif target.exists():
                 for file in source.names():
-                    (source / file).move_to(target / file)
+                    (source / file).move_to(target / _name_in_table(file, draft))
             else:
                 source.move_to(target)
         draft.remove_if_own()
 
 
+def _fitted(rows: DataFrame, state: TableState) -> DataFrame:
+    if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, state.schema.names)):
+        raise ValueError(f"Expected the columns {state.schema.names}, got {rows.columns}")
+    return rows.to(state.schema)
+
+
+def _name_in_table(file: str, draft: StoragePath) -> str:
+    """A task names its files alike in the folders of all batches, so add the batch's number."""
+    number = draft.name.partition("=")[2]
+    return file.replace(".", f"-{number}.", 1) if number else file
+
+
 def _described(schema: StructType) -> dict:
     return schema.toNullable().jsonValue()

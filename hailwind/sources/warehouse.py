@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from hailwind.functions.columns import quoted
 from hailwind.session import scratch_folder
 from hailwind.sources.files import ChangingNote, StoragePath
-from hailwind.sources.table_folder import Batch, TableFolder, TableState
+from hailwind.sources.table_folder import Batch, Batches, TableFolder, TableState
 
 
 class Layer(StrEnum):
@@ -80,6 +80,12 @@ class Warehouse:
         files.append(rows, batch)
         self._enter(table, files, files.state())
 
+    def append_each(self, table: str, rows: DataFrame, batches: Batches) -> None:
+        """Append several batches in order. Those that the table knows are ignored."""
+        files = self.files(table)
+        files.append_each(rows, batches)
+        self._enter(table, files, files.state())
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table and read it back. The old one serves until the new is whole."""
         self.files(table).replace(rows, partition_by)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
+import json
+import math
 import uuid
 from collections.abc import Callable
 from contextlib import nullcontext
@@ -15,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from hailwind.operators.caching import cached
 from hailwind.operators.sequences import with_running_totals
 from hailwind.sources.files import ChangingNote, StoragePath
-from hailwind.sources.table_folder import Batch
+from hailwind.sources.table_folder import BATCH_FOLDER, Batch, Batches
 from hailwind.sources.topics import MESSAGE_ID, batch_limit
 
 LIVE_CADENCE = "10 seconds"
 
+_MESSAGES_PER_SHARE = 250_000
+
 
 @dataclass(frozen=True)
 class Run:
@@ -34,13 +37,17 @@ class Run:
 
 
 def start_stream(
-    rows: DataFrame, run: Run, store: Callable[[DataFrame, Batch], None]
+    rows: DataFrame,
+    run: Run,
+    store: Callable[[DataFrame, Batch], None],
+    store_each: Callable[[DataFrame, Batches], None] | None = None,
 ) -> StreamingQuery:
     """Call ``store`` for each batch that has rows, and save the progress after it has returned.
 
     If ``store`` raises an error, the stream stops, and the next start offers the same batch again.
     A micro-batch with more messages than its topic was asked for is cut into ranges of offsets,
-    each of which is a batch with a number of its own.
+    each of which is a batch with a number of its own. If given, ``store_each`` gets those batches
+    in one call and must store them in order, which spares a backlog a Spark job for every batch.
     """
     progress = StoragePath(rows.sparkSession, run.progress_folder)
     reader = progress / "reader.json"
@@ -53,9 +60,14 @@ def start_stream(
             return
         with cached(micro_batch) if limit else nullcontext():
             first_number, cuts = _planned_cuts(note, micro_batch, number, limit)
-            edges = [F.lit(False), *(_lies_before(*cut) for cut in cuts), F.lit(True)]
-            for batch_no, (start, end) in enumerate(itertools.pairwise(edges), first_number):
-                store(micro_batch.where(~start & end), Batch(reader_id, batch_no))
+            if not cuts:
+                store(micro_batch, Batch(reader_id, first_number))
+                return
+            batches = _cut_batches(micro_batch, reader_id, first_number, cuts)
+            if store_each:
+                store_each(micro_batch, batches)
+            else:
+                _store_in_turn(micro_batch, batches, store, progress)
 
     trigger = {"processingTime": run.cadence} if run.cadence else {"availableNow": True}
     writer = rows.writeStream.trigger(**trigger).option("checkpointLocation", run.progress_folder)
@@ -94,6 +106,41 @@ def _planned_cuts(
     return plan["first_number"], plan["cuts"]
 
 
-def _lies_before(partition: int, offset: int) -> Column:
-    own_partition, own_offset = map(F.col, MESSAGE_ID)
-    return (own_partition < partition) | ((own_partition == partition) & (own_offset < offset))
+def _cut_batches(
+    messages: DataFrame, reader_id: str, first_number: int, cuts: list[list[int]]
+) -> Batches:
+    numbers = range(first_number, first_number + len(cuts) + 1)
+    shares = math.ceil(messages.count() / len(numbers) / _MESSAGES_PER_SHARE)
+    share = F.pmod(F.hash(*MESSAGE_ID), F.lit(shares))
+    return Batches(reader_id, numbers, first_number + _cuts_reached(cuts).cast("long"), share)
+
+
+def _cuts_reached(cuts: list[list[int]]) -> Column:
+    """How many of the sorted cuts lie at or before a message, by binary search."""
+    listed = json.dumps([dict(zip(MESSAGE_ID, cut)) for cut in cuts])
+    starts = F.from_json(F.lit(listed), "array<struct<msg_partition int, msg_offset bigint>>")
+    steps = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+
+    def advance(reached: Column, step: Column) -> Column:
+        is_reached = F.struct(*MESSAGE_ID) >= F.get(starts, reached + step - 1)
+        return F.when(is_reached, reached + step).otherwise(reached)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _store_in_turn(
+    messages: DataFrame,
+    batches: Batches,
+    store: Callable[[DataFrame, Batch], None],
+    progress: StoragePath,
+) -> None:
+    """Deal the messages into a folder per batch first, so that no batch reads another's rows."""
+    reader = messages.sparkSession.read.schema(messages.schema)
+    dealt = progress.new_folder("batches")
+    try:
+        batches.gathered(messages).write.parquet(str(dealt), "append", partitionBy=BATCH_FOLDER)
+        for batch in batches:
+            if (folder := dealt / f"{BATCH_FOLDER}={batch.number}").exists():
+                store(reader.parquet(str(folder)), batch)
+    finally:
+        dealt.remove_if_own()

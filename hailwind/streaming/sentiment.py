@@ -15,7 +15,7 @@ from hailwind.plans.posts.messages import POST_SCHEMA, Malformed, apply_policy,
 from hailwind.plans.posts.scoring import Scorer
 from hailwind.sources.batch_tables import BatchSink, BatchTable
 from hailwind.sources.merge_table import MergeTable, by_day
-from hailwind.sources.table_folder import Batch
+from hailwind.sources.table_folder import Batch, Batches
 from hailwind.sources.topics import MESSAGE_ID
 from hailwind.sources.warehouse import Warehouse
 from hailwind.streaming.runner import Run, spread, start_stream
@@ -62,13 +62,22 @@ def start_parsing(
 
 
 def start_scoring(messages: DataFrame, scorer: Scorer, sink: BatchSink, run: Run) -> StreamingQuery:
-    """The sentiment job: append every message with its score and the time of its batch."""
+    """The sentiment job: append every message with its score and the time of its batch.
+
+    For a :class:`BatchTable`, the batches that are cut from one micro-batch are scored side by
+    side, and so have the same time. They are still appended one by one.
+    """
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return score_messages(spread(rows), scorer).withColumn("processed_at", utc_now())
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        scored = score_messages(spread(rows), scorer)
-        sink.write(scored.withColumn("processed_at", utc_now()), batch)
+        sink.write(scored(rows), batch)
 
-    return start_stream(messages, run, store)
+    def store_each(rows: DataFrame, batches: Batches) -> None:
+        sink.write_each(scored(rows), batches)
+
+    return start_stream(messages, run, store, store_each if isinstance(sink, BatchTable) else None)
 
 
 def start_batch_summaries(

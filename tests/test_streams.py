@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hailwind.plans.fleet.raw import landed_fields, raw_table
 from hailwind.plans.posts.messages import Malformed
 from hailwind.plans.posts.scoring import LexiconScorer
+from hailwind.sources.files import StoragePath
 from hailwind.sources.parquet import read_table, stream_parquet
 from hailwind.sources.table_folder import Batch
 from hailwind.sources.topics import FolderTopic
@@ -270,6 +271,49 @@ def test_catching_up_keeps_the_limit_the_order_and_the_scores(spark, data_root,
     assert len(sizes) > 1 and max(sizes.values()) <= limit
 
 
+def test_more_batches_of_a_backlog_take_no_more_jobs(spark, topic, warehouse, scorer, tmp_path):
+    def jobs_for(limit):
+        results = sentiment.results_table(warehouse, f"results_{limit}")
+        run = Run(str(tmp_path / f"progress-{limit}"))
+        stream = topic.stream(run.progress_folder, max_messages=limit)
+        job = sentiment.start_scoring(stream, scorer, results, run)
+        job.awaitTermination()
+        stored = results.read(with_batches=True).select("msg_offset", "sentiment_score", "batch_no")
+        assert_rows(stored, [(n, GOOD, n // limit) for n in range(40)])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(job.runId)))
+
+    topic.mirror(messages(spark, [post("good")] * 40))
+    assert 0 < jobs_for(limit=2) <= jobs_for(limit=20)
+
+
+def test_a_backlog_stopped_between_batches_resumes(
+    spark, topic, warehouse, run, scorer, monkeypatch
+):
+    results, move_to = sentiment.results_table(warehouse), StoragePath.move_to
+
+    def fail_in_third_batch(source, target):
+        if "/_batch=2/" in str(source):
+            raise OSError("the warehouse is down")
+        move_to(source, target)
+
+    def work(limit):
+        stream = topic.stream(run.progress_folder, max_messages=limit)
+        sentiment.start_scoring(stream, scorer, results, run).awaitTermination()
+
+    def stored():
+        return results.read(with_batches=True).select("msg_offset", "sentiment_score", "batch_no")
+
+    topic.mirror(messages(spark, [post("good")] * 14))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoragePath, "move_to", fail_in_third_batch)
+        with pytest.raises(StreamingQueryException, match="warehouse is down"):
+            work(limit=3)
+    assert_rows(stored(), [(n, GOOD, n // 3) for n in range(6)])
+    assert warehouse.files(sentiment.RESULTS_TABLE).leftovers() == []
+    work(limit=None)
+    assert_rows(stored(), [(n, GOOD, n // 3) for n in range(14)])
+
+
 def test_closed_windows_are_final_and_late_posts_are_kept(spark, warehouse, scorer, tmp_path):
     arrivals = [[post("good", 1), post("", 9), post("good", 75)], [post("", 2), post("", 200)]]
     loads = [messages(spark, [*values, None], 10 * n) for n, values in enumerate(arrivals)]

@@ -13,7 +13,7 @@ from hailwind.sources.evolving_table import EvolvingTable
 from hailwind.sources.files import StoragePath
 from hailwind.sources.merge_table import DistinctTable, MergeTable
 from hailwind.sources.parquet import append_parquet, read_numbered, scan_parquet, write_sorted
-from hailwind.sources.table_folder import Batch
+from hailwind.sources.table_folder import Batch, Batches
 from hailwind.sources.warehouse import Layer, Warehouse
 from tests.support import assert_rows, column, table
 
@@ -94,6 +94,15 @@ def test_a_retried_batch_is_stored_once_and_outlives_the_catalog(spark, warehous
         assert column(stored.read(), "id", order="id") == [0, 0, 0, 1, 1, 1]
 
 
+def test_batches_written_together_are_each_stored_once(spark, warehouse):
+    warehouse.declare("ids", "id long")
+    for count in (3, 12, 12):
+        batches = Batches("a", range(count), F.floor(F.col("id") / 4), F.col("id") % 2)
+        warehouse.append_each("ids", spark.range(4 * count), batches)
+        assert column(warehouse.read("ids"), "id", order="id") == list(range(4 * count))
+    assert warehouse.files("ids").leftovers() == []
+
+
 def leave_behind(rows, folder, subfolder=""):
     """What a killed application leaves: a finished task's file that no job has committed."""
     task = Path(folder.removeprefix("file:")) / "_temporary" / "0" / "task_0_m_0" / subfolder

@@ -58,6 +58,20 @@ def test_a_backlog_is_read_in_order_in_bounded_batches(spark, tmp_path):
         assert max(map(len, batches)) == limit
 
 
+def test_each_batch_of_a_backlog_reads_only_its_own_messages(spark, tmp_path):
+    topic, run, seen = FolderTopic(spark, str(tmp_path / "topic")), Run(str(tmp_path / "p")), []
+    ids = [(partition, 2**60 + n * n) for partition in (0, 2, 10) for n in range(7)]
+    topic.mirror(table(spark, MESSAGE_SCHEMA, [(n, p, "t", None, b"", NOON) for p, n in ids]))
+
+    def store(rows, batch):
+        seen.append(sorted(rows.select("msg_partition", "msg_offset").collect()))
+        assert spark.read.parquet(*rows.inputFiles()).count() == len(seen[-1])
+
+    start_stream(topic.stream(run.progress_folder, max_messages=5), run, store).awaitTermination()
+    assert seen == [ids[first : first + 5] for first in range(0, len(ids), 5)]
+    assert not list((tmp_path / "p").rglob("*.parquet"))
+
+
 def test_a_large_file_that_arrives_later_is_cut_alike_across_a_restart(spark, tmp_path):
     topic, run, stored = FolderTopic(spark, str(tmp_path / "topic")), Run(str(tmp_path / "p")), {}
 
